@@ -18,6 +18,7 @@ DIALECT = {
 """Options that make Spark's CSV reader and writer follow the rules above."""
 
 _PARSER_MAX_COLUMNS = 20480
+_PARSER_SIGNALS = "\x00\uffff"
 _OPENING_QUOTE = r'"(?<![^,]")'
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _QUOTED_PART = rf'{_OPENING_QUOTE}{_QUOTED_TEXT}"?'
@@ -27,12 +28,18 @@ _FIELD = rf"(?:{_QUOTED_PART})?+[^,]*+"
 def parse_record(line: Column, names: Sequence[str]) -> Column:
     """A struct of the line's leading fields, unquoted. Empty and absent fields are null.
 
-    Spark's parser gives up on a record with too many fields, so a line that is long enough to be
-    one is first relieved of the fields that have no name.
+    A few rare lines would trip up Spark's parser and are tidied first. One that may have too many
+    fields loses those without a name, a final opening quote is closed, and the two non-text
+    characters that the parser keeps for itself become the replacement character.
     """
-    named_part = F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+", 0)
-    parsable = F.when(F.octet_length(line) < _PARSER_MAX_COLUMNS, line).otherwise(named_part)
-    return F.from_csv(parsable, ", ".join(f"{name} string" for name in names), DIALECT)
+    is_awkward = (F.octet_length(line) >= _PARSER_MAX_COLUMNS) | line.endswith(',"') | (line == '"')
+    for signal in _PARSER_SIGNALS:
+        is_awkward |= line.contains(signal)
+    named_fields = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+"
+    named_part = F.regexp_extract(_with_quotes_closed(line), named_fields, 0)
+    tidied = F.translate(named_part, _PARSER_SIGNALS, "\ufffd" * len(_PARSER_SIGNALS))
+    schema = ", ".join(f"{name} string" for name in names)
+    return F.from_csv(F.when(is_awkward, tidied).otherwise(line), schema, DIALECT)
 
 
 def field_count(line: Column) -> Column:
@@ -43,16 +50,18 @@ def field_count(line: Column) -> Column:
 
 def minimal_quoting(line: Column) -> Column:
     """The same record with quotes only around fields that hold a comma, a quote or a line break."""
-    ends_in_open_quote = (_occurrences(line, '"') % 2 == 1) & line.rlike(
-        rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-    )
-    closed = F.when(ends_in_open_quote, F.concat(line, F.lit('"'))).otherwise(line)
     needless_or_needed = rf'{_OPENING_QUOTE}([^",\r\n]*+)"(?![^,])|({_QUOTED_PART})'
     # Without its quotes, a lone empty field would turn into a line with no fields at all.
     return F.when(line.isin('"', '""'), '""').otherwise(
-        F.regexp_replace(closed, needless_or_needed, "$1$2")
+        F.regexp_replace(_with_quotes_closed(line), needless_or_needed, "$1$2")
     )
 
 
+def _with_quotes_closed(line: Column) -> Column:
+    has_odd_quotes = _occurrences(line, '"') % 2 == 1
+    is_open = has_odd_quotes & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return F.when(is_open, F.concat(line, F.lit('"'))).otherwise(line)
+
+
 def _occurrences(text: Column, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

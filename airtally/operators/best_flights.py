@@ -2,8 +2,13 @@
 
 The best flight has the lowest arrival delay. Ties go to the morning, then to the smaller carrier,
 flight number and scheduled time, so the winner never depends on the order of the rows.
+
+*Candidates* are flights in the catalogue's columns, with any number of rows per half-day. Lookups
+that take candidates work on a saved catalogue just as well as on ``candidate_flights``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,31 +31,28 @@ def by_preference() -> Column:
     return F.struct("arr_delay", "am_or_pm", "carrier", "flight_num", "departure_time")
 
 
+def candidate_flights(flights: DataFrame) -> DataFrame:
+    """The flights that can win a half-day."""
+    renamed = completed_flights(flights).withColumnsRenamed(_CATALOGUE_NAMES)
+    return renamed.select(*BEST_FLIGHTS.fields)
+
+
 def best_flights(flights: DataFrame) -> DataFrame:
-    """Build the catalogue. Its size is bounded by routes and days, however many flights there are."""
-    candidates = completed_flights(flights).withColumnsRenamed(_CATALOGUE_NAMES)
-    # Spark sorts by the grouping columns here, and dates tell rows apart sooner than hub codes do.
-    slots = candidates.groupBy("given_date", "airport_from", "airport_to", "am_or_pm")
-    return slots.agg(F.min(by_preference()).alias("best")).select(
-        *SLOT_KEY, *(f"best.{name}" for name in FLIGHT_DETAILS)
-    )
+    """Build the catalogue. Routes and days bound its size, however many flights there are."""
+    return _best_per(candidate_flights(flights), SLOT_KEY)
 
 
 def best_flight_in_slot(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request for an ``origin``, ``dest``, ``flight_date`` and ``am_or_pm``."""
-    asked = _as_catalogue_keys(requests).select("request_id", *SLOT_KEY).distinct()
+    asked = _as_catalogue_keys(requests).select("request_id", *SLOT_KEY)
     return answer_requests(asked, catalogue, SLOT_KEY).select("request_id", *FLIGHT_DETAILS)
 
 
-def best_flight_of_day(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
+def best_flight_of_day(candidates: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request for an ``origin``, ``dest`` and ``flight_date``, at any time of day."""
-    asked = _as_catalogue_keys(requests).select("request_id", *DAY_KEY).distinct()
-    return (
-        answer_requests(asked, catalogue, DAY_KEY)
-        .groupBy("request_id", *DAY_KEY)
-        .agg(F.min(by_preference()).alias("best"))
-        .select("request_id", *DAY_KEY, "best.am_or_pm", *(f"best.{n}" for n in FLIGHT_DETAILS))
-    )
+    asked = _as_catalogue_keys(requests).select("request_id", *DAY_KEY)
+    answers = answer_requests(asked, candidates, DAY_KEY, lambda rows: _best_per(rows, DAY_KEY))
+    return answers.select("request_id", *BEST_FLIGHTS.fields)
 
 
 def select_legs(flights: DataFrame, requests: DataFrame) -> DataFrame:
@@ -70,5 +72,12 @@ def select_legs(flights: DataFrame, requests: DataFrame) -> DataFrame:
     return salted_join(slotted, legs.distinct(), keys, F.spark_partition_id(), "left_semi")
 
 
+def _best_per(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Spark sorts by the grouping columns here, and dates tell rows apart sooner than hub codes do.
+    date_first = sorted(keys, key=lambda name: name != "given_date")
+    best = candidates.groupBy(date_first).agg(F.min(by_preference()).alias("best"))
+    return best.select(*(name if name in keys else f"best.{name}" for name in BEST_FLIGHTS.fields))
+
+
 def _as_catalogue_keys(requests: DataFrame) -> DataFrame:
     return valid_airports(requests).withColumnsRenamed(_CATALOGUE_NAMES)

@@ -109,6 +109,6 @@ def lookup_route_delays(means: DataFrame, requests: DataFrame) -> DataFrame:
     Spaces around the requested codes are ignored.
     """
     trimmed = requests.withColumns({name: F.trim(name) for name in ("origin", "dest")})
-    asked = valid_airports(trimmed).select("request_id", "origin", "dest").distinct()
+    asked = valid_airports(trimmed).select("request_id", "origin", "dest")
     answered = answer_requests(asked.toDF("request_id", *ROUTE), means, ROUTE)
     return answered.select("request_id", *ROUTE, "arr_delay")

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,18 +55,26 @@ def salted_join(
     return dealt.drop("tasks").join(copied.drop("tasks"), [*keys, "salt"], how).drop("salt")
 
 
-def answer_requests(requests: DataFrame, answers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join requests, which have a ``request_id``, to the answers that share their keys.
+def answer_requests(
+    requests: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Join each distinct request, which has a ``request_id``, to the answer for its keys.
 
-    A short request list is broadcast. It is first applied as a semi join, which Spark moves below
-    the aggregation that builds the answers, so that unwanted rows are never shuffled. A long list
-    meets the finished answers in a salted join.
+    ``rows`` are the answers, unless ``summarize`` is given to reduce them to one per key. A short
+    request list is broadcast, and then also drops the rows that nobody asks about before they are
+    summarized. A long list meets the answers for all keys in a salted join.
     """
     keys = list(keys)
-    if not fits_broadcast(requests):
-        return salted_join(requests, answers, keys, F.col("request_id"))
-    wanted = answers.join(F.broadcast(requests.select(keys)), keys, "left_semi")
-    return F.broadcast(requests).join(wanted, keys)
+    is_short = fits_broadcast(requests)
+    if summarize and is_short:
+        rows = rows.join(F.broadcast(requests.select(keys)), keys, "left_semi")
+    answers = summarize(rows) if summarize else rows
+    if is_short:
+        return F.broadcast(requests.distinct()).join(answers, keys)
+    return salted_join(requests.distinct(), answers, keys, F.col("request_id"))
 
 
 def _setting(frame: DataFrame, key: str, default: int) -> int:

@@ -1,7 +1,7 @@
 """Journeys through the route network.
 
 Flights are first reduced to routes, or to routes by day, so only that one scan grows with their
-number. The searches then advance by joins and checkpoint their state after every pass.
+number. The searches then advance by joins and checkpoint their state as they go.
 """
 
 from collections.abc import Callable
@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from airtally.functions.delays import TICKS_PER_MINUTE, to_ticks
 from airtally.operators.flights import valid_airports, with_known_delay
 from airtally.operators.joins import broadcast_if_small
-from airtally.session import cut_lineage
+from airtally.session import cut_lineage, shuffle_partitions
 from airtally.watchlists import STOPOVER_DAYS
 
+PASSES_PER_CHECKPOINT = 4
+
 
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """The least number of ``legs`` from every airport to every other that it can reach."""
     routes = cut_lineage(_between_airports(flights).select("origin", "dest").distinct())
-    return _cheapest_journeys(routes, F.lit(1), lambda legs: legs + 1).toDF("origin", "dest", "legs")
+
+    def add_leg(options: DataFrame) -> DataFrame:
+        return options.withColumn("next_cost", F.col("cost") + 1)
+
+    return _cheapest_journeys(routes, F.lit(1), add_leg).withColumnRenamed("cost", "legs")
 
 
 def earliest_arrival(flights: DataFrame, start: date, stay_days: int = STOPOVER_DAYS) -> DataFrame:
@@ -41,11 +47,17 @@ def earliest_arrival(flights: DataFrame, start: date, stay_days: int = STOPOVER_
     )
     longest = timetables.agg(F.max(F.array_size("days"))).first()[0] or 1
 
-    def next_flight(arrival: Column) -> Column:
-        return _first_at_least(F.col("days"), F.date_add(arrival, stay_days), longest)
+    def take_next_flight(options: DataFrame) -> DataFrame:
+        # A binary search of the timetable, unrolled so that it compiles with the join around it.
+        ready, missed = F.date_add("cost", stay_days), F.col("missed")
+        options = options.withColumn("missed", F.lit(0))
+        for stride in (2**power for power in reversed(range(longest.bit_length()))):
+            too_early = F.get("days", missed + (stride - 1)) < ready
+            options = options.withColumn("missed", missed + F.when(too_early, stride).otherwise(0))
+        return options.withColumn("next_cost", F.get("days", missed))
 
-    journeys = _cheapest_journeys(timetables, F.get("days", 0), next_flight)
-    return journeys.toDF("origin", "dest", "arrival_date")
+    journeys = _cheapest_journeys(timetables, F.get("days", 0), take_next_flight)
+    return journeys.withColumnRenamed("cost", "arrival_date")
 
 
 def best_multi_leg_trips(
@@ -93,42 +105,38 @@ def _between_airports(flights: DataFrame) -> DataFrame:
 
 
 def _cheapest_journeys(
-    routes: DataFrame, first_cost: Column, extend: Callable[[Column], Column]
+    routes: DataFrame, first_cost: Column, extend: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The least ``cost`` from each ``origin`` to each ``dest``, by relaxation to a fixed point.
 
-    ``first_cost`` is the cost of flying a route alone. ``extend`` gives the cost after adding a
-    route to a journey, or null if that is impossible. Each pass extends only the journeys that
-    the pass before has improved.
+    ``first_cost`` is the cost of flying a route alone. ``extend`` is given journeys joined to
+    onward routes and adds ``next_cost``, which is null where a route cannot be taken.
+
+    A pass extends only the journeys that the pass before has improved. Journeys never change
+    their origin and are partitioned by it, so passes over a broadcast network need no shuffle.
     """
-    onward = broadcast_if_small(routes.withColumnsRenamed({"origin": "stop", "dest": "next_stop"}))
-    cost, known = F.col("cost"), F.col("known_cost")
-    journeys = routes.select("origin", "dest", first_cost.alias("cost"))
-    improved = journeys
-    while not improved.isEmpty():
-        extended = (
-            improved.join(onward, F.col("dest") == F.col("stop"))
-            .where(F.col("next_stop") != F.col("origin"))
-            .select("origin", F.col("next_stop").alias("dest"), extend(cost).alias("cost"))
+    flown = routes.withColumnsRenamed({"origin": "stop", "dest": "next_stop"})
+    # A row without a next stop lets a journey that is being extended also stay as it is.
+    staying = flown.select("stop").distinct()
+    onward = broadcast_if_small(cut_lineage(flown.unionByName(staying, allowMissingColumns=True)))
+
+    stays, cost = F.isnull("next_stop"), F.col("cost")
+    best = F.min(F.when(stays, cost).otherwise(F.col("next_cost")))
+    improved = ~best.eqNullSafe(F.min(F.when(stays, cost)))
+
+    def relax(journeys: DataFrame) -> DataFrame:
+        frontier = F.when(F.col("improved"), F.col("dest"))
+        return (
+            extend(journeys.join(onward, frontier == F.col("stop"), "left"))
+            .groupBy("origin", F.coalesce("next_stop", "dest").alias("dest"))
+            .agg(best.alias("cost"), improved.alias("improved"))
         )
-        merged = cut_lineage(
-            journeys.withColumn("known_cost", cost)
-            .unionByName(extended, allowMissingColumns=True)
-            .groupBy("origin", "dest")
-            .agg(F.min(cost).alias("cost"), F.min(known).alias("known_cost"))
-            .where(cost.isNotNull())
-        )
-        journeys = merged.drop("known_cost")
-        improved = merged.where(~cost.eqNullSafe(known)).drop("known_cost")
-    return journeys
-
-
-def _first_at_least(ascending: Column, wanted: Column, max_length: int) -> Column:
-    """Binary search: the first element of a sorted array that is not below ``wanted``, or null."""
-
-    def skip_smaller(skipped: Column, stride: Column) -> Column:
-        is_smaller = F.get(ascending, skipped + stride - 1) < wanted
-        return F.when(is_smaller, skipped + stride).otherwise(skipped)
 
-    strides = F.lit([2**power for power in reversed(range(max_length.bit_length()))])
-    return F.get(ascending, F.aggregate(strides, F.lit(0), skip_smaller))
+    direct = routes.select("origin", "dest", first_cost.alias("cost"))
+    journeys = direct.withColumn("improved", F.lit(True))
+    while not journeys.where("improved").isEmpty():
+        journeys = journeys.repartition(shuffle_partitions(routes.sparkSession), "origin")
+        for _ in range(PASSES_PER_CHECKPOINT):
+            journeys = relax(journeys)
+        journeys = cut_lineage(journeys)
+    return journeys.where(cost.isNotNull() & (F.col("origin") != F.col("dest"))).drop("improved")

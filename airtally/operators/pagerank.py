@@ -1,5 +1,7 @@
 """Airport importance as weighted PageRank on the route network."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +10,12 @@ from airtally.operators.joins import broadcast_if_small
 from airtally.operators.traffic import route_traffic
 from airtally.session import cut_lineage
 
-STEPS_PER_CYCLE = 12
+STEPS_PER_CYCLE = 13
+ROUTES_PER_TASK = 100_000
 
 
 def airport_network_rank(
-    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The long-run share of time, as ``score``, that a random traveller spends at each airport.
 
@@ -21,25 +24,23 @@ def airport_network_rank(
     ``visits`` that solve ``visits = 1 + damping * (visits arriving by air)``, which needs no
     network-wide total until the end.
 
-    Plain iteration would take some 140 joins. Instead each cycle takes a dozen steps and then
+    Plain iteration would take some 140 joins. Instead each cycle takes a few steps and then
     jumps to the mix of them that leaves the least residual (reduced rank extrapolation; Sidi,
-    *Vector extrapolation methods with applications to PageRank*, 2008). It stops once the root
-    mean square residual is within ``tolerance`` of the root mean square of the visits.
+    *Vector extrapolation methods with applications to PageRank*, 2008). It stops once the
+    airports' relative residuals have a root mean square within ``tolerance``.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     moves = cut_lineage(_moves(flights, damping))
+    tasks = max(math.ceil(moves.count() / ROUTES_PER_TASK), 1)
     visits = moves.where("stays").select("airport", F.lit(1.0).alias("visits"))
     moves = broadcast_if_small(moves)
 
-    residual = float("inf")
+    residual = math.inf
     while residual > tolerance:
-        history = visits.withColumnRenamed("visits", "step_0")
-        for step in range(STEPS_PER_CYCLE):
-            history = _add_step(history, moves, step)
-        history = cut_lineage(history)
+        history = cut_lineage(_take_steps(visits.repartition(tasks, "airport"), moves))
         weights, residual = _best_mix(history)
-        mix = sum(F.col(f"step_{n}") * weight for n, weight in enumerate(weights, start=1))
+        mix = sum(F.col("steps")[n] * weight for n, weight in enumerate(weights))
         visits = history.select("airport", mix.alias("visits"))
 
     total = visits.agg(F.sum("visits")).scalar()
@@ -62,33 +63,42 @@ def _moves(flights: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _add_step(history: DataFrame, moves: DataFrame, last: int) -> DataFrame:
-    earlier = (F.expr(f"max(if(stays, step_{n}, NULL)) AS step_{n}") for n in range(last + 1))
-    arriving = F.sum(F.col(f"step_{last}") * F.col("chance"))
-    return (
-        history.join(moves, "airport")
-        .groupBy(F.col("target").alias("airport"))
-        .agg(*earlier, (1 + arriving).alias(f"step_{last + 1}"))
-    )
+def _take_steps(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each airport's visits before and after every step of a cycle, newest first, as ``steps``."""
+    so_far = F.first(F.when(F.col("stays"), F.col("steps")), ignorenulls=True)
+    steps = F.array_prepend(so_far, 1 + F.sum(F.col("steps")[0] * F.col("chance")))
+    history = visits.select("airport", F.array("visits").alias("steps"))
+    for _ in range(STEPS_PER_CYCLE):
+        arrivals = history.join(moves, "airport").groupBy(F.col("target").alias("airport"))
+        history = arrivals.agg(steps.alias("steps"))
+    return history
 
 
 def _best_mix(history: DataFrame) -> tuple[list[float], float]:
-    """Weights that sum to 1 and minimise the mixed change per step, and that relative residual."""
-    changes = [f"(step_{n + 1} - step_{n})" for n in range(STEPS_PER_CYCLE)]
-    rows, columns = np.triu_indices(STEPS_PER_CYCLE)
-    size, *products = history.selectExpr(
-        f"sum(pow(step_{STEPS_PER_CYCLE}, 2))",
-        *(f"sum({changes[i]} * {changes[j]})" for i, j in zip(rows, columns)),
-    ).first()
-    last_step_alone = [0.0] * (STEPS_PER_CYCLE - 1) + [1.0]
-    if not products[-1]:
-        return last_step_alone, 0.0
-
-    gram = np.empty((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
-    gram[rows, columns] = gram[columns, rows] = products
+    """Weights that sum to 1 and minimise the mixed change per step, and that relative residual.
+
+    Only the small matrix of products between the steps' changes leaves the cluster.
+    """
+    steps = F.col("steps")
+    changes = F.transform(F.slice(steps, 2, STEPS_PER_CYCLE), lambda old, n: steps[n] - old)
+    scaled = F.transform(changes, lambda change: change / F.greatest(steps[0], F.lit(1.0)))
+    products = F.transform("changes", lambda a: F.transform("changes", lambda b: a * b))
+    cells = (
+        history.select(scaled.alias("changes"))
+        .select(F.posexplode(F.flatten(products)).alias("cell", "product"))
+        .groupBy("cell")
+        .avg("product")
+        .collect()
+    )
+    gram = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
+    for cell, product in cells:
+        gram.flat[cell] = product
+
+    newest_alone = [1.0], math.sqrt(gram[0, 0])
+    if not gram.diagonal().all():
+        return newest_alone
     # Successive changes are nearly parallel; a hint of ridge keeps the system solvable.
-    gram += 1e-14 * np.diag(np.diag(gram))
-    unscaled = np.linalg.solve(gram, np.ones(STEPS_PER_CYCLE))
-    if unscaled.sum() * products[-1] <= 1:
-        return last_step_alone, (products[-1] / size) ** 0.5
-    return (unscaled / unscaled.sum()).tolist(), (unscaled.sum() * size) ** -0.5
+    unscaled = np.linalg.solve(gram + 1e-13 * np.diag(gram.diagonal()), np.ones(STEPS_PER_CYCLE))
+    if unscaled.sum() * gram[0, 0] <= 1:
+        return newest_alone
+    return (unscaled / unscaled.sum()).tolist(), unscaled.sum() ** -0.5

@@ -1,4 +1,4 @@
-"""Two-leg trips, planned from the best-flight catalogue and never from single flights.
+"""Two-leg trips. Flights are reduced to the best per leg before any two legs are joined.
 
 Under the rule ``am_pm`` a trip is a morning flight followed, ``gap_days`` later, by an afternoon
 flight. Under ``any`` it takes each day's best. The two legs are chosen independently.
@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.best_flights import DAY_KEY, best_flight_of_day, by_preference
+from airtally.functions.schedule import HALF_DAYS
+from airtally.operators.best_flights import DAY_KEY, SLOT_KEY, best_flight_of_day, by_preference
 from airtally.operators.flights import filter_routes, valid_airports
 from airtally.operators.joins import answer_requests, salted_join
 from airtally.schema import BEST_FLIGHTS, LEG_REQUEST_FIELDS
+from airtally.session import cut_lineage, shuffle_partitions
 from airtally.sources.tables import literal_table
 from airtally.watchlists import STOPOVER_DAYS, Route, Trip
 
@@ -34,11 +36,11 @@ def all_two_leg_trips(catalogue: DataFrame, gap_days: int = STOPOVER_DAYS) -> Da
     that Spark will not merge just because their input is small.
     """
     keys = ["stopover", "start_date", "split"]
-    partitions = int(catalogue.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first = _first_legs(catalogue).withColumn("split", F.pmod(F.hash("origin"), F.lit(HUB_SPLITS)))
-    second = _second_legs(catalogue, gap_days).withColumn(
-        "split", F.explode(F.sequence(F.lit(0), F.lit(HUB_SPLITS - 1)))
-    )
+    partitions = shuffle_partitions(catalogue.sparkSession)
+    own_split = F.pmod(F.hash("origin"), F.lit(HUB_SPLITS))
+    every_split = F.explode(F.sequence(F.lit(0), F.lit(HUB_SPLITS - 1)))
+    first = _first_legs(catalogue, by_preference()).withColumn("split", own_split)
+    second = _second_legs(catalogue, by_preference(), gap_days).withColumn("split", every_split)
     return (
         first.repartition(partitions, *keys)
         .join(second.repartition(partitions, *keys).hint("merge"), keys)
@@ -47,7 +49,7 @@ def all_two_leg_trips(catalogue: DataFrame, gap_days: int = STOPOVER_DAYS) -> Da
 
 
 def requested_legs(requests: DataFrame, gap_days: int = STOPOVER_DAYS) -> DataFrame:
-    """The two days that each distinct trip request asks about, numbered by ``leg_no``."""
+    """The two days that each trip request asks about, numbered by ``leg_no``."""
 
     def leg(number: int, start: str, end: str, day: Column) -> Column:
         values = (F.lit(number), F.col(start), F.col(end), day)
@@ -57,7 +59,7 @@ def requested_legs(requests: DataFrame, gap_days: int = STOPOVER_DAYS) -> DataFr
         leg(1, "origin", "stopover", F.col("start_date")),
         leg(2, "stopover", "dest", F.date_add("start_date", gap_days)),
     )
-    asked = valid_airports(requests).select("request_id", *Trip._fields).dropna().distinct()
+    asked = valid_airports(requests).select("request_id", *Trip._fields).dropna()
     return asked.select("*", F.inline(legs))
 
 
@@ -67,23 +69,28 @@ def requests_touching(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def requested_trips(
-    catalogue: DataFrame,
+    candidates: DataFrame,
     requests: DataFrame,
     rules: Sequence[str] = tuple(TRIP_RULES),
     gap_days: int = STOPOVER_DAYS,
 ) -> DataFrame:
     """One row per request and ``trip_rule`` under which both of its legs have a flight."""
 
+    def half_day_winners(rows: DataFrame) -> DataFrame:
+        winners = (F.min(F.when(F.col("am_or_pm") == half, by_preference())) for half in HALF_DAYS)
+        return rows.groupBy(*DAY_KEY).agg(*winners).toDF(*DAY_KEY, *HALF_DAYS)
+
     def best_leg(number: int, rule: str) -> Column:
-        allowed = F.col("am_or_pm").isin(*TRIP_RULES[rule][number - 1])
-        return F.min(F.when((F.col("leg_no") == number) & allowed, by_preference()))
+        best_allowed = F.array_min(F.array(*TRIP_RULES[rule][number - 1]))
+        return F.min(F.when(F.col("leg_no") == number, best_allowed))
 
     def trip(rule: str) -> Column:
         first, second = best_leg(1, rule).alias("first"), best_leg(2, rule).alias("second")
         return F.struct(F.lit(rule).alias("trip_rule"), first, second)
 
+    legs = requested_legs(requests, gap_days).select("request_id", "leg_no", *DAY_KEY)
     return (
-        answer_requests(requested_legs(requests, gap_days), catalogue, DAY_KEY)
+        answer_requests(legs, candidates, DAY_KEY, half_day_winners)
         .groupBy("request_id")
         .agg(F.array(*map(trip, rules)).alias("trips"))
         .select("request_id", F.inline("trips"))
@@ -108,44 +115,47 @@ def best_trip_legs(catalogue: DataFrame, trips: Sequence[Trip]) -> DataFrame:
 
 
 def best_stopover(
-    catalogue: DataFrame, requests: DataFrame, gap_days: int = STOPOVER_DAYS
+    candidates: DataFrame, requests: DataFrame, gap_days: int = STOPOVER_DAYS
 ) -> DataFrame:
-    """For each request, the ``am_pm`` stopover with the least delay, and how many ``options`` exist.
+    """Per request, the ``am_pm`` stopover with the least delay, and how many ``options`` exist.
 
     A question is worked out once however often it is asked, and only for the airports that its
     origin flies to that morning.
     """
     question = ["origin", "dest", "start_date"]
-    asked = valid_airports(requests).select("request_id", *question).distinct()
-    questions = asked.select(question).distinct()
-    total_delay = (F.col("first.arr_delay") + F.col("second.arr_delay")).alias("total_delay")
+    delay = F.col("arr_delay")
+    slots = cut_lineage(candidates.groupBy(*SLOT_KEY).agg(F.min(delay).alias("arr_delay")))
+    asked = valid_airports(requests).select("request_id", *question)
+    total_delay = (F.col("first") + F.col("second")).alias("total_delay")
     answers = (
-        questions.join(_first_legs(catalogue), ["origin", "start_date"])
+        asked.select(question)
+        .distinct()
+        .join(_first_legs(slots, delay), ["origin", "start_date"])
         .where((F.col("stopover") != F.col("origin")) & (F.col("stopover") != F.col("dest")))
-        .join(_second_legs(catalogue, gap_days), ["stopover", "dest", "start_date"])
+        .join(_second_legs(slots, delay, gap_days), ["stopover", "dest", "start_date"])
         .groupBy(question)
         .agg(F.min(F.struct(total_delay, "stopover")).alias("best"), F.count("*").alias("options"))
     )
-    return salted_join(asked, answers, question, F.col("request_id")).select(
+    return answer_requests(asked, answers, question).select(
         "request_id", "best.stopover", "best.total_delay", "options"
     )
 
 
-def _first_legs(catalogue: DataFrame) -> DataFrame:
-    return catalogue.where(F.col("am_or_pm") == "AM").select(
+def _first_legs(slots: DataFrame, flight: Column) -> DataFrame:
+    return slots.where(F.col("am_or_pm") == "AM").select(
         F.col("airport_from").alias("origin"),
         F.col("airport_to").alias("stopover"),
         F.col("given_date").alias("start_date"),
-        by_preference().alias("first"),
+        flight.alias("first"),
     )
 
 
-def _second_legs(catalogue: DataFrame, gap_days: int) -> DataFrame:
-    return catalogue.where(F.col("am_or_pm") == "PM").select(
+def _second_legs(slots: DataFrame, flight: Column, gap_days: int) -> DataFrame:
+    return slots.where(F.col("am_or_pm") == "PM").select(
         F.col("airport_from").alias("stopover"),
         F.col("airport_to").alias("dest"),
         F.date_sub("given_date", gap_days).alias("start_date"),
-        by_preference().alias("second"),
+        flight.alias("second"),
     )
 
 

@@ -25,8 +25,8 @@ REQUESTED_ROUTE_DELAYS_SQL = f"""
 
 def best_flight_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best flight for each requested route and date, at any time of day."""
-    catalogue = best_flights.best_flights(flight_table(spark, data_dir))
-    answers = best_flights.best_flight_of_day(catalogue, leg_requests(spark, data_dir))
+    candidates = best_flights.candidate_flights(flight_table(spark, data_dir))
+    answers = best_flights.best_flight_of_day(candidates, leg_requests(spark, data_dir))
     return answers.drop(*best_flights.DAY_KEY)
 
 
@@ -75,8 +75,8 @@ ALL_TWO_LEG_TRIPS_SQL = f"""
 
 def requested_two_leg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip request answered under both rules: morning then afternoon, or any time of day."""
-    catalogue = best_flights.best_flights(flight_table(spark, data_dir))
-    return trips.requested_trips(catalogue, trip_requests(spark, data_dir))
+    candidates = best_flights.candidate_flights(flight_table(spark, data_dir))
+    return trips.requested_trips(candidates, trip_requests(spark, data_dir))
 
 
 REQUESTED_TWO_LEG_TRIPS_SQL = f"""
@@ -94,8 +94,8 @@ REQUESTED_TWO_LEG_TRIPS_SQL = f"""
 
 def best_stopover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stopover with the least total delay between each traveller's two end airports."""
-    catalogue = best_flights.best_flights(flight_table(spark, data_dir))
-    return trips.best_stopover(catalogue, trip_requests(spark, data_dir))
+    candidates = best_flights.candidate_flights(flight_table(spark, data_dir))
+    return trips.best_stopover(candidates, trip_requests(spark, data_dir))
 
 
 BEST_STOPOVER_SQL = f"""
