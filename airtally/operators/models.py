@@ -81,7 +81,7 @@ def learn_lateness(flights: DataFrame, prior_flights: float = 100.0) -> DataFram
     them, after ``prior_flights`` average flights are mixed in so that rare codes say little.
     """
     counts = cut_lineage(
-        completed_flights(flights)
+        _with_full_schedule(flights)
         .select(F.explode(F.array(*_schedule_terms())).alias("term"), "arr_delay")
         .groupBy("term")
         .agg(*_late_counts())
@@ -113,12 +113,16 @@ def score_lateness(schedule: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def predict_late_arrivals(flights: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from flights before ``cutoff``, and score the later ones beside what really happened."""
+    """Learn from flights before ``cutoff``, and score later ones beside what really happened."""
     model = learn_lateness(flights.where(F.col("flight_date") < cutoff))
-    later = completed_flights(flights.where(F.col("flight_date") >= cutoff))
+    later = _with_full_schedule(flights.where(F.col("flight_date") >= cutoff))
     return score_lateness(later.groupBy(*SCHEDULE).agg(*_late_counts()), model)
 
 
+def _with_full_schedule(flights: DataFrame) -> DataFrame:
+    return completed_flights(flights).where(F.col("carrier").isNotNull())
+
+
 def _schedule_terms() -> list[Column]:
     return [
         F.lit(ANY_FLIGHT),

@@ -13,7 +13,7 @@ from airtally import files
 from airtally.operators.joins import broadcast_if_small
 from airtally.schema import Fields
 from airtally.session import cut_lineage
-from airtally.sources.tables import is_table, literal_table, read_table, stream_table
+from airtally.sources.tables import file_stream, is_table, literal_table, read_table, stream_table
 from airtally.versions import resolve
 
 LINE_FIELDS: Fields = {
@@ -75,8 +75,7 @@ def stream_lines(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     """
     if is_table(path):
         return stream_table(spark, path, LINE_FIELDS, max_bytes).select("line_id", "line_text")
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
-    return reader.text(path).select(F.col("value").alias("line_text"))
+    return file_stream(spark, max_bytes).text(path).toDF("line_text")
 
 
 def listed_files(scan: DataFrame, folder: str) -> DataFrame:

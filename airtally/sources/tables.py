@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from airtally import files
 from airtally.schema import FLIGHT_FIELDS, Fields, ddl
@@ -38,17 +39,23 @@ def read_flights(spark: SparkSession, path: str, years: Collection[int] = ()) ->
     return flights.select(*FLIGHT_FIELDS)
 
 
+def file_stream(spark: SparkSession, max_bytes: int) -> DataStreamReader:
+    """A reader of arriving files, at any depth and oldest first, about ``max_bytes`` a batch.
+
+    Left to itself, Spark silently skips a late file whose timestamp is more than a week old.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxBytesPerTrigger=max_bytes, maxFileAge="36500d"
+    )
+
+
 def stream_table(spark: SparkSession, path: str, fields: Fields, max_bytes: int) -> DataFrame:
-    """Stream the Parquet files at or below ``path``, oldest first, about ``max_bytes`` a batch."""
+    """Stream the Parquet files at or below ``path``, both present and future."""
     if files.is_file(spark, path):
         # A file stream takes a folder or a glob, but not the plain name of one file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return (
-        spark.readStream.schema(ddl(fields))
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes)
-        .parquet(path)
-    )
+    return file_stream(spark, max_bytes).schema(ddl(fields)).parquet(path)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], fields: Fields) -> DataFrame:

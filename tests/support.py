@@ -1,13 +1,14 @@
 """Reading and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from airtally.sources.tables import literal_table
 from airtally.versions import resolve
 from tests.builders import Flight
 
@@ -18,6 +19,17 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(
+    spark: SparkSession,
+    expression: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
+) -> list:
+    """Apply a column expression to each value."""
+    frame = literal_table(spark, zip(values), {"value": kind})
+    return [row[0] for row in frame.select(expression(frame["value"])).collect()]
+
+
 def saved_lines(spark: SparkSession, path: Path | str) -> list[str]:
     """The lines of a job's current text output, in the order of its files."""
     parts = sorted(Path(resolve(spark, str(path))).glob("part-*"))
