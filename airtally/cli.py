@@ -5,6 +5,7 @@ import inspect
 import json
 import typing
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +14,14 @@ from airtally.plans import (
     incremental,
     ingest,
     loading,
+    lookups,
     popularity,
     serving,
     summaries,
     trips,
 )
 from airtally.queries.catalog import run_query
-from airtally.schema import RawLayout
+from airtally.schema import SERVING_TABLES, RawLayout
 from airtally.session import build_session
 from airtally.streaming import boards, chain, inspection, live_tables, loaders
 from airtally.streaming import ingest as topic_ingest
@@ -45,6 +47,10 @@ JOBS: Sequence[Job] = (
     summaries.route_departure_delay,
     summaries.route_arrival_delay,
     summaries.best_flights_of_year,
+    lookups.top_carriers_from,
+    lookups.top_destinations_from,
+    lookups.lookup_route_delay,
+    lookups.lookup_best_flight,
     popularity.airport_popularity_test,
     trips.save_catalogue,
     trips.answer_leg_requests,
@@ -80,6 +86,52 @@ JOBS: Sequence[Job] = (
     run_query,
 )
 
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "archives": "folder of zip archives, or a .parquet table of delivered files",
+    "catalogue": "folder of the saved best-flight catalogue",
+    "checkpoint": "shared folder from which the stream resumes",
+    "connector": "Spark data source name of the external store",
+    "counts": "folder of saved airport counts",
+    "data": "standard data folder",
+    "day": "date, as 2008-03-04",
+    "days": "length of the window",
+    "echo": "also print each batch's entry",
+    "encoding": "character encoding of the members",
+    "exports": "folder for the CSV exports",
+    "flights": "typed flight table",
+    "halves": "AM, PM or both",
+    "k": "entries per ranking",
+    "keep_ties": "keep all airports that share a count",
+    "label": "name of this publication; a stored topic takes each name once",
+    "landing": "folder that receives the CSV files",
+    "layout": 'positions of the nine fields, as {"positions": {"origin": 11, ...}, "width": 41}',
+    "means": "folder in which the means are saved",
+    "name": "name of the query",
+    "options": "options of the connector",
+    "origins": "airport codes",
+    "output": "folder for the job's output",
+    "raw": "folder of raw CSV files, or a .parquet table of their lines",
+    "rejected": "folder for the invalid lines",
+    "report": "folder for the report",
+    "requests": "table of requests",
+    "results": "where result topics go: a folder, or kafka://host:port",
+    "route": "directed route, as CMI-ORD",
+    "routes": "directed routes, each as CMI-ORD",
+    "runs": "separate commits over which new files are loaded",
+    "sample_size": "messages to keep per batch and topic",
+    "saved": "text output of a summary job",
+    "source": "what to read: a folder, a .parquet table or, for a topic, kafka://host:port/topic",
+    "table": f"one of {', '.join(SERVING_TABLES)}",
+    "tables": "folder that holds the keyed tables",
+    "topic": "topic to publish to: a folder, or kafka://host:port/topic",
+    "topic_folder": "folder that holds the stored topics",
+    "topics": "topics to inspect; all if none are given",
+    "trips": "trips, each as CMI-ORD-LAX@2008-03-04",
+    "year": "four-digit year",
+    "years": "years to include; all if none are given",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job named in ``argv``, waiting for it if it is a stream."""
@@ -133,6 +185,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         f"--{parameter.name.replace('_', '-')}",
         required=is_required,
         default=None if is_required else parameter.default,
+        help=OPTION_HELP.get(parameter.name),
         **_syntax(parameter.annotation),
     )
 
@@ -147,7 +200,5 @@ def _syntax(kind: type) -> dict[str, object]:
         return {"action": _KeyValuePairs, "nargs": "*", "metavar": "KEY=VALUE"}
     if typing.get_origin(kind) is Sequence:
         (element,) = typing.get_args(kind)
-        if hasattr(element, "parse"):
-            return {"type": element.parse, "nargs": "*", "help": element.parse.__doc__}
-        return {"type": element, "nargs": "*"}
-    return {"type": kind}
+        return {**_syntax(element), "nargs": "*"}
+    return {"type": date.fromisoformat if kind is date else getattr(kind, "parse", kind)}

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 TICKS_PER_MINUTE = 10_000.0
 
+LATE_MINUTES = 15
+"""The arrival delay from which a flight counts as late."""
+
 
 def is_finite(delay: Column) -> Column:
     """True unless null, NaN or infinite. Spark sorts NaN above infinity."""

@@ -4,9 +4,9 @@ Spark has no zip reader, so this step runs in Python. Archives are independent,
 streamed and never held whole. A member is checked from end to end before any of it is used, so a
 damaged one leaves nothing behind and does not stop the others.
 
-The operators return *outcomes*: rows of ``archive_path``, ``member``, ``error`` and their own
-columns. Each archive has one row with a null ``member``, which tells whether it could be opened.
-Each member has one row, with an ``error`` if it failed.
+The operators take the rows of ``read_archives`` and return *outcomes*: rows of ``archive_path``,
+``member``, ``error`` and their own columns. Each archive has one row with a null ``member``, which
+tells whether it could be opened. Each member has one row, with an ``error`` if it failed.
 """
 
 import csv
@@ -54,11 +54,12 @@ def extract_records(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
         for number, fields in enumerate(_csv_records(content, encoding), start=1):
             yield {"record_no": number, "fields": fields}
 
-    return _map_members(archives, read, "record_no bigint, fields array<string>", CSV_MARK, encoding)
+    columns = "record_no bigint, fields array<string>"
+    return _map_members(archives, read, columns, CSV_MARK, encoding, divide_members=True)
 
 
 def copy_csv_members(archives: DataFrame, folder: str) -> DataFrame:
-    """Copy CSV members byte for byte into ``folder``. Outcomes add ``byte_count`` and ``sha256``."""
+    """Copy CSV members unchanged into ``folder``. Outcomes add ``byte_count`` and ``sha256``."""
     root = files.full_uri(archives.sparkSession, folder)
 
     def copy(archive_path: str, member: str, content: IO[bytes]) -> Iterator[Outcome]:
@@ -73,7 +74,7 @@ def copy_csv_members(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def clean_members(archives: DataFrame, folder: str, encoding: str = "utf-8") -> DataFrame:
-    """Rewrite all members into ``folder`` as minimally quoted UTF-8 CSV. Outcomes add ``records``."""
+    """Write all members to ``folder`` as minimally quoted UTF-8 CSV. Outcomes add ``records``."""
     root = files.full_uri(archives.sparkSession, folder)
 
     def clean(archive_path: str, member: str, content: IO[bytes]) -> Iterator[Outcome]:
@@ -105,43 +106,59 @@ def archive_report(outcomes: DataFrame) -> DataFrame:
 
 
 def _map_members(
-    archives: DataFrame, read: MemberReader, columns: str, name_part: str, encoding: str | None
+    archives: DataFrame,
+    read: MemberReader,
+    columns: str,
+    name_part: str,
+    encoding: str | None,
+    divide_members: bool = False,
 ) -> DataFrame:
-    """Apply ``read`` to each sound member whose name contains ``name_part``."""
+    """Apply ``read`` to each sound member whose name contains ``name_part``.
+
+    The shares of an archive take its members in turn. A compressed member can only be read from
+    its start, so with ``divide_members`` all shares read a large one and take its rows in turn.
+    """
     schema = StructType.fromDDL(f"archive_path string, member string, error string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
-    def outcomes_of(path: str, data: pa.Buffer) -> Iterator[Outcome]:
+    def member_outcomes(path: str, archive: zipfile.ZipFile, member: str) -> Iterator[Outcome]:
+        try:
+            _check(archive, member, encoding)
+        except _Unreadable as error:
+            yield {"error": str(error)}
+            return
+        with archive.open(member) as content:
+            yield from read(path, member, content)
+
+    def archive_outcomes(path: str, data: pa.Buffer, share: int, shares: int) -> Iterator[Outcome]:
         try:
             with _reading():
                 archive = zipfile.ZipFile(pa.BufferReader(data))
+            names, failure = dict.fromkeys(archive.namelist()), None
         except _Unreadable as error:
-            yield {"archive_path": path, "error": str(error)}
-            return
-        yield {"archive_path": path}
-        for member in dict.fromkeys(archive.namelist()):
-            if name_part not in member or member.endswith("/"):
-                continue
-            source = {"archive_path": path, "member": member}
-            try:
-                _check(archive, member, encoding)
-            except _Unreadable as error:
-                yield {**source, "error": str(error)}
+            names, failure = (), str(error)
+        if share == 0:
+            yield {"archive_path": path, "error": failure}
+        members = (name for name in names if name_part in name and not name.endswith("/"))
+        for position, member in enumerate(members):
+            rows = member_outcomes(path, archive, member)
+            if divide_members and archive.getinfo(member).compress_size > len(data) / shares:
+                rows = itertools.islice(rows, share, None, shares)
+            elif position % shares != share:
                 continue
-            with archive.open(member) as content:
-                yield from ({**source, **row} for row in read(path, member, content))
+            yield from ({"archive_path": path, "member": member, **row} for row in rows)
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = (
-            outcome
+        outcomes = itertools.chain.from_iterable(
+            archive_outcomes(path.as_py(), data.as_buffer(), share.as_py(), shares.as_py())
             for batch in batches
-            for path, data in zip(batch["archive_path"], batch["file_bytes"])
-            for outcome in outcomes_of(path.as_py(), data.as_buffer())
+            for path, data, share, shares in zip(*batch.columns)
         )
         while rows := list(itertools.islice(outcomes, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return archives.select("archive_path", "file_bytes").mapInArrow(unpack, schema)
+    inputs = archives.select("archive_path", "file_bytes", "share", "shares")
+    return inputs.mapInArrow(unpack, schema)
 
 
 class _Unreadable(Exception):

@@ -89,7 +89,7 @@ def top_carriers(means: DataFrame, k: int = TOP_K, per: Sequence[str] = ()) -> D
 
 
 def top_per_origin(means: DataFrame, ranked: str, k: int = TOP_K) -> DataFrame:
-    """Each airport's ``k`` most punctual departures; ``ranked`` is ``carrier`` or ``airport_to``."""
+    """Per airport, the ``k`` most punctual of ``ranked``: ``carrier`` or ``airport_to``."""
     return top_k(means, ["dep_delay", ranked], k, per=["airport"])
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_BYTES_SETTING = "spark.airtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
@@ -16,7 +17,7 @@ MAX_HOT_KEYS = 10_000
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame's rows, and say whether they are within the broadcast allowance."""
     allowance = _setting(frame, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
-    row_bytes = sum((_bytes(name, kind) for name, kind in frame.dtypes), F.lit(8))
+    row_bytes = _bytes(F.struct(*frame.columns), frame.schema)
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= allowance
 
 
@@ -81,9 +82,14 @@ def _setting(frame: DataFrame, key: str, default: int) -> int:
     return int(frame.sparkSession.conf.get(key, str(default)))
 
 
-def _bytes(name: str, kind: str) -> Column:
-    if kind in ("string", "binary"):
-        return 16 + F.coalesce(F.octet_length(name), F.lit(0))
-    if kind.startswith("array"):
-        return 24 + 8 * F.coalesce(F.array_size(name), F.lit(0))
+def _bytes(value: Column, kind: DataType) -> Column:
+    """Roughly what a value occupies in one of Spark's rows."""
+    match kind:
+        case StringType() | BinaryType():
+            return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+        case ArrayType():
+            sizes = F.transform(value, lambda element: _bytes(element, kind.elementType))
+            return F.coalesce(F.aggregate(sizes, F.lit(24), lambda a, b: a + b), F.lit(8))
     return F.lit(8)

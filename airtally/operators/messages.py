@@ -1,5 +1,7 @@
 """Flights and results as messages whose fields are joined by single spaces."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from airtally.functions.text import (
     split_at_spaces,
     two_decimals,
 )
-from airtally.operators.flights import valid_airports
+from airtally.operators.flights import filter_origins, valid_airports
 from airtally.operators.raw import drop_malformed, project_flights
 from airtally.operators.saved_results import complete_rows
 from airtally.schema import FLIGHT_FIELDS, ONTIME_LAYOUT, RawLayout, TableSpec
@@ -52,6 +54,12 @@ def flights_in(messages: DataFrame) -> DataFrame:
     return valid_airports(decoded.drop("field_count"))
 
 
+def from_origins(messages: DataFrame, origins: Iterable[str]) -> DataFrame:
+    """Keep the flight messages from the given airports, looking at their first field only."""
+    tagged = messages.withColumn("origin", F.substring_index("payload", " ", 1))
+    return filter_origins(tagged, origins).drop("origin")
+
+
 def encode_results(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One ``payload`` per row of a serving table: its keys, then its values."""
     return rows.select(join_fields(spec.fields, spec.fields).alias("payload"))

@@ -7,13 +7,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.delays import is_finite, mean_of_totals
+from airtally.functions.delays import LATE_MINUTES, is_finite, mean_of_totals
 from airtally.operators.delays import ORIGIN_CARRIER_DEPARTURE
 from airtally.operators.flights import completed_flights, with_known_delay
 from airtally.operators.joins import broadcast_if_small
 from airtally.session import cut_lineage
 
-LATE_MINUTES = 15
 SCHEDULE = ("origin", "dest", "flight_date", "carrier", "sched_dep_time")
 ANY_FLIGHT = "any"
 

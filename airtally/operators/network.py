@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.delays import TICKS_PER_MINUTE, to_ticks
 from airtally.operators.flights import valid_airports, with_known_delay
-from airtally.operators.joins import broadcast_if_small
+from airtally.operators.joins import broadcast_if_small, fits_broadcast
 from airtally.session import cut_lineage, shuffle_partitions
 from airtally.watchlists import STOPOVER_DAYS
 
@@ -68,27 +68,32 @@ def best_multi_leg_trips(
     Flights follow each other after exactly ``gap_days``. The best tour of n legs is one flight
     plus the best tour of n - 1 legs from where it lands, so no list of tours is ever built.
     """
+    departure = ["start_date", "origin"]
     hops = cut_lineage(
         with_known_delay(flights, "arr_delay")
         .where(F.col("flight_date").isNotNull())
         .groupBy("origin", "dest", F.col("flight_date").alias("start_date"))
         .agg(to_ticks(F.min("arr_delay")).alias("ticks"))
+        # Clustered once, the hops of a departure collapse before the shuffle at every level.
+        .repartition(shuffle_partitions(flights.sparkSession), *departure)
+        .sortWithinPartitions(departure)
     )
 
-    def best(tours: DataFrame, ticks: Column, end: Column) -> DataFrame:
-        tour = F.struct(ticks.alias("ticks"), end.alias("final_airport"))
-        return tours.groupBy("origin", "start_date").agg(F.min(tour).alias("tour"))
+    def best(tours: DataFrame, ticks: Column, end: str) -> DataFrame:
+        tour = F.struct(ticks.alias("ticks"), F.col(end).alias("final_airport"))
+        return cut_lineage(tours.groupBy(departure).agg(F.min(tour).alias("tour")))
 
-    levels = [best(hops, F.col("ticks"), F.col("dest"))]
+    levels = [best(hops, F.col("ticks"), "dest")]
+    # Every longer tour starts like a shorter one, so no level has more rows than the first.
+    is_small = fits_broadcast(levels[0])
     while len(levels) < max_legs:
-        levels[-1] = cut_lineage(levels[-1])
         onward = levels[-1].select(
             F.col("origin").alias("dest"),
             F.date_sub("start_date", gap_days).alias("start_date"),
             "tour",
         )
-        tours = hops.join(onward, ["dest", "start_date"])
-        levels.append(best(tours, F.col("ticks") + F.col("tour.ticks"), F.col("tour.final_airport")))
+        tours = hops.join(F.broadcast(onward) if is_small else onward, ["dest", "start_date"])
+        levels.append(best(tours, F.col("ticks") + F.col("tour.ticks"), "tour.final_airport"))
 
     numbered = (level.withColumn("legs", F.lit(n)) for n, level in enumerate(levels, start=1))
     return reduce(DataFrame.union, numbered).select(

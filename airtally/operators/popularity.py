@@ -192,6 +192,7 @@ def _shared_out(histogram: DataFrame, by: Sequence[str] = ()) -> GroupedData:
     return (
         histogram.withColumn("shares", F.lit(shares))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .repartitionById(shares, "share")
         .groupBy(*by, "share")
     )
 
@@ -203,7 +204,7 @@ def _share_of(histogram: pd.DataFrame) -> slice:
 def _fit_tails(
     values: np.ndarray, weights: np.ndarray, starts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size, exponent and KS distance of the tail at each of ``starts`` in an ascending histogram."""
+    """Size, exponent and KS distance of the tails at ``starts`` in an ascending histogram."""
     logs = np.log(values)
     sizes = np.cumsum(weights[::-1])[::-1]
     # Each gap between neighbouring values adds to ln(x / xmin) for every observation above it.

@@ -1,9 +1,9 @@
-"""Punctuality seen over time, over the week, by direction and by airport."""
+"""Views of punctuality that a single mean cannot give."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.delays import mean_of_totals
+from airtally.functions.delays import LATE_MINUTES, finite_or_null, mean_delay, mean_of_totals
 from airtally.operators.delays import (
     ORIGIN_CARRIER_DEPARTURE,
     REPORT_SCALE,
@@ -12,7 +12,7 @@ from airtally.operators.delays import (
     DelayMeasure,
     summarize_delays,
 )
-from airtally.operators.flights import completed_flights
+from airtally.operators.flights import completed_flights, valid_airports
 from airtally.operators.ranking import TOP_K, top_k
 from airtally.session import cut_lineage
 
@@ -87,6 +87,46 @@ def route_direction_gap(flights: DataFrame) -> DataFrame:
     )
 
 
+def carrier_reliability(flights: DataFrame) -> DataFrame:
+    """Every carrier's mean arrival delay, beside the flights that such a mean leaves out.
+
+    A flight without an arrival delay was ``diverted`` if it has a departure delay and otherwise
+    ``cancelled``. Both count against the ``on_time_share``.
+    """
+    departure, arrival = finite_or_null(F.col("dep_delay")), finite_or_null(F.col("arr_delay"))
+    return (
+        valid_airports(flights)
+        .where(F.col("carrier").isNotNull())
+        .groupBy("carrier")
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_if(arrival.isNull() & departure.isNull()).alias("cancelled"),
+            F.count_if(arrival.isNull() & departure.isNotNull()).alias("diverted"),
+            (F.count_if(arrival < LATE_MINUTES) / F.count("*")).alias("on_time_share"),
+            mean_delay(arrival, REPORT_SCALE).alias("arr_delay"),
+        )
+    )
+
+
+def dependable_destinations(
+    flights: DataFrame, k: int = TOP_K, prior_flights: int = 25
+) -> DataFrame:
+    """Each origin's ``k`` most punctual destinations, discounting those that were merely lucky.
+
+    Ranked by plain means, the winners tend to be routes flown once or twice. Here a route's
+    ``expected_delay`` mixes its own flights with ``prior_flights`` at its origin's overall mean.
+    """
+    by_origin = Window.partitionBy("airport")
+    usual_ticks = F.sum("ticks").over(by_origin) / F.sum("flights").over(by_origin)
+    expected = mean_of_totals(
+        F.col("ticks") + prior_flights * usual_ticks, F.col("flights") + prior_flights
+    )
+    totals = ROUTE_DEPARTURE.totals(flights).withColumn("expected_delay", expected)
+    means = ROUTE_DEPARTURE.means_of_totals(totals)
+    # Rounding keeps the last bits of the division from deciding between equal routes.
+    return top_k(means, [F.round("expected_delay", 9), "airport_to"], k, per=["airport"])
+
+
 def airport_scorecard(flights: DataFrame) -> DataFrame:
     """One row per airport: its traffic, its delays, and its most punctual carrier and route."""
     summary = cut_lineage(summarize_delays(flights))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtally.functions.csv import field_count, minimal_quoting, parse_record
 from airtally.functions.schedule import is_airport_code, is_hhmm
 from airtally.functions.text import evaluate_once, parse_value
-from airtally.schema import FLIGHT_FIELDS, ONTIME_LAYOUT, RawLayout
+from airtally.schema import FLIGHT_FIELDS, LINE_FIELDS, ONTIME_LAYOUT, RawLayout
 
 SHORT_LINE = "short_line"
 HEADER = "header"
@@ -45,6 +45,11 @@ def drop_malformed(projected: DataFrame) -> DataFrame:
     return projected.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The numbered lines that ``drop_malformed`` leaves out, each with its ``reject_reason``."""
+    return checked.where(F.isnotnull("reject_reason")).select(*LINE_FIELDS, "reject_reason")
+
+
 def with_flight_types(projected: DataFrame) -> DataFrame:
     """Type the nine text fields. A bad date or delay becomes null and never drops its flight."""
     return projected.withColumns(

@@ -55,7 +55,7 @@ def with_sliding_windows(daily: DataFrame, days: int) -> DataFrame:
 
 
 def top_airports_per_window(windowed: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Rank airports in each window, from daily counts that went through ``with_sliding_windows``."""
+    """Rank airports in each window, from daily counts spread by ``with_sliding_windows``."""
     totals = windowed.groupBy("window_start", "airport").agg(F.sum("movements").alias("movements"))
     return top_airports(totals, k, per=["window_start"])
 

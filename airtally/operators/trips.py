@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.schedule import HALF_DAYS
+from airtally.functions.schedule import HALF_DAYS, is_airport_code
 from airtally.operators.best_flights import DAY_KEY, SLOT_KEY, best_flight_of_day, by_preference
 from airtally.operators.flights import filter_routes, valid_airports
-from airtally.operators.joins import answer_requests, salted_join
+from airtally.operators.joins import answer_requests
 from airtally.schema import BEST_FLIGHTS, LEG_REQUEST_FIELDS
 from airtally.session import cut_lineage, shuffle_partitions
 from airtally.sources.tables import literal_table
@@ -59,8 +59,7 @@ def requested_legs(requests: DataFrame, gap_days: int = STOPOVER_DAYS) -> DataFr
         leg(1, "origin", "stopover", F.col("start_date")),
         leg(2, "stopover", "dest", F.date_add("start_date", gap_days)),
     )
-    asked = valid_airports(requests).select("request_id", *Trip._fields).dropna()
-    return asked.select("*", F.inline(legs))
+    return requests.where(_is_complete()).select("*", F.inline(legs))
 
 
 def requests_touching(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
@@ -99,6 +98,32 @@ def requested_trips(
     )
 
 
+def unanswered_requests(
+    candidates: DataFrame, requests: DataFrame, gap_days: int = STOPOVER_DAYS
+) -> DataFrame:
+    """The requests for which no rule finds a trip, each with the ``reason``.
+
+    A request is ``incomplete`` without a date or an airport code. Otherwise the reason is
+    ``no_first_leg``, ``no_second_leg`` or ``no_legs``.
+    """
+    legs = requested_legs(requests, gap_days).select("request_id", "leg_no", *DAY_KEY)
+    flown = answer_requests(legs, candidates.select(*DAY_KEY), DAY_KEY, DataFrame.distinct)
+    first, second = (F.count_if(F.col("leg_no") == number) > 0 for number in (1, 2))
+    reason = (
+        F.when(~F.bool_or("is_complete"), "incomplete")
+        .when(~first & ~second, "no_legs")
+        .when(~first, "no_first_leg")
+        .when(~second, "no_second_leg")
+    )
+    return (
+        requests.select("request_id", _is_complete().eqNullSafe(True).alias("is_complete"))
+        .unionByName(flown.select("request_id", "leg_no"), allowMissingColumns=True)
+        .groupBy("request_id")
+        .agg(reason.alias("reason"))
+        .dropna()
+    )
+
+
 def best_trip_legs(catalogue: DataFrame, trips: Sequence[Trip]) -> DataFrame:
     """The day's best flight for each leg of a few trips, even if the other leg has none."""
     legs = [leg for trip in trips for leg in trip.legs()]
@@ -127,12 +152,15 @@ def best_stopover(
     slots = cut_lineage(candidates.groupBy(*SLOT_KEY).agg(F.min(delay).alias("arr_delay")))
     asked = valid_airports(requests).select("request_id", *question)
     total_delay = (F.col("first") + F.col("second")).alias("total_delay")
+    # Options far outnumber slots, so the slots are hashed to spare the options a sort.
+    first = _first_legs(slots, delay).hint("shuffle_hash")
+    second = _second_legs(slots, delay, gap_days).hint("shuffle_hash")
     answers = (
         asked.select(question)
         .distinct()
-        .join(_first_legs(slots, delay), ["origin", "start_date"])
+        .join(first, ["origin", "start_date"])
         .where((F.col("stopover") != F.col("origin")) & (F.col("stopover") != F.col("dest")))
-        .join(_second_legs(slots, delay, gap_days), ["stopover", "dest", "start_date"])
+        .join(second, ["stopover", "dest", "start_date"])
         .groupBy(question)
         .agg(F.min(F.struct(total_delay, "stopover")).alias("best"), F.count("*").alias("options"))
     )
@@ -141,6 +169,11 @@ def best_stopover(
     )
 
 
+def _is_complete() -> Column:
+    origin, stopover, dest = (is_airport_code(F.col(n)) for n in ("origin", "stopover", "dest"))
+    return origin & stopover & dest & F.col("start_date").isNotNull()
+
+
 def _first_legs(slots: DataFrame, flight: Column) -> DataFrame:
     return slots.where(F.col("am_or_pm") == "AM").select(
         F.col("airport_from").alias("origin"),

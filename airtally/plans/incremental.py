@@ -38,10 +38,8 @@ def update_carrier_delays(
     interruption loses one of them at most. No file is read or counted twice.
     """
     loaded = KeyedTable(spark, tables, LOADED_FILES)
-    backlog = _new_files(spark, raw, loaded).count()
-    files_per_run = min(max(math.ceil(backlog / runs), 1), MAX_FILES_PER_RUN)
-    for _ in range(math.ceil(backlog / files_per_run)):
-        load_new_files(spark, raw, loaded, files_per_run, layout)
+    while load_new_files(spark, raw, loaded, runs, layout):
+        runs -= 1
 
     yearly = KeyedTable(spark, tables, CARRIER_YEARS)
     yearly.replace(_yearly_means(loaded.read()))
@@ -49,10 +47,14 @@ def update_carrier_delays(
 
 
 def load_new_files(
-    spark: SparkSession, raw: str, loaded: KeyedTable, max_files: int, layout: RawLayout
-) -> None:
-    """One run: record the totals of up to ``max_files`` files that are not recorded yet."""
-    batch = _new_files(spark, raw, loaded).orderBy("file_name").take(max_files)
+    spark: SparkSession, raw: str, loaded: KeyedTable, runs_left: int, layout: RawLayout
+) -> bool:
+    """One run: record the totals of its part of the new files. Tells whether any are left."""
+    new_files = list_file_names(spark, raw).join(loaded.read(), "file_name", "left_anti")
+    waiting = new_files.orderBy("file_name").take(MAX_FILES_PER_RUN + 1)
+    if not waiting:
+        return False
+    batch = waiting[: min(math.ceil(len(waiting) / max(runs_left, 1)), MAX_FILES_PER_RUN)]
     lines = read_lines(spark, raw).where(F.col("file_name").isin([row.file_name for row in batch]))
     flights = parse_flights(lines, layout).withColumn("year", F.year("flight_date"))
     totals = (
@@ -62,10 +64,7 @@ def load_new_files(
     )
     # Files without a usable flight are recorded too, or they would be read again on every run.
     loaded.upsert(literal_table(spark, batch, LOADED_FILES.keys).join(totals, "file_name", "left"))
-
-
-def _new_files(spark: SparkSession, raw: str, loaded: KeyedTable) -> DataFrame:
-    return list_file_names(spark, raw).join(loaded.read(), "file_name", "left_anti")
+    return len(batch) < len(waiting)
 
 
 def _yearly_means(loaded: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from airtally.operators.raw import (
     drop_malformed,
     file_quality,
     project_flights,
+    rejected_lines,
     with_flight_types,
     with_minimal_quoting,
 )
@@ -34,8 +35,7 @@ def load_flight_table(
     parsed = with_flight_types(project_flights(read_numbered_lines(spark, raw), layout))
     # Accepted lines shed their text, which is most of their size, before they are cached.
     with cached(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
-        rejected = lines.where(is_rejected).drop(*FLIGHT_FIELDS)
-        materialize(rejected, files.join(output, "rejected"))
+        materialize(rejected_lines(lines), files.join(output, "rejected"))
         flights = drop_malformed(lines).select("line_id", *FLIGHT_FIELDS)
         return store_by_year(flights, files.join(output, "flights"))
 

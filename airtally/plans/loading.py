@@ -1,10 +1,9 @@
 """Jobs that load saved results into the serving tables. The last line for a key wins."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally.operators.merge import latest_per_key
-from airtally.operators.raw import drop_malformed
+from airtally.operators.raw import drop_malformed, rejected_lines
 from airtally.operators.saved_results import parse_result_csv, parse_result_text
 from airtally.schema import TableSpec, serving_spec
 from airtally.session import cached
@@ -25,7 +24,7 @@ def bulk_load_exports(
     """Upsert headed CSV files into a serving table, setting invalid lines aside with a reason."""
     spec = serving_spec(table)
     with cached(parse_result_csv(read_numbered_lines(spark, source, table), spec)) as lines:
-        materialize(lines.where(F.isnotnull("reject_reason")).drop(*spec.fields), rejected)
+        materialize(rejected_lines(lines), rejected)
         return _upsert_last_lines(drop_malformed(lines), tables, spec)
 
 

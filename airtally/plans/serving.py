@@ -140,6 +140,6 @@ def _serve_ranking(
     means: DataFrame, tables: str, spec: TableSpec, origins: Sequence[str], k: int
 ) -> DataFrame:
     _, ranked = spec.keys
-    answers = delays.top_from(means.select(*spec.fields), origins, ranked, k)
-    KeyedTable(means.sparkSession, tables, spec).upsert(answers)
-    return answers
+    table = KeyedTable(means.sparkSession, tables, spec)
+    table.upsert(delays.top_from(means, origins, ranked, k))
+    return delays.top_per_origin(table.read(), ranked, k)

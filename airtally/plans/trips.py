@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import best_flights, trips
 from airtally.schema import BEST_FLIGHTS, LEG_REQUEST_FIELDS, TRIP_REQUEST_FIELDS
+from airtally.session import cut_lineage
 from airtally.sinks.tables import materialize
 from airtally.sources.tables import read_flights, read_table
 
@@ -40,5 +41,5 @@ def all_two_leg_trips(spark: SparkSession, flights: str, year: int, output: str)
 
     The join leaves each file sorted by stopover and date, so lookups skip most row groups.
     """
-    catalogue = best_flights.best_flights(read_flights(spark, flights, [year]))
+    catalogue = cut_lineage(best_flights.best_flights(read_flights(spark, flights, [year])))
     return materialize(trips.all_two_leg_trips(catalogue), output)

@@ -64,6 +64,38 @@ TOP_DESTINATIONS_PER_ORIGIN_SQL = f"""
     FROM ({sql.top_per_origin(sql.FLIGHTS, "airport_to")}) GROUP BY 1"""
 
 
+def dependable_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every origin's ten most punctual destinations, with rarely flown routes discounted."""
+    return punctuality.dependable_destinations(flight_table(spark, data_dir))
+
+
+DEPENDABLE_DESTINATIONS_SQL = sql.ranked(
+    f"""SELECT origin AS airport, dest AS airport_to, count(*) AS flights,
+               {sql.rounded_mean("dep_delay")} AS dep_delay,
+               (count(*) * {sql.exact_mean("dep_delay")} + 25 * usual) / (count(*) + 25)
+               AS expected_delay
+        FROM (SELECT *, {sql.exact_mean("dep_delay", "OVER (PARTITION BY origin)")} AS usual
+              FROM {sql.FLIGHTS} WHERE dep_delay IS NOT NULL)
+        GROUP BY origin, dest, usual""",
+    "round(expected_delay, 9), airport_to",
+    per="airport",
+)
+
+
+def carrier_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every carrier's mean arrival delay, with its cancelled, diverted and punctual flights."""
+    return punctuality.carrier_reliability(flight_table(spark, data_dir))
+
+
+CARRIER_RELIABILITY_SQL = f"""
+    SELECT carrier, count(*) AS flights,
+           count(*) FILTER (coalesce(arr_delay, dep_delay) IS NULL) AS cancelled,
+           count(dep_delay) FILTER (arr_delay IS NULL) AS diverted,
+           count(*) FILTER (arr_delay < 15) / count(*) AS on_time_share,
+           {sql.rounded_mean("arr_delay")} AS arr_delay
+    FROM {sql.FLIGHTS} WHERE carrier IS NOT NULL GROUP BY 1"""
+
+
 def top_carriers_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten carriers with the lowest mean arrival delay on every directed route."""
     means = delays.ROUTE_CARRIER_ARRIVAL.means(flight_table(spark, data_dir))

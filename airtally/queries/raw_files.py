@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.operators.raw import project_flights, rejected_lines
 from airtally.plans import incremental, ingest, summaries
 from airtally.queries import sql
 from airtally.queries.data_folder import table_path
 from airtally.session import new_run_folders
+from airtally.sources.lines import read_numbered_lines
 
 
 def load_flight_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,19 @@ TYPED_FLIGHTS_SQL = f"""
     FROM {sql.RAW_FLIGHTS}"""
 
 
+def rejected_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that hold no flight, each with its place and the reason."""
+    lines = read_numbered_lines(spark, table_path(data_dir, "ontime_lines"))
+    return rejected_lines(project_flights(lines))
+
+
+REJECTED_LINES_SQL = f"""
+    SELECT line_id, file_name, line_no, line_text,
+           CASE WHEN len(f) < 37 THEN 'short_line' WHEN origin = 'Origin' THEN 'header'
+                ELSE 'bad_airport' END AS reject_reason
+    FROM {sql.RAW_RECORDS} WHERE (len(f) >= 37 AND {sql.AIRPORTS_OK}) IS NOT TRUE"""
+
+
 def normalize_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line rewritten with minimal quoting."""
     return ingest.normalize_csv(spark, **_paths(spark, data_dir))

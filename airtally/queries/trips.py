@@ -92,6 +92,27 @@ REQUESTED_TWO_LEG_TRIPS_SQL = f"""
     WHERE a.trip_rule = 'any' OR (a.am_or_pm = 'AM' AND b.am_or_pm = 'PM')"""
 
 
+def unanswered_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip requests that cannot be answered, and why."""
+    candidates = best_flights.candidate_flights(flight_table(spark, data_dir))
+    return trips.unanswered_requests(candidates, trip_requests(spark, data_dir))
+
+
+UNANSWERED_TRIP_REQUESTS_SQL = f"""
+    WITH flown AS {sql.catalogue(sql.FLIGHTS, per_half_day=False)}
+    SELECT DISTINCT request_id,
+           CASE WHEN ({sql.AIRPORTS_OK} AND length(stopover) = 3) IS NOT TRUE
+                     OR start_date IS NULL THEN 'incomplete'
+                WHEN a.given_date IS NULL AND b.given_date IS NULL THEN 'no_legs'
+                WHEN a.given_date IS NULL THEN 'no_first_leg' ELSE 'no_second_leg' END AS reason
+    FROM trip_requests
+    LEFT JOIN flown a ON a.airport_from = origin AND a.airport_to = stopover
+                     AND a.given_date = start_date
+    LEFT JOIN flown b ON b.airport_from = stopover AND b.airport_to = dest
+                     AND b.given_date = start_date + 2
+    WHERE a.given_date IS NULL OR b.given_date IS NULL"""
+
+
 def best_stopover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stopover with the least total delay between each traveller's two end airports."""
     candidates = best_flights.candidate_flights(flight_table(spark, data_dir))

@@ -10,15 +10,28 @@ from airtally.sources.tables import is_table, read_table
 ARCHIVE_SUFFIX = ".zip"
 PERIOD_IN_NAME = r"_([0-9]{4})_([0-9]{1,2})\.zip\z"
 
+MIN_SHARE_BYTES = 1024**2
+MAX_SHARES = 8
+
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``archive_path`` and ``file_bytes`` of every zip archive, spread over the cluster."""
-    archives = _scan(spark, path).select("archive_path", "file_bytes")
+    """Read ``archive_path`` and ``file_bytes`` of every zip archive, spread over the cluster.
+
+    An archive with more than one core's fair part of all bytes comes several times over, numbered
+    by ``share`` out of ``shares``, so that as many tasks can divide the work of unpacking it.
+    """
+    archives = _scan(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    if is_table(path) and len(archives.inputFiles()) < cores:
-        # A few Parquet files can hold many archives, each far more work to unpack than to move.
-        return archives.repartition(cores, "archive_path")
-    return archives
+    total, largest = archives.agg(F.sum("byte_count"), F.max("byte_count")).fillna(0).first()
+    fair_part = max(total / cores, MIN_SHARE_BYTES)
+    shares = F.least(F.floor(F.col("byte_count") / fair_part) + 1, F.lit(MAX_SHARES)).cast("int")
+    shared = archives.select("archive_path", "file_bytes", shares.alias("shares")).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    )
+    if largest < fair_part and len(archives.inputFiles()) >= cores:
+        return shared
+    first_task = F.pmod(F.hash("archive_path"), F.lit(cores))
+    return shared.repartitionById(cores, first_task + F.col("share"))
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -11,18 +11,11 @@ from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.operators.joins import broadcast_if_small
-from airtally.schema import Fields
+from airtally.schema import LINE_FIELDS
 from airtally.session import cut_lineage
 from airtally.sources.tables import file_stream, is_table, literal_table, read_table, stream_table
 from airtally.versions import resolve
 
-LINE_FIELDS: Fields = {
-    "line_id": "bigint",
-    "file_name": "string",
-    "line_no": "bigint",
-    "line_text": "string",
-}
-
 
 def read_lines(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
     """Read ``file_name`` and ``line_text``. A filter on ``file_name`` skips whole files.

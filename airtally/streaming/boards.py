@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally import files
 from airtally.operators import delays, traffic
 from airtally.operators.best_flights import best_flights
-from airtally.operators.flights import filter_legs, filter_origins, filter_routes
+from airtally.operators.flights import filter_legs, filter_routes
 from airtally.operators.messages import encode_results
 from airtally.operators.ranking import TOP_K
 from airtally.schema import (
@@ -74,7 +74,7 @@ def stream_top_carriers_per_origin(
     pace: Pace = DRAIN,
 ) -> RunningJob:
     """Keep and publish the most punctual carriers at each watched origin, or at all if none."""
-    flights = _from_origins(flight_stream(spark, source, pace), origins)
+    flights = flight_stream(spark, source, pace, origins)
     means = delays.ORIGIN_CARRIER_DEPARTURE.means(flights, scale=None)
     return _keep_origin_board(means, CARRIER_DEPARTURES, k, report, results, checkpoint, pace)
 
@@ -90,7 +90,7 @@ def stream_top_destinations_per_origin(
     pace: Pace = DRAIN,
 ) -> RunningJob:
     """Keep and publish the most punctual routes from each watched origin, or from all if none."""
-    flights = _from_origins(flight_stream(spark, source, pace), origins)
+    flights = flight_stream(spark, source, pace, origins)
     means = delays.ROUTE_DEPARTURE.means(flights, scale=None)
     return _keep_origin_board(means, ROUTE_DEPARTURES, k, report, results, checkpoint, pace)
 
@@ -105,8 +105,8 @@ def stream_route_arrival_delay(
     pace: Pace = DRAIN,
 ) -> RunningJob:
     """Keep and publish the running mean arrival delay of the watched routes."""
-    flights = filter_routes(flight_stream(spark, source, pace), routes)
-    means = delays.ROUTE_ARRIVAL.means(flights, scale=None).drop("flights")
+    flights = flight_stream(spark, source, pace, [origin for origin, _ in routes])
+    means = delays.ROUTE_ARRIVAL.means(filter_routes(flights, routes), scale=None).drop("flights")
     publish = _publisher(spark, results, ROUTE_ARRIVALS)
     return _keep_board(means, reports.route_lines, report, checkpoint, pace, publish=publish)
 
@@ -122,15 +122,12 @@ def stream_best_flights(
 ) -> RunningJob:
     """Keep and publish the running best flight for each leg of the watched trips."""
     legs = [leg for trip in trips for leg in trip.legs()]
-    best = best_flights(filter_legs(flight_stream(spark, source, pace), legs))
+    flights = flight_stream(spark, source, pace, [leg.origin for leg in legs])
+    best = best_flights(filter_legs(flights, legs))
     publish = _publisher(spark, results, BEST_FLIGHTS)
     return _keep_board(best, reports.best_flight_lines, report, checkpoint, pace, publish=publish)
 
 
-def _from_origins(flights: DataFrame, origins: Sequence[str]) -> DataFrame:
-    return filter_origins(flights, origins) if origins else flights
-
-
 def _publisher(spark: SparkSession, results: str, spec: TableSpec) -> Publisher:
     topic = open_topic(spark, results, spec.name)
     topic.create()

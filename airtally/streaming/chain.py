@@ -15,7 +15,7 @@ from airtally.streaming.runner import DRAIN, Pace, RunningJob
 def stream_files_to_rankings(
     spark: SparkSession,
     raw: str,
-    topics: str,
+    topic_folder: str,
     report: str,
     tables: str,
     checkpoint: str,
@@ -27,8 +27,8 @@ def stream_files_to_rankings(
     Three streams ingest, rank and load, each with a checkpoint of its own. They run side by side
     if ``pace`` is continuous, and otherwise one after the other.
     """
-    flights = files.join(topics, "flights")
-    rankings = files.join(topics, CARRIER_DEPARTURES.name)
+    table = CARRIER_DEPARTURES.name
+    flights, rankings = files.join(topic_folder, "flights"), files.join(topic_folder, table)
     queries = []
 
     def add(stage: RunningJob) -> RunningJob:
@@ -40,7 +40,7 @@ def stream_files_to_rankings(
     ingest, rank, load = (files.join(checkpoint, name) for name in ("ingest", "rank", "load"))
     add(stream_ingest(spark, raw, flights, ingest, pace))
     add(stream_top_carriers_per_origin(spark, flights, report, rankings, rank, (), k, pace))
-    loader = add(stream_load_snapshots(spark, CARRIER_DEPARTURES.name, rankings, tables, load, pace))
+    loader = add(stream_load_snapshots(spark, table, rankings, tables, load, pace))
 
     def ranked_table() -> DataFrame:
         return top_per_origin(loader.result(), "carrier", k)

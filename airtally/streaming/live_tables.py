@@ -157,13 +157,17 @@ def stream_requested_trips(
     answers = KeyedTable(spark, tables, TRIP_ANSWERS)
 
     def answer(open_requests: DataFrame) -> None:
-        with cached(open_requests):
-            answers.upsert(requested_trips(winners.read(), open_requests, ["am_pm"]))
+        answers.upsert(requested_trips(winners.read(), open_requests, ["am_pm"]))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = winners.upsert(batch)
-        if changed is not None:
-            answer(requests_touching(changed, asked))
+        if changed is None:
+            return
+        if not answers.exists():
+            answer(asked)
+            return
+        with cached(requests_touching(changed, asked)) as affected:
+            answer(affected)
 
     if winners.exists():
         answer(asked.join(answers.read(), "request_id", "left_anti"))

@@ -32,8 +32,8 @@ def stream_load_snapshots(
     came from, so the rest of a snapshot can follow in later batches and older ones are ignored.
     """
     spec = serving_spec(table)
-    origin_of_row = {"sent_at": "timestamp", "message_id": "bigint"}
-    target = KeyedTable(spark, tables, TableSpec(table, spec.keys, {**spec.values, **origin_of_row}))
+    stamped_values = {**spec.values, "sent_at": "timestamp", "message_id": "bigint"}
+    target = KeyedTable(spark, tables, TableSpec(table, spec.keys, stamped_values))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

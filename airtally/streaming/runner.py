@@ -3,10 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.session import configured
+from airtally.session import configured, shuffle_partitions
+
+# Every partition of state commits files in every batch, so small state is kept in few.
+SMALL_STATE_PARTITIONS = 2
 
 # State that grows with days or messages is kept off the heap, and only its changes are uploaded.
 LARGE_STATE_SETTINGS = {
@@ -65,20 +68,14 @@ def start_stream(
     checkpoint: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Hand each batch to ``on_batch``, which must be harmless to repeat after a failure.
-
-    Jobs choose ``update`` mode when their state is too large to emit whole, so that mode also gets
-    ``LARGE_STATE_SETTINGS``, as far as the session has no settings of its own.
-    """
+    """Hand each batch to ``on_batch``, which must be harmless to repeat after a failure."""
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder in order to resume")
     spark = frame.sparkSession
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = frame.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    wanted = LARGE_STATE_SETTINGS if mode == "update" else {}
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     # A stream copies the session's settings as it starts.
-    with configured(spark, unset):
+    with configured(spark, _state_settings(spark, mode)):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -86,3 +83,12 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     """Inside ``on_batch``: a name that only this batch has, and that its retries have too."""
     stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     return f"{stream_id}-{batch_id:010d}"
+
+
+def _state_settings(spark: SparkSession, mode: str) -> dict[str, str]:
+    """Jobs emit small state ``complete`` and large state by ``update``; size the store to match."""
+    if mode == "complete":
+        partitions = min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS)
+        return {"spark.sql.shuffle.partitions": str(partitions)}
+    wanted = LARGE_STATE_SETTINGS if mode == "update" else {}
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}

@@ -1,8 +1,10 @@
 """Reading topics as streams, from their start and at a limited rate."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators.messages import flights_in
+from airtally.operators.messages import flights_in, from_origins
 from airtally.sources.topics import open_topic
 from airtally.streaming.runner import Pace
 
@@ -12,6 +14,12 @@ def subscribe(spark: SparkSession, source: str, pace: Pace, *names: str) -> Data
     return open_topic(spark, source, *names).stream(pace.max_bytes, pace.max_messages)
 
 
-def flight_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    """The valid, typed flights of a flight topic, each with its message's ``sent_at``."""
-    return flights_in(subscribe(spark, source, pace))
+def flight_stream(
+    spark: SparkSession, source: str, pace: Pace, origins: Collection[str] = ()
+) -> DataFrame:
+    """The valid, typed flights of a flight topic, each with its message's ``sent_at``.
+
+    If any ``origins`` are given, flights from other airports are dropped before they are decoded.
+    """
+    messages = subscribe(spark, source, pace)
+    return flights_in(from_origins(messages, origins) if origins else messages)

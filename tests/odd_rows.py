@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All are made up for the tests, the damaged ones on purpose."""
+"""Awkward rows for every input table. All are made up for the tests, some damaged on purpose."""
 
 import random
 from collections.abc import Iterator
@@ -77,7 +77,7 @@ def _odd_tables() -> dict[str, list[tuple]]:
         "served_flights": [("ZZ1", "ZZ2", date(2008, 3, 4), "AM", None, None, None, None)],
         "leg_requests": legs + legs[:50] + [(-n, *legs[1][1:]) for n in range(1, 30)],
         "trip_requests": trips + trips[:50],
-        "documents": [(FIRST_ID + n, text) for n, text in enumerate([None, "", " a\r\n\tb  ", "\n"])],
+        "documents": list(enumerate([None, "", " a\r\n\tb  ", "\n"], start=FIRST_ID)),
     }
 
 
@@ -119,7 +119,7 @@ def _odd_archives() -> dict[str, bytes]:
             ("twice.csv", "last\nwins"),
         ),
         "odd/damaged.zip": zip_bytes(
-            ("sound.csv", flight),
+            ("sound.csv", f"{flight}{'x' * 5000}\n" * 250),
             ("z.csv", f"{flight}\n".encode() * 9000 + b"caf\xe9"),
             ("checksum.csv", f"{flight}\nBEFORE"),
         ).replace(b"BEFORE", b"AFTER!"),

@@ -10,10 +10,12 @@ from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.plans import archives as jobs
 from airtally.plans.summaries import top_airports
 from airtally.queries import archives as queries
+from airtally.sources import archives as sources
 from airtally.sources.tables import read_flights
 from airtally.versions import resolve
 from tests.builders import Flight, zip_bytes
@@ -32,6 +34,12 @@ def delivered(data_dir) -> dict[str, Members | None]:
     return found
 
 
+@pytest.fixture(params=["whole archives", "shared archives"])
+def either_way(request, monkeypatch) -> None:
+    """Runs a test with each archive in one task, and with the large ones divided among several."""
+    monkeypatch.setattr(sources, "MIN_SHARE_BYTES", 2**40 if "whole" in request.param else 1)
+
+
 @pytest.fixture
 def archive_folder(tmp_path) -> Path:
     """A made-up delivery in which some files are damaged on purpose."""
@@ -82,7 +90,7 @@ def files_below(folder: Path) -> list[bytes]:
     return sorted(path.read_bytes() for path in folder.rglob("*") if path.is_file())
 
 
-def test_extracted_records(spark, data_dir, delivered):
+def test_extracted_records(spark, data_dir, delivered, either_way):
     expected = [
         (path, name, number, record)
         for path, name, content in csv_members(delivered)
@@ -91,7 +99,7 @@ def test_extracted_records(spark, data_dir, delivered):
     assert rows(queries.extract_archive_records(spark, data_dir)) == sorted(expected)
 
 
-def test_unpacked_members(spark, data_dir, delivered):
+def test_unpacked_members(spark, data_dir, delivered, either_way):
     expected = [
         (path, name, len(content), hashlib.sha256(content).hexdigest())
         for path, name, content in csv_members(delivered)
@@ -100,7 +108,7 @@ def test_unpacked_members(spark, data_dir, delivered):
     assert rows(queries.unpack_csv_archives(spark, data_dir)) == sorted(expected)
 
 
-def test_cleaning_report(spark, data_dir, delivered):
+def test_cleaning_report(spark, data_dir, delivered, either_way):
     expected = []
     for path, members in delivered.items():
         records = {name: records_of(content) for name, content in (members or {}).items()}
@@ -126,6 +134,14 @@ def test_route_table_from_archives(spark, data_dir, delivered):
     assert table == pytest.approx(expected, abs=0, nan_ok=True)
 
 
+def test_the_shares_of_a_large_archive_go_to_different_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sources, "MIN_SHARE_BYTES", 1)
+    archives = sources.read_archives(spark, f"{data_dir}/flight_archives.parquet")
+    placed = rows(archives, "archive_path", F.spark_partition_id())
+    assert len({task for path, task in placed if path == "odd/damaged.zip"}) > 1
+    assert len(set(placed)) == len(placed)
+
+
 def test_manifest_of_a_folder_includes_empty_files(spark, archive_folder, tmp_path):
     manifest = jobs.archive_manifest(spark, str(archive_folder), str(tmp_path / "out"))
     assert rows(manifest) == [

@@ -4,7 +4,16 @@ from datetime import date
 
 import pytest
 
-from airtally.plans import incremental, ingest, loading, popularity, serving, summaries, trips
+from airtally.plans import (
+    incremental,
+    ingest,
+    loading,
+    lookups,
+    popularity,
+    serving,
+    summaries,
+    trips,
+)
 from airtally.schema import (
     BEST_FLIGHTS,
     CARRIER_DEPARTURES,
@@ -21,7 +30,7 @@ from airtally.sinks.tables import KeyedTable
 from airtally.sources.lines import read_numbered_lines
 from airtally.sources.tables import literal_table, read_flights
 from airtally.versions import resolve
-from airtally.watchlists import SERVED_TRIPS
+from airtally.watchlists import SERVED_TRIPS, Route
 from tests.builders import HAND_CHECKED, Flight, flight_frame, write_raw_file, write_text
 from tests.support import rows, saved_lines
 
@@ -120,6 +129,32 @@ def test_saved_means_load_into_their_serving_table(spark, raw, at):
         assert rows(table) == rows(means)
 
 
+def test_rankings_are_looked_up_in_saved_means(spark, raw, at):
+    summaries.origin_carrier_departure_delay(spark, raw, at("carriers"))
+    lookups.top_carriers_from(spark, at("carriers"), ["CMI"], at("out"))
+    assert saved_lines(spark, at("out")) == ["CMI MQ\t-3.5", "CMI AA\t3.0"]
+    summaries.route_departure_delay(spark, raw, at("routes"))
+    lookups.top_destinations_from(spark, at("routes"), ["ORD", "JFK"], at("out"))
+    assert saved_lines(spark, at("out")) == ["ORD LAX\t11.5"]
+
+
+def test_a_saved_route_never_matches_its_reverse(spark, tmp_path, at):
+    write_text(tmp_path / "means/part.txt", ["ORD LAX\t1.5", "LAX ORD\t2.5", "BOS ATL\t3.5"])
+    routes = [Route("LAX", "ORD"), Route("ATL", "BOS")]
+    lookups.lookup_route_delay(spark, at("means"), routes, at("out"))
+    assert saved_lines(spark, at("out")) == ["LAX ORD\t2.5"]
+
+
+def test_the_morning_wins_a_tie_unless_the_afternoon_is_asked_for(spark, tmp_path, at):
+    morning, evening = "A B 2008-03-04 AM\tZZ 1 09:00 -4.0", "A B 2008-03-04 PM\tAA 2 19:00 -4.0"
+    write_text(tmp_path / "best/part.txt", [evening, morning, "B A 2008-03-04 AM\tAA 3 09:00 -9"])
+    question = (spark, at("best"), Route("A", "B"), date(2008, 3, 4), at("out"))
+    lookups.lookup_best_flight(*question)
+    assert saved_lines(spark, at("out")) == [morning]
+    lookups.lookup_best_flight(*question, halves=["PM"])
+    assert saved_lines(spark, at("out")) == [evening]
+
+
 def test_a_catalogue_survives_text_table_export_and_bulk_load(spark, raw, at):
     catalogue = summaries.best_flights_of_year(spark, raw, 2008, at("best"))
     assert "CMI ORD 2008-03-04 AM\tAA 88 11:59 -14.0" in saved_lines(spark, at("best"))

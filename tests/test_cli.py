@@ -1,22 +1,26 @@
 """The command line."""
 
+import inspect
 import json
 from datetime import date
 
 import pytest
 
-from airtally.cli import JOBS, build_parser, main
+from airtally.cli import JOBS, OPTION_HELP, build_parser, main
 from airtally.schema import ONTIME_LAYOUT
 from airtally.watchlists import Trip
 from tests.builders import HAND_CHECKED, write_raw_file
 from tests.support import rows, saved_lines
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_every_job_explains_itself(job, capsys):
-    with pytest.raises(SystemExit) as stopped:
-        main([job.__name__.replace("_", "-"), "--help"])
-    assert stopped.value.code == 0 and "--show" in capsys.readouterr().out
+def test_the_overview_lists_every_job():
+    overview = build_parser().format_help()
+    assert all(job.__name__.replace("_", "-") in overview for job in JOBS)
+
+
+def test_every_option_is_explained():
+    parameters = {name for job in JOBS for name in inspect.signature(job).parameters}
+    assert parameters - {"spark", "pace"} == OPTION_HELP.keys()
 
 
 @pytest.mark.parametrize(

@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql
 SQL_OF = {
     archives.archive_manifest: archives.ARCHIVE_MANIFEST_SQL,
     raw_files.load_flight_table: raw_files.TYPED_FLIGHTS_SQL,
+    raw_files.rejected_raw_lines: raw_files.REJECTED_LINES_SQL,
     raw_files.normalize_csv: raw_files.NORMALIZED_CSV_SQL,
     raw_files.raw_file_quality: raw_files.RAW_FILE_QUALITY_SQL,
     raw_files.top_airports: raw_files.TOP_AIRPORTS_SQL,
@@ -36,6 +37,8 @@ SQL_OF = {
     rankings.top_airports_from_counts: rankings.TOP_AIRPORTS_FROM_COUNTS_SQL,
     rankings.top_carriers_per_origin: rankings.TOP_CARRIERS_PER_ORIGIN_SQL,
     rankings.top_destinations_per_origin: rankings.TOP_DESTINATIONS_PER_ORIGIN_SQL,
+    rankings.dependable_destinations: rankings.DEPENDABLE_DESTINATIONS_SQL,
+    rankings.carrier_reliability: rankings.CARRIER_RELIABILITY_SQL,
     rankings.top_carriers_per_route: rankings.TOP_CARRIERS_PER_ROUTE_SQL,
     rankings.carrier_ranking_history: rankings.CARRIER_RANKING_HISTORY_SQL,
     rankings.airport_scorecard: rankings.AIRPORT_SCORECARD_SQL,
@@ -59,6 +62,7 @@ SQL_OF = {
     trips.select_requested_legs: trips.FLIGHTS_ON_REQUESTED_LEGS_SQL,
     trips.all_two_leg_trips: trips.ALL_TWO_LEG_TRIPS_SQL,
     trips.requested_two_leg_trips: trips.REQUESTED_TWO_LEG_TRIPS_SQL,
+    trips.unanswered_trip_requests: trips.UNANSWERED_TRIP_REQUESTS_SQL,
     trips.best_stopover: trips.BEST_STOPOVER_SQL,
     network.fewest_legs: network.FEWEST_LEGS_SQL,
     network.best_multi_leg_trips: network.BEST_MULTI_LEG_TRIPS_SQL,
@@ -90,6 +94,7 @@ REQUEST_JOINS = (
     trips.best_flight_of_day,
     trips.select_requested_legs,
     trips.requested_two_leg_trips,
+    trips.unanswered_trip_requests,
     trips.best_stopover,
 )
 

@@ -269,8 +269,8 @@ def test_word_counts_start_from_zero_in_each_batch(work):
 @pytest.mark.parametrize("pace", [FILE_BY_FILE, Pace(every="200 milliseconds")])
 def test_the_chain_survives_a_restart_and_drops_fallen_carriers(spark, work, pace):
     def run():
-        paths = {name: work.path(name) for name in ("topics", "report", "tables", "checkpoint")}
-        job = chain.stream_files_to_rankings(spark, work.path("source"), k=1, pace=pace, **paths)
+        paths = map(work.path, ("source", "topics", "report", "tables", "checkpoint"))
+        job = chain.stream_files_to_rankings(spark, *paths, k=1, pace=pace)
         for query in job.queries:
             query.processAllAvailable()
         job.stop()
