@@ -1,31 +1,31 @@
-"""The tail of the standard normal distribution, for which Spark has no built-in function."""
+"""The tail of the standard normal distribution, for which Spark has no built-in function.
+
+With ``t = 2 / (2 + z)``, the complementary error function is ``t * exp(g(t) - z**2)`` for a very
+smooth ``g`` (Press et al., *Numerical Recipes*, section 6.2). Interpolating ``g`` gives an
+expression that keeps about thirteen digits until the tail is too thin for a double.
+"""
 
 import math
 
+import numpy as np
+from numpy.polynomial import Chebyshev, chebyshev
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Coefficients, lowest power first, of the Chebyshev fit to the complementary error function in
-# Press et al., Numerical Recipes, section 6.2. Its relative error is below 1.2e-7 everywhere.
-_ERFC_COEFFICIENTS = (
-    -1.26551223,
-    1.00002368,
-    0.37409196,
-    0.09678418,
-    -0.18628806,
-    0.27886807,
-    -1.13520398,
-    1.48851587,
-    -0.82215223,
-    0.17087277,
-)
+
+def _smooth_part(t: float) -> float:
+    z = 2 / t - 2
+    return math.log(math.erfc(z) / t) + z * z
+
+
+_FIT = Chebyshev.interpolate(np.vectorize(_smooth_part), deg=20, domain=[2 / 28, 1])
 
 
 def log_normal_tail(score: Column) -> Column:
     """The logarithm of the chance that a standard normal value exceeds ``score``."""
-    t = 1 / (1 + F.abs(score) / math.sqrt(8))
-    polynomial = F.aggregate(
-        F.lit(list(reversed(_ERFC_COEFFICIENTS))), F.lit(0.0), lambda total, term: total * t + term
-    )
-    far_side = F.log(t / 2) - score * score / 2 + polynomial
+    t = 2 / (2 + F.abs(score) / math.sqrt(2))
+    offset, scale = map(float, _FIT.mapparms())
+    highest_first = F.lit(chebyshev.cheb2poly(_FIT.coef)[::-1].tolist())
+    g = F.aggregate(highest_first, F.lit(0.0), lambda total, c: total * (offset + scale * t) + c)
+    far_side = F.log(t / 2) + g - score * score / 2
     return F.when(score >= 0, far_side).otherwise(F.log1p(-F.exp(far_side)))

@@ -81,7 +81,7 @@ def learn_lateness(flights: DataFrame, prior_flights: float = 100.0) -> DataFram
     """
     counts = cut_lineage(
         _with_full_schedule(flights)
-        .select(F.explode(F.array(*_schedule_terms())).alias("term"), "arr_delay")
+        .withColumn("term", F.explode(F.array(F.lit(ANY_FLIGHT), *_schedule_terms())))
         .groupBy("term")
         .agg(*_late_counts())
     )
@@ -90,15 +90,15 @@ def learn_lateness(flights: DataFrame, prior_flights: float = 100.0) -> DataFram
     overall = counts.where(is_overall).select((late + 1) / (total + 2)).scalar()
     base = F.col("overall")
     shift = _logit((late + prior_flights * base) / (total + prior_flights)) - _logit(base)
-    return counts.withColumn("overall", overall).select(
-        "term", F.when(is_overall, _logit(base)).otherwise(shift).alias("log_odds")
-    )
+    log_odds = F.when(is_overall, _logit(base)).otherwise(shift).alias("log_odds")
+    return cut_lineage(counts.withColumn("overall", overall).select("term", log_odds))
 
 
 def score_lateness(schedule: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``probability`` of arriving late. A term that the model never saw adds nothing."""
-    weights = broadcast_if_small(cut_lineage(model))
-    scored = schedule.withColumn("score", F.lit(0.0))
+    weights = broadcast_if_small(model)
+    overall = model.where(F.col("term") == ANY_FLIGHT).select("log_odds").scalar()
+    scored = schedule.withColumn("score", F.coalesce(overall, F.lit(0.0)))
     for term in _schedule_terms():
         scored = (
             scored.withColumn("term", term)
@@ -124,7 +124,6 @@ def _with_full_schedule(flights: DataFrame) -> DataFrame:
 
 def _schedule_terms() -> list[Column]:
     return [
-        F.lit(ANY_FLIGHT),
         _term("hour", F.substring("sched_dep_time", 1, 2)),
         _term("weekday", F.weekday("flight_date")),
         _term("month", F.month("flight_date")),

@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_CUTOFF_SCORE = 8.0
 """How many standard deviations from the lognormal's centre the tail may begin."""
 
-CUTOFF_SCORE_STEP = 0.001
+CUTOFF_SCORE_STEPS = 8000
 EDGE_MARGIN = 0.01
 _CELLS_PER_CHUNK = 16_384
 
@@ -97,13 +97,15 @@ def fit_lognormal(sample: DataFrame, column: str, power_law: DataFrame) -> DataF
         .groupBy(*power_law.columns)
         .agg(F.avg(excess).alias("m1"), F.avg(excess * excess).alias("m2"))
     )
-    steps = round(MAX_CUTOFF_SCORE / CUTOFF_SCORE_STEP)
+    steps = F.sequence(F.lit(-CUTOFF_SCORE_STEPS), F.lit(CUTOFF_SCORE_STEPS))
+    # The ends lie a hair inside the range, so that a score recomputed from mu and sigma does too.
+    step_size = (MAX_CUTOFF_SCORE - 1e-9) / CUTOFF_SCORE_STEPS
     a, m1, m2, sigma = F.col("a"), F.col("m1"), F.col("m2"), F.col("sigma")
     mean_square_score = a * a + 2 * a * m1 / sigma + m2 / (sigma * sigma)
     log_scale = F.log(math.sqrt(2 * math.pi) * sigma * F.col("xmin")) + log_normal_tail(a)
     return (
-        moments.withColumn("step", F.explode(F.sequence(F.lit(-steps), F.lit(steps))))
-        .withColumn("a", F.col("step") * CUTOFF_SCORE_STEP)
+        moments.withColumn("step", F.explode(steps))
+        .withColumn("a", F.col("step") * step_size)
         .withColumn("sigma", (a * m1 + F.sqrt(a * a * m1 * m1 + 4 * m2)) / 2)
         .withColumn("log_likelihood", -log_scale - m1 - mean_square_score / 2)
         .orderBy(F.desc("log_likelihood"), "step")

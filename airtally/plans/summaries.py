@@ -90,8 +90,13 @@ def best_flights_of_year(
 
     Files are chosen by name alone, as ``*<year>*.csv``, and the others are never opened.
     """
-    own_name = F.substring_index("file_name", "/", -1)
-    lines = read_lines(spark, raw).where(own_name.contains(str(year)) & own_name.endswith(".csv"))
+    name, mark = F.col("file_name"), str(year)
+    # The first filter can be pushed into any scan; the second keeps folder names from counting.
+    lines = (
+        read_lines(spark, raw)
+        .where(name.contains(mark) & name.endswith(".csv"))
+        .where(F.substring_index(name, "/", -1).contains(mark))
+    )
     catalogue = cut_lineage(best_flights(parse_flights(lines, layout)))
     write_result_text(catalogue, BEST_FLIGHTS.keys, BEST_FLIGHTS.values, output)
     return catalogue

@@ -6,6 +6,7 @@ They share no code with the Spark operators, so that each side checks the other.
 AIRPORTS_OK = "length(origin) = 3 AND length(dest) = 3"
 BEST_FIRST = "arr_delay, am_or_pm, carrier NULLS FIRST, flight_num NULLS FIRST, departure_time"
 BEST_FLIGHT_KEY = "airport_from, airport_to, given_date, am_or_pm"
+AM_THEN_PM = "a.am_or_pm = 'AM' AND b.am_or_pm = 'PM'"
 TRIP_COLUMNS = """
     a.carrier AS first_carrier, a.flight_num AS first_flight_num,
     a.departure_time AS first_time, a.arr_delay AS first_delay,
@@ -86,6 +87,18 @@ def catalogue(flights: str, per_half_day: bool = True) -> str:
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {BEST_FIRST}) = 1)"""
 
 
+def requested_trips(best: str, condition: str = "true") -> str:
+    """Each trip request with its legs ``a`` and ``b`` from ``best``, where ``condition`` holds."""
+    return f"""(
+        WITH a AS MATERIALIZED (
+            SELECT *, start_date + 2 AS onward_date FROM trip_requests JOIN {best}
+              ON airport_from = origin AND airport_to = stopover AND given_date = start_date)
+        SELECT DISTINCT request_id, {TRIP_COLUMNS}
+        FROM a JOIN {best} b
+          ON b.airport_from = stopover AND b.airport_to = dest AND b.given_date = onward_date
+        WHERE {condition})"""
+
+
 def upserted(stored: str, changes: str, key: str) -> str:
     return f"""
         WITH changes AS ({changes})

@@ -187,13 +187,7 @@ def stream_requested_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REQUESTED_TRIPS_SQL = f"""
-    WITH best AS {sql.catalogue(sql.MESSAGE_FLIGHTS)}
-    SELECT DISTINCT request_id, {sql.TRIP_COLUMNS}
-    FROM trip_requests
-    JOIN best a ON a.airport_from = origin AND a.airport_to = stopover AND a.given_date = start_date
-    JOIN best b ON b.airport_from = stopover AND b.airport_to = dest
-               AND b.given_date = start_date + 2
-    WHERE a.am_or_pm = 'AM' AND b.am_or_pm = 'PM'"""
+    SELECT * FROM {sql.requested_trips(sql.catalogue(sql.MESSAGE_FLIGHTS), sql.AM_THEN_PM)}"""
 
 
 def stream_daily_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ ALL_TWO_LEG_TRIPS_SQL = f"""
     SELECT a.airport_from AS origin, a.airport_to AS stopover, b.airport_to AS dest,
            a.given_date AS start_date, {sql.TRIP_COLUMNS}
     FROM best a JOIN best b ON b.airport_from = a.airport_to AND b.given_date = a.given_date + 2
-    WHERE a.am_or_pm = 'AM' AND b.am_or_pm = 'PM'"""
+    WHERE {sql.AM_THEN_PM}"""
 
 
 def requested_two_leg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +80,10 @@ def requested_two_leg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REQUESTED_TWO_LEG_TRIPS_SQL = f"""
-    WITH best AS (
-        SELECT *, 'am_pm' AS trip_rule FROM {sql.catalogue(sql.FLIGHTS)}
-        UNION ALL SELECT *, 'any' FROM {sql.catalogue(sql.FLIGHTS, per_half_day=False)}
-    )
-    SELECT DISTINCT request_id, a.trip_rule, {sql.TRIP_COLUMNS}
-    FROM trip_requests
-    JOIN best a ON a.airport_from = origin AND a.airport_to = stopover AND a.given_date = start_date
-    JOIN best b ON b.airport_from = stopover AND b.airport_to = dest
-               AND b.given_date = start_date + 2 AND b.trip_rule = a.trip_rule
-    WHERE a.trip_rule = 'any' OR (a.am_or_pm = 'AM' AND b.am_or_pm = 'PM')"""
+    SELECT *, 'am_pm' AS trip_rule
+    FROM {sql.requested_trips(sql.catalogue(sql.FLIGHTS), sql.AM_THEN_PM)}
+    UNION ALL SELECT *, 'any'
+    FROM {sql.requested_trips(sql.catalogue(sql.FLIGHTS, per_half_day=False))}"""
 
 
 def unanswered_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +114,14 @@ def best_stopover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_STOPOVER_SQL = f"""
-    WITH best AS {sql.catalogue(sql.FLIGHTS)}
-    SELECT request_id, a.airport_to AS stopover, a.arr_delay + b.arr_delay AS total_delay,
+    WITH best AS {sql.catalogue(sql.FLIGHTS)}, outbound AS MATERIALIZED (
+        SELECT request_id, dest, airport_to AS stopover, start_date + 2 AS onward_date, arr_delay
+        FROM (SELECT DISTINCT request_id, origin, dest, start_date FROM trip_requests)
+        JOIN best ON airport_from = origin AND given_date = start_date AND am_or_pm = 'AM'
+        WHERE airport_to NOT IN (origin, dest)
+    )
+    SELECT request_id, stopover, outbound.arr_delay + best.arr_delay AS total_delay,
            count(*) OVER (PARTITION BY request_id) AS options
-    FROM (SELECT DISTINCT request_id, origin, dest, start_date FROM trip_requests)
-    JOIN best a ON a.airport_from = origin AND a.given_date = start_date AND a.am_or_pm = 'AM'
-    JOIN best b ON b.airport_from = a.airport_to AND b.airport_to = dest
-               AND b.given_date = start_date + 2 AND b.am_or_pm = 'PM'
-    WHERE a.airport_to NOT IN (origin, dest)
+    FROM outbound JOIN best ON airport_from = stopover AND airport_to = dest
+                           AND given_date = onward_date AND am_or_pm = 'PM'
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY total_delay, stopover) = 1"""

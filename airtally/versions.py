@@ -85,4 +85,6 @@ def resolve(spark: SparkSession, path: str) -> str:
     current = VersionedFolder(spark, path).current()
     if len(current) > 1:
         raise ValueError(f"{path} holds a keyed table with patches; read it with KeyedTable")
+    if not current and files.exists(spark, files.join(path, Version(1, False).folder)):
+        raise FileNotFoundError(f"no job has finished writing {path}")
     return current[0] if current else path

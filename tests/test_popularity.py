@@ -61,7 +61,7 @@ def both_fits(sample, xmin=None):
 def test_normal_tail_keeps_its_relative_accuracy(spark):
     scores = [tenths / 10 for tenths in range(-80, 300)]
     expected = [math.log(normal_tail(score)) for score in scores]
-    assert evaluate(spark, log_normal_tail, scores, "double") == pytest.approx(expected, abs=2e-7)
+    assert evaluate(spark, log_normal_tail, scores, "double") == pytest.approx(expected, abs=1e-11)
 
 
 def test_lognormal_is_at_least_as_likely_as_any_on_a_grid(spark, data_dir, movements):
@@ -69,7 +69,7 @@ def test_lognormal_is_at_least_as_likely_as_any_on_a_grid(spark, data_dir, movem
     assert fit[:2] == try_every_cutoff(movements)[:2]
     tail = movements[movements >= fit.xmin]
     likelihood = lognormal_log_density(tail, fit.mu, fit.sigma).mean()
-    assert fit.log_likelihood == pytest.approx(likelihood, abs=1e-6)
+    assert fit.log_likelihood == pytest.approx(likelihood, abs=1e-10)
     rivals = (
         lognormal_log_density(tail, math.log(fit.xmin) - score * sigma, sigma).mean()
         for score in np.linspace(-8, 8, 161)
@@ -134,6 +134,11 @@ def test_a_truncated_lognormal_sample_gives_back_its_parameters_and_wins(spark):
     assert verdict.favoured == "lognormal" and verdict.p_value < 0.001
 
 
+def test_a_tail_heavier_than_any_lognormal_ends_at_the_edge(spark):
+    (fit,) = both_fits(as_sample(spark, [10] * 20 + [11, 10**9]), xmin=10).collect()
+    assert fit.at_edge and 7.999 < (math.log(fit.xmin) - fit.mu) / fit.sigma <= 8
+
+
 def test_the_bootstrap_rejects_clumped_values_and_is_repeatable(spark):
     sample = as_sample(spark, [10] * 50 + [11] * 50)
     fit = popularity.fit_power_law(sample, "x")
