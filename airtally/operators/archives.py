@@ -9,6 +9,7 @@ The operators take the rows of ``read_archives`` and return *outcomes*: rows of
 tells whether it could be opened. Each member has one row, with an ``error`` if it failed.
 """
 
+import codecs
 import csv
 import hashlib
 import io
@@ -50,7 +51,7 @@ def extract_records(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """Outcomes of the CSV members, plus a row with ``record_no`` and ``fields`` for each record."""
 
     def read(archive_path: str, member: str, content: IO[bytes]) -> Iterator[Outcome]:
-        yield {}
+        yield {"record_no": None}
         for number, fields in enumerate(_csv_records(content, encoding), start=1):
             yield {"record_no": number, "fields": fields}
 
@@ -79,11 +80,14 @@ def clean_members(archives: DataFrame, folder: str, encoding: str = "utf-8") ->
 
     def clean(archive_path: str, member: str, content: IO[bytes]) -> Iterator[Outcome]:
         count = 0
-        with _new_file(root, archive_path, member) as target:
-            with io.TextIOWrapper(target, "utf-8", newline="") as text:
-                writer = csv.writer(text)
-                for count, fields in enumerate(_csv_records(content, encoding), start=1):
-                    writer.writerow(fields)
+        with (
+            _new_file(root, archive_path, member) as target,
+            io.TextIOWrapper(target, "utf-8", newline="") as text,
+        ):
+            writer = csv.writer(text)
+            for fields in _csv_records(content, encoding):
+                writer.writerow(fields)
+                count += 1
         yield {"records": count}
 
     return _map_members(archives, clean, "records bigint", "", encoding)
@@ -118,6 +122,8 @@ def _map_members(
     The shares of an archive take its members in turn. A compressed member can only be read from
     its start, so with ``divide_members`` all shares read a large one and take its rows in turn.
     """
+    if encoding:
+        codecs.lookup(encoding)  # A misspelt encoding must fail the job, and not every member.
     schema = StructType.fromDDL(f"archive_path string, member string, error string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -185,20 +191,20 @@ def _check(archive: zipfile.ZipFile, member: str, encoding: str | None) -> None:
 
 def _csv_records(content: IO[bytes], encoding: str) -> Iterator[list[str]]:
     """The records of a member, which end at LF or CRLF outside quotes. Empty lines are skipped."""
-    # The csv module takes a lone CR for a line end. It passes through disguised as a surrogate,
-    # which decoded text never contains.
-    disguise, disguised = "\udc0d", False
+    # The csv module takes a lone CR for a line end, so it is shown a surrogate in its place, which
+    # decoded text never contains.
+    stand_in, has_stand_ins = "\udc0d", False
 
     def lines() -> Iterator[str]:
-        nonlocal disguised
+        nonlocal has_stand_ins
         for line in io.TextIOWrapper(content, encoding, newline="\n"):
             lone = line.count("\r") - line.endswith("\r\n")
-            disguised = disguised or lone > 0
-            yield line.replace("\r", disguise, lone)
+            has_stand_ins = has_stand_ins or lone > 0
+            yield line.replace("\r", stand_in, lone)
 
     csv.field_size_limit(2**31 - 1)
     for fields in filter(None, csv.reader(lines())):
-        yield [field.replace(disguise, "\r") for field in fields] if disguised else fields
+        yield [field.replace(stand_in, "\r") for field in fields] if has_stand_ins else fields
 
 
 @contextmanager

@@ -130,7 +130,8 @@ def _cheapest_journeys(
     improved = ~best.eqNullSafe(F.min(F.when(stays, cost)))
 
     def relax(journeys: DataFrame) -> DataFrame:
-        frontier = F.when(F.col("improved"), F.col("dest"))
+        # Settled journeys get a key that matches no stop. Nulls would all meet in one task.
+        frontier = F.when(F.col("improved"), F.col("dest")).otherwise(F.concat("origin", "dest"))
         return (
             extend(journeys.join(onward, frontier == F.col("stop"), "left"))
             .groupBy("origin", F.coalesce("next_stop", "dest").alias("dest"))

@@ -29,8 +29,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width. Spark never merges partitions that are asked for by number."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width for shuffles that Spark cannot merge afterwards, such as a stream's state.
+
+    It is the session's setting. One machine that has none gets a partition per core, not 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if _is_one_machine(spark) and spark.conf.get(setting, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="airtally-")
     if context.getCheckpointDir() is None:
@@ -95,3 +101,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

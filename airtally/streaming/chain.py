@@ -1,11 +1,15 @@
 """The whole streaming chain as one job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import ExitStack
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from airtally import files
 from airtally.operators.delays import top_per_origin
 from airtally.operators.ranking import TOP_K
 from airtally.schema import CARRIER_DEPARTURES
+from airtally.sinks.tables import KeyedTable
 from airtally.streaming.boards import stream_top_carriers_per_origin
 from airtally.streaming.ingest import stream_ingest
 from airtally.streaming.loaders import stream_load_snapshots
@@ -29,20 +33,21 @@ def stream_files_to_rankings(
     """
     table = CARRIER_DEPARTURES.name
     flights, rankings = files.join(topic_folder, "flights"), files.join(topic_folder, table)
-    queries = []
-
-    def add(stage: RunningJob) -> RunningJob:
-        queries.extend(stage.queries)
-        if not pace.every:
-            stage.wait()
-        return stage
-
     ingest, rank, load = (files.join(checkpoint, name) for name in ("ingest", "rank", "load"))
-    add(stream_ingest(spark, raw, flights, ingest, pace))
-    add(stream_top_carriers_per_origin(spark, flights, report, rankings, rank, (), k, pace))
-    loader = add(stream_load_snapshots(spark, table, rankings, tables, load, pace))
-
-    def ranked_table() -> DataFrame:
-        return top_per_origin(loader.result(), "carrier", k)
-
-    return RunningJob(queries, ranked_table)
+    stages = (
+        partial(stream_ingest, spark, raw, flights, ingest),
+        partial(stream_top_carriers_per_origin, spark, flights, report, rankings, rank, (), k),
+        partial(stream_load_snapshots, spark, table, rankings, tables, load),
+    )
+    queries = []
+    with ExitStack() as on_failure:
+        for start in stages:
+            stage = start(pace=pace)
+            on_failure.callback(stage.stop)
+            queries.extend(stage.queries)
+            if not pace.every:
+                stage.wait()
+        on_failure.pop_all()
+
+    served = KeyedTable(spark, tables, CARRIER_DEPARTURES)
+    return RunningJob(queries, lambda: top_per_origin(served.read(), "carrier", k))

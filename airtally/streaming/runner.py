@@ -50,8 +50,9 @@ class RunningJob:
     def wait(self) -> DataFrame:
         """Block until all streams have ended, or one has failed, and return the final result."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            active = list(self.queries)
+            while active:
+                active = [query for query in active if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.result()
@@ -87,8 +88,9 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
 
 def _state_settings(spark: SparkSession, mode: str) -> dict[str, str]:
     """Jobs emit small state ``complete`` and large state by ``update``; size the store to match."""
+    partitions = shuffle_partitions(spark)
     if mode == "complete":
-        partitions = min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS)
-        return {"spark.sql.shuffle.partitions": str(partitions)}
-    wanted = LARGE_STATE_SETTINGS if mode == "update" else {}
-    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        partitions = min(partitions, SMALL_STATE_PARTITIONS)
+    defaults = LARGE_STATE_SETTINGS if mode == "update" else {}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return {**unset, "spark.sql.shuffle.partitions": str(partitions)}
