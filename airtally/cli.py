@@ -118,6 +118,7 @@ OPTION_HELP = {
     "results": "where result topics go: a folder, or kafka://host:port",
     "route": "directed route, as CMI-ORD",
     "routes": "directed routes, each as CMI-ORD",
+    "rule": "am_pm for a morning and then an afternoon flight, or any",
     "runs": "separate commits over which new files are loaded",
     "sample_size": "messages to keep per batch and topic",
     "saved": "text output of a summary job",

@@ -42,6 +42,11 @@ def best_flights(flights: DataFrame) -> DataFrame:
     return _best_per(candidate_flights(flights), SLOT_KEY)
 
 
+def best_of_each_day(candidates: DataFrame) -> DataFrame:
+    """One flight per route and date: the better of the two half-days' winners."""
+    return _best_per(candidates, DAY_KEY)
+
+
 def best_flight_in_slot(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request for an ``origin``, ``dest``, ``flight_date`` and ``am_or_pm``."""
     asked = _as_catalogue_keys(requests).select("request_id", *SLOT_KEY)
@@ -51,7 +56,7 @@ def best_flight_in_slot(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
 def best_flight_of_day(candidates: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request for an ``origin``, ``dest`` and ``flight_date``, at any time of day."""
     asked = _as_catalogue_keys(requests).select("request_id", *DAY_KEY)
-    answers = answer_requests(asked, candidates, DAY_KEY, lambda rows: _best_per(rows, DAY_KEY))
+    answers = answer_requests(asked, candidates, DAY_KEY, best_of_each_day)
     return answers.select("request_id", *BEST_FLIGHTS.fields)
 
 

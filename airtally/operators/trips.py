@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.schedule import HALF_DAYS, is_airport_code
-from airtally.operators.best_flights import DAY_KEY, SLOT_KEY, best_flight_of_day, by_preference
+from airtally.operators.best_flights import (
+    DAY_KEY,
+    SLOT_KEY,
+    best_flight_of_day,
+    best_of_each_day,
+    by_preference,
+)
 from airtally.operators.flights import filter_routes, valid_airports
 from airtally.operators.joins import answer_requests
 from airtally.schema import BEST_FLIGHTS, LEG_REQUEST_FIELDS
@@ -28,8 +34,10 @@ HUB_SPLITS = 4
 """Tasks among which the trips through one airport on one day are divided."""
 
 
-def all_two_leg_trips(catalogue: DataFrame, gap_days: int = STOPOVER_DAYS) -> DataFrame:
-    """Every ``am_pm`` trip that the catalogue allows, including those that end where they began.
+def all_two_leg_trips(
+    catalogue: DataFrame, rule: str = "am_pm", gap_days: int = STOPOVER_DAYS
+) -> DataFrame:
+    """Every trip that the catalogue allows, including those that end where they began.
 
     The result is far larger than the catalogue, and most of it passes through a few hubs. The
     join is therefore split by day and by a hash of the origin, over a fixed number of partitions
@@ -39,8 +47,9 @@ def all_two_leg_trips(catalogue: DataFrame, gap_days: int = STOPOVER_DAYS) -> Da
     partitions = shuffle_partitions(catalogue.sparkSession)
     own_split = F.pmod(F.hash("origin"), F.lit(HUB_SPLITS))
     every_split = F.explode(F.sequence(F.lit(0), F.lit(HUB_SPLITS - 1)))
-    first = _first_legs(catalogue, by_preference()).withColumn("split", own_split)
-    second = _second_legs(catalogue, by_preference(), gap_days).withColumn("split", every_split)
+    winners = best_of_each_day(catalogue) if rule == "any" else catalogue
+    first, second = _as_legs(winners, by_preference(), rule, gap_days)
+    first, second = first.withColumn("split", own_split), second.withColumn("split", every_split)
     return (
         first.repartition(partitions, *keys)
         .join(second.repartition(partitions, *keys).hint("merge"), keys)
@@ -153,8 +162,7 @@ def best_stopover(
     asked = valid_airports(requests).select("request_id", *question)
     total_delay = (F.col("first") + F.col("second")).alias("total_delay")
     # Options far outnumber slots, so the slots are hashed to spare the options a sort.
-    first = _first_legs(slots, delay).hint("shuffle_hash")
-    second = _second_legs(slots, delay, gap_days).hint("shuffle_hash")
+    first, second = (leg.hint("shuffle_hash") for leg in _as_legs(slots, delay, "am_pm", gap_days))
     answers = (
         asked.select(question)
         .distinct()
@@ -174,22 +182,24 @@ def _is_complete() -> Column:
     return origin & stopover & dest & F.col("start_date").isNotNull()
 
 
-def _first_legs(slots: DataFrame, flight: Column) -> DataFrame:
-    return slots.where(F.col("am_or_pm") == "AM").select(
+def _as_legs(
+    slots: DataFrame, flight: Column, rule: str, gap_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """The slots that can be a ``first`` and a ``second`` leg, both keyed by the trip's start."""
+    first_halves, second_halves = TRIP_RULES[rule]
+    first = slots.where(F.col("am_or_pm").isin(*first_halves)).select(
         F.col("airport_from").alias("origin"),
         F.col("airport_to").alias("stopover"),
         F.col("given_date").alias("start_date"),
         flight.alias("first"),
     )
-
-
-def _second_legs(slots: DataFrame, flight: Column, gap_days: int) -> DataFrame:
-    return slots.where(F.col("am_or_pm") == "PM").select(
+    second = slots.where(F.col("am_or_pm").isin(*second_halves)).select(
         F.col("airport_from").alias("stopover"),
         F.col("airport_to").alias("dest"),
         F.date_sub("given_date", gap_days).alias("start_date"),
         flight.alias("second"),
     )
+    return first, second
 
 
 def _trip_columns() -> list[Column]:

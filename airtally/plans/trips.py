@@ -36,10 +36,12 @@ def answer_trip_requests(
     return materialize(trips.requested_trips(saved, asked), output)
 
 
-def all_two_leg_trips(spark: SparkSession, flights: str, year: int, output: str) -> DataFrame:
+def all_two_leg_trips(
+    spark: SparkSession, flights: str, year: int, output: str, rule: str = "am_pm"
+) -> DataFrame:
     """Store every best two-leg trip of a year.
 
     The join leaves each file sorted by stopover and date, so lookups skip most row groups.
     """
     catalogue = cut_lineage(best_flights.best_flights(read_flights(spark, flights, [year])))
-    return materialize(trips.all_two_leg_trips(catalogue), output)
+    return materialize(trips.all_two_leg_trips(catalogue, rule), output)

@@ -96,6 +96,11 @@ def test_the_two_trip_rules_choose_different_flights(spark, catalogue):
     ]
 
 
+@pytest.mark.parametrize(("rule", "total_delay"), [("am_pm", -38.0), ("any", -50.0)])
+def test_all_trips_follow_the_same_rules(catalogue, rule, total_delay):
+    assert rows(trips.all_two_leg_trips(catalogue, rule), "total_delay") == [(total_delay,)]
+
+
 def test_the_stay_between_legs_is_exact(catalogue):
     assert rows(trips.all_two_leg_trips(catalogue), *Trip._fields) == [TRIP]
     assert trips.all_two_leg_trips(catalogue, gap_days=1).isEmpty()

@@ -1,5 +1,11 @@
 """Every query that SQL can state gives the same rows as DuckDB, odd rows included."""
 
+import random
+import shutil
+from itertools import pairwise
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from airtally.queries import (
@@ -16,6 +22,7 @@ from airtally.queries import (
     streams,
     trips,
 )
+from airtally.sources import tables
 from tests.support import assert_matches_sql
 
 SQL_OF = {
@@ -98,6 +105,30 @@ REQUEST_JOINS = (
     trips.best_stopover,
 )
 
+ORDER_SENSITIVE_STREAMS = (
+    streams.stream_top_destinations_per_origin,
+    streams.stream_load_destination_rankings,
+    streams.stream_load_best_flights,
+    streams.stream_requested_trips,
+    streams.stream_sliding_airport_traffic,
+)
+
+
+@pytest.fixture(scope="module")
+def shuffled_dir(data_dir, tmp_path_factory) -> str:
+    """The data folder with each topic shuffled and cut into three files of unequal size."""
+    folder = tmp_path_factory.mktemp("shuffled")
+    for path in Path(data_dir).glob("*.parquet"):
+        if not path.stem.endswith("_messages"):
+            shutil.copy(path, folder)
+            continue
+        messages = pq.read_table(path)
+        order = random.Random(0).sample(range(len(messages)), len(messages))
+        (folder / path.name).mkdir()
+        for start, end in pairwise((0, len(order) // 10, len(order) // 2, len(order))):
+            pq.write_table(messages.take(order[start:end]), folder / path.name / f"{start}.parquet")
+    return str(folder)
+
 
 @pytest.mark.parametrize("query", SQL_OF)
 def test_query_matches_its_sql(spark, data_dir, query):
@@ -107,3 +138,12 @@ def test_query_matches_its_sql(spark, data_dir, query):
 @pytest.mark.parametrize("query", REQUEST_JOINS)
 def test_requests_too_many_to_broadcast(spark, data_dir, without_broadcast, query):
     assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+
+
+@pytest.mark.parametrize("query", ORDER_SENSITIVE_STREAMS)
+def test_arrival_order_and_batch_sizes_do_not_matter(
+    spark, data_dir, shuffled_dir, monkeypatch, query
+):
+    file_stream = tables.file_stream
+    monkeypatch.setattr(tables, "file_stream", lambda spark, _: file_stream(spark, max_bytes=1))
+    assert_matches_sql(query(spark, shuffled_dir), SQL_OF[query], data_dir)
