@@ -14,7 +14,6 @@ from airtally.operators.raw import (
     with_minimal_quoting,
 )
 from airtally.schema import FLIGHT_FIELDS, ONTIME_LAYOUT, RawLayout
-from airtally.session import cached
 from airtally.sinks.tables import materialize
 from airtally.sinks.text import write_lines
 from airtally.sources.lines import read_lines, read_numbered_lines
@@ -28,16 +27,13 @@ def load_flight_table(
 ) -> DataFrame:
     """Turn raw CSV files into the validated, typed flight table, stored by year.
 
-    Each line is parsed once, and ends up either in ``output/flights`` or, with the reason, in
-    ``output/rejected``.
+    Each line ends up either in ``output/flights`` or, with the reason, in ``output/rejected``.
     """
-    is_rejected = F.isnotnull("reject_reason")
-    parsed = with_flight_types(project_flights(read_numbered_lines(spark, raw), layout))
-    # Accepted lines shed their text, which is most of their size, before they are cached.
-    with cached(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))) as lines:
-        materialize(rejected_lines(lines), files.join(output, "rejected"))
-        flights = drop_malformed(lines).select("line_id", *FLIGHT_FIELDS)
-        return store_by_year(flights, files.join(output, "flights"))
+    # Both outputs stream from the raw files: parsing a line again is cheaper than caching it.
+    lines = project_flights(read_numbered_lines(spark, raw), layout)
+    materialize(rejected_lines(lines), files.join(output, "rejected"))
+    flights = with_flight_types(drop_malformed(lines)).select("line_id", *FLIGHT_FIELDS)
+    return store_by_year(flights, files.join(output, "flights"))
 
 
 def store_by_year(flights: DataFrame, path: str) -> DataFrame:

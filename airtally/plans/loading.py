@@ -6,7 +6,6 @@ from airtally.operators.merge import latest_per_key
 from airtally.operators.raw import drop_malformed, rejected_lines
 from airtally.operators.saved_results import parse_result_csv, parse_result_text
 from airtally.schema import TableSpec, serving_spec
-from airtally.session import cached
 from airtally.sinks.tables import KeyedTable, materialize
 from airtally.sources.lines import read_numbered_lines
 
@@ -23,9 +22,9 @@ def bulk_load_exports(
 ) -> DataFrame:
     """Upsert headed CSV files into a serving table, setting invalid lines aside with a reason."""
     spec = serving_spec(table)
-    with cached(parse_result_csv(read_numbered_lines(spark, source, table), spec)) as lines:
-        materialize(rejected_lines(lines), rejected)
-        return _upsert_last_lines(drop_malformed(lines), tables, spec)
+    lines = parse_result_csv(read_numbered_lines(spark, source, table), spec)
+    materialize(rejected_lines(lines), rejected)
+    return _upsert_last_lines(drop_malformed(lines), tables, spec)
 
 
 def _upsert_last_lines(rows: DataFrame, tables: str, spec: TableSpec) -> DataFrame:
