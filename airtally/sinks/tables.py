@@ -31,6 +31,7 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self._spark = spark
+        self._path = path
         self._schema = schema
         self._folder = VersionedFolder(spark, path)
 
@@ -86,9 +87,9 @@ class KeyedTable(SnapshotTable):
         return upsert(base, changes.drop("patch_no"), self._keys)
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a table that has never been written its first content."""
+        """Give a table that has never been written its first content, even if that is empty."""
         if not self.exists():
-            self.replace(rows)
+            materialize(rows.select(*self._schema.names), self._path)
 
     def upsert(self, rows: DataFrame) -> DataFrame | None:
         """Insert or replace rows, which must be unique by key, and return them as stored.

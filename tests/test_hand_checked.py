@@ -6,8 +6,9 @@ import pytest
 
 from airtally.operators import best_flights, delays, messages, traffic, trips
 from airtally.operators.flights import filter_legs
-from airtally.schema import FLIGHT_FIELDS, LEG_REQUEST_FIELDS, TRIP_REQUEST_FIELDS
+from airtally.schema import BEST_FLIGHTS, FLIGHT_FIELDS, LEG_REQUEST_FIELDS, TRIP_REQUEST_FIELDS
 from airtally.sources.tables import literal_table
+from airtally.sources.topics import open_topic
 from airtally.watchlists import Route, Trip
 from tests.builders import HAND_CHECKED, Flight, flight_frame
 from tests.support import rows
@@ -118,3 +119,10 @@ def test_a_leg_is_answered_even_if_the_other_has_no_flight(catalogue):
 def test_flights_survive_being_sent_as_messages(flights):
     received = messages.flights_in(messages.encode_flights(flights))
     assert rows(received, *FLIGHT_FIELDS) == rows(flights)
+
+
+def test_best_flights_survive_their_result_topic(spark, catalogue, tmp_path):
+    topic = open_topic(spark, str(tmp_path), BEST_FLIGHTS.name)
+    topic.publish(messages.encode_results(catalogue, BEST_FLIGHTS), "winners")
+    received = messages.decode_results(topic.read(), BEST_FLIGHTS)
+    assert rows(received, *BEST_FLIGHTS.fields) == rows(catalogue)
