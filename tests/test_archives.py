@@ -191,6 +191,11 @@ def test_cleaning_converts_a_declared_encoding(spark, archive_folder, tmp_path):
     assert "café\r\n".encode() in files_below(output)
 
 
+def test_an_unknown_encoding_fails_the_job_and_not_the_members(spark, archive_folder, tmp_path):
+    with pytest.raises(LookupError):
+        jobs.clean_archives(spark, str(archive_folder), str(tmp_path), str(tmp_path), "utf-9")
+
+
 def test_route_job_reports_failures_and_can_run_again(spark, archive_folder, tmp_path):
     output, tables = tmp_path / "out", str(tmp_path / "tables")
     for _ in range(2):

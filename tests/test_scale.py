@@ -10,7 +10,7 @@ from airtally.operators.delays import ORIGIN_CARRIER_DEPARTURE, top_from
 from airtally.plans import incremental
 from airtally.plans.ingest import store_by_year
 from airtally.plans.summaries import best_flights_of_year
-from airtally.queries import rankings, trips
+from airtally.queries import estimates, popularity, rankings, trips
 from airtally.queries.data_folder import flight_table, table_path
 from airtally.session import configured
 from airtally.sources.lines import read_lines
@@ -36,6 +36,19 @@ def test_rankings_aggregate_and_cut_before_they_shuffle(spark, data_dir):
     assert "partial_sum" in plan and re.search(r"row_number\(\), 10, Partial", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        estimates.predict_late_arrivals,
+        estimates.approx_busiest_routes,
+        popularity.fitted_popularity_curves,
+        rankings.carrier_ranking_history,
+    ],
+)
+def test_overall_values_are_attached_without_a_cross_join(spark, data_dir, query):
+    assert not re.search("NestedLoop|Cartesian", physical_plan(query(spark, data_dir)))
+
+
 def test_a_watch_list_reaches_the_scan(spark, data_dir):
     means = ORIGIN_CARRIER_DEPARTURE.means(flight_table(spark, data_dir))
     assert "In(origin, [CMI,LAX])" in physical_plan(top_from(means, ["CMI", "LAX"], "carrier"))
