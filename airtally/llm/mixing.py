@@ -58,12 +58,12 @@ def source_targets(
     if min(budget, max_repeats, *weights.values()) < 0:
         raise ValueError("weights, budget and max_repeats cannot be negative")
 
-    weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    words_left, weight_left = Fraction(budget) * sum(sizes.values()), sum(weighted.values())
+    weighted = {source: _exact(weights[source]) for source in sizes if weights.get(source)}
+    words_left, weight_left = _exact(budget) * sum(sizes.values()), sum(weighted.values())
     targets = dict.fromkeys(sizes, Fraction(0))
     for source in sorted(weighted, key=lambda source: sizes[source] / weighted[source]):
         fair = words_left * weighted[source] / weight_left
-        targets[source] = min(fair, Fraction(max_repeats) * sizes[source])
+        targets[source] = min(fair, _exact(max_repeats) * sizes[source])
         words_left -= targets[source]
         weight_left -= weighted[source]
     return targets
@@ -123,6 +123,10 @@ def mix_sources(
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _exact(number: float) -> Fraction:
+    return Fraction(str(number))
+
+
 def _unit(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> Column:
     row = row_key(docs[id_col], docs[text_col])
     return F.struct(docs[source_col].cast("string").alias("source"), row.alias("row"))
