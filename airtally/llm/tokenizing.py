@@ -1,6 +1,8 @@
 """Turning batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import os
+import re
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -12,12 +14,17 @@ from tokenizers import Tokenizer
 from airtally.llm.arrays import Ragged
 from airtally.llm.frames import text_portions
 
-REMEMBERED_BYTES = 48 * 1024**2
+REMEMBERED_BYTES = 96 * 1024**2
 """An encoder forgets its words when they and their ids take more than this."""
 
 _CALL_BYTES = 32 * 1024
 _WORDY_TEXT = "It's  a\ttest,\n of 12 WORDS: naïve ΟΔΟΣ 語 -- (done) "
 
+# A plain word is Latin-1 letters and then, perhaps, ASCII punctuation other than an apostrophe.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
 
 class Encoder:
     """Encodes whole texts, without special tokens, and closes each with ``end_id``.
@@ -31,7 +38,8 @@ class Encoder:
         self._definition = Path(tokenizer_file).read_text("utf-8")
         self._end_id, self._by_word = end_id, by_word
         self._start()
-        if by_word and not self._is_wordwise():
+        whole, *words = self._call([_WORDY_TEXT, *_WORDY_TEXT.split()])
+        if by_word and whole != list(chain.from_iterable(words)):
             raise ValueError(f"{tokenizer_file} encodes white space, so it cannot work by word")
 
     def __getstate__(self) -> tuple:
@@ -48,7 +56,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text is an empty one, and has only the end."""
         texts = texts.cast(pa.string()).fill_null("")
-        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
         return Ragged.of(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.lengths + 1)
 
     def _start(self) -> None:
@@ -58,21 +66,49 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = self._learn_spelling() if self._by_word else {}
         self._forget()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
         self._word_ids = Ragged.of(np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
-    def _is_wordwise(self) -> bool:
-        whole, words = pa.array([_WORDY_TEXT]), pa.array(_WORDY_TEXT.split())
-        return np.array_equal(self._encode_whole(whole).values, self._encode_whole(words).values)
-
-    def _encode_whole(self, texts: pa.Array) -> Ragged:
+    def _learn_spelling(self) -> dict[int, str]:
+        """How the tokenizer hands each character of a plain word to its model.
+
+        Preparing a word costs the tokenizer several times as much as the model's own work, so
+        plain words skip that. The table is empty unless the shortcut gives the tokenizer's ids.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for character in _LETTERS + _MARKS:
+            normal = normalizer.normalize_str(character) if normalizer else character
+            pieces = splitter.pre_tokenize_str(normal) if splitter else [(normal, None)]
+            spelling[ord(character)] = "".join(piece for piece, _ in pieces)
+        trials = [*_LETTERS, _LETTERS + _MARKS, *(f"Word{mark * 3}" for mark in _MARKS)]
+        return spelling if self._call_plainly(trials, spelling) == self._call(trials) else {}
+
+    def _call(self, texts: list[str]) -> list[list[int]]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encoded]
+
+    def _call_plainly(self, words: list[str], spelling: dict[int, str]) -> list[list[int]]:
+        tokenize, matches = self._tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._call([word for word, plain in zip(words, matches) if not plain]))
+
+        def ids(letters: str, marks: str) -> list[int]:
+            tokens = tokenize(letters.translate(spelling))
+            if marks:
+                tokens += tokenize(marks.translate(spelling))
+            return [token.id for token in tokens]
+
+        return [ids(*plain.groups()) if plain else next(others) for plain in matches]
+
+    def _encode_each(self, texts: pa.Array) -> Ragged:
         values, lengths = [np.zeros(0, np.uint32)], []
         for portion in text_portions(texts, _CALL_BYTES):
-            encoded = self._tokenizer.encode_batch_fast(portion.to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
+            some = portion.to_numpy(zero_copy_only=False).tolist()
+            ids = self._call_plainly(some, self._spelling) if self._spelling else self._call(some)
             values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
             lengths.extend(map(len, ids))
         return Ragged.of(np.concatenate(values), np.array(lengths, np.int64))
@@ -93,7 +129,7 @@ class Encoder:
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._words) + np.arange(len(new))
 
-        known, learnt = self._word_ids, self._encode_whole(words.take(new))
+        known, learnt = self._word_ids, self._encode_each(words.take(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._word_ids = Ragged(
             np.concatenate([known.values, learnt.values]),

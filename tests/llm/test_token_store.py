@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import string
 import zlib
 from pathlib import Path
 
@@ -57,6 +58,17 @@ def test_encoding_by_word_equals_encoding_whole_texts_also_after_forgetting(monk
         assert encoded.to_arrow().to_pylist() == plain_ids(texts, 2)
 
 
+def test_latin_words_with_closing_punctuation_get_the_tokenizers_own_ids():
+    draw = random.Random(24)
+    latin = [*string.ascii_letters, *map(chr, range(0xA0, 0x100))]
+    words = [
+        "".join(draw.choices(latin, k=draw.randint(1, 6)) + draw.choices(string.punctuation, k=n % 4))
+        for n in range(5000)
+    ]
+    encoded = Encoder(tokenizer_file(), 2, by_word=True).encode(pa.array(words))
+    assert encoded.to_arrow().to_pylist() == plain_ids(words, 2)
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_work_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoder(tokenizer_file(BYTE_LEVEL), 0, by_word=True)
