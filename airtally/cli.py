@@ -3,6 +3,8 @@
 import argparse
 import inspect
 import json
+import logging
+import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -16,6 +18,7 @@ from airtally.plans import (
     loading,
     lookups,
     popularity,
+    retention,
     serving,
     summaries,
     trips,
@@ -23,7 +26,7 @@ from airtally.plans import (
 from airtally.queries.catalog import run_query
 from airtally.schema import SERVING_TABLES, RawLayout
 from airtally.session import build_session
-from airtally.streaming import boards, chain, inspection, live_tables, loaders
+from airtally.streaming import boards, chain, inspection, live_tables, loaders, updates
 from airtally.streaming import ingest as topic_ingest
 from airtally.streaming.runner import DRAIN, Pace, RunningJob
 
@@ -42,6 +45,7 @@ JOBS: Sequence[Job] = (
     summaries.top_airports,
     summaries.top_airports_from_counts,
     summaries.rank_airports,
+    summaries.rank_saved_counts,
     summaries.top_carriers,
     summaries.origin_carrier_departure_delay,
     summaries.route_departure_delay,
@@ -50,8 +54,11 @@ JOBS: Sequence[Job] = (
     lookups.top_carriers_from,
     lookups.top_destinations_from,
     lookups.lookup_route_delay,
+    lookups.lookup_requested_route_delays,
     lookups.lookup_best_flight,
+    lookups.lookup_requested_best_flights,
     popularity.airport_popularity_test,
+    popularity.popularity_test_from_list,
     trips.save_catalogue,
     trips.answer_leg_requests,
     trips.answer_trip_requests,
@@ -64,6 +71,8 @@ JOBS: Sequence[Job] = (
     serving.refresh_serving_tables,
     serving.export_table,
     serving.push_table,
+    serving.replace_external_rankings,
+    retention.list_superseded_versions,
     loading.load_saved_results,
     loading.bulk_load_exports,
     topic_ingest.stream_ingest,
@@ -74,9 +83,14 @@ JOBS: Sequence[Job] = (
     boards.stream_top_destinations_per_origin,
     boards.stream_route_arrival_delay,
     boards.stream_best_flights,
+    updates.stream_route_delay_updates,
+    updates.stream_best_flight_updates,
     loaders.stream_load_updates,
     loaders.stream_load_snapshots,
     chain.stream_files_to_rankings,
+    chain.stream_files_to_destination_rankings,
+    chain.stream_files_to_route_delays,
+    chain.stream_files_to_best_flights,
     live_tables.stream_daily_airport_delays,
     live_tables.stream_backfilled_route_delays,
     live_tables.stream_sliding_airport_traffic,
@@ -89,6 +103,7 @@ JOBS: Sequence[Job] = (
 # A parameter means the same in every job that has it.
 OPTION_HELP = {
     "archives": "folder of zip archives, or a .parquet table of delivered files",
+    "before": "count only the flights dated before this day, as 2008-01-01",
     "catalogue": "folder of the saved best-flight catalogue",
     "checkpoint": "shared folder from which the stream resumes",
     "connector": "Spark data source name of the external store",
@@ -100,19 +115,23 @@ OPTION_HELP = {
     "encoding": "character encoding of the members",
     "exports": "folder for the CSV exports",
     "flights": "typed flight table",
+    "folder": "an output folder, or the folder of one keyed table",
     "halves": "AM, PM or both",
+    "hours": "how long a superseded version must have been out of use",
     "k": "entries per ranking",
     "keep_ties": "keep all airports that share a count",
-    "label": "name of this publication; a stored topic takes each name once",
+    "label": "a stored topic takes each label once; by default it follows from the table's files",
     "landing": "folder that receives the CSV files",
     "layout": 'positions of the nine fields, as {"positions": {"origin": 11, ...}, "width": 41}',
     "means": "folder in which the means are saved",
     "name": "name of the query",
-    "options": "options of the connector",
+    "optional": "value columns that a message may leave empty",
+    "options": "options of the connector, in which {table} stands for the table's name",
     "origins": "airport codes",
     "output": "folder for the job's output",
     "raw": "folder of raw CSV files, or a .parquet table of their lines",
     "rejected": "folder for the invalid lines",
+    "replace": "replace the external table instead of appending to it",
     "report": "folder for the report",
     "requests": "table of requests",
     "results": "where result topics go: a folder, or kafka://host:port",
@@ -137,6 +156,8 @@ OPTION_HELP = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job named in ``argv``, waiting for it if it is a stream."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("airtally").setLevel("WARNING" if options.pop("quiet") else "INFO")
     job, rows_to_show = options.pop("job"), options.pop("show")
     if "every" in options:
         options["pace"] = Pace(**{name: options.pop(name) for name in vars(DRAIN)})
@@ -161,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in parameters:
             _add_option(command, parameter)
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
+        command.add_argument("--quiet", action="store_true", help="do not log each batch's result")
     return parser
 
 
@@ -193,6 +215,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _syntax(kind: type) -> dict[str, object]:
     """How a value of this type is written on the command line."""
+    if isinstance(kind, types.UnionType):
+        return _syntax(typing.get_args(kind)[0])
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
     if kind is RawLayout:

@@ -3,7 +3,7 @@
 import posixpath
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -35,6 +35,31 @@ def names_like(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a file was last written, in seconds since 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() / 1000
+
+
+def byte_count(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def scanned_uris(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, empty files included.
+
+    The names go from Spark's own listing straight to tasks, and neither to Python nor into a plan.
+    """
+    spark = scan.sparkSession
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris, tasks = sequences.unsafeWrapArray(scan._jdf.inputFiles()), spark._jsc.defaultParallelism()
+    spread = spark._jsc.sc().parallelize(uris, tasks, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(spread, as_text).toDF(), spark).toDF("uri")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)

@@ -28,18 +28,23 @@ _FIELD = rf"(?:{_QUOTED_PART})?+[^,]*+"
 def parse_record(line: Column, names: Sequence[str]) -> Column:
     """A struct of the line's leading fields, unquoted. Empty and absent fields are null.
 
-    A few rare lines would trip up Spark's parser and are tidied first. One that may have too many
-    fields loses those without a name, a final opening quote is closed, and the two non-text
-    characters that the parser keeps for itself become the replacement character.
+    A few rare lines would trip up Spark's parser and take a slower way to the same result. One that
+    may have too many fields sheds those without a name, a final opening quote is closed, and the
+    two characters that the parser keeps for itself pass through it in escaped form.
     """
+    schema = ", ".join(f"{name} string" for name in names)
     is_awkward = (F.octet_length(line) >= _PARSER_MAX_COLUMNS) | line.endswith(',"') | (line == '"')
     for signal in _PARSER_SIGNALS:
         is_awkward |= line.contains(signal)
+
     named_fields = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}+"
-    named_part = F.regexp_extract(_with_quotes_closed(line), named_fields, 0)
-    tidied = F.translate(named_part, _PARSER_SIGNALS, "\ufffd" * len(_PARSER_SIGNALS))
-    schema = ", ".join(f"{name} string" for name in names)
-    return F.from_csv(F.when(is_awkward, tidied).otherwise(line), schema, DIALECT)
+    escaped = F.regexp_extract(_with_quotes_closed(line), named_fields, 0)
+    for character in "%" + _PARSER_SIGNALS:
+        escaped = F.replace(escaped, F.lit(character), F.lit(f"%{ord(character):04x}"))
+    # Written as JSON, all fields are restored at once by turning the escapes into JSON's own.
+    as_json = F.to_json(F.from_csv(escaped, schema, DIALECT))
+    restored = F.from_json(F.replace(as_json, F.lit("%"), F.lit("\\u")), schema)
+    return F.when(is_awkward, restored).otherwise(F.from_csv(line, schema, DIALECT))
 
 
 def field_count(line: Column) -> Column:

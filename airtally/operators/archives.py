@@ -24,7 +24,6 @@ from typing import IO, Any
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally import files
+from airtally.task_files import TaskFiles
 
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,16 +56,17 @@ def extract_records(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
             yield {"record_no": number, "fields": fields}
 
     columns = "record_no bigint, fields array<string>"
-    return _map_members(archives, read, columns, CSV_MARK, encoding, divide_members=True)
+    return _map_members(archives, read, columns, CSV_MARK, encoding)
 
 
 def copy_csv_members(archives: DataFrame, folder: str) -> DataFrame:
     """Copy CSV members unchanged into ``folder``. Outcomes add ``byte_count`` and ``sha256``."""
-    root = files.full_uri(archives.sparkSession, folder)
+    spark = archives.sparkSession
+    storage, root = TaskFiles.of(spark), files.full_uri(spark, folder)
 
     def copy(archive_path: str, member: str, content: IO[bytes]) -> Iterator[Outcome]:
         digest, size = hashlib.sha256(), 0
-        with _new_file(root, archive_path, member) as target:
+        with _new_file(storage, root, archive_path, member) as target:
             while chunk := content.read(CHUNK_SIZE):
                 digest.update(chunk)
                 size += target.write(chunk)
@@ -76,12 +77,13 @@ def copy_csv_members(archives: DataFrame, folder: str) -> DataFrame:
 
 def clean_members(archives: DataFrame, folder: str, encoding: str = "utf-8") -> DataFrame:
     """Write all members to ``folder`` as minimally quoted UTF-8 CSV. Outcomes add ``records``."""
-    root = files.full_uri(archives.sparkSession, folder)
+    spark = archives.sparkSession
+    storage, root = TaskFiles.of(spark), files.full_uri(spark, folder)
 
     def clean(archive_path: str, member: str, content: IO[bytes]) -> Iterator[Outcome]:
         count = 0
         with (
-            _new_file(root, archive_path, member) as target,
+            _new_file(storage, root, archive_path, member) as target,
             io.TextIOWrapper(target, "utf-8", newline="") as text,
         ):
             writer = csv.writer(text)
@@ -110,22 +112,17 @@ def archive_report(outcomes: DataFrame) -> DataFrame:
 
 
 def _map_members(
-    archives: DataFrame,
-    read: MemberReader,
-    columns: str,
-    name_part: str,
-    encoding: str | None,
-    divide_members: bool = False,
+    archives: DataFrame, read: MemberReader, columns: str, name_part: str, encoding: str | None
 ) -> DataFrame:
     """Apply ``read`` to each sound member whose name contains ``name_part``.
 
     The shares of an archive take its members in turn. A compressed member can only be read from
-    its start, so with ``divide_members`` all shares read a large one and take its rows in turn.
+    its start, so each is parsed by one task.
     """
     if encoding:
         codecs.lookup(encoding)  # A misspelt encoding must fail the job, and not every member.
     schema = StructType.fromDDL(f"archive_path string, member string, error string, {columns}")
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, storage = to_arrow_schema(schema), TaskFiles.of(archives.sparkSession)
 
     def member_outcomes(path: str, archive: zipfile.ZipFile, member: str) -> Iterator[Outcome]:
         try:
@@ -136,34 +133,32 @@ def _map_members(
         with archive.open(member) as content:
             yield from read(path, member, content)
 
-    def archive_outcomes(path: str, data: pa.Buffer, share: int, shares: int) -> Iterator[Outcome]:
+    def archive_outcomes(path: str, data: IO[bytes], share: int, shares: int) -> Iterator[Outcome]:
         try:
             with _reading():
-                archive = zipfile.ZipFile(pa.BufferReader(data))
+                archive = zipfile.ZipFile(data)
             names, failure = dict.fromkeys(archive.namelist()), None
         except _Unreadable as error:
             names, failure = (), str(error)
         if share == 0:
             yield {"archive_path": path, "error": failure}
         members = (name for name in names if name_part in name and not name.endswith("/"))
-        for position, member in enumerate(members):
+        for member in itertools.islice(members, share, None, shares):
             rows = member_outcomes(path, archive, member)
-            if divide_members and archive.getinfo(member).compress_size > len(data) / shares:
-                rows = itertools.islice(rows, share, None, shares)
-            elif position % shares != share:
-                continue
             yield from ({"archive_path": path, "member": member, **row} for row in rows)
 
+    def task_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[Outcome]:
+        for batch in batches:
+            for path, content, share, shares in zip(*batch.columns):
+                with _open_archive(storage, content) as data:
+                    yield from archive_outcomes(path.as_py(), data, share.as_py(), shares.as_py())
+
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = itertools.chain.from_iterable(
-            archive_outcomes(path.as_py(), data.as_buffer(), share.as_py(), shares.as_py())
-            for batch in batches
-            for path, data, share, shares in zip(*batch.columns)
-        )
+        outcomes = task_outcomes(batches)
         while rows := list(itertools.islice(outcomes, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    inputs = archives.select("archive_path", "file_bytes", "share", "shares")
+    inputs = archives.select("archive_path", "content", "share", "shares")
     return inputs.mapInArrow(unpack, schema)
 
 
@@ -171,6 +166,52 @@ class _Unreadable(Exception):
     """The delivered bytes are at fault, so running the task again would not help."""
 
 
+class _StoredFile(io.RawIOBase):
+    """A seekable file that remembers a failure of the storage, which ``zipfile`` would disguise."""
+
+    def __init__(self, source: pa.NativeFile) -> None:
+        self._source, self._size, self._position = source, source.size(), 0
+        self.failure: OSError | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("seek before the start of the archive")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            data = self._source.read_at(len(buffer), min(self._position, self._size))
+        except OSError as error:
+            self.failure = error
+            raise
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+@contextmanager
+def _open_archive(storage: TaskFiles, content: pa.Scalar) -> Iterator[IO[bytes]]:
+    """Open a URI or delivered bytes. A failing storage fails the task, and not the archive."""
+    if isinstance(content, pa.StringScalar):
+        system, path = storage.locate(content.as_py())
+        source = system.open_input_file(path)
+    else:
+        source = pa.BufferReader(content.as_buffer())
+    with source:
+        stored = _StoredFile(source)
+        yield io.BufferedReader(stored, CHUNK_SIZE)
+    if stored.failure:
+        raise stored.failure
+
+
 @contextmanager
 def _reading() -> Iterator[None]:
     """Blame the input for whatever goes wrong; damaged zips raise many unrelated errors."""
@@ -208,12 +249,14 @@ def _csv_records(content: IO[bytes], encoding: str) -> Iterator[list[str]]:
 
 
 @contextmanager
-def _new_file(root: str, archive_path: str, member: str) -> Iterator[pa.NativeFile]:
+def _new_file(
+    storage: TaskFiles, root: str, archive_path: str, member: str
+) -> Iterator[pa.NativeFile]:
     """Write ``root/archive_path/member`` under a hidden name, and reveal it when it is complete.
 
     A retried task writes the same file again, and folder watchers never see half of one.
     """
-    system, base = pyarrow.fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    system, base = storage.locate(root)
     folder = posixpath.join(base, *map(_safe_name, filter(None, archive_path.split("/"))))
     system.create_dir(folder)
     hidden = posixpath.join(folder, f".{uuid.uuid4().hex}")

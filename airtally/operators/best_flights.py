@@ -47,6 +47,12 @@ def best_of_each_day(candidates: DataFrame) -> DataFrame:
     return _best_per(candidates, DAY_KEY)
 
 
+def half_day_winners(candidates: DataFrame) -> DataFrame:
+    """One row per route and date, with the winners of ``AM`` and ``PM`` as ``by_preference``."""
+    winners = (F.min(F.when(F.col("am_or_pm") == half, by_preference())) for half in HALF_DAYS)
+    return candidates.groupBy(*DAY_KEY).agg(*winners).toDF(*DAY_KEY, *HALF_DAYS)
+
+
 def best_flight_in_slot(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request for an ``origin``, ``dest``, ``flight_date`` and ``am_or_pm``."""
     asked = _as_catalogue_keys(requests).select("request_id", *SLOT_KEY)
@@ -60,6 +66,22 @@ def best_flight_of_day(candidates: DataFrame, requests: DataFrame) -> DataFrame:
     return answers.select("request_id", *BEST_FLIGHTS.fields)
 
 
+def best_flight_by_day_and_slot(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer each request twice in one join, under the ``lookup_kind`` ``half_day`` and ``day``.
+
+    Codes of any length can match, since a saved catalogue may hold them.
+    """
+    asked = requests.withColumnsRenamed(_CATALOGUE_NAMES).select("request_id", *SLOT_KEY)
+    own_half = F.coalesce(*(F.when(F.col("am_or_pm") == half, F.col(half)) for half in HALF_DAYS))
+    kinds = F.create_map(F.lit("half_day"), own_half, F.lit("day"), F.least(*HALF_DAYS))
+    return (
+        answer_requests(asked, catalogue, DAY_KEY, half_day_winners)
+        .select("request_id", F.explode(kinds).alias("lookup_kind", "best"))
+        .where(F.isnotnull("best"))
+        .select("request_id", "lookup_kind", *(f"best.{n}" for n in ("am_or_pm", *FLIGHT_DETAILS)))
+    )
+
+
 def select_legs(flights: DataFrame, requests: DataFrame) -> DataFrame:
     """All flights on the requested legs, each as often as it occurs among the flights."""
     keys = list(Leg._fields)

@@ -6,19 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from airtally.session import integer_setting, shuffle_partitions
+
 BROADCAST_BYTES_SETTING = "spark.airtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 
 HOT_KEY_ROWS_SETTING = "spark.airtally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 1_000_000
-MAX_HOT_KEYS = 10_000
+
+MAX_HOT_KEYS_SETTING = "spark.airtally.maxHotKeys"
+DEFAULT_MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame's rows, and say whether they are within the broadcast allowance."""
-    allowance = _setting(frame, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
-    row_bytes = _bytes(F.struct(*frame.columns), frame.schema)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= allowance
+    return _fits(frame, tasks=1)
+
+
+def fits_hash_tables(frame: DataFrame) -> bool:
+    """Say whether each shuffle partition's even part of a frame is within that same allowance."""
+    return _fits(frame, shuffle_partitions(frame.sparkSession))
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -35,14 +42,14 @@ def salted_join(
     for, and only that key's rows of ``few`` are copied to meet them. Keys that miss the list of
     the hottest simply join unsalted, so the result is always that of a plain join.
     """
-    keys = list(keys)
-    rows_per_task = _setting(many, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS)
+    keys, spark = list(keys), many.sparkSession
+    rows_per_task = integer_setting(spark, HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS)
     hot = F.broadcast(
         many.groupBy(keys)
         .agg(F.ceil(F.count("*") / rows_per_task).alias("tasks"))
         .where(F.col("tasks") > 1)
         .orderBy(F.desc("tasks"), *keys)
-        .limit(MAX_HOT_KEYS)
+        .limit(integer_setting(spark, MAX_HOT_KEYS_SETTING, DEFAULT_MAX_HOT_KEYS))
     )
     tasks = F.coalesce("tasks", F.lit(1))
     dealt = (
@@ -78,8 +85,10 @@ def answer_requests(
     return salted_join(requests.distinct(), answers, keys, F.col("request_id"))
 
 
-def _setting(frame: DataFrame, key: str, default: int) -> int:
-    return int(frame.sparkSession.conf.get(key, str(default)))
+def _fits(frame: DataFrame, tasks: int) -> bool:
+    each = integer_setting(frame.sparkSession, BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES)
+    row_bytes = _bytes(F.struct(*frame.columns), frame.schema)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= tasks * each
 
 
 def _bytes(value: Column, kind: DataType) -> Column:

@@ -23,6 +23,13 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.unionByName(changes)
 
 
+def changed_rows(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are not stored exactly so already. Two nulls count as equal values."""
+    values = F.struct(*(name for name in rows.columns if name not in keys)).alias("values")
+    new, old = rows.select(*keys, values), stored.select(*keys, values)
+    return new.join(old, [*keys, "values"], "left_anti").select(*keys, "values.*")
+
+
 def upsert_with_outcome(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``upsert``, with an ``outcome`` of ``inserted``, ``replaced`` or ``kept`` per row."""
     values = F.struct(*(name for name in stored.columns if name not in keys))
@@ -36,6 +43,18 @@ def upsert_with_outcome(stored: DataFrame, changes: DataFrame, keys: Sequence[st
     )
 
 
+def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Which entries of stacked delay tables ``entered``, ``stayed`` or ``dropped`` out."""
+    old, new = F.col("old_delay"), F.col("new_delay")
+    outcome = F.when(old.isNull(), "entered").when(new.isNull(), "dropped").otherwise("stayed")
+    entry = ["dataset", "airport", "counterpart"]
+    return (
+        before.withColumnRenamed("delay", "old_delay")
+        .join(after.withColumnRenamed("delay", "new_delay"), entry, "full")
+        .withColumn("outcome", outcome)
+    )
+
+
 def newest_snapshot(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows with the greatest ``sent_at``; for a repeated key, the greatest ``message_id``."""
     newest = messages.agg(F.max("sent_at")).scalar()

@@ -1,6 +1,6 @@
 """Flights and results as messages whose fields are joined by single spaces."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from airtally.functions.text import (
     two_decimals,
 )
 from airtally.operators.flights import filter_origins, valid_airports
-from airtally.operators.raw import drop_malformed, project_flights
+from airtally.operators.raw import project_flights
 from airtally.operators.saved_results import complete_rows
 from airtally.schema import FLIGHT_FIELDS, ONTIME_LAYOUT, RawLayout, TableSpec
 
@@ -30,12 +30,12 @@ def encode_flights(flights: DataFrame) -> DataFrame:
 
 
 def encode_raw_lines(lines: DataFrame, layout: RawLayout = ONTIME_LAYOUT) -> DataFrame:
-    """One ``payload`` per flight in raw CSV lines, with its fields copied as they stand.
+    """Replace each raw CSV line by the ``payload`` of its flight, or by null if it holds none.
 
-    If the lines have a ``line_id``, it becomes the ``message_id``.
+    The fields are copied as they stand.
     """
-    ids = [F.col("line_id").alias("message_id")] if "line_id" in lines.columns else []
-    return drop_malformed(project_flights(lines, layout)).select(*ids, _flight_payload())
+    payload = F.when(F.isnull("reject_reason"), _flight_payload()).alias("payload")
+    return project_flights(lines, layout).select(*lines.drop("line_text").columns, payload)
 
 
 def decode_flights(messages: DataFrame) -> DataFrame:
@@ -65,14 +65,18 @@ def encode_results(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(join_fields(spec.fields, spec.fields).alias("payload"))
 
 
-def decode_results(messages: DataFrame, spec: TableSpec) -> DataFrame:
+def decode_results(
+    messages: DataFrame, spec: TableSpec, optional: Collection[str] = ()
+) -> DataFrame:
     """The complete table rows among messages, with ``sent_at`` and ``message_id``.
 
-    Fields beyond the table's own are ignored.
+    Only the ``optional`` values may be empty. Fields beyond the table's own are ignored.
     """
+    if unknown := set(optional) - set(spec.values):
+        raise ValueError(f"{spec.name} has no values named {', '.join(sorted(unknown))}")
     split = messages.withColumn("pieces", evaluate_once(split_at_spaces(F.col("payload"))))
     rows = split.select(*parse_pieces(F.col("pieces"), spec.fields), "sent_at", "message_id")
-    return complete_rows(rows, spec.fields)
+    return complete_rows(rows, spec.fields, optional)
 
 
 def _flight_payload() -> Column:

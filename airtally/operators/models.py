@@ -1,10 +1,10 @@
 """Models of delay. Each reads the flights once and learns from aggregates."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.delays import LATE_MINUTES, is_finite, mean_of_totals
@@ -12,6 +12,7 @@ from airtally.operators.delays import ORIGIN_CARRIER_DEPARTURE
 from airtally.operators.flights import completed_flights, with_known_delay
 from airtally.operators.joins import broadcast_if_small
 from airtally.session import cut_lineage
+from airtally.sources.tables import literal_table
 
 SCHEDULE = ("origin", "dest", "flight_date", "carrier", "sched_dep_time")
 ANY_FLIGHT = "any"
@@ -40,37 +41,43 @@ def arrival_delay_regression(flights: DataFrame) -> DataFrame:
     )
 
 
-def adjusted_carrier_delay(flights: DataFrame) -> DataFrame:
+def adjusted_carrier_delay(flights: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Each carrier's own ``effect`` on departure delay, apart from that of its airports.
 
-    Delay is modelled as an origin effect plus a carrier effect. Least squares over flights equals
-    weighted least squares over the mean of each origin and carrier, so only those are fitted.
-    Every carrier also gets one imaginary punctual flight from no airport. That is a ridge penalty
-    on carrier effects alone, and the prediction for that flight is the carrier's effect.
+    Delay is modelled as an origin effect plus a carrier effect, with a ridge penalty on the latter
+    alone. Least squares over flights needs only the totals of each origin and carrier. Subtracting
+    every origin's mean takes its effect out of the problem, and conjugate gradients solve the rest
+    to within ``tolerance`` minutes. Each of their steps is a Spark aggregation, of which only one
+    number per carrier is collected, however many airports and carriers there are.
     """
-    cells = cut_lineage(ORIGIN_CARRIER_DEPARTURE.totals(flights))
-    carrier, origin = _term("carrier", F.col("carrier")), _term("origin", F.col("airport"))
+    spark, cells = flights.sparkSession, cut_lineage(ORIGIN_CARRIER_DEPARTURE.totals(flights))
+    weight, by_origin = F.col("flights"), Window.partitionBy("airport")
+    at_origin = F.sum(weight).over(by_origin)
+    codes = sorted(code for (code,) in cells.select("carrier").distinct().collect())
+
+    def per_carrier(rows: DataFrame, value: Column) -> np.ndarray:
+        weighted = rows.select("carrier", (weight * value).alias("part"))
+        sums = dict(weighted.groupBy("carrier").sum("part").collect())
+        return np.array([sums[code] for code in codes])
+
+    def beyond_origin(value: Column) -> Column:
+        return value - F.sum(weight * value).over(by_origin) / at_origin
+
+    def as_table(effects: np.ndarray) -> DataFrame:
+        fields = {"carrier": "string", "effect": "double"}
+        return literal_table(spark, zip(codes, effects.tolist()), fields)
+
+    def explained(effects: np.ndarray) -> np.ndarray:
+        with_effects = cells.join(as_table(effects), "carrier")
+        return per_carrier(with_effects, beyond_origin(F.col("effect"))) + effects
+
+    observed = per_carrier(cells, beyond_origin(mean_of_totals(F.col("ticks"), weight)))
+    diagonal = per_carrier(cells, 1 - weight / at_origin) + 1
     carriers = cells.groupBy("carrier").agg(
         F.sum("flights").alias("flights"),
         mean_of_totals(F.sum("ticks"), F.sum("flights")).alias("raw_delay"),
     )
-    if cells.isEmpty():
-        return carriers.withColumn("effect", F.lit(0.0))
-
-    observed = cells.select(
-        F.array(carrier, origin).alias("terms"),
-        mean_of_totals(F.col("ticks"), F.col("flights")).alias("label"),
-        F.col("flights").alias("weight"),
-    )
-    imaginary = carriers.withColumn("terms", F.array(carrier))
-    rows = observed.union(imaginary.select("terms", F.lit(0.0), F.lit(1)))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1)
-    encoding = encoder.fit(observed)
-    regression = LinearRegression(
-        weightCol="weight", predictionCol="effect", fitIntercept=False, maxIter=10_000, tol=1e-14
-    )
-    model = regression.fit(encoding.transform(rows))
-    return model.transform(encoding.transform(imaginary)).select(*carriers.columns, "effect")
+    return carriers.join(as_table(_solve(explained, observed, diagonal, tolerance)), "carrier")
 
 
 def learn_lateness(flights: DataFrame, prior_flights: float = 100.0) -> DataFrame:
@@ -118,6 +125,22 @@ def predict_late_arrivals(flights: DataFrame, cutoff: date) -> DataFrame:
     return score_lateness(later.groupBy(*SCHEDULE).agg(*_late_counts()), model)
 
 
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """Preconditioned conjugate gradients. No eigenvalue is below 1, so residuals bound errors."""
+    solution, residual, direction = np.zeros(len(target)), target, target / diagonal
+    while np.linalg.norm(residual) > tolerance:
+        image, size = times(direction), residual @ (residual / diagonal)
+        step = size / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
+    return solution
+
+
 def _with_full_schedule(flights: DataFrame) -> DataFrame:
     return completed_flights(flights).where(F.col("carrier").isNotNull())
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from airtally.operators.joins import broadcast_if_small
 from airtally.operators.traffic import route_traffic
-from airtally.session import cut_lineage
+from airtally.session import configured, cut_lineage, shuffle_partitions
 
 STEPS_PER_CYCLE = 13
-ROUTES_PER_TASK = 100_000
 
 
 def airport_network_rank(
@@ -32,13 +31,16 @@ def airport_network_rank(
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     moves = cut_lineage(_moves(flights, damping))
-    tasks = max(math.ceil(moves.count() / ROUTES_PER_TASK), 1)
     visits = moves.where("stays").select("airport", F.lit(1.0).alias("visits"))
     moves = broadcast_if_small(moves)
 
+    # Every step has the same shape, so all keep one width and none is planned again.
+    tasks = max(min(shuffle_partitions(flights.sparkSession), visits.count()), 1)
+    one_width = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     residual = math.inf
     while residual > tolerance:
-        history = cut_lineage(_take_steps(visits.repartition(tasks, "airport"), moves))
+        with configured(flights.sparkSession, one_width):
+            history = cut_lineage(_take_steps(visits.repartition("airport"), moves))
         weights, residual = _best_mix(history)
         mix = sum(F.col("steps")[n] * weight for n, weight in enumerate(weights))
         visits = history.select("airport", mix.alias("visits"))

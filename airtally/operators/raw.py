@@ -50,6 +50,11 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reject_reason")).select(*LINE_FIELDS, "reject_reason")
 
 
+def keep_text_of_rejects(checked: DataFrame) -> DataFrame:
+    """Blank the ``line_text`` of the lines that were understood, since it is most of their size."""
+    return checked.withColumn("line_text", F.when(F.isnotnull("reject_reason"), F.col("line_text")))
+
+
 def with_flight_types(projected: DataFrame) -> DataFrame:
     """Type the nine text fields. A bad date or delay becomes null and never drops its flight."""
     return projected.withColumns(

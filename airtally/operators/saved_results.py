@@ -1,7 +1,7 @@
 """Results of earlier runs, read back from saved text and from CSV exports."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +15,17 @@ from airtally.functions.text import (
     parse_pieces,
     parse_value,
     split_at_blanks,
+    split_at_spaces,
 )
-from airtally.schema import SERVING_TABLES, Fields, TableSpec
+from airtally.schema import BEST_FLIGHTS, OPTIONAL_FLIGHT_DETAILS, SERVING_TABLES, Fields, TableSpec
 
 
-def complete_rows(rows: DataFrame, fields: Fields) -> DataFrame:
-    """Keep rows in which every field could be read, and any half-day is ``AM`` or ``PM``."""
+def complete_rows(rows: DataFrame, fields: Fields, optional: Collection[str] = ()) -> DataFrame:
+    """Keep rows with all fields but the ``optional`` ones, where a half-day is ``AM`` or ``PM``."""
     checks = (
         F.col(name).isin(*HALF_DAYS) if name == "am_or_pm" else F.col(name).isNotNull()
         for name in fields
+        if name not in optional
     )
     return rows.where(reduce(operator.and_, checks))
 
@@ -41,13 +43,29 @@ def parse_result_text(lines: DataFrame, fields: Fields) -> DataFrame:
     return complete_rows(rows.drop("line_text"), fields)
 
 
+def parse_catalogue_text(lines: DataFrame) -> DataFrame:
+    """Read best flights exactly as they were written: split at the tab, then at single spaces.
+
+    An empty field thus keeps its place, and a winner without a carrier or number is not lost.
+    """
+    four_fields = r"[^ \t]*+(?: [^ \t]*+){3}"
+    line = F.col("line_text")
+    pieces = split_at_spaces(F.replace(line, F.lit("\t"), F.lit(" ")))
+    rows = (
+        lines.where(matches(line, rf"{four_fields}\t{four_fields}"))
+        .withColumn("pieces", evaluate_once(pieces))
+        .select(*lines.columns, *parse_pieces(F.col("pieces"), BEST_FLIGHTS.fields))
+    )
+    return complete_rows(rows.drop("line_text"), BEST_FLIGHTS.fields, OPTIONAL_FLIGHT_DETAILS)
+
+
 def export_fields(spec: TableSpec) -> Fields:
     """The columns of a table's CSV files: all but the half-day, which the time implies."""
     return {name: kind for name, kind in spec.fields.items() if name != "am_or_pm"}
 
 
 def parse_result_csv(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add a table's typed columns and a ``reject_reason`` to the lines below each file's header.
+    """Add a table's typed columns and a ``reject_reason`` to every line, dropping none.
 
     Keys must be filled. A value may be empty, meaning null, but not unreadable.
     """
@@ -64,8 +82,7 @@ def parse_result_csv(lines: DataFrame, spec: TableSpec) -> DataFrame:
         reason = reason.when(F.isnull("am_or_pm"), "bad_departure_time")
 
     return (
-        lines.where(F.col("line_no") != 1)
-        .withColumn("record", evaluate_once(parse_record(line, list(fields))))
+        lines.withColumn("record", evaluate_once(parse_record(line, list(fields))))
         .withColumns(columns)
         .select(*lines.columns, *spec.fields, reason.alias("reject_reason"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.schedule import is_airport_code
+from airtally.functions.text import matches
 from airtally.operators.flights import airport_movements, valid_airports
 from airtally.operators.ranking import TOP_K, top_k
 from airtally.operators.saved_results import parse_result_text
@@ -30,6 +31,14 @@ def traffic_from_counts(lines: DataFrame) -> DataFrame:
     return counts.groupBy("airport").agg(F.sum("movements").alias("movements"))
 
 
+def traffic_from_popularity_list(lines: DataFrame) -> DataFrame:
+    """The positive ``movements`` of each ``count<TAB>airport`` line. Other lines are skipped."""
+    count = F.substring_index("line_text", "\t", 1)
+    is_entry = F.col("line_text").contains("\t") & matches(count, "[0-9]+")
+    movements = lines.where(is_entry).select(count.try_cast("bigint").alias("movements"))
+    return movements.where(F.col("movements") > 0)
+
+
 def top_airports(traffic: DataFrame, k: int = TOP_K, per: Sequence[str] = ()) -> DataFrame:
     """The ``k`` busiest airports. Of two that are equally busy, the later code comes first."""
     return top_k(traffic, [F.desc("movements"), F.desc("airport")], k, per)

@@ -9,18 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.schedule import HALF_DAYS, is_airport_code
+from airtally.functions.schedule import is_airport_code
 from airtally.operators.best_flights import (
     DAY_KEY,
     SLOT_KEY,
     best_flight_of_day,
     best_of_each_day,
     by_preference,
+    half_day_winners,
 )
 from airtally.operators.flights import filter_routes, valid_airports
-from airtally.operators.joins import answer_requests
+from airtally.operators.joins import answer_requests, fits_hash_tables
 from airtally.schema import BEST_FLIGHTS, LEG_REQUEST_FIELDS
-from airtally.session import cut_lineage, shuffle_partitions
+from airtally.session import cut_lineage, integer_setting, shuffle_partitions
 from airtally.sources.tables import literal_table
 from airtally.watchlists import STOPOVER_DAYS, Route, Trip
 
@@ -30,7 +31,8 @@ TRIP_RULES = {
     "any": (("AM", "PM"), ("AM", "PM")),
 }
 
-HUB_SPLITS = 4
+HUB_SPLITS_SETTING = "spark.airtally.hubSplits"
+DEFAULT_HUB_SPLITS = 4
 """Tasks among which the trips through one airport on one day are divided."""
 
 
@@ -45,8 +47,9 @@ def all_two_leg_trips(
     """
     keys = ["stopover", "start_date", "split"]
     partitions = shuffle_partitions(catalogue.sparkSession)
-    own_split = F.pmod(F.hash("origin"), F.lit(HUB_SPLITS))
-    every_split = F.explode(F.sequence(F.lit(0), F.lit(HUB_SPLITS - 1)))
+    splits = integer_setting(catalogue.sparkSession, HUB_SPLITS_SETTING, DEFAULT_HUB_SPLITS)
+    own_split = F.pmod(F.hash("origin"), F.lit(splits))
+    every_split = F.explode(F.sequence(F.lit(0), F.lit(splits - 1)))
     winners = best_of_each_day(catalogue) if rule == "any" else catalogue
     first, second = _as_legs(winners, by_preference(), rule, gap_days)
     first, second = first.withColumn("split", own_split), second.withColumn("split", every_split)
@@ -84,10 +87,6 @@ def requested_trips(
 ) -> DataFrame:
     """One row per request and ``trip_rule`` under which both of its legs have a flight."""
 
-    def half_day_winners(rows: DataFrame) -> DataFrame:
-        winners = (F.min(F.when(F.col("am_or_pm") == half, by_preference())) for half in HALF_DAYS)
-        return rows.groupBy(*DAY_KEY).agg(*winners).toDF(*DAY_KEY, *HALF_DAYS)
-
     def best_leg(number: int, rule: str) -> Column:
         best_allowed = F.array_min(F.array(*TRIP_RULES[rule][number - 1]))
         return F.min(F.when(F.col("leg_no") == number, best_allowed))
@@ -161,8 +160,9 @@ def best_stopover(
     slots = cut_lineage(candidates.groupBy(*SLOT_KEY).agg(F.min(delay).alias("arr_delay")))
     asked = valid_airports(requests).select("request_id", *question)
     total_delay = (F.col("first") + F.col("second")).alias("total_delay")
-    # Options far outnumber slots, so the slots are hashed to spare the options a sort.
-    first, second = (leg.hint("shuffle_hash") for leg in _as_legs(slots, delay, "am_pm", gap_days))
+    # Options far outnumber slots, so slots that fit are hashed to spare the options a sort.
+    method = "shuffle_hash" if fits_hash_tables(slots) else "merge"
+    first, second = (leg.hint(method) for leg in _as_legs(slots, delay, "am_pm", gap_days))
     answers = (
         asked.select(question)
         .distinct()

@@ -16,7 +16,7 @@ from airtally.operators.delays import ROUTE_ARRIVAL
 from airtally.operators.raw import drop_malformed, project_flights_from_fields, with_flight_types
 from airtally.plans.ingest import store_by_year
 from airtally.schema import FLIGHT_FIELDS, ONTIME_LAYOUT, ROUTE_ARRIVALS, RawLayout
-from airtally.session import cached
+from airtally.session import cached, shuffle_partitions
 from airtally.sinks.tables import KeyedTable, materialize
 from airtally.sources.archives import list_archives, read_archives
 
@@ -59,13 +59,14 @@ def archives_to_route_table(
     """
     outcomes = project_flights_from_fields(extract_records(read_archives(spark, archives)), layout)
     is_record = F.isnotnull("record_no")
-    with cached(with_flight_types(outcomes)) as rows:
+    # One task parses a whole member, so its narrow rows are spread before they are kept.
+    with cached(with_flight_types(outcomes).repartition(shuffle_partitions(spark))) as rows:
         counted = rows.withColumn("records", is_record.cast("bigint"))
         _store_report(counted, files.join(output, "report"))
         valid = drop_malformed(rows.where(is_record)).select(*FLIGHT_FIELDS)
         flights = store_by_year(valid, files.join(output, "flights"))
     table = KeyedTable(spark, tables, ROUTE_ARRIVALS)
-    table.upsert(ROUTE_ARRIVAL.means(flights))
+    table.merge(ROUTE_ARRIVAL.means(flights))
     return table.read()
 
 

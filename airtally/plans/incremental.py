@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from airtally.operators.delays import DelayMeasure
 from airtally.operators.raw import parse_flights
 from airtally.schema import ONTIME_LAYOUT, RawLayout, TableSpec
+from airtally.session import cut_lineage
 from airtally.sinks.tables import KeyedTable
-from airtally.sources.lines import list_file_names, read_lines
-from airtally.sources.tables import literal_table
+from airtally.sources.lines import list_files, read_listed_lines
 
 MAX_FILES_PER_RUN = 10_000
 
@@ -35,36 +35,32 @@ def update_carrier_delays(
     """Add the raw files that are new to every carrier's yearly mean arrival delay.
 
     The backlog is divided over ``runs`` separate commits, or more if it is very long, so that an
-    interruption loses one of them at most. No file is read or counted twice.
+    interruption loses one of them at most. The input is listed once, and no file is read or
+    counted twice.
     """
     loaded = KeyedTable(spark, tables, LOADED_FILES)
-    while load_new_files(spark, raw, loaded, runs, layout):
-        runs -= 1
+    new_files = cut_lineage(list_files(spark, raw).join(loaded.read(), "file_name", "left_anti"))
+    count, waiting = new_files.count(), new_files
+    per_run = min(math.ceil(max(count, 1) / max(runs, 1)), MAX_FILES_PER_RUN)
+    for _ in range(0, count, per_run):
+        batch = cut_lineage(waiting.orderBy("file_name").limit(per_run))
+        totals = _file_totals(read_listed_lines(spark, raw, batch), layout)
+        # Files without a usable flight are recorded too, or they would be read on every run.
+        loaded.upsert(batch.join(totals, "file_name", "left"))
+        waiting = new_files.where(F.col("file_name") > batch.agg(F.max("file_name")).scalar())
 
     yearly = KeyedTable(spark, tables, CARRIER_YEARS)
     yearly.replace(_yearly_means(loaded.read()))
     return yearly.read()
 
 
-def load_new_files(
-    spark: SparkSession, raw: str, loaded: KeyedTable, runs_left: int, layout: RawLayout
-) -> bool:
-    """One run: record the totals of its part of the new files. Tells whether any are left."""
-    new_files = list_file_names(spark, raw).join(loaded.read(), "file_name", "left_anti")
-    waiting = new_files.orderBy("file_name").take(MAX_FILES_PER_RUN + 1)
-    if not waiting:
-        return False
-    batch = waiting[: min(math.ceil(len(waiting) / max(runs_left, 1)), MAX_FILES_PER_RUN)]
-    lines = read_lines(spark, raw).where(F.col("file_name").isin([row.file_name for row in batch]))
+def _file_totals(lines: DataFrame, layout: RawLayout) -> DataFrame:
     flights = parse_flights(lines, layout).withColumn("year", F.year("flight_date"))
-    totals = (
+    return (
         _FILE_ARRIVAL.totals(flights)
         .groupBy("file_name")
         .agg(F.collect_list(F.struct("carrier", "year", "flights", "ticks")).alias("totals"))
     )
-    # Files without a usable flight are recorded too, or they would be read again on every run.
-    loaded.upsert(literal_table(spark, batch, LOADED_FILES.keys).join(totals, "file_name", "left"))
-    return len(batch) < len(waiting)
 
 
 def _yearly_means(loaded: DataFrame) -> DataFrame:

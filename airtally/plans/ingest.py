@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally import files
 from airtally.operators.messages import encode_flights
 from airtally.operators.raw import (
-    drop_malformed,
     file_quality,
+    keep_text_of_rejects,
     project_flights,
-    rejected_lines,
     with_flight_types,
     with_minimal_quoting,
 )
 from airtally.schema import FLIGHT_FIELDS, ONTIME_LAYOUT, RawLayout
-from airtally.sinks.tables import materialize
-from airtally.sinks.text import write_lines
+from airtally.sinks.tables import materialize, materialize_by_outcome
+from airtally.sinks.text import write_lines_by_file
 from airtally.sources.lines import read_lines, read_numbered_lines
-from airtally.sources.tables import read_flights
+from airtally.sources.tables import read_flights, table_identity
 from airtally.sources.topics import open_topic
 from airtally.versions import VersionedFolder
 
@@ -28,12 +26,18 @@ def load_flight_table(
     """Turn raw CSV files into the validated, typed flight table, stored by year.
 
     Each line ends up either in ``output/flights`` or, with the reason, in ``output/rejected``.
+    The raw files are read and parsed once.
     """
-    # Both outputs stream from the raw files: parsing a line again is cheaper than caching it.
-    lines = project_flights(read_numbered_lines(spark, raw), layout)
-    materialize(rejected_lines(lines), files.join(output, "rejected"))
-    flights = with_flight_types(drop_malformed(lines)).select("line_id", *FLIGHT_FIELDS)
-    return store_by_year(flights, files.join(output, "flights"))
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return keep_text_of_rejects(with_flight_types(project_flights(lines, layout)))
+
+    is_flight = F.isnull("reject_reason")
+    lines = read_numbered_lines(spark, raw, parse=parse)
+    dated = lines.withColumn("year", F.when(is_flight, F.year("flight_date")))
+    outcome = F.when(is_flight, "flights").otherwise("rejected")
+    stored = materialize_by_outcome(dated, outcome, output, ["rejected", "flights"], ["year"])
+    return stored["flights"].select("line_id", *FLIGHT_FIELDS, "year")
 
 
 def store_by_year(flights: DataFrame, path: str) -> DataFrame:
@@ -42,9 +46,14 @@ def store_by_year(flights: DataFrame, path: str) -> DataFrame:
 
 
 def normalize_csv(spark: SparkSession, raw: str, output: str) -> DataFrame:
-    """Rewrite raw CSV files with minimal quoting, dropping no rows or columns."""
-    records = with_minimal_quoting(read_numbered_lines(spark, raw))
-    write_lines(records, F.col("record"), VersionedFolder(spark, output))
+    """Rewrite raw CSV files with minimal quoting, dropping no rows or columns.
+
+    Every job that reads the output sees the same file names and the same order of lines.
+    """
+    records = read_numbered_lines(
+        spark, raw, parse=lambda lines: with_minimal_quoting(lines).drop("line_text")
+    )
+    write_lines_by_file(records, F.col("record"), VersionedFolder(spark, output))
     return records.select("line_id", "field_count", "record")
 
 
@@ -56,12 +65,14 @@ def raw_file_quality(
 
 
 def publish_flight_messages(
-    spark: SparkSession, flights: str, topic: str, label: str = "replay"
+    spark: SparkSession, flights: str, topic: str, label: str = ""
 ) -> DataFrame:
     """Replay the flight table into the flight topic, and return the topic's payloads.
 
-    A stored topic takes each ``label`` once, so a retry adds nothing and a new label appends.
+    A stored topic takes each ``label`` once, so a retry adds nothing and a new label appends. By
+    default the label is made from the table's files, so a different or changed table is appended.
     """
     target = open_topic(spark, topic)
+    label = label or f"replay-{table_identity(spark, flights)}"
     target.publish(encode_flights(read_flights(spark, flights)), label)
     return target.read().select("payload")

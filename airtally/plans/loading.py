@@ -1,9 +1,10 @@
 """Jobs that load saved results into the serving tables. The last line for a key wins."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.operators.merge import latest_per_key
-from airtally.operators.raw import drop_malformed, rejected_lines
+from airtally.operators.raw import drop_malformed, keep_text_of_rejects, rejected_lines
 from airtally.operators.saved_results import parse_result_csv, parse_result_text
 from airtally.schema import TableSpec, serving_spec
 from airtally.sinks.tables import KeyedTable, materialize
@@ -22,12 +23,16 @@ def bulk_load_exports(
 ) -> DataFrame:
     """Upsert headed CSV files into a serving table, setting invalid lines aside with a reason."""
     spec = serving_spec(table)
-    lines = parse_result_csv(read_numbered_lines(spark, source, table), spec)
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return keep_text_of_rejects(parse_result_csv(lines, spec))
+
+    lines = read_numbered_lines(spark, source, table, parse).where(F.col("line_no") != 1)
     materialize(rejected_lines(lines), rejected)
     return _upsert_last_lines(drop_malformed(lines), tables, spec)
 
 
 def _upsert_last_lines(rows: DataFrame, tables: str, spec: TableSpec) -> DataFrame:
     table = KeyedTable(rows.sparkSession, tables, spec)
-    table.upsert(latest_per_key(rows.select("line_id", *spec.fields), list(spec.keys), ["line_id"]))
+    table.merge(latest_per_key(rows.select("line_id", *spec.fields), list(spec.keys), ["line_id"]))
     return table.read()

@@ -1,29 +1,36 @@
 """Jobs that answer a question from the text saved by a summary job, without reading any flight.
 
-Answers are written in the same layout, so ``load_saved_results`` can take them from there.
+Invalid lines are skipped, and of several valid lines with one key only the last counts. Answers
+are written in the same layout, so ``load_saved_results`` can take them from there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.schedule import HALF_DAYS
 from airtally.operators import delays
-from airtally.operators.best_flights import by_preference
-from airtally.operators.flights import filter_routes
+from airtally.operators.best_flights import best_flight_by_day_and_slot, by_preference
+from airtally.operators.flights import filter_origins, filter_routes
+from airtally.operators.joins import answer_requests
+from airtally.operators.merge import latest_per_key
 from airtally.operators.ranking import TOP_K
-from airtally.operators.saved_results import parse_result_text
+from airtally.operators.saved_results import parse_catalogue_text, parse_result_text
 from airtally.schema import (
     BEST_FLIGHTS,
     CARRIER_DEPARTURES,
+    LEG_REQUEST_FIELDS,
     ROUTE_ARRIVALS,
     ROUTE_DEPARTURES,
     TableSpec,
 )
+from airtally.session import cut_lineage
 from airtally.sinks.text import write_result_text
-from airtally.sources.lines import read_lines
+from airtally.sources.lines import read_numbered_lines
+from airtally.sources.tables import read_table
 from airtally.watchlists import Route
 
 
@@ -45,10 +52,26 @@ def lookup_route_delay(
     spark: SparkSession, saved: str, routes: Sequence[Route], output: str
 ) -> DataFrame:
     """Look up some directed routes in saved route arrival means."""
-    found = delays.lookup_routes(_read_saved(spark, saved, ROUTE_ARRIVALS), routes)
+    found = _read_saved(spark, saved, ROUTE_ARRIVALS, partial(delays.lookup_routes, routes=routes))
     return _write_answer(found, ROUTE_ARRIVALS, output)
 
 
+def lookup_requested_route_delays(
+    spark: SparkSession, saved: str, requests: str, output: str
+) -> DataFrame:
+    """Look up a table of requested routes in saved route arrival means, and write those found.
+
+    Spaces around the requested codes are ignored.
+    """
+    asked = read_table(spark, requests, LEG_REQUEST_FIELDS).select(
+        "request_id", F.trim("origin").alias("airport"), F.trim("dest").alias("airport_to")
+    )
+    means = _read_saved(spark, saved, ROUTE_ARRIVALS)
+    answers = cut_lineage(answer_requests(asked, means, delays.ROUTE))
+    _write_answer(answers.select(*ROUTE_ARRIVALS.fields).distinct(), ROUTE_ARRIVALS, output)
+    return answers.select("request_id", *ROUTE_ARRIVALS.fields)
+
+
 def lookup_best_flight(
     spark: SparkSession,
     saved: str,
@@ -58,26 +81,48 @@ def lookup_best_flight(
     halves: Sequence[str] = HALF_DAYS,
 ) -> DataFrame:
     """Look up the best flight on a route and day, or on half of that day, in a saved catalogue."""
-    catalogue = _read_saved(spark, saved, BEST_FLIGHTS)
-    best = (
-        filter_routes(catalogue, [route], ["airport_from", "airport_to"])
-        .where((F.col("given_date") == day) & F.col("am_or_pm").isin(list(halves)))
-        .orderBy(by_preference())
-        .limit(1)
-    )
+
+    def asked(catalogue: DataFrame) -> DataFrame:
+        on_route = filter_routes(catalogue, [route], ["airport_from", "airport_to"])
+        return on_route.where((F.col("given_date") == day) & F.col("am_or_pm").isin(list(halves)))
+
+    best = _read_saved(spark, saved, BEST_FLIGHTS, asked).orderBy(by_preference()).limit(1)
     return _write_answer(best, BEST_FLIGHTS, output)
 
 
+def lookup_requested_best_flights(
+    spark: SparkSession, saved: str, requests: str, output: str
+) -> DataFrame:
+    """Look up a table of requests in a saved catalogue, each for its half-day and its whole day."""
+    asked = read_table(spark, requests, LEG_REQUEST_FIELDS)
+    catalogue = _read_saved(spark, saved, BEST_FLIGHTS)
+    answers = cut_lineage(best_flight_by_day_and_slot(catalogue, asked))
+    write_result_text(answers, answers.columns[:2], answers.columns[2:], output)
+    return answers
+
+
 def _top_from(
     spark: SparkSession, saved: str, spec: TableSpec, origins: Sequence[str], output: str, k: int
 ) -> DataFrame:
     _, ranked = spec.keys
-    top = delays.top_from(_read_saved(spark, saved, spec), origins, ranked, k)
+    asked = partial(filter_origins, origins=origins, column="airport")
+    top = cut_lineage(delays.top_per_origin(_read_saved(spark, saved, spec, asked), ranked, k))
     return _write_answer(top.orderBy("airport", "rank"), spec, output)
 
 
-def _read_saved(spark: SparkSession, saved: str, spec: TableSpec) -> DataFrame:
-    return parse_result_text(read_lines(spark, saved, spec.name), spec.fields).select(*spec.fields)
+def _read_saved(
+    spark: SparkSession,
+    saved: str,
+    spec: TableSpec,
+    pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    lines = read_numbered_lines(spark, saved, spec.name)
+    if spec is BEST_FLIGHTS:
+        rows = parse_catalogue_text(lines)
+    else:
+        rows = parse_result_text(lines, spec.fields)
+    picked = pick_keys(rows.select("line_id", *spec.fields))
+    return latest_per_key(picked, list(spec.keys), ["line_id"]).drop("line_id")
 
 
 def _write_answer(answer: DataFrame, spec: TableSpec, output: str) -> DataFrame:

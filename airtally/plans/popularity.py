@@ -1,12 +1,14 @@
-"""The popularity study, from flights to a verdict."""
+"""The popularity study, from flights or from a saved popularity list to a verdict."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.operators.popularity import compare_fits, fit_lognormal, fit_power_law, fitted_ccdf
-from airtally.operators.traffic import airport_traffic
+from airtally.operators.traffic import airport_traffic, traffic_from_popularity_list
 from airtally.session import cut_lineage
 from airtally.sinks.tables import materialize
+from airtally.sources.lines import read_lines
 from airtally.sources.tables import read_flights
 
 
@@ -16,6 +18,18 @@ def airport_popularity_test(spark: SparkSession, flights: str, output: str) -> D
     ``output/verdict`` keeps the result and ``output/curves`` the table to plot.
     """
     sample = cut_lineage(airport_traffic(read_flights(spark, flights)))
+    return materialize(_study(sample, output), files.join(output, "verdict"))
+
+
+def popularity_test_from_list(spark: SparkSession, saved: str, output: str) -> DataFrame:
+    """Run the same test on the popularity list that a ranking job saved, reading no flights."""
+    sample = cut_lineage(traffic_from_popularity_list(read_lines(spark, saved)))
+    sample_size = sample.agg(F.count("*")).scalar().alias("sample_size")
+    verdict = _study(sample, output).select(sample_size, "*")
+    return materialize(verdict, files.join(output, "verdict"))
+
+
+def _study(sample: DataFrame, output: str) -> DataFrame:
     fits = cut_lineage(fit_lognormal(sample, "movements", fit_power_law(sample, "movements")))
     materialize(fitted_ccdf(sample, "movements", fits), files.join(output, "curves"))
-    return materialize(compare_fits(sample, "movements", fits), files.join(output, "verdict"))
+    return compare_fits(sample, "movements", fits)

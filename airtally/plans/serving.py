@@ -4,17 +4,19 @@
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.operators import delays
 from airtally.operators.best_flights import best_flights
-from airtally.operators.merge import upsert_with_outcome
+from airtally.operators.merge import ranking_changes, upsert_with_outcome
 from airtally.operators.ranking import TOP_K
 from airtally.operators.saved_results import export_fields, stack_delay_tables
 from airtally.operators.trips import best_trip_legs
-from airtally.plans.trips import save_catalogue
+from airtally.plans.trips import on_days, save_catalogue
 from airtally.schema import (
     BEST_FLIGHTS,
     CARRIER_DEPARTURES,
@@ -24,6 +26,7 @@ from airtally.schema import (
     serving_spec,
 )
 from airtally.session import cut_lineage, in_parallel
+from airtally.sinks.external import ExternalTable
 from airtally.sinks.tables import KeyedTable, materialize
 from airtally.sinks.text import write_result_csv
 from airtally.sources.tables import read_flights
@@ -66,7 +69,7 @@ def serve_route_arrival_delay(
     """Save the mean arrival delay of all routes, then upsert the chosen ones into their table."""
     saved = materialize(delays.ROUTE_ARRIVAL.means(read_flights(spark, flights)), means)
     table = KeyedTable(spark, tables, ROUTE_ARRIVALS)
-    table.upsert(delays.lookup_routes(saved, routes))
+    table.merge(delays.lookup_routes(saved, routes))
     return table.read()
 
 
@@ -78,19 +81,19 @@ def serve_best_trips(
     trips: Sequence[Trip] = SERVED_TRIPS,
 ) -> DataFrame:
     """Save the catalogue for the trips' years, then serve the day's best flight for every leg."""
-    years = sorted({leg.flight_date.year for trip in trips for leg in trip.legs()})
-    answers = cut_lineage(best_trip_legs(save_catalogue(spark, flights, catalogue, years), trips))
-    KeyedTable(spark, tables, BEST_FLIGHTS).upsert(answers.select(*BEST_FLIGHTS.fields).distinct())
+    days = {leg.flight_date for trip in trips for leg in trip.legs()}
+    saved = save_catalogue(spark, flights, catalogue, sorted({day.year for day in days}))
+    answers = cut_lineage(best_trip_legs(on_days(saved, "given_date", days), trips))
+    KeyedTable(spark, tables, BEST_FLIGHTS).merge(answers.select(*BEST_FLIGHTS.fields).distinct())
     return answers
 
 
 def upsert_best_flights(spark: SparkSession, flights: str, tables: str) -> DataFrame:
     """Merge the best flights of all dates into their table, and show what happened to each row."""
     table = KeyedTable(spark, tables, BEST_FLIGHTS)
-    before = table.read()
-    winners = table.upsert(best_flights(read_flights(spark, flights)))
-    changes = before.limit(0) if winners is None else winners
-    return upsert_with_outcome(before, changes, list(BEST_FLIGHTS.keys))
+    before, winners = table.read(), cut_lineage(best_flights(read_flights(spark, flights)))
+    table.merge(winners)
+    return upsert_with_outcome(before, winners, list(BEST_FLIGHTS.keys))
 
 
 def refresh_serving_tables(
@@ -101,11 +104,8 @@ def refresh_serving_tables(
     A table whose new content would be empty is left as it is.
     """
     summary = cut_lineage(delays.summarize_delays(read_flights(spark, flights)))
-    carrier_means = delays.ORIGIN_CARRIER_DEPARTURE.means_of_summary(summary)
-    route_means = delays.ROUTE_DEPARTURE.means_of_summary(summary)
     contents = {
-        CARRIER_DEPARTURES.name: delays.top_per_origin(carrier_means, "carrier", k),
-        ROUTE_DEPARTURES.name: delays.top_per_origin(route_means, "airport_to", k),
+        **_rankings(summary, k),
         ROUTE_ARRIVALS.name: delays.ROUTE_ARRIVAL.means_of_summary(summary),
     }
 
@@ -125,21 +125,71 @@ def export_table(spark: SparkSession, table: str, tables: str, output: str) -> D
 
 
 def push_table(
-    spark: SparkSession, table: str, tables: str, connector: str, options: Mapping[str, str]
+    spark: SparkSession,
+    table: str,
+    tables: str,
+    connector: str,
+    options: Mapping[str, str],
+    replace: bool = False,
 ) -> DataFrame:
-    """Append a serving table to an external store through its Spark connector.
+    """Append a serving table to an external store through its Spark connector, or replace it there.
 
-    Key-value stores such as Cassandra and DynamoDB treat an append as an upsert by primary key.
+    Key-value stores such as Cassandra and DynamoDB treat an append as an upsert by primary key. A
+    ranking has to be replaced, or its dropouts would stay.
     """
-    rows = KeyedTable(spark, tables, serving_spec(table)).read()
-    rows.write.format(connector).options(**options).mode("append").save()
+    spec = serving_spec(table)
+    rows = KeyedTable(spark, tables, spec).read()
+    store = ExternalTable(spark, spec, connector, options)
+    if replace:
+        store.replace(rows)
+    else:
+        store.append(rows)
     return rows
 
 
+def replace_external_rankings(
+    spark: SparkSession,
+    flights: str,
+    connector: str,
+    options: Mapping[str, str],
+    before: date | None = None,
+    k: int = TOP_K,
+) -> DataFrame:
+    """Replace both ranking tables in an external store, and show what entered, stayed or dropped.
+
+    The rankings cover all flights, or those dated ``before`` a day. An empty ranking leaves its
+    table alone. Both states are read from the store.
+    """
+    if not any("{table}" in value for value in options.values()):
+        raise ValueError("an option must hold {table}, or both rankings would go to one place")
+    counted = read_flights(spark, flights)
+    if before:
+        counted = counted.where(F.col("flight_date") < before)
+    rankings = _rankings(cut_lineage(delays.summarize_delays(counted)), k)
+    stores = {n: ExternalTable(spark, serving_spec(n), connector, options) for n in rankings}
+
+    def replace(name: str) -> DataFrame:
+        stores[name].replace(cut_lineage(rankings[name]))
+        return stores[name].read()
+
+    old = cut_lineage(stack_delay_tables({name: store.read() for name, store in stores.items()}))
+    return ranking_changes(old, stack_delay_tables(in_parallel(spark, replace, stores)))
+
+
+def _rankings(summary: DataFrame, k: int) -> dict[str, DataFrame]:
+    carrier_means = delays.ORIGIN_CARRIER_DEPARTURE.means_of_summary(summary)
+    route_means = delays.ROUTE_DEPARTURE.means_of_summary(summary)
+    return {
+        CARRIER_DEPARTURES.name: delays.top_per_origin(carrier_means, "carrier", k),
+        ROUTE_DEPARTURES.name: delays.top_per_origin(route_means, "airport_to", k),
+    }
+
+
 def _serve_ranking(
     means: DataFrame, tables: str, spec: TableSpec, origins: Sequence[str], k: int
 ) -> DataFrame:
+    """Upsert this run's answers and return them. The table may also hold those of earlier runs."""
     _, ranked = spec.keys
-    table = KeyedTable(means.sparkSession, tables, spec)
-    table.upsert(delays.top_from(means, origins, ranked, k))
-    return delays.top_per_origin(table.read(), ranked, k)
+    answers = cut_lineage(delays.top_from(means.select(*spec.fields), origins, ranked, k))
+    KeyedTable(means.sparkSession, tables, spec).merge(answers)
+    return answers

@@ -43,10 +43,14 @@ def rank_airports(
     spark: SparkSession, flights: str, output: str, keep_ties: bool = True
 ) -> DataFrame:
     """Write all airports of the flight table as ``count<TAB>airport``, the busiest first."""
-    counts = cut_lineage(traffic.airport_traffic(read_flights(spark, flights)))
-    ranking = traffic.rank_airports(counts, keep_ties)
-    write_result_text(ranking.orderBy("rank", "airport"), ["movements"], ["airport"], output)
-    return ranking
+    counts = traffic.airport_traffic(read_flights(spark, flights))
+    return _write_popularity_list(counts, output, keep_ties)
+
+
+def rank_saved_counts(spark: SparkSession, counts: str, output: str) -> DataFrame:
+    """Write the list of ``rank_airports`` from saved count files, which may also hold junk keys."""
+    totals = traffic.traffic_from_counts(read_lines(spark, counts, "airport_counts"))
+    return _write_popularity_list(totals.where(F.col("movements") > 0), output, keep_ties=True)
 
 
 def top_carriers(
@@ -111,6 +115,12 @@ def _save_means(
     return means
 
 
+def _write_popularity_list(counts: DataFrame, output: str, keep_ties: bool) -> DataFrame:
+    ranking = traffic.rank_airports(cut_lineage(counts), keep_ties)
+    write_result_text(ranking.orderBy("rank", "airport"), ["movements"], ["airport"], output)
+    return ranking
+
+
 def _write_top_airports(counts: DataFrame, k: int, output: str) -> DataFrame:
     top = traffic.top_airports(counts, k)
     write_result_text(top, ["airport"], ["movements"], output)

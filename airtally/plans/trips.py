@@ -1,8 +1,10 @@
 """Jobs around the saved best-flight catalogue."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.operators import best_flights, trips
 from airtally.schema import BEST_FLIGHTS, LEG_REQUEST_FIELDS, TRIP_REQUEST_FIELDS
@@ -11,19 +13,38 @@ from airtally.sinks.tables import materialize
 from airtally.sources.tables import read_flights, read_table
 
 
+def store_by_month(rows: DataFrame, day: str, path: str) -> DataFrame:
+    """Save rows in a folder per ``month`` of their column ``day``, each file in order of days."""
+    monthly = rows.withColumn("month", F.trunc(day, "month"))
+    return materialize(monthly.sortWithinPartitions("month", day), path, ["month"])
+
+
+def on_days(stored: DataFrame, day: str, days: Collection[date]) -> DataFrame:
+    """The rows of ``store_by_month`` on the given days. No other month's folder is opened."""
+    months = sorted({wanted.replace(day=1) for wanted in days})
+    return stored.where(F.col("month").isin(months) & F.col(day).isin(sorted(days))).drop("month")
+
+
+def distinct_days(rows: DataFrame, day: str) -> set[date]:
+    """The values of a date column. The calendar bounds them, however many rows there are."""
+    return {value for (value,) in rows.select(day).dropna().distinct().collect()}
+
+
 def save_catalogue(
     spark: SparkSession, flights: str, catalogue: str, years: Sequence[int] = ()
 ) -> DataFrame:
-    """Save the best flight per route, date and half-day, for some years or for all."""
-    return materialize(best_flights.best_flights(read_flights(spark, flights, years)), catalogue)
+    """Save the best flight per route, date and half-day by month, for some years or for all."""
+    winners = best_flights.best_flights(read_flights(spark, flights, years))
+    monthly = winners.withColumn("month", F.trunc("given_date", "month")).hint("rebalance", "month")
+    return store_by_month(monthly, "given_date", catalogue)
 
 
 def answer_leg_requests(
     spark: SparkSession, catalogue: str, requests: str, output: str
 ) -> DataFrame:
     """Look up the best flight for a table of routes, dates and half-days in a saved catalogue."""
-    saved = read_table(spark, catalogue, BEST_FLIGHTS.fields)
     asked = read_table(spark, requests, LEG_REQUEST_FIELDS)
+    saved = _read_catalogue(spark, catalogue, distinct_days(asked, "flight_date"))
     return materialize(best_flights.best_flight_in_slot(saved, asked), output)
 
 
@@ -31,17 +52,21 @@ def answer_trip_requests(
     spark: SparkSession, catalogue: str, requests: str, output: str
 ) -> DataFrame:
     """Plan a table of two-leg trip requests, under both rules, from a saved catalogue."""
-    saved = read_table(spark, catalogue, BEST_FLIGHTS.fields)
     asked = read_table(spark, requests, TRIP_REQUEST_FIELDS)
+    days = distinct_days(trips.requested_legs(asked), "given_date")
+    saved = _read_catalogue(spark, catalogue, days)
     return materialize(trips.requested_trips(saved, asked), output)
 
 
 def all_two_leg_trips(
     spark: SparkSession, flights: str, year: int, output: str, rule: str = "am_pm"
 ) -> DataFrame:
-    """Store every best two-leg trip of a year.
-
-    The join leaves each file sorted by stopover and date, so lookups skip most row groups.
-    """
+    """Store every best two-leg trip of a year, by the month of its first leg."""
     catalogue = cut_lineage(best_flights.best_flights(read_flights(spark, flights, [year])))
-    return materialize(trips.all_two_leg_trips(catalogue, rule), output)
+    stored = store_by_month(trips.all_two_leg_trips(catalogue, rule), "start_date", output)
+    return stored.drop("month")
+
+
+def _read_catalogue(spark: SparkSession, catalogue: str, days: Collection[date]) -> DataFrame:
+    saved = read_table(spark, catalogue, BEST_FLIGHTS.fields)
+    return on_days(saved, "given_date", days) if "month" in saved.columns else saved

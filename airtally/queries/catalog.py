@@ -10,6 +10,7 @@ from airtally.queries import (
     audits,
     estimates,
     loading,
+    lookups,
     messages,
     network,
     popularity,
@@ -30,6 +31,7 @@ _MODULES = (
     rankings,
     serving,
     loading,
+    lookups,
     audits,
     trips,
     network,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airtally.operators import popularity
 from airtally.operators.traffic import airport_traffic, route_traffic
 from airtally.plans import popularity as popularity_jobs
+from airtally.plans import summaries
 from airtally.queries import sql
 from airtally.queries.data_folder import flight_table, table_path
 from airtally.session import cut_lineage, new_run_folders
@@ -85,6 +86,13 @@ def airport_popularity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity_jobs.airport_popularity_test(spark, flights, **folders)
 
 
+def saved_counts_to_popularity_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same verdict from saved airport counts, by way of the popularity list."""
+    folders = new_run_folders(spark, "saved", "output")
+    summaries.rank_saved_counts(spark, table_path(data_dir, "saved_lines"), folders["saved"])
+    return popularity_jobs.popularity_test_from_list(spark, **folders)
+
+
 def power_law_goodness_of_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a power law is plausible for airport popularity at all."""
     sample = _airport_sample(spark, data_dir)

@@ -1,5 +1,7 @@
 """Queries that fill the serving tables from the flight table and show the outcome."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.plans import serving
@@ -12,6 +14,15 @@ _FROM_SERVED_ORIGINS = f"""(
     SELECT * FROM {sql.FLIGHTS} WHERE origin IN ('CMI', 'BWI', 'MIA', 'LAX', 'IAH', 'SFO'))"""
 
 
+def _rankings_sql(flights: str) -> str:
+    return f"""
+        SELECT 'airport_carrier_departure' AS dataset, airport, carrier AS counterpart,
+               dep_delay AS delay
+        FROM ({sql.top_per_origin(flights, "carrier")})
+        UNION ALL SELECT 'airport_airport_departure', airport, airport_to, dep_delay
+        FROM ({sql.top_per_origin(flights, "airport_to")})"""
+
+
 def serve_top_carriers_from(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most punctual carriers at each of the served origins."""
     folders = new_run_folders(spark, "means", "tables")
@@ -74,15 +85,26 @@ def refresh_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELAY_TABLES_SQL = f"""
-    SELECT 'airport_carrier_departure' AS dataset, airport, carrier AS counterpart,
-           dep_delay AS delay
-    FROM ({sql.top_per_origin(sql.FLIGHTS, "carrier")})
-    UNION ALL SELECT 'airport_airport_departure', airport, airport_to, dep_delay
-    FROM ({sql.top_per_origin(sql.FLIGHTS, "airport_to")})
+    {_rankings_sql(sql.FLIGHTS)}
     UNION ALL SELECT 'airport_airport_arrival', *
     FROM ({sql.means_per_origin(sql.FLIGHTS, "airport_to", "arr_delay")})"""
 
 
+def replace_external_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rankings in a store of files change from the flights before 2008 to all flights."""
+    flights, (path,) = table_path(data_dir, "flights"), new_run_folders(spark, "{table}").values()
+    serving.replace_external_rankings(spark, flights, "parquet", {"path": path}, date(2008, 1, 1))
+    return serving.replace_external_rankings(spark, flights, "parquet", {"path": path})
+
+
+RANKING_CHANGES_SQL = f"""
+    SELECT dataset, airport, counterpart, old.delay AS old_delay, new.delay AS new_delay,
+           CASE WHEN old.delay IS NULL THEN 'entered' WHEN new.delay IS NULL THEN 'dropped'
+                ELSE 'stayed' END AS outcome
+    FROM ({_rankings_sql(f"(SELECT * FROM {sql.FLIGHTS} WHERE year(flight_date) < 2008)")}) old
+    FULL JOIN ({_rankings_sql(sql.FLIGHTS)}) new USING (dataset, airport, counterpart)"""
+
+
 def upsert_best_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-flight serving table after all dates are merged in, with each row's outcome."""
     folders = new_run_folders(spark, "tables")

@@ -140,6 +140,9 @@ BEST_FLIGHTS = TableSpec(
     },
 )
 
+OPTIONAL_FLIGHT_DETAILS = ("carrier", "flight_num")
+"""What a flight may lack and still be the best of its half-day."""
+
 DELAY_TABLES = (CARRIER_DEPARTURES, ROUTE_DEPARTURES, ROUTE_ARRIVALS)
 SERVING_TABLES = {spec.name: spec for spec in (*DELAY_TABLES, BEST_FLIGHTS)}
 

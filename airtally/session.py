@@ -1,5 +1,6 @@
 """Session defaults, the shared working folder, and ways to reuse intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -28,6 +29,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("airtally").config(map=options).getOrCreate()
 
 
+def integer_setting(spark: SparkSession, key: str, default: int) -> int:
+    return int(spark.conf.get(key, str(default)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width for shuffles that Spark cannot merge afterwards, such as a stream's state.
 
@@ -43,14 +48,16 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure checkpoints go there.
 
     A cluster has to name it in ``spark.checkpoint.dir``. Only a single-machine session may fall
-    back to a temporary folder.
+    back to a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not _is_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="airtally-")
+        own = tempfile.TemporaryDirectory(prefix="airtally-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -1,5 +1,6 @@
 """An append-only Parquet folder that takes each labelled batch exactly once."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from airtally import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class AppendLog:
@@ -29,6 +32,7 @@ class AppendLog:
         """Append all of the rows or none. Repeating a ``label`` appends nothing."""
         target = files.join(self.path, label)
         if files.exists(self.spark, target):
+            log.warning("%s already holds the batch %s, so nothing is appended", self.path, label)
             # A retried batch of a stateful stream still has to run for its state to be saved.
             rows.write.format("noop").mode("append").save()
             return

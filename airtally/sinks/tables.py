@@ -1,19 +1,20 @@
 """Parquet tables that are replaced as a whole or updated by key."""
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally import files
-from airtally.operators.merge import latest_per_key, upsert
+from airtally.operators.merge import changed_rows, latest_per_key, upsert
 from airtally.schema import TableSpec, ddl
-from airtally.versions import VersionedFolder
+from airtally.versions import FULL, PATCH, ROLLUP, VersionedFolder
 
 MAX_PATCHES = 16
-"""Patches that a keyed table gathers before they are folded into a new full version."""
+"""Patches that a keyed table gathers before they are folded together."""
 
 
 def materialize(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -26,6 +27,27 @@ def materialize(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(frame.schema).parquet(folder.path_of(version)).select(*frame.columns)
 
 
+def materialize_by_outcome(
+    frame: DataFrame, outcome: Column, path: str, names: Sequence[str], partition_by: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Like ``materialize``, but one pass deals the rows to ``path/<outcome>`` for all ``names``."""
+    spark, stored = frame.sparkSession, {}
+    owned = files.OwnedPaths(spark)
+    pending = owned.claim(files.join(path, f"_pending-{uuid.uuid4().hex}"))
+    dealt = frame.withColumn("outcome", outcome)
+    dealt.write.partitionBy("outcome", *partition_by).parquet(pending)
+    for name in names:
+        folder = VersionedFolder(spark, files.join(path, name))
+        version, written = folder.begin(), files.join(pending, f"outcome={name}")
+        files.make_folder(spark, written)
+        files.make_folder(spark, files.join(path, name))
+        files.rename(spark, written, folder.path_of(version))
+        folder.commit(version)
+        stored[name] = spark.read.schema(frame.schema).parquet(folder.path_of(version))
+    owned.discard(pending)
+    return stored
+
+
 class SnapshotTable:
     """A table that is only ever replaced as a whole, and never by nothing."""
 
@@ -44,16 +66,16 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame | None:
         """Make ``rows`` the whole table and return them as stored. Without rows, do nothing."""
-        return self._write(rows, is_patch=False)
+        return self._write(rows, FULL)
 
     def _scan(self, *paths: str) -> DataFrame:
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, is_patch: bool) -> DataFrame | None:
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame | None:
         # Emptiness is checked on the written files, so that the rows are computed only once.
-        version = self._folder.begin(is_patch)
+        version = self._folder.begin(kind)
         path = self._folder.path_of(version)
         rows.select(*self._schema.names).write.parquet(path)
         written = self._scan(path)
@@ -69,35 +91,55 @@ class KeyedTable(SnapshotTable):
 
     An upsert writes just the changed rows, so its cost follows the batch and not the table.
     Readers merge the few outstanding patches, and filters on key columns still reach the files.
+    Those are sorted by any date in the key, so a filter on it skips most of their pages.
     """
 
     def __init__(self, spark: SparkSession, tables: str, spec: TableSpec) -> None:
         super().__init__(spark, files.join(tables, spec.name), StructType.fromDDL(ddl(spec.fields)))
         self._keys = list(spec.keys)
+        self._dates = [name for name, kind in spec.keys.items() if kind == "date"]
 
     def read(self) -> DataFrame:
         paths = self._folder.current()
         if len(paths) <= 1:
             return self._scan(*paths)
-        base, *patches = (self._scan(path) for path in paths)
-        if len(patches) == 1:
-            return upsert(base, patches[0], self._keys)
-        numbered = (patch.withColumn("patch_no", F.lit(n)) for n, patch in enumerate(patches))
-        changes = latest_per_key(reduce(DataFrame.union, numbered), self._keys, ["patch_no"])
-        return upsert(base, changes.drop("patch_no"), self._keys)
+        return upsert(self._scan(paths[0]), self._merged(paths[1:]), self._keys)
 
     def seed(self, rows: DataFrame) -> None:
         """Give a table that has never been written its first content, even if that is empty."""
         if not self.exists():
-            materialize(rows.select(*self._schema.names), self._path)
+            materialize(self._by_date(rows.select(*self._schema.names)), self._path)
 
     def upsert(self, rows: DataFrame) -> DataFrame | None:
         """Insert or replace rows, which must be unique by key, and return them as stored.
 
-        Without rows, do nothing.
+        Without rows, do nothing. The table is not read, which suits a stream's many small batches.
         """
         versions = len(self._folder.current())
-        written = self._write(rows, is_patch=versions > 0)
+        written = self._write(self._by_date(rows), PATCH if versions else FULL)
         if written is not None and versions >= MAX_PATCHES:
-            self.replace(self.read())
+            self._compact()
         return written
+
+    def merge(self, rows: DataFrame) -> None:
+        """Upsert only the rows that differ from the stored ones, so that a rerun adds no data."""
+        rows = rows.select(*self._schema.names)
+        self.upsert(changed_rows(self.read(), rows, self._keys) if self.exists() else rows)
+
+    def _compact(self) -> None:
+        """Fold the patches into one, and into the table only once they weigh half as much."""
+        base, *patches = self._folder.current()
+        patch_bytes = sum(files.byte_count(self._spark, path) for path in patches)
+        if 2 * patch_bytes < files.byte_count(self._spark, base):
+            self._write(self._by_date(self._merged(patches)), ROLLUP)
+        else:
+            self._write(self._by_date(self.read()), FULL)
+
+    def _merged(self, patches: Sequence[str]) -> DataFrame:
+        if len(patches) == 1:
+            return self._scan(*patches)
+        numbered = (self._scan(path).withColumn("no", F.lit(n)) for n, path in enumerate(patches))
+        return latest_per_key(reduce(DataFrame.union, numbered), self._keys, ["no"]).drop("no")
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._dates) if self._dates else rows

@@ -9,6 +9,9 @@ from airtally.functions.csv import DIALECT
 from airtally.functions.text import join_fields, plain_number
 from airtally.versions import VersionedFolder
 
+SOURCE_FILE = "source_file"
+PIECE_LINES = 1_000_000
+
 
 def write_lines(frame: DataFrame, line: Column, folder: VersionedFolder) -> None:
     """Make one UTF-8 line per row the folder's new content, keeping the frame's order."""
@@ -17,6 +20,24 @@ def write_lines(frame: DataFrame, line: Column, folder: VersionedFolder) -> None
     folder.commit(version)
 
 
+def write_lines_by_file(lines: DataFrame, line: Column, folder: VersionedFolder) -> None:
+    """Like ``write_lines`` for numbered lines, keeping each file's name and order of lines.
+
+    A file becomes a folder ``source_file=<name>`` of numbered pieces, so that many tasks can write
+    it. The line readers put the pieces together again under that name.
+    """
+    piece = F.lpad(F.floor(F.col("line_no") / PIECE_LINES).cast("string"), 13, "0")
+    ordered = (
+        lines.withColumns({SOURCE_FILE: F.col("file_name"), "piece": piece, "line": line})
+        .repartition(SOURCE_FILE, "piece")
+        .sortWithinPartitions(SOURCE_FILE, "piece", "line_no")
+        .select(SOURCE_FILE, "piece", "line")
+    )
+    version = folder.begin()
+    ordered.write.partitionBy(SOURCE_FILE, "piece").text(folder.path_of(version))
+    folder.commit(version)
+
+
 def write_result_text(
     frame: DataFrame, keys: Iterable[str], values: Iterable[str], path: str
 ) -> None:

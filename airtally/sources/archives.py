@@ -4,34 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally import files
-from airtally.sources.lines import listed_files, relative_name
+from airtally.sources.lines import relative_name
 from airtally.sources.tables import is_table, read_table
 
 ARCHIVE_SUFFIX = ".zip"
 PERIOD_IN_NAME = r"_([0-9]{4})_([0-9]{1,2})\.zip\z"
 
 MIN_SHARE_BYTES = 1024**2
-MAX_SHARES = 8
+TASKS_PER_CORE = 4
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``archive_path`` and ``file_bytes`` of every zip archive, spread over the cluster.
+    """Spread every zip archive over the cluster, as its ``archive_path`` and its ``content``.
 
-    An archive with more than one core's fair part of all bytes comes several times over, numbered
-    by ``share`` out of ``shares``, so that as many tasks can divide the work of unpacking it.
+    For a folder, the content is the file's URI, which the task opens itself, so no archive is too
+    large and no byte is shuffled. An archive with more than a task's fair part of all bytes comes
+    several times, numbered by ``share`` out of ``shares``, so that tasks can divide its members.
+
+    For a table, the content is the file's bytes. They stay where they are read, unless the whole
+    table is too small to give every core a split.
     """
     archives = _scan(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    total, largest = archives.agg(F.sum("byte_count"), F.max("byte_count")).fillna(0).first()
-    fair_part = max(total / cores, MIN_SHARE_BYTES)
-    shares = F.least(F.floor(F.col("byte_count") / fair_part) + 1, F.lit(MAX_SHARES)).cast("int")
-    shared = archives.select("archive_path", "file_bytes", shares.alias("shares")).withColumn(
-        "share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    if is_table(path):
+        archives = archives.withColumns({"share": F.lit(0), "shares": F.lit(1)})
+        return archives.repartition(cores) if archives.rdd.getNumPartitions() < cores else archives
+
+    total, count = archives.agg(F.sum("byte_count"), F.count("*")).fillna(0).first()
+    fair_part = max(total / (TASKS_PER_CORE * cores), MIN_SHARE_BYTES)
+    tasks = min(TASKS_PER_CORE * cores, count + int(total / fair_part) + 1)
+    return (
+        archives.withColumn("shares", (F.floor(F.col("byte_count") / fair_part) + 1).cast("int"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .repartitionById(tasks, F.pmod(F.hash("archive_path"), F.lit(tasks)) + F.col("share"))
     )
-    if largest < fair_part and len(archives.inputFiles()) >= cores:
-        return shared
-    first_task = F.pmod(F.hash("archive_path"), F.lit(cores))
-    return shared.repartitionById(cores, first_task + F.col("share"))
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -52,24 +58,22 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan_table(spark: SparkSession, path: str) -> DataFrame:
-    delivered = read_table(spark, path, {"archive_path": "string", "file_bytes": "binary"})
-    return delivered.withColumn("byte_count", F.octet_length("file_bytes").cast("bigint"))
+    return read_table(spark, path, {"archive_path": "string", "file_bytes": "binary"}).select(
+        "archive_path",
+        F.col("file_bytes").alias("content"),
+        F.octet_length("file_bytes").cast("bigint").alias("byte_count"),
+    )
 
 
 def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ARCHIVE_SUFFIX}"
     )
-    filled = scan.select(
-        relative_name(spark, F.col("_metadata.file_path"), folder).alias("archive_path"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("byte_count"),
-    )
+    sized = scan.select(F.col("_metadata.file_path").alias("uri"), "length")
     # Spark lists files of zero bytes but reads no row from them, and they are failed deliveries.
-    empty = (
-        listed_files(scan, folder)
-        .select(F.col("file_name").alias("archive_path"))
-        .join(filled, "archive_path", "left_anti")
-        .withColumns({"file_bytes": F.lit(b""), "byte_count": F.lit(0).cast("bigint")})
+    listed = files.scanned_uris(scan).withColumn("length", F.lit(0))
+    return (
+        sized.union(listed)
+        .groupBy(relative_name(spark, F.col("uri"), folder).alias("archive_path"))
+        .agg(F.min("uri").alias("content"), F.max("length").alias("byte_count"))
     )
-    return filled.unionByName(empty)

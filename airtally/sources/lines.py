@@ -1,9 +1,12 @@
 """Text input as one row per line.
 
 Every reader takes either a folder of text files, at any depth, or a *line table*: a path ending
-in ``.parquet`` that holds the same lines with the columns of ``LINE_FIELDS``.
+in ``.parquet`` that holds the same lines with the columns of ``LINE_FIELDS``. In a file, a line
+ends at LF or CRLF, and a lone CR is text.
 """
 
+import re
+from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,91 +15,141 @@ from pyspark.sql import functions as F
 from airtally import files
 from airtally.operators.joins import broadcast_if_small
 from airtally.schema import LINE_FIELDS
-from airtally.session import cut_lineage
-from airtally.sources.tables import file_stream, is_table, literal_table, read_table, stream_table
-from airtally.versions import resolve
+from airtally.session import cut_lineage, new_run_folders
+from airtally.sinks.tables import materialize
+from airtally.sinks.text import SOURCE_FILE
+from airtally.sources.tables import file_stream, is_table, read_table, stream_table
+from airtally.versions import refuse_versions, resolve
+
+Parser = Callable[[DataFrame], DataFrame]
+"""Adds or replaces columns of the lines, keeping every row and all columns but ``line_text``."""
+
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_SPLIT = ("file_name", "file_path", "split_start")
 
 
 def read_lines(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
     """Read ``file_name`` and ``line_text``. A filter on ``file_name`` skips whole files.
 
-    ``dataset`` picks one part of a line table that holds several; a folder is read whole.
+    ``dataset`` picks one part of a line table that holds several; any other input is read whole.
     """
-    if is_table(path):
-        return _read_line_table(spark, path, dataset).select("file_name", "line_text")
-    return _read_folder(spark, path).select("file_name", "line_text")
+    lines = _read_line_table(spark, path, dataset) if is_table(path) else _read_folder(spark, path)
+    return lines.select("file_name", "line_text")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, dataset: str | None = None, parse: Parser = lambda lines: lines
+) -> DataFrame:
     """Like ``read_lines``, with ``line_no`` from 1 in each file and ``line_id`` in load order.
 
-    A folder loads in order of file name. Its lines are numbered without being shuffled: a first
-    scan counts the lines of every file split, and the second adds each split's offset.
+    A folder is scanned and parsed once, by ``number_lines``.
     """
     if is_table(path):
-        return _read_line_table(spark, path, dataset)
-    split = ["file_name", "split_start"]
-    lines = _read_folder(spark, path).withColumn("position", F.monotonically_increasing_id())
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-    in_load = F.sum("lines").over(Window.orderBy(*split))
-    in_file = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+        return parse(_read_line_table(spark, path, dataset))
+    return number_lines(_read_folder(spark, path), parse)
+
+
+def number_lines(lines: DataFrame, parse: Parser) -> DataFrame:
+    """Parse and number the lines of a folder, or of a batch of its stream, in order of file name.
+
+    The parsed lines are stored in the shared folder with their position in their file split.
+    Counting and numbering both read that copy, since another scan of the files may split them
+    differently. No line is shuffled.
+    """
+    positioned = parse(lines.withColumn("position", F.monotonically_increasing_id()))
+    stored = materialize(positioned, new_run_folders(lines.sparkSession, "lines")["lines"])
+    sizes = stored.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    in_load = F.sum("size").over(Window.orderBy(*_SPLIT))
+    in_file = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT))
     offsets = sizes.select(
-        *split,
+        *_SPLIT,
         (in_load - F.col("last")).alias("id_offset"),
         (in_file - F.col("last")).alias("no_offset"),
     )
-    return lines.join(broadcast_if_small(cut_lineage(offsets)), split).select(
-        (F.col("position") + F.col("id_offset")).alias("line_id"),
+
+    def number(offset: str) -> Column:
+        uncounted = F.raise_error(F.concat(F.lit("uncounted lines in "), "file_name"))
+        return F.col("position") + F.coalesce(offset, uncounted)
+
+    return stored.join(broadcast_if_small(cut_lineage(offsets)), list(_SPLIT), "left").select(
+        number("id_offset").alias("line_id"),
         "file_name",
-        (F.col("position") + F.col("no_offset")).alias("line_no"),
-        "line_text",
+        number("no_offset").alias("line_no"),
+        *stored.drop(*_SPLIT, "position").columns,
     )
 
 
-def list_file_names(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct ``file_name`` values of an input, found without reading any line."""
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_name`` of an input and the ``uris`` that hold it, without reading any line."""
     if is_table(path):
-        return read_lines(spark, path).select("file_name").distinct()
+        return read_lines(spark, path).select("file_name").distinct().withColumn("uris", F.array())
     folder = resolve(spark, path)
-    return listed_files(spark.read.text(folder, recursiveFileLookup=True), folder)
+    uris = files.scanned_uris(spark.read.text(folder, **_TEXT_OPTIONS))
+    name = _file_name(spark, F.col("uri"), folder).alias("file_name")
+    return uris.groupBy(name).agg(F.collect_list("uri").alias("uris"))
+
+
+def read_listed_lines(spark: SparkSession, path: str, listed: DataFrame) -> DataFrame:
+    """``read_lines`` for a bounded part of ``list_files``. No other file is listed or opened."""
+    if is_table(path):
+        first, last = listed.agg(F.min("file_name"), F.max("file_name")).first()
+        in_range = read_lines(spark, path).where(F.col("file_name").between(first, last))
+        return in_range.join(F.broadcast(listed), "file_name", "left_semi")
+    uris = listed.select(F.explode("uris")).collect()
+    literal_paths = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri)) for (uri,) in uris]
+    lines = _as_lines(spark.read.text(literal_paths, **_TEXT_OPTIONS), resolve(spark, path))
+    return lines.select("file_name", "line_text")
 
 
 def stream_lines(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     """Stream ``line_text`` from the files at ``path``, both present and future.
 
-    A line table also supplies its ``line_id``.
+    A line table also supplies its ``line_id``, and a folder what ``number_lines`` needs.
     """
     if is_table(path):
         return stream_table(spark, path, LINE_FIELDS, max_bytes).select("line_id", "line_text")
-    return file_stream(spark, max_bytes).text(path).toDF("line_text")
-
-
-def listed_files(scan: DataFrame, folder: str) -> DataFrame:
-    """One ``file_name`` for each file that Spark has listed for a scan, empty files included."""
-    spark = scan.sparkSession
-    uris = literal_table(spark, ((uri,) for uri in scan.inputFiles()), {"uri": "string"})
-    return uris.select(relative_name(spark, F.col("uri"), folder).alias("file_name"))
+    refuse_versions(spark, path)
+    return _as_lines(file_stream(spark, max_bytes).text(path, **_TEXT_OPTIONS), path)
 
 
 def relative_name(spark: SparkSession, uri: Column, folder: str) -> Column:
     """A file's path below ``folder``, or its whole path if a glob or its own name selected it."""
     prefix = unquote(urlsplit(files.full_uri(spark, folder)).path).rstrip("/") + "/"
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = _unescaped(F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", ""))
     return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
+def _file_name(spark: SparkSession, uri: Column, folder: str) -> Column:
+    """The pieces that ``write_lines_by_file`` made go by the name of the file they came from."""
+    name = relative_name(spark, uri, folder)
+    piece = rf"\A(?:.*/)?{SOURCE_FILE}=([^/]+)/piece=[0-9]+/[^/]+\z"
+    source = _unescaped(_unescaped(F.regexp_extract(uri, piece, 1)))
+    return F.when(uri.rlike(piece), source).otherwise(name)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _read_line_table(spark: SparkSession, path: str, dataset: str | None) -> DataFrame:
     if dataset is None:
         return read_table(spark, path, LINE_FIELDS)
     lines = read_table(spark, path, {**LINE_FIELDS, "dataset": "string"})
-    return lines.where(F.col("dataset") == dataset).select(*LINE_FIELDS)
+    return lines.where(F.isnull("dataset") | (F.col("dataset") == dataset)).select(*LINE_FIELDS)
 
 
 def _read_folder(spark: SparkSession, path: str) -> DataFrame:
     folder = resolve(spark, path)
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        relative_name(spark, F.col("_metadata.file_path"), folder).alias("file_name"),
+    return _as_lines(spark.read.text(folder, **_TEXT_OPTIONS), folder)
+
+
+def _as_lines(scan: DataFrame, folder: str) -> DataFrame:
+    line, uri = F.col("value"), F.col("_metadata.file_path")
+    return scan.select(
+        _file_name(scan.sparkSession, uri, folder).alias("file_name"),
+        uri.alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
+        .otherwise(line)
+        .alias("line_text"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airtally import files
 from airtally.schema import FLIGHT_FIELDS, Fields, ddl
-from airtally.versions import resolve
+from airtally.versions import refuse_versions, resolve
 
 
 def is_table(path: str) -> bool:
@@ -39,6 +39,15 @@ def read_flights(spark: SparkSession, path: str, years: Collection[int] = ()) ->
     return flights.select(*FLIGHT_FIELDS)
 
 
+def table_identity(spark: SparkSession, path: str) -> str:
+    """A digest of a Parquet table's files, which changes when any is added or rewritten."""
+    traits = ("file_path", "file_size", "file_modification_time")
+    described = F.xxhash64(*(f"_metadata.{trait}" for trait in traits))
+    scan = read_table(spark, path, {"unread": "int"})
+    digest = scan.select(described.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
+
+
 def file_stream(spark: SparkSession, max_bytes: int) -> DataStreamReader:
     """A reader of arriving files, at any depth and oldest first, about ``max_bytes`` a batch.
 
@@ -51,6 +60,7 @@ def file_stream(spark: SparkSession, max_bytes: int) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, path: str, fields: Fields, max_bytes: int) -> DataFrame:
     """Stream the Parquet files at or below ``path``, both present and future."""
+    refuse_versions(spark, path)
     if files.is_file(spark, path):
         # A file stream takes a folder or a glob, but not the plain name of one file.
         folder, name = posixpath.split(path)

@@ -27,7 +27,7 @@ from airtally.schema import (
 from airtally.sinks import reports
 from airtally.sinks.tables import SnapshotTable
 from airtally.sources.topics import open_topic
-from airtally.streaming.runner import DRAIN, Pace, RunningJob, batch_label, start_stream
+from airtally.streaming.runner import DRAIN, Pace, RunningJob, batch_label, log_batch, start_stream
 from airtally.streaming.subscriptions import flight_stream
 from airtally.versions import VersionedFolder
 from airtally.watchlists import WATCHED_ORIGINS, WATCHED_ROUTES, WATCHED_TRIPS, Route, Trip
@@ -171,6 +171,7 @@ def _keep_board(
 
     def restate(batch: DataFrame, batch_id: int) -> None:
         standing = table.replace(rank(batch))
+        log_batch(batch.limit(0) if standing is None else standing, batch_id)
         if standing is None:
             return
         reports.write_report(standing, layout, text)

@@ -1,5 +1,11 @@
-"""The whole streaming chain as one job."""
+"""The whole streaming chain as one job, for each of the four serving tables.
 
+Three streams ingest, compute and load, each with a checkpoint of its own. They run side by side
+if ``pace`` is continuous, and otherwise one after the other. With a ``connector`` and its
+``options``, the table is also kept current in that external store.
+"""
+
+from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from functools import partial
 
@@ -8,13 +14,22 @@ from pyspark.sql import SparkSession
 from airtally import files
 from airtally.operators.delays import top_per_origin
 from airtally.operators.ranking import TOP_K
-from airtally.schema import CARRIER_DEPARTURES
-from airtally.sinks.tables import KeyedTable
-from airtally.streaming.boards import stream_top_carriers_per_origin
+from airtally.schema import (
+    BEST_FLIGHTS,
+    CARRIER_DEPARTURES,
+    OPTIONAL_FLIGHT_DETAILS,
+    ROUTE_ARRIVALS,
+    ROUTE_DEPARTURES,
+    TableSpec,
+)
+from airtally.sinks.external import NO_OPTIONS
+from airtally.streaming import boards, updates
 from airtally.streaming.ingest import stream_ingest
-from airtally.streaming.loaders import stream_load_snapshots
+from airtally.streaming.loaders import stream_load_snapshots, stream_load_updates
 from airtally.streaming.runner import DRAIN, Pace, RunningJob
 
+Stage = Callable[..., RunningJob]
+
 
 def stream_files_to_rankings(
     spark: SparkSession,
@@ -24,30 +39,101 @@ def stream_files_to_rankings(
     tables: str,
     checkpoint: str,
     k: int = TOP_K,
+    connector: str = "",
+    options: Mapping[str, str] = NO_OPTIONS,
+    pace: Pace = DRAIN,
+) -> RunningJob:
+    """Carry raw CSV files through both topics to the carrier ranking table of all origins."""
+    rank = partial(boards.stream_top_carriers_per_origin, report=report, origins=(), k=k)
+    load = partial(stream_load_snapshots, tables=tables, connector=connector, options=options)
+    job = _start(spark, CARRIER_DEPARTURES, rank, load, raw, topic_folder, checkpoint, pace)
+    return RunningJob(job.queries, lambda: top_per_origin(job.result(), "carrier", k))
+
+
+def stream_files_to_destination_rankings(
+    spark: SparkSession,
+    raw: str,
+    topic_folder: str,
+    report: str,
+    tables: str,
+    checkpoint: str,
+    k: int = TOP_K,
+    connector: str = "",
+    options: Mapping[str, str] = NO_OPTIONS,
     pace: Pace = DRAIN,
 ) -> RunningJob:
-    """Carry raw CSV files through both topics to the carrier ranking table of all origins.
+    """Carry raw CSV files through both topics to the destination ranking table of all origins."""
+    rank = partial(boards.stream_top_destinations_per_origin, report=report, origins=(), k=k)
+    load = partial(stream_load_snapshots, tables=tables, connector=connector, options=options)
+    job = _start(spark, ROUTE_DEPARTURES, rank, load, raw, topic_folder, checkpoint, pace)
+    return RunningJob(job.queries, lambda: top_per_origin(job.result(), "airport_to", k))
 
-    Three streams ingest, rank and load, each with a checkpoint of its own. They run side by side
-    if ``pace`` is continuous, and otherwise one after the other.
+
+def stream_files_to_route_delays(
+    spark: SparkSession,
+    raw: str,
+    topic_folder: str,
+    tables: str,
+    checkpoint: str,
+    connector: str = "",
+    options: Mapping[str, str] = NO_OPTIONS,
+    pace: Pace = DRAIN,
+) -> RunningJob:
+    """Carry raw CSV files through both topics to the table of every route's mean arrival delay."""
+    average = updates.stream_route_delay_updates
+    load = partial(stream_load_updates, tables=tables, connector=connector, options=options)
+    return _start(spark, ROUTE_ARRIVALS, average, load, raw, topic_folder, checkpoint, pace)
+
+
+def stream_files_to_best_flights(
+    spark: SparkSession,
+    raw: str,
+    year: int,
+    topic_folder: str,
+    tables: str,
+    checkpoint: str,
+    connector: str = "",
+    options: Mapping[str, str] = NO_OPTIONS,
+    pace: Pace = DRAIN,
+) -> RunningJob:
+    """Carry raw CSV files through both topics to the table of one year's best flights.
+
+    Winners without a carrier or a flight number reach the table too.
     """
-    table = CARRIER_DEPARTURES.name
-    flights, rankings = files.join(topic_folder, "flights"), files.join(topic_folder, table)
-    ingest, rank, load = (files.join(checkpoint, name) for name in ("ingest", "rank", "load"))
-    stages = (
-        partial(stream_ingest, spark, raw, flights, ingest),
-        partial(stream_top_carriers_per_origin, spark, flights, report, rankings, rank, (), k),
-        partial(stream_load_snapshots, spark, table, rankings, tables, load),
+    choose = partial(updates.stream_best_flight_updates, year=year)
+    load = partial(
+        stream_load_updates,
+        tables=tables,
+        optional=OPTIONAL_FLIGHT_DETAILS,
+        connector=connector,
+        options=options,
     )
+    return _start(spark, BEST_FLIGHTS, choose, load, raw, topic_folder, checkpoint, pace)
+
+
+def _start(
+    spark: SparkSession,
+    spec: TableSpec,
+    compute: Stage,
+    load: Stage,
+    raw: str,
+    topic_folder: str,
+    checkpoint: str,
+    pace: Pace,
+) -> RunningJob:
+    flights, results = files.join(topic_folder, "flights"), files.join(topic_folder, spec.name)
+    stages = {
+        "ingest": partial(stream_ingest, raw=raw, topic=flights),
+        "rank": partial(compute, source=flights, results=results),
+        "load": partial(load, table=spec.name, source=results),
+    }
     queries = []
     with ExitStack() as on_failure:
-        for start in stages:
-            stage = start(pace=pace)
+        for name, start in stages.items():
+            stage = start(spark, checkpoint=files.join(checkpoint, name), pace=pace)
             on_failure.callback(stage.stop)
             queries.extend(stage.queries)
             if not pace.every:
                 stage.wait()
         on_failure.pop_all()
-
-    served = KeyedTable(spark, tables, CARRIER_DEPARTURES)
-    return RunningJob(queries, lambda: top_per_origin(served.read(), "carrier", k))
+    return RunningJob(queries, stage.result)

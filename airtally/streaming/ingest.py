@@ -1,15 +1,21 @@
 """Jobs that feed the flight topic."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.operators.messages import encode_raw_lines
 from airtally.schema import ONTIME_LAYOUT, RawLayout
-from airtally.sources.lines import stream_lines
+from airtally.sources.lines import number_lines, stream_lines
 from airtally.sources.topics import Topic, open_topic
 from airtally.streaming.runner import DRAIN, Pace, RunningJob, batch_label, start_stream
 from airtally.streaming.subscriptions import subscribe
 
+LINE_BITS = 38
+"""The low bits of a watched line's id number it within its batch, and the others are the batch."""
+
 
 def stream_ingest(
     spark: SparkSession,
@@ -19,9 +25,22 @@ def stream_ingest(
     pace: Pace = DRAIN,
     layout: RawLayout = ONTIME_LAYOUT,
 ) -> RunningJob:
-    """Watch a folder for raw CSV files and publish each flight as a nine-field message."""
-    messages = encode_raw_lines(stream_lines(spark, raw, pace.max_bytes), layout)
-    return _publish_batches(messages, "append", open_topic(spark, topic), checkpoint, pace)
+    """Watch a folder for raw CSV files and publish each flight as a nine-field message.
+
+    A message's id is that of its line: unique over all batches, and the same if one is retried.
+    """
+    encode = partial(encode_raw_lines, layout=layout)
+
+    def as_messages(batch: DataFrame, batch_id: int) -> DataFrame:
+        if "line_id" in batch.columns:
+            encoded, earlier_ids = encode(batch), 0
+        else:
+            encoded, earlier_ids = number_lines(batch, encode), batch_id << LINE_BITS
+        message_id = (F.col("line_id") + earlier_ids).alias("message_id")
+        return encoded.select(message_id, "payload").where(F.isnotnull("payload"))
+
+    lines, target = stream_lines(spark, raw, pace.max_bytes), open_topic(spark, topic)
+    return _publish_batches(lines, "append", target, checkpoint, pace, as_messages)
 
 
 def stream_drop_resent_messages(
@@ -49,11 +68,16 @@ def stream_drop_resent_messages(
 
 
 def _publish_batches(
-    messages: DataFrame, mode: str, target: Topic, checkpoint: str, pace: Pace
+    rows: DataFrame,
+    mode: str,
+    target: Topic,
+    checkpoint: str,
+    pace: Pace,
+    as_messages: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
 ) -> RunningJob:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target.publish(batch, batch_label(batch, batch_id))
+        target.publish(as_messages(batch, batch_id), batch_label(batch, batch_id))
 
     target.create()
-    query = start_stream(messages, mode, publish, checkpoint, pace)
+    query = start_stream(rows, mode, publish, checkpoint, pace)
     return RunningJob([query], target.read)

@@ -42,7 +42,7 @@ def stream_word_count(
     if is_table(source):
         texts = stream_table(spark, source, {"text": "string"}, pace.max_bytes)
     else:
-        texts = stream_lines(spark, source, pace.max_bytes).toDF("text")
+        texts = stream_lines(spark, source, pace.max_bytes).select("line_text").toDF("text")
     return _log_batches(texts, count_words, output, checkpoint, echo, pace)
 
 

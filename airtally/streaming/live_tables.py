@@ -3,6 +3,10 @@
 Batches carry new totals and not increments, so writing one again after a failure is harmless.
 """
 
+from collections.abc import Collection
+from datetime import date
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +17,14 @@ from airtally.operators.best_flights import best_flights
 from airtally.operators.delays import ROUTE, ROUTE_ARRIVAL
 from airtally.operators.ranking import TOP_K
 from airtally.operators.trips import requested_trips, requests_touching
+from airtally.plans.trips import distinct_days, on_days, store_by_month
 from airtally.schema import BEST_FLIGHTS, ROUTE_ARRIVALS, TRIP_REQUEST_FIELDS, TableSpec
-from airtally.session import cached
+from airtally.session import cached, new_run_folders
 from airtally.sinks.tables import KeyedTable
 from airtally.sources.tables import read_flights, read_table
 from airtally.streaming.runner import DRAIN, Pace, RunningJob, start_stream
 from airtally.streaming.subscriptions import flight_stream
+from airtally.watchlists import STOPOVER_DAYS
 
 DEPARTURE_BOARD = TableSpec(
     "airport_day_departure",
@@ -129,9 +135,9 @@ def stream_sliding_airport_traffic(
         changed = daily.upsert(batch)
         if changed is None:
             return
-        touched = traffic.with_sliding_windows(changed.select("day").distinct(), days)
-        windowed = traffic.with_sliding_windows(daily.read(), days)
-        stale = windowed.join(touched, "window_start", "left_semi")
+        starts = _shifted(distinct_days(changed, "day"), range(1 - days, 1))
+        nearby = daily.read().where(F.col("day").isin(_shifted(starts, range(days))))
+        stale = traffic.with_sliding_windows(nearby, days).where(F.col("window_start").isin(starts))
         rankings.upsert(traffic.top_airports_per_window(stale, k))
 
     flights = flight_stream(spark, source, pace).withColumn("day", utc_date(F.col("sent_at")))
@@ -150,26 +156,40 @@ def stream_requested_trips(
     """Keep the best morning-then-afternoon trip current for every request as flights stream in.
 
     Winners are kept for all legs, so requests that were added since the last run are answered at
-    start-up without replaying the topic.
+    start-up without replaying the topic. After that, a batch reads only the requests and the
+    winners of the days that it touches.
     """
     asked = read_table(spark, requests, TRIP_REQUEST_FIELDS)
     winners = KeyedTable(spark, tables, LIVE_BEST_FLIGHTS)
     answers = KeyedTable(spark, tables, TRIP_ANSWERS)
 
-    def answer(open_requests: DataFrame) -> None:
-        answers.upsert(requested_trips(winners.read(), open_requests, ["am_pm"]))
+    @cache
+    def asked_by_month() -> DataFrame:
+        return store_by_month(asked, "start_date", new_run_folders(spark, "asked")["asked"])
+
+    def answer(open_requests: DataFrame, known_winners: DataFrame) -> None:
+        answers.upsert(requested_trips(known_winners, open_requests, ["am_pm"]))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = winners.upsert(batch)
         if changed is None:
             return
         if not answers.exists():
-            answer(asked)
+            answer(asked, winners.read())
             return
-        with cached(requests_touching(changed, asked)) as affected:
-            answer(affected)
+        starts = _shifted(distinct_days(changed, "given_date"), (0, -STOPOVER_DAYS))
+        nearby = on_days(asked_by_month(), "start_date", starts)
+        on_their_days = F.col("given_date").isin(_shifted(starts, (0, STOPOVER_DAYS)))
+        with cached(requests_touching(changed, nearby)) as affected:
+            answer(affected, winners.read().where(on_their_days))
 
     if winners.exists():
-        answer(asked.join(answers.read(), "request_id", "left_anti"))
+        answer(asked.join(answers.read(), "request_id", "left_anti"), winners.read())
     best = best_flights(flight_stream(spark, source, pace))
     return RunningJob([start_stream(best, "update", update, checkpoint, pace)], answers.read)
+
+
+def _shifted(days: Collection[date], offsets: Collection[int]) -> list[date]:
+    """Every day moved by every offset, as far as the calendar goes."""
+    moved = {day.toordinal() + offset for day in days for offset in offsets}
+    return [date.fromordinal(day) for day in sorted(moved) if 1 <= day <= date.max.toordinal()]

@@ -1,4 +1,10 @@
-"""Jobs that keep the serving tables in step with their result topics."""
+"""Jobs that keep the serving tables in step with their result topics.
+
+Given a ``connector`` and its ``options``, they also keep the table current in that external store,
+and their result is read from there.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,25 +12,48 @@ from airtally.operators.merge import latest_per_key, newest_snapshot
 from airtally.operators.messages import decode_results
 from airtally.schema import TableSpec, serving_spec
 from airtally.session import cached
+from airtally.sinks.external import NO_OPTIONS, ExternalTable
 from airtally.sinks.tables import KeyedTable
 from airtally.streaming.runner import DRAIN, Pace, RunningJob, start_stream
 from airtally.streaming.subscriptions import subscribe
 
 
 def stream_load_updates(
-    spark: SparkSession, table: str, source: str, tables: str, checkpoint: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    table: str,
+    source: str,
+    tables: str,
+    checkpoint: str,
+    optional: Sequence[str] = (),
+    connector: str = "",
+    options: Mapping[str, str] = NO_OPTIONS,
+    pace: Pace = DRAIN,
 ) -> RunningJob:
     """Upsert the rows published on a table's topic. The last one sent wins, whenever it arrives."""
     spec = serving_spec(table)
     target = KeyedTable(spark, tables, spec)
-    messages = decode_results(subscribe(spark, source, pace, table), spec)
+    store = ExternalTable(spark, spec, connector, options) if connector else None
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        changed = target.upsert(batch)
+        if store and changed is not None:
+            store.upsert(changed, target.read())
+
+    messages = decode_results(subscribe(spark, source, pace, table), spec, optional)
     latest = latest_per_key(messages, list(spec.keys), ["sent_at", "message_id"])
-    query = start_stream(latest, "update", lambda rows, _: target.upsert(rows), checkpoint, pace)
-    return RunningJob([query], target.read)
+    query = start_stream(latest, "update", load, checkpoint, pace)
+    return RunningJob([query], (store or target).read)
 
 
 def stream_load_snapshots(
-    spark: SparkSession, table: str, source: str, tables: str, checkpoint: str, pace: Pace = DRAIN
+    spark: SparkSession,
+    table: str,
+    source: str,
+    tables: str,
+    checkpoint: str,
+    connector: str = "",
+    options: Mapping[str, str] = NO_OPTIONS,
+    pace: Pace = DRAIN,
 ) -> RunningJob:
     """Keep a ranking table equal to the newest snapshot on its topic, so that dropouts vanish.
 
@@ -34,12 +63,17 @@ def stream_load_snapshots(
     spec = serving_spec(table)
     stamped_values = {**spec.values, "sent_at": "timestamp", "message_id": "bigint"}
     target = KeyedTable(spark, tables, TableSpec(table, spec.keys, stamped_values))
+    store = ExternalTable(spark, spec, connector, options) if connector else None
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if not batch.isEmpty():
-                target.replace(newest_snapshot(target.read().unionByName(batch), list(spec.keys)))
+            if batch.isEmpty():
+                return
+            newest = newest_snapshot(target.read().unionByName(batch), list(spec.keys))
+            stored = target.replace(newest)
+        if store and stored is not None:
+            store.replace(stored)
 
     messages = decode_results(subscribe(spark, source, pace, table), spec)
     query = start_stream(messages, "append", load, checkpoint, pace)
-    return RunningJob([query], KeyedTable(spark, tables, spec).read)
+    return RunningJob([query], (store or KeyedTable(spark, tables, spec)).read)

@@ -1,5 +1,6 @@
 """Starting, pacing and waiting for streams."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.session import configured, shuffle_partitions
 
-# Every partition of state commits files in every batch, so small state is kept in few.
-SMALL_STATE_PARTITIONS = 2
+log = logging.getLogger(__name__)
+
+LOGGED_ROWS = 10
 
 # State that grows with days or messages is kept off the heap, and only its changes are uploaded.
 LARGE_STATE_SETTINGS = {
@@ -86,11 +88,15 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     return f"{stream_id}-{batch_id:010d}"
 
 
+def log_batch(result: DataFrame, batch_id: int) -> None:
+    """Log the size and the first rows of a batch's stored or cached result, at level INFO."""
+    if log.isEnabledFor(logging.INFO):
+        shown = "".join(f"\n  {' '.join(map(str, row))}" for row in result.take(LOGGED_ROWS))
+        log.info("Batch %d has %d rows%s", batch_id, result.count(), shown)
+
+
 def _state_settings(spark: SparkSession, mode: str) -> dict[str, str]:
-    """Jobs emit small state ``complete`` and large state by ``update``; size the store to match."""
-    partitions = shuffle_partitions(spark)
-    if mode == "complete":
-        partitions = min(partitions, SMALL_STATE_PARTITIONS)
+    """Jobs emit small state ``complete`` and large state by ``update``; pick the store to match."""
     defaults = LARGE_STATE_SETTINGS if mode == "update" else {}
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    return {**unset, "spark.sql.shuffle.partitions": str(partitions)}
+    return {**unset, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}

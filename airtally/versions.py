@@ -5,25 +5,29 @@ only once an empty marker file stands beside it::
 
     routes/v000001/   routes/_v000001.full     the whole content
     routes/v000002/   routes/_v000002.patch    changes on top of it
-    routes/v000003/                            interrupted, and ignored
+    routes/v000003/   routes/_v000003.rollup   all changes so far, in place of earlier patches
+    routes/v000004/                            interrupted, and ignored
 
 A job that dies therefore leaves the earlier content readable, and can simply be run again. Each
 folder takes one writer at a time.
 """
 
+import time
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from airtally import files
 
-KEPT_GENERATIONS = 10
-"""Full versions that a long-running writer leaves in place for readers that started earlier."""
+FULL, PATCH, ROLLUP = "full", "patch", "rollup"
+
+RETENTION_SECONDS = 3600
+"""How long a running writer leaves its superseded versions for readers that started earlier."""
 
 
 class Version(NamedTuple):
     number: int
-    is_patch: bool
+    kind: str
 
     @property
     def folder(self) -> str:
@@ -31,7 +35,7 @@ class Version(NamedTuple):
 
     @property
     def marker(self) -> str:
-        return f"_{self.folder}.{'patch' if self.is_patch else 'full'}"
+        return f"_{self.folder}.{self.kind}"
 
 
 class VersionedFolder:
@@ -41,43 +45,50 @@ class VersionedFolder:
         self._spark = spark
         self._path = path
         self._owned = files.OwnedPaths(spark)
+        self._last_sweep = time.monotonic()
 
     def current(self) -> list[str]:
-        """Paths of the newest full version and the patches after it; none before any commit."""
-        committed = self._committed()
-        start = max((v.number for v in committed if not v.is_patch), default=0)
-        return [self.path_of(v) for v in committed if v.number >= start]
+        """Paths of the newest full version and the changes after it; none before any commit."""
+        return [self.path_of(version) for version in _in_force(self._committed())]
+
+    def superseded(self, seconds: float) -> list[Version]:
+        """The versions that no reader has been sent to for at least ``seconds``."""
+        committed, cutoff = self._committed(), time.time() - seconds
+        while committed and files.modified_at(self._spark, self.marker_of(committed[-1])) > cutoff:
+            committed.pop()
+        return sorted(set(committed) - set(_in_force(committed)))
 
-    def begin(self, is_patch: bool = False) -> Version:
+    def begin(self, kind: str = FULL) -> Version:
         """Reserve the next version. Write to ``path_of`` it, then ``commit`` or ``discard`` it."""
         names = files.names_like(self._spark, self._path, "v[0-9]*")
         last = max((int(name[1:]) for name in names if name[1:].isdecimal()), default=0)
-        version = Version(last + 1, is_patch)
+        version = Version(last + 1, kind)
         self._owned.claim(self.path_of(version))
         return version
 
     def path_of(self, version: Version) -> str:
         return files.join(self._path, version.folder)
 
+    def marker_of(self, version: Version) -> str:
+        return files.join(self._path, version.marker)
+
     def commit(self, version: Version) -> None:
         """Make a written version visible, and drop long-superseded ones that this object wrote."""
-        files.touch(self._spark, self._owned.claim(files.join(self._path, version.marker)))
-        if version.is_patch or version.number <= KEPT_GENERATIONS:
-            return
-        committed = self._committed()
-        oldest_kept = [v for v in committed if not v.is_patch][-KEPT_GENERATIONS:][0]
-        for superseded in committed[: committed.index(oldest_kept)]:
-            self.discard(superseded)
+        files.touch(self._spark, self._owned.claim(self.marker_of(version)))
+        if time.monotonic() - self._last_sweep >= RETENTION_SECONDS:
+            self._last_sweep = time.monotonic()
+            for old in self.superseded(RETENTION_SECONDS):
+                self.discard(old)
 
     def discard(self, version: Version) -> None:
         """Remove a version if this object began it. Versions from other runs always stay."""
-        self._owned.discard(files.join(self._path, version.marker))
+        self._owned.discard(self.marker_of(version))
         self._owned.discard(self.path_of(version))
 
     def _committed(self) -> list[Version]:
-        markers = files.names_like(self._spark, self._path, "_v[0-9]*.{full,patch}")
+        markers = files.names_like(self._spark, self._path, f"_v[0-9]*.{{{FULL},{PATCH},{ROLLUP}}}")
         parts = (marker.removeprefix("_v").split(".") for marker in markers)
-        return sorted(Version(int(number), kind == "patch") for number, kind in parts)
+        return sorted(Version(int(number), kind) for number, kind in parts)
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -85,6 +96,20 @@ def resolve(spark: SparkSession, path: str) -> str:
     current = VersionedFolder(spark, path).current()
     if len(current) > 1:
         raise ValueError(f"{path} holds a keyed table with patches; read it with KeyedTable")
-    if not current and files.exists(spark, files.join(path, Version(1, False).folder)):
+    if not current and files.exists(spark, files.join(path, Version(1, FULL).folder)):
         raise FileNotFoundError(f"no job has finished writing {path}")
     return current[0] if current else path
+
+
+def refuse_versions(spark: SparkSession, path: str) -> None:
+    """Keep a stream from watching another job's output, whose every version repeats the rows."""
+    if (current := resolve(spark, path)) != path:
+        raise ValueError(f"{path} holds versions of an output; stream one, such as {current}")
+
+
+def _in_force(committed: list[Version]) -> list[Version]:
+    live: list[Version] = []
+    for version in committed:
+        still_needed = {FULL: 0, ROLLUP: 1, PATCH: len(live)}[version.kind]
+        live[still_needed:] = [version]
+    return live

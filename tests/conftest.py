@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -40,6 +40,12 @@ def data_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def at(tmp_path: Path) -> Callable[[str], str]:
+    """Turns a name into a path inside the test's own folder."""
+    return lambda name: str(tmp_path / name)
+
+
 @pytest.fixture
 def without_broadcast(spark: SparkSession) -> Iterator[None]:
     """Makes small inputs take the joins that are meant for huge, skewed ones."""

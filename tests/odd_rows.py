@@ -60,6 +60,7 @@ def _odd_tables() -> dict[str, list[tuple]]:
     halves = ("AM", "PM", "am", None)
     legs = [(FIRST_ID + n, code(), code(), day(), draw.choice(halves)) for n in range(500)]
     trips = [(FIRST_ID + n, code(), code(), code(), day()) for n in range(1500)]
+    catalogue = [line for leg in legs for line in _odd_catalogue_lines(draw, *leg[1:4])]
     return {
         "flights": flights + flights[:100] + list(_remote_flights()),
         "ontime_lines": [
@@ -73,9 +74,17 @@ def _odd_tables() -> dict[str, list[tuple]]:
         "result_messages": [(FIRST_ID + n, *row) for n, row in enumerate(_odd_results())],
         "saved_lines": _numbered(_ODD_SAVED),
         "export_lines": _numbered(_ODD_EXPORTS),
+        "catalogue_lines": [
+            (FIRST_ID + n, "odd_catalogue", n + 1, line) for n, line in enumerate(catalogue)
+        ],
         "served_routes": [("ZZ1", "ZZ2", 1.005), ("ZZ2", "ZZ3", None), ("Old Town", "", NAN)],
         "served_flights": [("ZZ1", "ZZ2", date(2008, 3, 4), "AM", None, None, None, None)],
-        "leg_requests": legs + legs[:50] + [(-n, *legs[1][1:]) for n in range(1, 30)],
+        "leg_requests": [
+            *legs,
+            *legs[:50],
+            *((-n, *legs[1][1:]) for n in range(1, 30)),
+            (-30, " a", "b ", None, None),
+        ],
         "trip_requests": trips + trips[:50],
         "documents": list(enumerate([None, "", " a\r\n\tb  ", "\n"], start=FIRST_ID)),
     }
@@ -104,6 +113,14 @@ def _remote_flights() -> Iterator[Flight]:
     yield Flight("YY2", "YY1", carrier="K3", dep_delay=-INFINITY, arr_delay=-0.001)
 
 
+def _odd_catalogue_lines(draw: random.Random, *route_and_day: object) -> Iterator[str]:
+    """Saved winners of one day, with repeated keys, tied delays, empty fields and stray blanks."""
+    for _ in range(4):
+        key = [str(part or "") for part in (*route_and_day, draw.choice(("AM", "PM", "PM", "am")))]
+        details = [*draw.choices(("C1", "7", ""), k=3), draw.choice(("1", "1.0", "-2.5", "NaN"))]
+        yield draw.choice(["\t"] * 6 + [" ", "\t\t", " \t"]).join(map(" ".join, (key, details)))
+
+
 def _odd_archives() -> dict[str, bytes]:
     flight = Flight("ZZ1", "ZZ2", arr_delay=2.5).raw_line()
     awkward = f'{flight}"two\r\nlines"\r\n\r\n""\n\na\rb,,c\\\n{"x" * 200_000}\n"never closed\n'
@@ -144,6 +161,8 @@ def _odd_results() -> Iterator[tuple]:
 _ODD_SAVED = {
     "airport_counts": ["ZZ1\t999999999999", " ZZ1 \t 9 ", "ZZ2\t1000000000000", "ZZ3\t-5", "ZZ4"],
     "airport_airport_arrival": ["a b\t1", "\ta  b\t2.50 ", "a b\tNaN", "a b c\t3", "a b\t4", ""],
+    "airport_carrier_departure": ["CMI b\t-999", "CMI b\t-99", "CMI B -99.0", "cmi A\t-999"],
+    "airport_airport_departure": ["LAX Newtown\t-99.125", "LAX Newtown\t-1e3", "LAX\t-999"],
     "best_flights": [
         "ZZ1 ZZ2 2008-03-04 AM\tC1 7 late 99",
         "ZZ1 ZZ2 2008-03-04 AM\t 7 09:00 1",

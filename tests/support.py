@@ -32,7 +32,7 @@ def evaluate(
 
 def saved_lines(spark: SparkSession, path: Path | str) -> list[str]:
     """The lines of a job's current text output, in the order of its files."""
-    parts = sorted(Path(resolve(spark, str(path))).glob("part-*"))
+    parts = sorted(Path(resolve(spark, str(path))).rglob("part-*"))
     return [line for part in parts for line in part.read_text("utf-8").split("\n")[:-1]]
 
 

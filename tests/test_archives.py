@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from collections import defaultdict
+from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
@@ -13,8 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.plans import archives as jobs
-from airtally.plans.summaries import top_airports
+from airtally.plans.ingest import normalize_csv
+from airtally.plans.summaries import best_flights_of_year, top_airports
 from airtally.queries import archives as queries
+from airtally.session import configured
 from airtally.sources import archives as sources
 from airtally.sources.tables import read_flights
 from airtally.versions import resolve
@@ -34,10 +37,25 @@ def delivered(data_dir) -> dict[str, Members | None]:
     return found
 
 
-@pytest.fixture(params=["whole archives", "shared archives"])
-def either_way(request, monkeypatch) -> None:
-    """Runs a test with each archive in one task, and with the large ones divided among several."""
-    monkeypatch.setattr(sources, "MIN_SHARE_BYTES", 2**40 if "whole" in request.param else 1)
+@pytest.fixture(scope="module")
+def delivery_folder(data_dir, tmp_path_factory) -> str:
+    """The delivered archives as real files."""
+    folder = tmp_path_factory.mktemp("delivery")
+    for row in table_rows(data_dir, "flight_archives"):
+        path = folder / row["archive_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["file_bytes"])
+    return str(folder)
+
+
+@pytest.fixture(params=["table", "folder"])
+def either_way(request, spark, delivery_folder, monkeypatch) -> Iterator[None]:
+    """Runs a test on the table, and on files that are shared out and too big for Spark to read."""
+    if request.param == "folder":
+        monkeypatch.setattr(sources, "MIN_SHARE_BYTES", 1)
+        monkeypatch.setattr(queries, "table_path", lambda *_: delivery_folder)
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        yield
 
 
 @pytest.fixture
@@ -134,9 +152,10 @@ def test_route_table_from_archives(spark, data_dir, delivered):
     assert table == pytest.approx(expected, abs=0, nan_ok=True)
 
 
-def test_the_shares_of_a_large_archive_go_to_different_tasks(spark, data_dir, monkeypatch):
+def test_the_shares_of_a_large_archive_go_to_different_tasks(spark, delivery_folder, monkeypatch):
     monkeypatch.setattr(sources, "MIN_SHARE_BYTES", 1)
-    archives = sources.read_archives(spark, f"{data_dir}/flight_archives.parquet")
+    archives = sources.read_archives(spark, delivery_folder)
+    assert "binary" not in dict(archives.dtypes).values()
     placed = rows(archives, "archive_path", F.spark_partition_id())
     assert len({task for path, task in placed if path == "odd/damaged.zip"}) > 1
     assert len(set(placed)) == len(placed)
@@ -171,6 +190,17 @@ def test_landing_folder_holds_exact_copies_for_other_jobs(spark, archive_folder,
     assert rows(top) == [(1, "BBB", 1), (2, "AAA", 1)]
 
 
+def test_normalizing_unpacked_files_leaves_their_catalogue_unchanged(spark, tmp_path, at):
+    members = {"a 2008.csv": Flight().raw_line(), "b 2007.csv": Flight("OLD").raw_line()}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/2008.zip").write_bytes(zip_bytes(*members.items()))
+    jobs.unpack_csv_archives(spark, at("in"), at("raw"), at("report"))
+    normalize_csv(spark, at("raw"), at("normal"))
+    for folder in ("raw", "normal"):
+        catalogue = best_flights_of_year(spark, at(folder), 2008, at("best"))
+        assert rows(catalogue, "airport_from", "carrier") == [("AAA", "C1")]
+
+
 def test_unpacking_refuses_missing_folders(spark, archive_folder, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.unpack_csv_archives(spark, str(tmp_path / "none"), str(tmp_path), str(tmp_path))

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from airtally import files
 from airtally.plans import (
     incremental,
     ingest,
@@ -35,12 +36,6 @@ from tests.builders import HAND_CHECKED, Flight, flight_frame, write_raw_file, w
 from tests.support import rows, saved_lines
 
 
-@pytest.fixture
-def at(tmp_path):
-    """Turns a name into a path inside the test's own folder."""
-    return lambda name: str(tmp_path / name)
-
-
 @pytest.fixture
 def raw(tmp_path) -> str:
     write_raw_file(tmp_path / "raw/2008/ontime_2008_3.csv", HAND_CHECKED[:-1])
@@ -198,11 +193,12 @@ def test_serving_twice_stores_exactly_the_answers(spark, flights, at, job, spec)
         assert answers and rows(KeyedTable(spark, at("tables"), spec).read()) == answers
 
 
-def test_a_second_merge_replaces_every_row_with_itself(spark, flights, at):
+def test_a_second_merge_replaces_every_row_with_itself_and_adds_no_data(spark, flights, at):
     first, second = (serving.upsert_best_flights(spark, flights, at("tables")) for _ in range(2))
     assert rows(first, "outcome") == [("inserted",)] * 6
     assert rows(second, "outcome") == [("replaced",)] * 6
     assert rows(first.drop("outcome")) == rows(second.drop("outcome"))
+    assert files.names_like(spark, at(f"tables/{BEST_FLIGHTS.name}"), "v*") == ["v000001"]
 
 
 def test_a_refresh_replaces_tables_unless_it_has_nothing_for_them(spark, flights, at):

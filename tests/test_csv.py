@@ -68,9 +68,9 @@ def test_huge_lines(spark):
     assert evaluate(spark, minimal_quoting, lines) == lines
 
 
-def test_non_text_characters_spoil_neither_their_line_nor_the_next(spark):
-    assert evaluate(spark, first_four, ['"\uffff', "a\x00,b", "c"]) == [
-        ("\ufffd", None, None, None),
-        ("a\ufffd", "b", None, None),
-        ("c", None, None, None),
-    ]
+def test_non_text_characters_stay_as_they_are_and_spoil_no_other_line(spark, lines):
+    draw = random.Random(3)
+    pieces = ["\x00", "\uffff", "%0000\x00", "\\u0025\uffff"]
+    odd = ['"\uffff', "c", *(line.replace("a", draw.choice(pieces)) for line in lines)]
+    expected = [[field or None for field in (fields_of(line) + [""] * 4)[:4]] for line in odd]
+    assert [list(record) for record in evaluate(spark, first_four, odd)] == expected

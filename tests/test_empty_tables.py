@@ -5,7 +5,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from airtally.queries import archives, estimates, network, rankings, raw_files, serving, streams
+from airtally.queries import (
+    archives,
+    estimates,
+    lookups,
+    network,
+    popularity,
+    rankings,
+    raw_files,
+    serving,
+    streams,
+)
 
 QUERIES = (
     archives.archives_to_route_table,
@@ -16,6 +26,9 @@ QUERIES = (
     serving.serve_best_trips,
     serving.refresh_serving_tables,
     serving.upsert_best_flights,
+    serving.replace_external_rankings,
+    lookups.lookup_best_flight,
+    popularity.saved_counts_to_popularity_test,
     network.earliest_arrival,
     network.best_multi_leg_trips,
     network.airport_network_rank,

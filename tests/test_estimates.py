@@ -89,6 +89,22 @@ def test_a_carrier_is_not_blamed_for_its_slow_airport(spark):
     assert np.array(found) == pytest.approx(np.array([(20, 0), (40, 0)]), abs=1e-9)
 
 
+def test_carrier_effects_stay_exact_with_thousands_of_airports(spark):
+    draw = np.random.default_rng(0)
+    origin_of, carrier_of = np.arange(15_000) // 3, draw.integers(6, size=15_000)
+    delays = origin_of % 40 + 3.0 * carrier_of + draw.integers(-9, 10, 15_000)
+    flights = [
+        Flight(f"AA{chr(0x4E00 + origin)}", carrier=str(carrier), dep_delay=delay)
+        for origin, carrier, delay in zip(origin_of, carrier_of, delays.tolist())
+    ]
+    # Subtracting each origin's means takes its effect out of the problem.
+    design = np.eye(6)[carrier_of]
+    design -= design.reshape(-1, 3, 6).mean(axis=1)[origin_of]
+    effects = np.linalg.solve(design.T @ design + np.eye(6), design.T @ delays)
+    found = rows(models.adjusted_carrier_delay(flight_frame(spark, flights)), "carrier", "effect")
+    assert [effect for _, effect in found] == pytest.approx(effects, abs=1e-6)
+
+
 def test_predictions_beat_the_base_rate_on_later_flights(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     flights = [flight for flight in valid_flights(data_dir) if is_completed(flight)]

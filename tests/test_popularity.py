@@ -1,6 +1,7 @@
 """The distribution fits against their definitions, and on samples with known parameters."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from airtally.functions.normal import log_normal_tail
 from airtally.operators import popularity
 from airtally.queries import popularity as queries
 from airtally.sources.tables import literal_table
-from tests.support import evaluate, rows, valid_flights
+from tests.support import evaluate, rows, table_rows, valid_flights
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +104,23 @@ def test_verdict_and_curves_follow_from_the_parameters(spark, data_dir, movement
     assert np.array(curves) == pytest.approx(np.array(expected))
 
 
+def test_saved_counts_give_the_verdict_of_their_sums(spark, data_dir):
+    totals = Counter()
+    for row in table_rows(data_dir, "saved_lines"):
+        match = re.fullmatch(r"[ \t]*([^ \t]{3})[ \t]+([0-9]{1,12})[ \t]*", row["line_text"])
+        if match and row["dataset"] == "airport_counts":
+            totals[match[1]] += int(match[2])
+    sample = np.array(sorted((+totals).values()))
+    (verdict,) = queries.saved_counts_to_popularity_test(spark, data_dir).collect()
+    xmin, size, alpha, _ = try_every_cutoff(sample)
+    assert verdict[:4] == pytest.approx((len(sample), xmin, size, alpha))
+    tail = sample[sample >= xmin]
+    power_law = np.log((alpha - 1) / xmin * (tail / xmin) ** -alpha)
+    advantage = power_law - lognormal_log_density(tail, verdict.mu, verdict.sigma)
+    ratio = math.sqrt(size) * advantage.mean() / advantage.std()
+    assert verdict.ratio == pytest.approx(ratio, abs=1e-4)
+
+
 def test_bootstrap_agrees_with_a_plain_one(spark, data_dir, movements):
     (result,) = queries.power_law_goodness_of_fit(spark, data_dir).collect()
     assert result[:5] == pytest.approx((len(movements), *try_every_cutoff(movements)))

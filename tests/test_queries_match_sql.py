@@ -13,6 +13,7 @@ from airtally.queries import (
     audits,
     estimates,
     loading,
+    lookups,
     messages,
     network,
     popularity,
@@ -56,6 +57,11 @@ SQL_OF = {
     serving.serve_route_arrival_delay: serving.SERVED_ROUTE_DELAYS_SQL,
     serving.serve_best_trips: serving.BEST_TRIP_LEGS_SQL,
     serving.refresh_serving_tables: serving.DELAY_TABLES_SQL,
+    serving.replace_external_rankings: serving.RANKING_CHANGES_SQL,
+    lookups.top_carriers_from: lookups.SAVED_TOP_CARRIERS_SQL,
+    lookups.top_destinations_from: lookups.SAVED_TOP_DESTINATIONS_SQL,
+    lookups.lookup_saved_route_delay: lookups.SAVED_ROUTE_DELAYS_SQL,
+    lookups.lookup_best_flight: lookups.SAVED_BEST_FLIGHT_ANSWERS_SQL,
     serving.upsert_best_flights: serving.MERGED_BEST_FLIGHTS_SQL,
     loading.load_saved_delays: loading.SAVED_DELAYS_SQL,
     loading.load_saved_best_flights: loading.SAVED_BEST_FLIGHTS_SQL,
@@ -97,6 +103,7 @@ SQL_OF = {
 }
 
 REQUEST_JOINS = (
+    lookups.lookup_best_flight,
     trips.lookup_route_delays,
     trips.best_flight_of_day,
     trips.select_requested_legs,

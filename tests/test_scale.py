@@ -1,15 +1,17 @@
 """Plan shapes and data movement that decide whether a job survives a large, skewed input."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.operators import joins, raw, traffic
+from airtally.operators import joins, pagerank, raw, traffic
 from airtally.operators.delays import ORIGIN_CARRIER_DEPARTURE, top_from
 from airtally.plans import incremental
 from airtally.plans.ingest import store_by_year
 from airtally.plans.summaries import best_flights_of_year
+from airtally.plans.trips import on_days, save_catalogue
 from airtally.queries import estimates, popularity, rankings, trips
 from airtally.queries.data_folder import flight_table, table_path
 from airtally.session import configured
@@ -25,7 +27,7 @@ UNREADABLE = b"damaged on purpose"
 def test_raw_lines_are_parsed_once_and_without_python(spark, data_dir):
     flights = raw.parse_flights(read_lines(spark, table_path(data_dir, "ontime_lines")))
     plan = physical_plan(traffic.top_airports(traffic.airport_traffic(flights)))
-    assert plan.count("from_csv(") == 1
+    assert plan.count("ELSE from_csv(") == 1 == sum("from_csv(" in s for s in plan.splitlines())
     assert "ReadSchema: struct<line_text:string>" in plan
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan and "Python" not in plan
 
@@ -61,6 +63,22 @@ def test_one_year_of_the_flight_table_is_read_alone(spark, tmp_path):
     assert len(rows(read_flights(spark, str(tmp_path), [2008]))) == 9
 
 
+def test_a_lookup_opens_only_its_months_of_the_catalogue(spark, tmp_path, at):
+    flight_frame(spark, HAND_CHECKED).write.parquet(at("flights"))
+    saved = save_catalogue(spark, at("flights"), at("catalogue"))
+    (part,) = tmp_path.glob("catalogue/*/month=2007-12-01/*.parquet")
+    part.write_bytes(UNREADABLE)
+    found = on_days(saved, "given_date", [date(2008, 3, 4)])
+    assert len(rows(found)) == 2
+    assert re.search(r"PartitionFilters: .*2008-03-01", physical_plan(found))
+
+
+def test_the_network_rank_iterates_at_the_width_of_the_session(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        scores = pagerank.airport_network_rank(flight_frame(spark, HAND_CHECKED))
+    assert scores.rdd.getNumPartitions() == 3
+
+
 def test_raw_files_of_other_years_are_never_opened(spark, tmp_path):
     write_raw_file(tmp_path / "raw/ontime_2008_1.csv", [Flight()])
     (tmp_path / "raw/ontime_2007_1.csv.gz").write_bytes(UNREADABLE)
@@ -94,10 +112,7 @@ def test_a_long_request_list_is_not_broadcast(spark, data_dir, without_broadcast
 
 
 @pytest.mark.parametrize("max_hot_keys", [1, 100])
-def test_salting_spreads_a_hot_key_and_changes_no_row(
-    spark, without_broadcast, monkeypatch, max_hot_keys
-):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, without_broadcast, max_hot_keys):
     number = F.col("id")
     many = spark.range(3000).withColumn("key", F.when(number % 3 > 0, number % 50).otherwise(0))
     few = spark.range(40).select(number.alias("key"), (number * 2).alias("answer"))
@@ -105,6 +120,7 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.enabled": "false",
         joins.HOT_KEY_ROWS_SETTING: "20",
+        joins.MAX_HOT_KEYS_SETTING: str(max_hot_keys),
     }
     with configured(spark, settings):
         joined = joins.salted_join(many, few, ["key"], number)

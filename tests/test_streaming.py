@@ -1,6 +1,7 @@
 """Streaming jobs over several batches, restarts and retried batches. All messages are made up."""
 
 import itertools
+import logging
 import os
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
@@ -12,7 +13,8 @@ import pytest
 
 from airtally.operators.inspection import topic_totals
 from airtally.queries import streams as queries
-from airtally.schema import CARRIER_DEPARTURES, ROUTE_ARRIVALS, TRIP_REQUEST_FIELDS
+from airtally.schema import BEST_FLIGHTS, CARRIER_DEPARTURES, ROUTE_ARRIVALS, TRIP_REQUEST_FIELDS
+from airtally.session import configured
 from airtally.sinks.append import AppendLog
 from airtally.sinks.tables import KeyedTable
 from airtally.sources.tables import literal_table
@@ -190,6 +192,29 @@ def test_ingest_takes_late_files_that_keep_an_old_timestamp(spark, work):
     assert run() == [(Flight("NEW").payload(),), (Flight("OLD").payload(),)]
 
 
+def test_ingested_ids_are_unique_over_batches_and_survive_a_retry(spark, work, crash_after):
+    def run(name: str = "retried"):
+        paths = (work.path(folder) for folder in ("source", f"{name}/topic", f"{name}/state"))
+        topic = ingest.stream_ingest(spark, *paths, pace=FILE_BY_FILE).wait()
+        return rows(topic, "message_id", "payload")
+
+    flights = [Flight(carrier="C\r"), Flight(), Flight()]
+    for number in (1, 2):
+        write_raw_file(work.root / f"source/{number}.csv", flights)
+        os.utime(work.root / f"source/{number}.csv", (number, number))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        crash_after(AppendLog, "append", run)
+    assert run() == run("unbroken")
+    assert list(dict(run()).values()) == [flight.payload() for flight in flights * 2]
+
+
+def test_a_board_keeps_its_state_at_the_width_of_the_session(spark, work):
+    work.send(Flight())
+    with configured(spark, {"spark.sql.shuffle.partitions": "5"}):
+        work.run(boards.stream_top_airports, "report")
+    assert len(list(work.root.glob("checkpoint/state/0/[0-9]"))) == 5
+
+
 def test_late_messages_correct_old_days(work):
     old_day = date(1999, 1, 1)
     work.send(Flight(flight_date=old_day, dep_delay=None), Flight(dep_delay=None))
@@ -243,6 +268,24 @@ def test_trip_answers_improve_and_new_requests_catch_up(spark, work):
     assert totals() == [(1, -38.0), (2, -38.0)]
 
 
+def test_a_changed_leg_reads_only_the_requests_and_winners_of_its_days(spark, work, monkeypatch):
+    far = Trip("BOS", "ATL", "LAX", date(2007, 12, 31))
+    asked = literal_table(spark, [(1, *TRIP), (2, *far)], TRIP_REQUEST_FIELDS)
+    asked.write.parquet(work.path("requests"))
+    work.send(*HAND_CHECKED)
+    work.send(HAND_CHECKED[4]._replace(arr_delay=-50.0))
+    seen, plan = [], live_tables.requested_trips
+
+    def watched(winners, requests, rules):
+        seen.append((rows(winners.select("given_date").distinct()), rows(requests, "request_id")))
+        return plan(winners, requests, rules)
+
+    monkeypatch.setattr(live_tables, "requested_trips", watched)
+    (answer,) = work.run(live_tables.stream_requested_trips, "requests", "tables")
+    assert answer[-1] == -64.0
+    assert seen[-1] == ([(date(2008, 3, 4),), (date(2008, 3, 6),)], [(1,)])
+
+
 def test_peek_logs_every_batch_and_topic(spark, work):
     work.send(*"abcdefghijkl", topic="one")
     work.send(None, topic="two")
@@ -283,6 +326,50 @@ def test_the_chain_survives_a_restart_and_drops_fallen_carriers(spark, work, pac
     assert open_topic(spark, work.path("topics/flights")).read().count() == 4
 
 
+def test_the_destination_chain_replaces_an_external_ranking(spark, work):
+    def run():
+        paths = map(work.path, ("source", "topics", "report", "tables", "checkpoint"))
+        store = {"connector": "json", "options": {"path": work.path("store")}}
+        return rows(chain.stream_files_to_destination_rankings(spark, *paths, k=1, **store).wait())
+
+    write_raw_file(work.root / "source/1.csv", [Flight(), Flight(dest="CCC", dep_delay=1.0)])
+    assert run() == [("AAA", 1, "BBB", 0.0)]
+    write_raw_file(work.root / "source/2.csv", [Flight(carrier=None, dep_delay=9.0)])
+    assert run() == [("AAA", 1, "CCC", 1.0)]
+    stored = saved_lines(spark, work.root / "store")
+    assert stored == ['{"airport":"AAA","airport_to":"CCC","dep_delay":1.0}']
+
+
+def test_the_route_chain_counts_each_line_once_and_logs_its_batches(spark, work, caplog):
+    def run():
+        paths = map(work.path, ("source", "topics", "tables", "checkpoint"))
+        store = {"connector": "orc", "options": {"path": work.path("store")}}
+        return rows(chain.stream_files_to_route_delays(spark, *paths, **store).wait())
+
+    served = [("AAA", "BBB", 99.0), ("OLD", "OLD", None)]
+    table = KeyedTable(spark, work.path("tables"), ROUTE_ARRIVALS)
+    table.seed(literal_table(spark, served, ROUTE_ARRIVALS.fields))
+    write_raw_file(work.root / "source/1.csv", [Flight(arr_delay=1.0), Flight(carrier="C 1")])
+    run()
+    write_raw_file(work.root / "source/2.csv", [Flight(flight_date="bad", arr_delay=4.0)] * 2)
+    with caplog.at_level(logging.INFO, "airtally"):
+        assert run() == [("AAA", "BBB", 3.0), served[1]]
+    assert "Batch 1 has 1 rows\n  AAA BBB 3.0" in caplog.messages
+
+
+def test_the_best_flight_chain_keeps_the_newest_winner_even_without_a_name(spark, work):
+    def run():
+        paths = map(work.path, ("topics", "tables", "checkpoint"))
+        job = chain.stream_files_to_best_flights(spark, work.path("source"), 2008, *paths)
+        return rows(job.wait(), *BEST_FLIGHTS.values)
+
+    write_raw_file(work.root / "source/1.csv", [Flight(), Flight(flight_date=date(2007, 3, 4))])
+    assert run() == [("C1", "1", "09:00", 0.0)]
+    nameless = Flight(carrier=None, flight_num=None)
+    write_raw_file(work.root / "source/2.csv", [nameless, Flight(arr_delay=5.0)])
+    assert run() == [(None, None, "09:00", 0.0)]
+
+
 def test_each_payload_of_the_flight_topic_is_republished_once(spark, data_dir):
     sent = {row["message_id"]: row["payload"] for row in table_rows(data_dir, "flight_messages")}
     found = rows(queries.stream_drop_resent_messages(spark, data_dir))
