@@ -176,9 +176,10 @@ def _bands(grouped: DataFrame, similarity: Similarity) -> DataFrame:
 def _blocks(banded: DataFrame, block_sets: int) -> DataFrame:
     """Deal each band that holds a pair into as many blocks as its size calls for."""
     load = F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES)
+    has_pair = (F.count("*") > 1) & F.max("at_home")
     bands = settled(
         banded.groupBy("group", "band")
-        .agg(F.ceil(load).alias("blocks"), ((F.count("*") > 1) & F.max("at_home")).alias("has_pair"))
+        .agg(F.ceil(load).alias("blocks"), has_pair.alias("has_pair"))
         .where("has_pair")
         .drop("has_pair")
     )

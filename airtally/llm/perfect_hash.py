@@ -50,7 +50,8 @@ class IndexFile:
 
     def __init__(self, source: pa.NativeFile) -> None:
         self._source, self._pilots_at = source, struct.calcsize(_HEADER)
-        magic, self._keys, self._buckets = struct.unpack(_HEADER, source.read_at(self._pilots_at, 0))
+        header = source.read_at(self._pilots_at, 0)
+        magic, self._keys, self._buckets = struct.unpack(_HEADER, header)
         if magic != _MAGIC:
             raise ValueError("not an index file of a token store")
 

@@ -17,10 +17,10 @@ import math
 import uuid
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from airtally.llm.frames import freeing_shuffles, share, text_portions
 from airtally.llm.perfect_hash import DIGEST_BYTES, IndexFile, Location, build_index
 from airtally.llm.tokenizing import Encoder
 from airtally.session import shuffle_partitions
+from airtally.task_files import TaskFiles
 from airtally.versions import VersionedFolder, resolve
 
 PART_KEYS = 250_000
@@ -43,10 +44,25 @@ _LOCATION_TYPE = StructType().add("shard", "long").add("offset", "long").add("le
 _CONTENT_TYPE = StructType().add("start", "long").add("n_tokens", "long").add("token_ids", "binary")
 
 
+class StoreFolder(NamedTuple):
+    """One version of a store, as a task or any other process opens its files."""
+
+    storage: TaskFiles
+    uri: str
+
+    def open(self, name: str) -> pa.NativeFile:
+        system, folder = self.storage.locate(self.uri)
+        return system.open_input_file(f"{folder}/{name}")
+
+    def create(self, name: str) -> pa.NativeFile:
+        system, folder = self.storage.locate(self.uri)
+        return system.open_output_stream(f"{folder}/{name}", compression=None)
+
+
 class TokenReader:
     """Keyed access to a store from any process. It holds one entry per file, and needs no Spark."""
 
-    def __init__(self, root: str, manifest: pa.Table) -> None:
+    def __init__(self, root: StoreFolder, manifest: pa.Table) -> None:
         listed = manifest.sort_by("number").to_pylist()
         shards = [row for row in listed if row["kind"] == "payload"]
         starts = running_total(np.array([row["size"] for row in shards], np.int64)).tolist()
@@ -63,11 +79,11 @@ class TokenReader:
         part = int.from_bytes(digest[-4:]) % self.parts
         if part not in self._indexes:
             return None
-        with self._open(self._indexes[part]) as index:
+        with self._root.open(self._indexes[part]) as index:
             found = IndexFile(index).locate(digest[:DIGEST_BYTES])
         if not found:
             return None
-        with self._open(self._shards[found.shard]) as shard:
+        with self._root.open(self._shards[found.shard]) as shard:
             return self._ids(shard, found.offset, found.length)
 
     def locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +94,7 @@ class TokenReader:
                 if (part := run["part"][0].as_py()) not in self._indexes:
                     continue
                 if part != loaded:
-                    with self._open(self._indexes[part]) as source:
+                    with self._root.open(self._indexes[part]) as source:
                         loaded, index = part, IndexFile(pa.BufferReader(source.read_buffer()))
                 found = [index.locate(digest) for digest in run["digest"].to_pylist()]
                 keys = run["key"].filter([location is not None for location in found])
@@ -91,7 +107,7 @@ class TokenReader:
             for run in (batch[rows] for rows in runs(batch["shard"].to_numpy())):
                 number = run["shard"][0].as_py()
                 offsets, lengths = run["offset"].to_numpy(), run["length"].to_numpy()
-                with self._open(self._shards[number]) as shard:
+                with self._root.open(self._shards[number]) as shard:
                     for rows in portions(lengths, _READING_IDS):
                         spans = zip(offsets[rows].tolist(), lengths[rows].tolist())
                         yield pa.record_batch(
@@ -103,10 +119,6 @@ class TokenReader:
                             }
                         )
 
-    def _open(self, name: str) -> pa.NativeFile:
-        system, root = FileSystem.from_uri(self._root)
-        return system.open_input_file(f"{root}/{name}")
-
     def _ids(self, shard: pa.NativeFile, offset: int, length: int) -> np.ndarray:
         payload = shard.read_at(length * self._id_bytes, offset * self._id_bytes)
         return np.frombuffer(payload, f"<u{self._id_bytes}", length).astype("<u4")
@@ -122,7 +134,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._folder = spark, resolve(spark, path)
         manifest = spark.read.parquet(files.join(self._folder, "manifest")).toArrow()
-        self.reader = TokenReader(files.full_uri(spark, self._folder), manifest)
+        self.reader = TokenReader(_store_folder(spark, self._folder), manifest)
 
     def fetch(self, requests: DataFrame, key_col: str = "doc_id") -> DataFrame:
         """Look up each request in the index and read its ids. An absent key gives no row."""
@@ -141,7 +153,7 @@ class TokenStore:
         return self._read(self._spark.read.parquet(files.join(self._folder, "documents")))
 
     def _read(self, located: DataFrame) -> DataFrame:
-        """The work lies in the payload, so tasks are dealt out by stretch of it, not by row size."""
+        """The work lies in the payload, so tasks get stretches of it, however few their rows."""
         shared = share(self._spark, self.reader)
         stretch = F.floor(F.col("offset") / _READING_IDS)
         return (
@@ -174,7 +186,7 @@ def write_token_store(
     folder = versions.path_of(version)
     for name in ("payload", "index"):
         files.make_folder(spark, files.join(folder, name))
-    root, listing = files.full_uri(spark, folder), files.join(folder, "documents")
+    root, listing = _store_folder(spark, folder), files.join(folder, "documents")
 
     rows = docs.select(docs[key_col].alias("key"), docs[text_col].alias("text"))
     written = _write_payload(rows, root, encoder, shards or shuffle_partitions(spark))
@@ -193,7 +205,7 @@ def write_token_store(
     return TokenStore(spark, path)
 
 
-def _write_payload(rows: DataFrame, root: str, encoder: Encoder, shards: int) -> DataFrame:
+def _write_payload(rows: DataFrame, root: StoreFolder, encoder: Encoder, shards: int) -> DataFrame:
     shared, id_type = share(rows.sparkSession, encoder), f"<u{encoder.id_bytes}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +213,7 @@ def _write_payload(rows: DataFrame, root: str, encoder: Encoder, shards: int) ->
             return
         shard, written = TaskContext.get().partitionId(), 0
         name = f"payload/{shard:06d}-{uuid.uuid4().hex}.bin"
-        with _create(root, name) as sink:
+        with root.create(name) as sink:
             for batch in chain([first], batches):
                 lengths = []
                 for texts in text_portions(batch["text"], _ENCODING_BYTES):
@@ -230,11 +242,11 @@ def _write_payload(rows: DataFrame, root: str, encoder: Encoder, shards: int) ->
     return ordered.mapInArrow(write, _keyed(rows, _LOCATION_TYPE).add("file", "string"))
 
 
-def _write_index(documents: DataFrame, root: str, parts: int) -> DataFrame:
+def _write_index(documents: DataFrame, root: StoreFolder, parts: int) -> DataFrame:
     def write(entries: pa.Table) -> pa.Table:
         part = entries["part"][0].as_py()
         name = f"index/{part:06d}-{uuid.uuid4().hex}.idx"
-        with _create(root, name) as sink:
+        with root.create(name) as sink:
             sink.write(build_index(entries))
         listed = {"kind": "index", "number": part, "file": name, "size": len(entries)}
         return pa.Table.from_pylist([listed])
@@ -261,6 +273,5 @@ def _keyed(frame: DataFrame, fields: StructType) -> StructType:
     return StructType([frame.schema["key"], *fields])
 
 
-def _create(root: str, name: str) -> pa.NativeFile:
-    system, folder = FileSystem.from_uri(root)
-    return system.open_output_stream(f"{folder}/{name}", compression=None)
+def _store_folder(spark: SparkSession, folder: str) -> StoreFolder:
+    return StoreFolder(TaskFiles.of(spark), files.full_uri(spark, folder))

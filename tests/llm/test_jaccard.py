@@ -75,7 +75,7 @@ def test_the_query_matches_all_pairs_of_the_given_documents(spark, corpus_dir):
 def test_one_row_stays_of_ties_repeats_null_ids_and_long_texts(spark):
     long = prose(random.Random(6), 60_000)
     nine, ten = "a b c d e f g h i", "a b c d e f g h i j"
-    stay = [(1, ten), (1, "other"), (3, "a b c d e f g"), (4, None), (5, ""), (6, long), (None, "z")]
+    stay = [(1, ten), (1, "own"), (3, "a b c d e f g"), (4, None), (5, ""), (6, long), (None, "z")]
     go = [(1, ten), (2, nine), (None, ten), (4, None), (7, f"{long} end"), (None, "z")]
     extra = {"key": "int", "row": "int", "component_id": "int"}
     docs = documents(spark, [(*row, 1, 2, 3) for row in stay + go], **extra)

@@ -46,7 +46,8 @@ def test_a_hot_source_flies_in_blocks_and_still_balances_whatever_the_partitions
     assert plan == rows(plan_mix(docs.repartition(5), **options))
     assert plan != rows(plan_mix(docs, **options, seed=1))
     for is_hot in (True, False):
-        _, _, source_size, target, taken, copies = zip(*(r for r in plan if (r[0] % 10 > 0) == is_hot))
+        own = (row for row in plan if (row[0] % 10 > 0) == is_hot)
+        _, _, source_size, target, taken, copies = zip(*own)
         rate = target[0] / source_size[0]
         assert abs(sum(taken) - target[0]) < 20
         assert abs(sum(copies) - rate * len(copies)) < 1
@@ -58,7 +59,8 @@ def test_odd_rows_are_mixed_as_planned_and_keep_their_columns(spark):
     odd += [(3, "w " * 300_000, "long", 9), (4, "", "wordless", 9)]
     docs = documents(spark, odd, source="string", copies="int")
     plan = rows(plan_mix(docs, [1], budget=2), "doc_id", "size", "copies")
-    assert Counter(plan) == Counter((key, len(words_of(text)), 2 * (key != 4)) for key, text, *_ in odd)
+    expected = ((key, len(words_of(text)), 0 if key == 4 else 2) for key, text, *_ in odd)
+    assert Counter(plan) == Counter(expected)
     assert Counter(rows(mix_sources(docs, [1], budget=2))) == Counter(odd[:-1] * 2)
     assert mix_sources(docs.limit(0), [1]).isEmpty()
 

@@ -103,7 +103,8 @@ def test_the_query_digests_every_document_without_python_or_a_shuffle(spark, cor
         spans = base_spans(doc["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERNS)
-        expected.append((doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc["doc_id"], *counts, digest, listed))
     result = queries.personal_data_spans(spark, corpus_dir)
     assert rows(result) == expected
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))

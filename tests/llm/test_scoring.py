@@ -30,15 +30,14 @@ def by_counting(docs: list[tuple]) -> list[tuple]:
     for doc_id, text, held_out in docs:
         seen = [counts[word] for word in [*words_of(text), ""]]
         base = pytest.approx(math.fsum(math.log10((count + 0.1) / mass) for count in seen), 1e-10)
-        expected.append((doc_id, bool(held_out), len(seen), sum(map(bool, seen)), counts.total(), base))
+        known = sum(map(bool, seen))
+        expected.append((doc_id, bool(held_out), len(seen), known, counts.total(), base))
     return expected
 
 
 def test_forward_and_backward_equal_the_sum_over_all_state_paths():
-    random = np.random.default_rng(13)
-    model = Hmm(
-        random.dirichlet(np.ones(3)), random.dirichlet(np.ones(3), 3), random.dirichlet(np.ones(4), 3).T
-    )
+    shares = np.random.default_rng(13).dirichlet
+    model = Hmm(shares(np.ones(3)), shares(np.ones(3), 3), shares(np.ones(4), 3).T)
     likelihoods, counts = [], np.zeros((1 + 3 + 4, 3))
     for symbols in map(np.array, SEQUENCES):
         paths = np.array(list(product(range(3), repeat=len(symbols))))
@@ -65,7 +64,7 @@ def test_training_across_partitions_equals_training_in_one_place(spark):
 
 def test_counts_are_exact_for_odd_rows_and_for_words_beyond_the_head(spark):
     draw = random.Random(14)
-    texts = [*ODD_TEXTS * 2, prose(draw, 30_000, "abc"), *(prose(draw, 40, "abc") for _ in range(30))]
+    texts = [*ODD_TEXTS * 2, *(prose(draw, words, "abc") for words in [30_000, *[40] * 30])]
     made = [(n, text, None if n == 1 else n % 3 == 0) for n, text in enumerate(texts)]
     made = [(None, "one", False), (None, "one", False), *made]
     docs = documents(spark, made, held_out="boolean").withColumn("score", F.lit("clash"))

@@ -40,8 +40,8 @@ def as_bytes(ids: list[int]) -> bytes:
 def test_the_index_has_one_slot_per_key_and_recognises_absent_keys(keys):
     digests = [hashlib.sha256(b"%d" % key).digest()[:DIGEST_BYTES] for key in range(keys + 100)]
     numbers = np.arange(keys)
-    entries = {"digest": digests[:keys], "shard": numbers, "offset": numbers << 33, "length": numbers}
-    content = build_index(pa.table(entries))
+    locations = {"shard": numbers, "offset": numbers << 33, "length": numbers}
+    content = build_index(pa.table({"digest": digests[:keys], **locations}))
     assert len(content) == 24 + 4 * (keys // 2 + 1) + 24 * keys
     found = list(map(IndexFile(pa.BufferReader(content)).locate, digests))
     assert found == [(key, key << 33, key) for key in range(keys)] + [None] * 100
@@ -62,7 +62,7 @@ def test_latin_words_with_closing_punctuation_get_the_tokenizers_own_ids():
     draw = random.Random(24)
     latin = [*string.ascii_letters, *map(chr, range(0xA0, 0x100))]
     words = [
-        "".join(draw.choices(latin, k=draw.randint(1, 6)) + draw.choices(string.punctuation, k=n % 4))
+        "".join(draw.choices(latin, k=1 + n % 7) + draw.choices(string.punctuation, k=n % 4))
         for n in range(5000)
     ]
     encoded = Encoder(tokenizer_file(), 2, by_word=True).encode(pa.array(words))

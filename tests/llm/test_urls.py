@@ -66,13 +66,15 @@ def test_the_longest_fitting_rule_decides(spark):
     judged = rows(filter_urls(pages, queries.URL_RULES), "url", "host", "path", "rule", "verdict")
     assert judged[::2] == judged[1::2] and len(judged) == 22
     for url, *found in judged:
-        allowed = [cases[url]] if url in cases else [(*unruled[url], None, v) for v in (ALLOW, BLOCK)]
-        assert tuple(found) in allowed
+        if url in cases:
+            assert tuple(found) == cases[url]
+        else:
+            assert found[:3] == [*unruled[url], None] and found[3] in (ALLOW, BLOCK)
 
 
 def test_log_ratios_equal_those_of_plain_witten_bell_models(spark):
     labelled = made_up_urls(40, seed=20)
-    asked = ["", "HTTP://Casino.example/😀", "http://a.example/" + "garden/" * 20_000, labelled[0][0]]
+    asked = ["", "HTTP://Casino.example/😀", "http://a/" + "garden/" * 20_000, labelled[0][0]]
     frame = literal_table(spark, [*labelled * 2, *((url, None) for url in asked)], LABELLED)
     ratios = dict(rows(score_urls(frame, max_context=3), "url", "log_ratio"))
     training = defaultdict(list)
