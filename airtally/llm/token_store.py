@@ -36,7 +36,7 @@ from airtally.task_files import TaskFiles
 from airtally.versions import VersionedFolder, resolve
 
 PART_KEYS = 250_000
-"""About so many keys share an index file, which one task builds in memory."""
+"""At most about so many keys share an index file, which one task builds in memory."""
 
 _ENCODING_BYTES = 8 * 1024**2
 _READING_IDS = 2**21
@@ -174,7 +174,8 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text and store the ids in ascending order of the integer or text key.
 
-    There are at most ``shards`` payload files, by default one per shuffle partition.
+    There are at most ``shards`` payload files, by default one per shuffle partition. The index has
+    as many parts, or more if ``part_keys`` calls for it.
 
     A null text is an empty one, which is stored as its end id. A null key is a key like any other,
     and comes first. Rows that share a key are all stored, side by side, and the index leads to the
@@ -189,11 +190,11 @@ def write_token_store(
     root, listing = _store_folder(spark, folder), files.join(folder, "documents")
 
     rows = docs.select(docs[key_col].alias("key"), docs[text_col].alias("text"))
-    written = _write_payload(rows, root, encoder, shards or shuffle_partitions(spark))
+    shards = shards or shuffle_partitions(spark)
     with freeing_shuffles(spark):
-        written.write.parquet(listing)
+        _write_payload(rows, root, encoder, shards).write.parquet(listing)
     documents = spark.read.parquet(listing)
-    parts = max(math.ceil(documents.count() / part_keys), 1)
+    parts = max(math.ceil(documents.count() / part_keys), shards)
     manifest = (
         documents.groupBy(F.lit("payload").alias("kind"), F.col("shard").alias("number"), "file")
         .agg(F.sum("length").alias("size"))
