@@ -28,7 +28,8 @@ from airtally.sources.tables import literal_table
 MAX_SOURCES = 100_000
 """The bound of the table of sources, which is collected and broadcast. More are refused."""
 
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 500
+"""About so many documents fly together. Each level of blocks leaves a fiftieth of them open."""
 
 Source = str | None
 Weights = Mapping[Source, float] | Sequence[float]
