@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from airtally.llm import cube
 from airtally.llm.frames import from_texts, row_key, settled
 from airtally.llm.words import count_words
-from airtally.operators.joins import broadcast_if_small
 from airtally.sources.tables import literal_table
 
 MAX_SOURCES = 100_000
@@ -119,7 +118,7 @@ def mix_sources(
     """The mix itself: every row, unchanged, as many times as ``plan_mix`` takes it."""
     unit = _unit(docs, id_col, text_col, source_col)
     decided = _decide(_sized(docs, unit, text_col), weights, budget, max_repeats, seed, BLOCK_DOCS)
-    taken = broadcast_if_small(decided.where(F.col("copies") > 0).select("unit", "copies"))
+    taken = decided.where(F.col("copies") > 0).select("unit", "copies")
     rows = docs.select(unit.alias("unit"), F.struct("*").alias("row")).join(taken, "unit")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
