@@ -99,7 +99,8 @@ def _label_rows(
             .agg(F.min(F.struct("key", "node")).alias("head"), F.count("*").alias("copies"))
             .select("digest", "size", "copies", F.col("head.key").alias("first"), "head.node")
         )
-        heads = sketches.join(broadcast_if_small(classes.select("node")), "node", "left_semi")
+        copies = settled(sketches.select("node").join(classes, "node", "left_anti"))
+        heads = sketches.join(broadcast_if_small(copies), "node", "left_anti")
         banded = settled(_bands(_groups(heads).join(classes, "node"), similarity))
 
     blocks = settled(_blocks(banded, block_sets))
