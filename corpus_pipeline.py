@@ -3,12 +3,18 @@
 Every stage takes (spark, docs, sf_dir) and works on all that its predecessor kept. All but the
 last return rows of ``docs`` unchanged, whatever further columns they have. An empty table passes
 through every stage as an empty table.
+
+    spark-submit corpus_pipeline.py --data FOLDER --output FOLDER
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally import files
 from airtally.llm import decontamination, jaccard, language, mixing, queries
-from airtally.session import new_run_folders
+from airtally.session import build_session, new_run_folders
 from airtally.sinks.tables import materialize
 
 
@@ -42,12 +48,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, **queries.MIX)
 
 
-def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def store_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
+) -> DataFrame:
     """Write the token store, and report every stored row's place and checksum from its files.
 
     Repeated rows are stored each time, and a null text is stored as its end id.
     """
-    return queries.token_digests(queries.store_tokens(docs).scan())
+    return queries.token_digests(queries.store_tokens(docs, path).scan())
 
 
 STAGES = [
@@ -59,10 +67,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    folders = new_run_folders(spark, *(name for name, _ in STAGES))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    The results go to ``output/<stage>`` and the token store to ``output/store``. Without
+    ``output``, a new folder on shared storage is taken.
+    """
+    output = output or new_run_folders(spark, "pipeline")["pipeline"]
     docs = queries.corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), folders[name])
+        if stage is store_token_ids:
+            stage = partial(stage, path=files.join(output, "store"))
+        docs = materialize(stage(spark, docs, sf_dir), files.join(output, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder for the stages and the token store")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)
