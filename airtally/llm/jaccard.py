@@ -25,6 +25,9 @@ BLOCK_SETS = 400
 BLOCK_SHINGLES = 400_000
 """A tile compares two blocks, each of about so many sets and so many shingles at most."""
 
+_ROW_BITS = 56
+"""The low bits of a node number its row. The high bits make longer texts the greater nodes."""
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -91,7 +94,8 @@ def _label_rows(
     )
     sketch = from_texts(similarity.sketch, rows["text"], SKETCH_TYPE)
     sketched = rows.select("key", sketch.alias("sketch")).select("key", "sketch.*")
-    with scratch_table(sketched.withColumn("node", F.monotonically_increasing_id())) as sketches:
+    node = F.shiftleft(_band(F.col("size") + 1), _ROW_BITS) + F.monotonically_increasing_id()
+    with scratch_table(sketched.withColumn("node", node)) as sketches:
         members = settled(sketches.select("key", "size", "digest"))
         classes = settled(
             sketches.where(F.col("digest").isNotNull())
@@ -128,16 +132,17 @@ def _label_rows(
 
 
 def _groups(sketches: DataFrame) -> DataFrame:
-    """The sorted groups of each node that has any. A group is named by a probe's smallest node.
+    """The sorted groups of each node that has any. A group is named by a probe's greatest node.
 
     Linked sets share at least ``needed`` probes. Each may thus pass over its ``needed - 1`` most
     frequent ones, and both still hold the rarest that they share. That sheds common phrases and
-    passages. Naming by node then folds the many probes of near copies into a few groups.
+    passages. Naming by node then folds the many probes of near copies into a few groups, however
+    many shorter texts they quote.
     """
     probes = sketches.select("node", "needed", F.explode("probes").alias("probe"))
     shared = settled(
         probes.groupBy("probe")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("group"))
+        .agg(F.count("*").alias("holders"), F.max("node").alias("group"))
         .where(F.col("holders") > 1)
     )
     most_frequent_first = Window.partitionBy("node").orderBy(F.desc("holders"), "probe")
@@ -150,14 +155,14 @@ def _groups(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _bands(grouped: DataFrame, similarity: Similarity) -> DataFrame:
-    """In each of its groups, a set is at home in one band and visits those of larger partners."""
+def _band(size: Column) -> Column:
+    return F.floor(2 * F.log2(size))
 
-    def band(size: Column) -> Column:
-        return F.floor(2 * F.log2(size))
 
+def _bands(grouped: DataFrame, similarity: Similarity) -> DataFrame:
+    """In each of its groups, a set is at home in one band and visits those of larger partners."""
     size = F.col("size")
-    reach = F.sequence(band(size), band(F.ceil(size / float(similarity.threshold))))
+    reach = F.sequence(_band(size), _band(F.ceil(size / float(similarity.threshold))))
     return (
         grouped.select("*", F.posexplode("groups").alias("place", "group"))
         .withColumn("band", F.explode(reach))
@@ -169,7 +174,7 @@ def _bands(grouped: DataFrame, similarity: Similarity) -> DataFrame:
             "group",
             F.slice("groups", 1, F.col("place")).alias("earlier_groups"),
             "band",
-            (F.col("band") == band(size)).alias("at_home"),
+            (F.col("band") == _band(size)).alias("at_home"),
         )
     )
 

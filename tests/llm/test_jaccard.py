@@ -34,12 +34,13 @@ def all_pairs_join(texts: dict[int, str | None], width: int, threshold: str) ->
 
 
 def tangled_texts() -> list[str | None]:
-    """Copies, a crowd of near copies, a drifting chain, boilerplate, and tiny overlapping sets."""
+    """Copies, near copies, boilerplate, tiny sets, a drifting chain, and anthologies."""
     draw = random.Random(5)
     base, boilerplate = prose(draw, 130), prose(draw, 60)
     chain = [prose(draw, 250)]
     for _ in range(25):
         chain.append(edited(draw, chain[-1], 2))
+    quoted = [prose(draw, 30) for _ in range(30)]
     texts = [
         *ODD_TEXTS * 2,
         *[base, base.upper()] * 20,
@@ -48,6 +49,8 @@ def tangled_texts() -> list[str | None]:
         *(f"{boilerplate} {prose(draw, draw.choice([1, 3, 8, 60]))}" for _ in range(60)),
         *(" ".join(draw.choices("ab", k=draw.randint(1, 14))) for _ in range(60)),
         *chain,
+        *quoted,
+        *(edited(draw, " ".join(quoted), edits) for edits in (0, 3, 30)),
     ]
     return draw.sample(texts, len(texts))
 
