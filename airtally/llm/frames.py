@@ -73,7 +73,8 @@ def settled(frame: DataFrame) -> DataFrame:
     key over many tasks only if both sides of the join come straight from a shuffle.
     """
     with freeing_shuffles(frame.sparkSession):
-        return cut_lineage(frame)
+        # Renaming gives the columns new identities, so the result can be joined to its own input.
+        return cut_lineage(frame.toDF(*frame.columns))
 
 
 @contextmanager
