@@ -12,6 +12,7 @@ from airtally.operators.raw import (
     with_minimal_quoting,
 )
 from airtally.schema import FLIGHT_FIELDS, ONTIME_LAYOUT, RawLayout
+from airtally.session import scratch_folder
 from airtally.sinks.tables import materialize, materialize_by_outcome
 from airtally.sinks.text import write_lines_by_file
 from airtally.sources.lines import read_lines, read_numbered_lines
@@ -33,10 +34,11 @@ def load_flight_table(
         return keep_text_of_rejects(with_flight_types(project_flights(lines, layout)))
 
     is_flight = F.isnull("reject_reason")
-    lines = read_numbered_lines(spark, raw, parse=parse)
-    dated = lines.withColumn("year", F.when(is_flight, F.year("flight_date")))
     outcome = F.when(is_flight, "flights").otherwise("rejected")
-    stored = materialize_by_outcome(dated, outcome, output, ["rejected", "flights"], ["year"])
+    with scratch_folder(spark) as scratch:
+        lines = read_numbered_lines(spark, raw, parse=parse, scratch=scratch)
+        dated = lines.withColumn("year", F.when(is_flight, F.year("flight_date")))
+        stored = materialize_by_outcome(dated, outcome, output, ["rejected", "flights"], ["year"])
     return stored["flights"].select("line_id", *FLIGHT_FIELDS, "year")
 
 

@@ -7,6 +7,7 @@ from airtally.operators.merge import latest_per_key
 from airtally.operators.raw import drop_malformed, keep_text_of_rejects, rejected_lines
 from airtally.operators.saved_results import parse_result_csv, parse_result_text
 from airtally.schema import TableSpec, serving_spec
+from airtally.session import scratch_folder
 from airtally.sinks.tables import KeyedTable, materialize
 from airtally.sources.lines import read_numbered_lines
 
@@ -14,8 +15,9 @@ from airtally.sources.lines import read_numbered_lines
 def load_saved_results(spark: SparkSession, table: str, source: str, tables: str) -> DataFrame:
     """Upsert saved ``keys<TAB>values`` text files into a serving table, skipping invalid lines."""
     spec = serving_spec(table)
-    rows = parse_result_text(read_numbered_lines(spark, source, table), spec.fields)
-    return _upsert_last_lines(rows, tables, spec)
+    with scratch_folder(spark) as scratch:
+        lines = read_numbered_lines(spark, source, table, scratch=scratch)
+        return _upsert_last_lines(parse_result_text(lines, spec.fields), tables, spec)
 
 
 def bulk_load_exports(
@@ -27,9 +29,11 @@ def bulk_load_exports(
     def parse(lines: DataFrame) -> DataFrame:
         return keep_text_of_rejects(parse_result_csv(lines, spec))
 
-    lines = read_numbered_lines(spark, source, table, parse).where(F.col("line_no") != 1)
-    materialize(rejected_lines(lines), rejected)
-    return _upsert_last_lines(drop_malformed(lines), tables, spec)
+    with scratch_folder(spark) as scratch:
+        lines = read_numbered_lines(spark, source, table, parse, scratch)
+        below_headers = lines.where(F.col("line_no") != 1)
+        materialize(rejected_lines(below_headers), rejected)
+        return _upsert_last_lines(drop_malformed(below_headers), tables, spec)
 
 
 def _upsert_last_lines(rows: DataFrame, tables: str, spec: TableSpec) -> DataFrame:

@@ -27,7 +27,7 @@ from airtally.schema import (
     ROUTE_DEPARTURES,
     TableSpec,
 )
-from airtally.session import cut_lineage
+from airtally.session import cut_lineage, scratch_folder
 from airtally.sinks.text import write_result_text
 from airtally.sources.lines import read_numbered_lines
 from airtally.sources.tables import read_table
@@ -106,7 +106,7 @@ def _top_from(
 ) -> DataFrame:
     _, ranked = spec.keys
     asked = partial(filter_origins, origins=origins, column="airport")
-    top = cut_lineage(delays.top_per_origin(_read_saved(spark, saved, spec, asked), ranked, k))
+    top = delays.top_per_origin(_read_saved(spark, saved, spec, asked), ranked, k)
     return _write_answer(top.orderBy("airport", "rank"), spec, output)
 
 
@@ -116,13 +116,14 @@ def _read_saved(
     spec: TableSpec,
     pick_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    lines = read_numbered_lines(spark, saved, spec.name)
-    if spec is BEST_FLIGHTS:
-        rows = parse_catalogue_text(lines)
-    else:
-        rows = parse_result_text(lines, spec.fields)
-    picked = pick_keys(rows.select("line_id", *spec.fields))
-    return latest_per_key(picked, list(spec.keys), ["line_id"]).drop("line_id")
+    with scratch_folder(spark) as scratch:
+        lines = read_numbered_lines(spark, saved, spec.name, scratch=scratch)
+        if spec is BEST_FLIGHTS:
+            rows = parse_catalogue_text(lines)
+        else:
+            rows = parse_result_text(lines, spec.fields)
+        picked = pick_keys(rows.select("line_id", *spec.fields))
+        return cut_lineage(latest_per_key(picked, list(spec.keys), ["line_id"]).drop("line_id"))
 
 
 def _write_answer(answer: DataFrame, spec: TableSpec, output: str) -> DataFrame:

@@ -65,10 +65,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folders(spark: SparkSession, *names: str) -> dict[str, str]:
     """Give each name a path of its own inside one fresh folder on shared storage."""
-    run = files.join(shared_folder(spark), "airtally", uuid.uuid4().hex)
+    run = _fresh_folder(spark)
     return {name: files.join(run, name) for name in names}
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh path on shared storage, which is removed at the end of the block."""
+    owned = files.OwnedPaths(spark)
+    path = owned.claim(_fresh_folder(spark))
+    try:
+        yield path
+    finally:
+        owned.discard(path)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -110,5 +121,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def _fresh_folder(spark: SparkSession) -> str:
+    return files.join(shared_folder(spark), "airtally", uuid.uuid4().hex)
+
+
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

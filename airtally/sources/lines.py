@@ -38,26 +38,32 @@ def read_lines(spark: SparkSession, path: str, dataset: str | None = None) -> Da
 
 
 def read_numbered_lines(
-    spark: SparkSession, path: str, dataset: str | None = None, parse: Parser = lambda lines: lines
+    spark: SparkSession,
+    path: str,
+    dataset: str | None = None,
+    parse: Parser = lambda lines: lines,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Like ``read_lines``, with ``line_no`` from 1 in each file and ``line_id`` in load order.
 
-    A folder is scanned and parsed once, by ``number_lines``.
+    A folder is scanned and parsed once, by ``number_lines``. A caller that finishes with the lines
+    can give it a ``scratch`` folder to be removed afterwards.
     """
     if is_table(path):
         return parse(_read_line_table(spark, path, dataset))
-    return number_lines(_read_folder(spark, path), parse)
+    scratch = scratch or new_run_folders(spark, "lines")["lines"]
+    return number_lines(_read_folder(spark, path), parse, scratch)
 
 
-def number_lines(lines: DataFrame, parse: Parser) -> DataFrame:
+def number_lines(lines: DataFrame, parse: Parser, scratch: str) -> DataFrame:
     """Parse and number the lines of a folder, or of a batch of its stream, in order of file name.
 
-    The parsed lines are stored in the shared folder with their position in their file split.
+    The parsed lines are stored in ``scratch`` with their position in their file split.
     Counting and numbering both read that copy, since another scan of the files may split them
     differently. No line is shuffled.
     """
     positioned = parse(lines.withColumn("position", F.monotonically_increasing_id()))
-    stored = materialize(positioned, new_run_folders(lines.sparkSession, "lines")["lines"])
+    stored = materialize(positioned, scratch)
     sizes = stored.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     in_load = F.sum("size").over(Window.orderBy(*_SPLIT))
     in_file = F.sum("size").over(Window.partitionBy("file_name").orderBy(*_SPLIT))

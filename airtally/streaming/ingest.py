@@ -1,6 +1,5 @@
 """Jobs that feed the flight topic."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airtally.operators.messages import encode_raw_lines
 from airtally.schema import ONTIME_LAYOUT, RawLayout
+from airtally.session import scratch_folder
 from airtally.sources.lines import number_lines, stream_lines
-from airtally.sources.topics import Topic, open_topic
+from airtally.sources.topics import open_topic
 from airtally.streaming.runner import DRAIN, Pace, RunningJob, batch_label, start_stream
 from airtally.streaming.subscriptions import subscribe
 
@@ -29,18 +29,21 @@ def stream_ingest(
 
     A message's id is that of its line: unique over all batches, and the same if one is retried.
     """
-    encode = partial(encode_raw_lines, layout=layout)
+    encode, target = partial(encode_raw_lines, layout=layout), open_topic(spark, topic)
 
-    def as_messages(batch: DataFrame, batch_id: int) -> DataFrame:
-        if "line_id" in batch.columns:
-            encoded, earlier_ids = encode(batch), 0
-        else:
-            encoded, earlier_ids = number_lines(batch, encode), batch_id << LINE_BITS
-        message_id = (F.col("line_id") + earlier_ids).alias("message_id")
-        return encoded.select(message_id, "payload").where(F.isnotnull("payload"))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with scratch_folder(spark) as scratch:
+            if "line_id" in batch.columns:
+                encoded, earlier_ids = encode(batch), 0
+            else:
+                encoded, earlier_ids = number_lines(batch, encode, scratch), batch_id << LINE_BITS
+            message_id = (F.col("line_id") + earlier_ids).alias("message_id")
+            messages = encoded.select(message_id, "payload").where(F.isnotnull("payload"))
+            target.publish(messages, batch_label(batch, batch_id))
 
-    lines, target = stream_lines(spark, raw, pace.max_bytes), open_topic(spark, topic)
-    return _publish_batches(lines, "append", target, checkpoint, pace, as_messages)
+    lines = stream_lines(spark, raw, pace.max_bytes)
+    target.create()
+    return RunningJob([start_stream(lines, "append", publish, checkpoint, pace)], target.read)
 
 
 def stream_drop_resent_messages(
@@ -64,20 +67,11 @@ def stream_drop_resent_messages(
         )
         .where("is_new")
     )
-    return _publish_batches(first_sightings, "update", open_topic(spark, topic), checkpoint, pace)
-
+    target = open_topic(spark, topic)
 
-def _publish_batches(
-    rows: DataFrame,
-    mode: str,
-    target: Topic,
-    checkpoint: str,
-    pace: Pace,
-    as_messages: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch,
-) -> RunningJob:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target.publish(as_messages(batch, batch_id), batch_label(batch, batch_id))
+        target.publish(batch, batch_label(batch, batch_id))
 
     target.create()
-    query = start_stream(rows, mode, publish, checkpoint, pace)
+    query = start_stream(first_sightings, "update", publish, checkpoint, pace)
     return RunningJob([query], target.read)

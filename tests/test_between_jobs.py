@@ -9,7 +9,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from airtally.plans import incremental, ingest, lookups, popularity, serving, summaries
 from airtally.schema import CARRIER_DEPARTURES, ROUTE_ARRIVALS
-from airtally.session import configured
+from airtally.session import configured, shared_folder
 from airtally.sinks import text
 from airtally.sinks.external import ExternalTable
 from airtally.sources.lines import read_lines, read_numbered_lines
@@ -43,6 +43,15 @@ def test_numbered_lines_survive_a_change_of_splits_and_need_one_scan(spark, tmp_
         assert rows(lines) == [(n, "lines.txt", n, str(n)) for n in range(1, 20_001)]
 
 
+def test_loading_and_ingesting_a_folder_leave_no_copy_of_its_lines(spark, tmp_path, at):
+    write_raw_file(tmp_path / "raw/1.csv", [Flight()])
+    runs = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(runs.rglob("*.parquet"))
+    assert ingest.load_flight_table(spark, at("raw"), at("out")).count() == 1
+    assert stream_ingest(spark, at("raw"), at("topic"), at("state")).wait().count() == 1
+    assert set(runs.rglob("*.parquet")) == before
+
+
 def test_lines_end_at_lf_or_crlf_but_not_at_a_lone_cr(spark, tmp_path):
     (tmp_path / "lines.txt").write_bytes(b"a\rb\r\nc\n\r\nd\r\r\ne")
     found = rows(read_numbered_lines(spark, str(tmp_path)), "line_no", "line_text")
