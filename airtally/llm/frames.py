@@ -10,9 +10,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally import files
 from airtally.llm.arrays import portions
-from airtally.session import configured, cut_lineage, new_run_folders
+from airtally.session import configured, cut_lineage, scratch_folder
 
 PORTION_BYTES = 1024**2
 """Text that a task expands at a time. Its working arrays are a small multiple of this."""
@@ -87,11 +86,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold a bulky frame as Parquet in the shared folder, for the length of a block."""
-    spark = frame.sparkSession
-    owned = files.OwnedPaths(spark)
-    path = owned.claim(new_run_folders(spark, "scratch")["scratch"])
-    try:
+    with scratch_folder(frame.sparkSession) as path:
         frame.write.parquet(path)
-        yield spark.read.schema(frame.schema).parquet(path)
-    finally:
-        owned.discard(path)
+        yield frame.sparkSession.read.schema(frame.schema).parquet(path)
