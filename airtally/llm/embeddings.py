@@ -45,7 +45,7 @@ def near_duplicate_vectors(
     pairs are found more surely. ``component_id`` is the smallest id that links lead to, and
     ``kept`` marks the row that has it. The codebooks are fitted on at most ``sample_vectors``
     distinct vectors, chosen by hash, which allows a grid of (sample_vectors / 8) ** 2 cells.
-    Every row is indexed.
+    Every row is indexed. One of an unusual length is cut or padded only to find its cells.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing. Nor do vectors of different lengths link. Repeated rows are copies of each other. A

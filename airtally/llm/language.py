@@ -37,22 +37,24 @@ class LanguageModel(NamedTuple):
             lettered = pc.match_substring_regex(texts.fill_null(""), _LETTER)
             judged = lettered.to_numpy(zero_copy_only=False)
             bits = self._code_lengths(texts)[:, judged]
-            langs[judged] = np.array(list(self.automata), object)[bits.argmin(axis=0)]
-            scores[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+            weights = np.exp2(bits.min(axis=0) - bits)
+            langs[judged] = np.array(list(self.automata), object)[bits[:-1].argmin(axis=0)]
+            scores[judged] = weights[:-1].max(axis=0) / weights.sum(axis=0)
         return struct_of(lang=pa.array(langs, pa.string()), score=scores)
 
     def _code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """A phrase costs a pointer into the labelled text or a literal byte.
+        """Each text's bits under every language and, in the last row, as plain bytes.
 
-        That normalises for the amount of labelled text, since more of it yields fewer phrases.
+        A phrase costs a pointer into the labelled text or a literal byte. That normalises for the
+        amount of labelled text, since more of it yields fewer phrases.
         """
-        segments = Segments.of(_letters(texts))
-        return np.array(
-            [
-                automaton.count_phrases(segments) * np.log2(automaton.length + 256)
-                for automaton in self.automata.values()
-            ]
+        letters = _letters(texts)
+        segments = Segments.of(letters)
+        parsed = (
+            automaton.count_phrases(segments) * np.log2(automaton.length + 256)
+            for automaton in self.automata.values()
         )
+        return np.array([*parsed, 8 * letters.lengths])
 
 
 def fit_languages(
@@ -107,10 +109,13 @@ def fit_languages(
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``language``, a struct of the predicted ``lang`` and its ``score``, without a shuffle.
 
-    The score is the winner's share of 2 ** -code length over all languages, from 0 to 1. Only the
-    text is looked at, and all of it, however long. A tie goes to the first language by name. A
-    null text, one without a letter, and any text under a model without languages get ``und`` and
-    0. Repeated rows get the same answer, and an existing column named ``language`` is replaced.
+    The score is the winner's share of 2 ** -code length, from 0 to 1. Plain bytes compete too, so
+    a text that no language compresses, such as one in an unknown script, scores near 0.
+
+    Only the text is looked at, and all of it, however long. A tie goes to the first language by
+    name. A null text, one without a letter, and any text under a model without languages get
+    ``und`` and 0. Repeated rows get the same answer, an empty table gives an empty result, and an
+    existing column named ``language`` is replaced.
     """
     shared = share(docs.sparkSession, model)
     language = from_texts(

@@ -160,7 +160,8 @@ def find_personal_data(
     but not past another match of the same pattern.
 
     Every row is judged alone, repeated ones too, and texts of any length are searched whole. A
-    null or empty text has no spans. An existing column named ``spans`` is replaced.
+    null or empty text has no spans, and an empty table gives an empty result. An existing column
+    named ``spans`` is replaced.
     """
     found = F.concat(*(_spans(docs[text_col], recognizer) for recognizer in recognizers))
     return docs.withColumn("spans", F.filter(found, lambda span: span["score"] >= min_score))

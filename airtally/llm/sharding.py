@@ -52,7 +52,8 @@ def assign_shards(
 
     The slot is the xxHash64 of the key as text, modulo ``slots``, so it depends neither on other
     rows nor on the key's integer type. Rows with equal keys share a shard, and so do all rows with
-    a null key. No other column is read. Existing columns named ``slot`` or ``shard`` are replaced.
+    a null key. No other column is read, so null, empty and long texts pass through unchanged. An
+    empty table gives an empty result. Existing columns named ``slot`` or ``shard`` are replaced.
     """
     owners = enumerate(fill_slots(shards, slots))
     table = literal_table(docs.sparkSession, owners, {"slot": "int", "shard": "int"})

@@ -62,11 +62,13 @@ def filter_urls(
 
     The longest fitting rule decides, and of two equally long ones the one that blocks. The URLs
     that rules decide, and any further ``examples`` of (url, verdict), train the models of
-    ``score_urls``. A URL without a rule is blocked if its chance is above ``block_above``.
+    ``score_urls``. A URL without a rule is blocked if its chance is above ``block_above``. Rules
+    become part of the query plan, so a list of many thousands belongs in ``examples``.
 
     A null URL counts as an empty one. It has an empty host and path, as has any URL without
     ``://``. URLs of any length are scored whole, repeated rows get the same answer and train
-    once, and existing columns with the names above are replaced.
+    once, and an empty table gives an empty result. Existing columns with the names above are
+    replaced.
     """
     url = F.coalesce(pages[url_col], F.lit(""))
     urls = pages.select(url.alias("url")).distinct()

@@ -76,6 +76,13 @@ def test_the_filter_keeps_wanted_languages_with_their_columns(spark, model):
     assert rows(keep_identified(docs, model, languages=["zz"])) == [(2, "xyz", "y")]
 
 
+def test_an_unknown_script_gets_a_learnt_language_but_no_confidence(spark, model):
+    docs = documents(spark, [(1, "это выдуманный текст")])
+    ((lang, score),) = rows(identify_language(docs, model), "language.*")
+    assert lang in LETTERS and score < 1e-6
+    assert keep_identified(docs, model).isEmpty()
+
+
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, [(1, "abc", None)], lang="string")
     assert rows(identify_language(docs, fit_languages(docs)), "language.*") == [("und", 0.0)]
