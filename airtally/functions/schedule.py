@@ -1,5 +1,8 @@
 """Airport codes, clock times and days. Times stay text so that ``2400`` survives."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +34,9 @@ def clock_time(hhmm: Column) -> Column:
 def utc_date(instant: Column) -> Column:
     """The date in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """``isin`` for a date column, sent to the JVM as one text and not as a call per day."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.schedule import is_among
 from airtally.operators import best_flights, trips
 from airtally.schema import BEST_FLIGHTS, LEG_REQUEST_FIELDS, TRIP_REQUEST_FIELDS
 from airtally.session import cut_lineage
@@ -21,8 +22,8 @@ def store_by_month(rows: DataFrame, day: str, path: str) -> DataFrame:
 
 def on_days(stored: DataFrame, day: str, days: Collection[date]) -> DataFrame:
     """The rows of ``store_by_month`` on the given days. No other month's folder is opened."""
-    months = sorted({wanted.replace(day=1) for wanted in days})
-    return stored.where(F.col("month").isin(months) & F.col(day).isin(sorted(days))).drop("month")
+    months = (wanted.replace(day=1) for wanted in days)
+    return stored.where(is_among("month", months) & is_among(day, days)).drop("month")
 
 
 def distinct_days(rows: DataFrame, day: str) -> set[date]:

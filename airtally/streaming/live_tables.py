@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.delays import mean_delay
-from airtally.functions.schedule import utc_date
+from airtally.functions.schedule import is_among, utc_date
 from airtally.operators import traffic
 from airtally.operators.best_flights import best_flights
 from airtally.operators.delays import ROUTE, ROUTE_ARRIVAL
@@ -136,8 +136,8 @@ def stream_sliding_airport_traffic(
         if changed is None:
             return
         starts = _shifted(distinct_days(changed, "day"), range(1 - days, 1))
-        nearby = daily.read().where(F.col("day").isin(_shifted(starts, range(days))))
-        stale = traffic.with_sliding_windows(nearby, days).where(F.col("window_start").isin(starts))
+        nearby = daily.read().where(is_among("day", _shifted(starts, range(days))))
+        stale = traffic.with_sliding_windows(nearby, days).where(is_among("window_start", starts))
         rankings.upsert(traffic.top_airports_per_window(stale, k))
 
     flights = flight_stream(spark, source, pace).withColumn("day", utc_date(F.col("sent_at")))
@@ -179,7 +179,7 @@ def stream_requested_trips(
             return
         starts = _shifted(distinct_days(changed, "given_date"), (0, -STOPOVER_DAYS))
         nearby = on_days(asked_by_month(), "start_date", starts)
-        on_their_days = F.col("given_date").isin(_shifted(starts, (0, STOPOVER_DAYS)))
+        on_their_days = is_among("given_date", _shifted(starts, (0, STOPOVER_DAYS)))
         with cached(requests_touching(changed, nearby)) as affected:
             answer(affected, winners.read().where(on_their_days))
 
@@ -192,4 +192,4 @@ def stream_requested_trips(
 def _shifted(days: Collection[date], offsets: Collection[int]) -> list[date]:
     """Every day moved by every offset, as far as the calendar goes."""
     moved = {day.toordinal() + offset for day in days for offset in offsets}
-    return [date.fromordinal(day) for day in sorted(moved) if 1 <= day <= date.max.toordinal()]
+    return [date.fromordinal(day) for day in moved if 1 <= day <= date.max.toordinal()]
