@@ -8,6 +8,7 @@ import pytest
 
 from airtally.operators import network, pagerank
 from airtally.queries import network as queries
+from airtally.session import configured
 from tests.builders import Flight, flight_frame
 from tests.support import rows, valid_flights
 
@@ -111,8 +112,8 @@ def test_network_rank_on_degenerate_networks(spark, flights):
     assert scores == pytest.approx(solve_pagerank(flights), rel=1e-7)
 
 
-def test_network_rank_over_several_partitions(spark, without_broadcast, monkeypatch):
-    monkeypatch.setattr(pagerank, "ROUTES_PER_TASK", 6)
+def test_network_rank_over_several_partitions(spark, without_broadcast):
     flights = [*chain(5), Flight("005", "002"), Flight("002", "002")]
-    scores = dict(rows(pagerank.airport_network_rank(flight_frame(spark, flights))))
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        scores = dict(rows(pagerank.airport_network_rank(flight_frame(spark, flights))))
     assert scores == pytest.approx(solve_pagerank(flights), rel=1e-7)
