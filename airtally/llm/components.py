@@ -36,26 +36,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass moves both ends of every edge to their smallest neighbours (Liu and Tarjan, 2019), so
     the number of passes is polylogarithmic. Minima are taken before the shuffle, and the joins can
-    split a hub. Every pass is checkpointed.
+    split a hub. Every pass is checkpointed, until each node but the roots has a single neighbour.
     """
-    one, other = edges.columns
-    edges = edges.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    )
+    edges = _downwards(edges)
     while True:
-        lowest = settled(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+        ends = edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
+        spans = ends.groupBy("node").agg(F.min("neighbour"), F.max("neighbour"))
+        members = settled(spans.toDF("node", "lowest", "highest").where("lowest < node"))
+        lowest = members.select("node", "lowest")
+        if members.where("lowest != highest").isEmpty():
+            return lowest.toDF("node", "root")
+
         around = edges.join(lowest, "node").join(lowest.toDF("root", "above"), "root", "left")
-        is_lowest = F.col("root") == F.col("lowest")
-        near = F.when(is_lowest, F.col("node")).otherwise(F.col("lowest"))
-        far = F.coalesce("above", "root")
-        edges = settled(
-            around.where(near != far)
-            .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("root"))
-            .agg(F.max(~is_lowest | F.col("above").isNotNull()).alias("moved"))
-        )
-        at_rest, edges = edges.where("moved").isEmpty(), edges.drop("moved")
-        if at_rest:
-            return edges
+        near = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))
+        moved = around.select(near.alias("near"), F.coalesce("above", "root").alias("far"))
+        edges = settled(_downwards(moved).distinct())
 
 
 def label_classes(classes: DataFrame, tile_stars: DataFrame) -> DataFrame:
@@ -80,3 +75,10 @@ def label_classes(classes: DataFrame, tile_stars: DataFrame) -> DataFrame:
     )
     names = settled(rooted.groupBy("root").agg(F.min("first").alias("component")))
     return rooted.join(names, "root").select("digest", "n_links", "component")
+
+
+def _downwards(edges: DataFrame) -> DataFrame:
+    one, other = edges.columns
+    return edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+    )

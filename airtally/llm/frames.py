@@ -1,5 +1,6 @@
 """The Spark plumbing that the corpus operators share."""
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -10,12 +11,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally import files
 from airtally.llm.arrays import portions
 from airtally.session import configured, cut_lineage, scratch_folder
 
 PORTION_BYTES = 1024**2
 """Text that a task expands at a time. Its working arrays are a small multiple of this."""
 
+SETTLED_TASK_BYTES = 8 * 1024**2
+"""A task reads small partitions of a checkpoint together up to this size, unless cores idle."""
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -71,9 +76,13 @@ def settled(frame: DataFrame) -> DataFrame:
     Settling an aggregate also matters for the join that follows: adaptive execution splits a hot
     key over many tasks only if both sides of the join come straight from a shuffle.
     """
-    with freeing_shuffles(frame.sparkSession):
+    spark = frame.sparkSession
+    with freeing_shuffles(spark):
         # Renaming gives the columns new identities, so the result can be joined to its own input.
-        return cut_lineage(frame.toDF(*frame.columns))
+        stored = cut_lineage(frame.toDF(*frame.columns))
+    size = files.byte_count(spark, stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    tasks = max(math.ceil(size / SETTLED_TASK_BYTES), spark.sparkContext.defaultParallelism)
+    return stored.coalesce(tasks)
 
 
 @contextmanager

@@ -108,7 +108,7 @@ def _label_rows(
         banded = settled(_bands(_groups(heads).join(classes, "node"), similarity))
 
     blocks = settled(_blocks(banded, block_sets))
-    wanted = broadcast_if_small(blocks.select("key").distinct())
+    wanted = broadcast_if_small(blocks.select("key"))
     sets = (
         rows.join(wanted, "key", "left_semi")
         .select("key", from_texts(similarity.sets, F.col("text"), "array<long>").alias("shingles"))
