@@ -170,7 +170,8 @@ def _keep_board(
     text = VersionedFolder(spark, files.join(report, "text"))
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        standing = table.replace(rank(batch))
+        # The watch list, or k rows per airport, bounds a standing, so one file holds it.
+        standing = table.replace(rank(batch).repartition(1))
         log_batch(batch.limit(0) if standing is None else standing, batch_id)
         if standing is None:
             return
