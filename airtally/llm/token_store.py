@@ -256,6 +256,7 @@ def _write_index(documents: DataFrame, root: StoreFolder, parts: int) -> DataFra
     return (
         firsts.withColumns(_addresses(F.col("key"), parts))
         .select("part", "digest", "location.*")
+        .repartitionById(parts, "part")
         .groupBy("part")
         .applyInArrow(write, "kind string, number long, file string, size long")
     )
@@ -265,7 +266,7 @@ def _addresses(key: Column, parts: int) -> dict[str, Column]:
     """A key's index file and its digest there, as ``TokenReader.get`` computes them."""
     hashed = F.sha2(F.coalesce(F.concat(F.lit("="), key.cast("string")), F.lit("")), 256)
     return {
-        "part": F.conv(F.right(hashed, F.lit(8)), 16, 10).cast("long") % parts,
+        "part": (F.conv(F.right(hashed, F.lit(8)), 16, 10).cast("long") % parts).cast("int"),
         "digest": F.unhex(F.left(hashed, F.lit(2 * DIGEST_BYTES))),
     }
 
