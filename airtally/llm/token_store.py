@@ -199,7 +199,7 @@ def write_token_store(
         documents.groupBy(F.lit("payload").alias("kind"), F.col("shard").alias("number"), "file")
         .agg(F.sum("length").alias("size"))
         .unionByName(_write_index(documents, root, parts))
-        .withColumns({"id_bytes": F.lit(encoder.id_bytes), "parts": F.lit(parts)})
+        .withColumns({"id_bytes": F.lit(encoder.id_type.itemsize), "parts": F.lit(parts)})
     )
     manifest.hint("rebalance").write.parquet(files.join(folder, "manifest"))
     versions.commit(version)
@@ -207,7 +207,7 @@ def write_token_store(
 
 
 def _write_payload(rows: DataFrame, root: StoreFolder, encoder: Encoder, shards: int) -> DataFrame:
-    shared, id_type = share(rows.sparkSession, encoder), f"<u{encoder.id_bytes}"
+    shared = share(rows.sparkSession, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -219,7 +219,7 @@ def _write_payload(rows: DataFrame, root: StoreFolder, encoder: Encoder, shards:
                 lengths = []
                 for texts in text_portions(batch["text"], _ENCODING_BYTES):
                     ids = shared.value.encode(texts)
-                    sink.write(ids.values.astype(id_type).tobytes())
+                    sink.write(ids.values.tobytes())
                     lengths.append(ids.lengths)
                 bounds = written + running_total(np.concatenate(lengths))
                 written = bounds[-1]

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from airtally.llm.arrays import Ragged
 from airtally.llm.frames import text_portions
 
-REMEMBERED_BYTES = 96 * 1024**2
+REMEMBERED_BYTES = 64 * 1024**2
 """An encoder forgets its words when they and their ids take more than this."""
 
 _CALL_BYTES = 32 * 1024
@@ -49,14 +49,11 @@ class Encoder:
         self._definition, self._end_id, self._by_word = state
         self._start()
 
-    @property
-    def id_bytes(self) -> int:
-        return 2 if max(self._end_id, *self._tokenizer.get_vocab().values()) < 2**16 else 4
-
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text is an empty one, and has only the end."""
         texts = texts.cast(pa.string()).fill_null("")
         ids = self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        pa.default_memory_pool().release_unused()
         return Ragged.of(np.insert(ids.values, ids.bounds[1:], self._end_id), ids.lengths + 1)
 
     def _start(self) -> None:
@@ -66,12 +63,14 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        largest = max(self._end_id, *self._tokenizer.get_vocab().values())
+        self.id_type = np.dtype("<u2" if largest < 2**16 else "<u4")
         self._spelling = self._learn_spelling() if self._by_word else {}
         self._forget()
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
-        self._word_ids = Ragged.of(np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        self._word_ids = self._encode_each(self._words).to_arrow()
 
     def _learn_spelling(self) -> dict[int, str]:
         """How the tokenizer hands each character of a plain word to its model.
@@ -105,23 +104,23 @@ class Encoder:
         return [ids(*plain.groups()) if plain else next(others) for plain in matches]
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        values, lengths = [np.zeros(0, np.uint32)], []
+        values, lengths = [np.zeros(0, self.id_type)], []
         for portion in text_portions(texts, _CALL_BYTES):
             some = portion.to_numpy(zero_copy_only=False).tolist()
             ids = self._call_plainly(some, self._spelling) if self._spelling else self._call(some)
-            values.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+            values.append(np.fromiter(chain.from_iterable(ids), self.id_type))
             lengths.extend(map(len, ids))
         return Ragged.of(np.concatenate(values), np.array(lengths, np.int64))
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices.to_numpy())
+        ids = Ragged.from_arrow(self._recall(words.dictionary).take(words.indices))
         return Ragged(ids.values, ids.bounds[split.offsets.to_numpy()])
 
-    def _recall(self, words: pa.Array) -> Ragged:
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, encoding only those that are not remembered."""
-        if self._words.nbytes + sum(part.nbytes for part in self._word_ids) > REMEMBERED_BYTES:
+        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
@@ -129,10 +128,7 @@ class Encoder:
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._words) + np.arange(len(new))
 
-        known, learnt = self._word_ids, self._encode_each(words.take(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._word_ids = Ragged(
-            np.concatenate([known.values, learnt.values]),
-            np.concatenate([known.starts, len(known.values) + learnt.bounds]),
-        )
+        learnt = words.take(new)
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(learnt).to_arrow()])
+        self._words = pa.concat_arrays([self._words, learnt])
         return self._word_ids.take(rows)
