@@ -62,12 +62,13 @@ class ItemIndex:
         sizes = np.array([window_size(length) for length in lengths[items].tolist()], np.int64)
         windows = lengths[items] - sizes + 1
         self._sizes = np.unique(sizes).tolist()
-        self._size_of, self._item_of = np.repeat(sizes, windows), np.repeat(items, windows)
-        self._offset_of = ranges(0 * windows, windows)
+        self._item_of, self._offset_of = np.repeat(items, windows), ranges(0 * windows, windows)
         fingerprints = [np.zeros(0, np.uint64)]
         for item, size in zip(items.tolist(), sizes.tolist()):
             fingerprints.extend(window_fingerprints(self._items.hashes.row(item), [size]))
-        self._index = HammingIndex(np.concatenate(fingerprints), matching.radius)
+        self._index = HammingIndex(
+            np.concatenate(fingerprints), np.repeat(sizes, windows), matching.radius
+        )
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
         """(text, item, first word, similarity) of each item's best match in each text."""
@@ -93,10 +94,10 @@ class ItemIndex:
             stretch = words[base : base + _WINDOWS_AT_ONCE + self._sizes[-1] - 1]
             found = set()
             for size, fingerprints in zip(self._sizes, window_fingerprints(stretch, self._sizes)):
-                for window, entry in self._index.search(fingerprints[:_WINDOWS_AT_ONCE]):
+                for window, entry in self._index.search(fingerprints[:_WINDOWS_AT_ONCE], size):
                     at = base + window
                     text = np.searchsorted(bounds, at, side="right") - 1
-                    fits = (self._size_of[entry] == size) & (at + size <= bounds[text + 1])
+                    fits = at + size <= bounds[text + 1]
                     columns = text, self._item_of[entry], at - self._offset_of[entry]
                     found.update(zip(*(column[fits].tolist() for column in columns)))
             yield from sorted(found)

@@ -34,13 +34,17 @@ class HammingIndex:
 
     Two fingerprints that differ in at most ``radius`` bits differ in at most ``radius // 3`` within
     one of their three blocks. Each block is filed under all values that near, so a search takes
-    three lookups and misses nothing.
+    three lookups and misses nothing. Only fingerprints of windows of one size are compared.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
+    def __init__(self, fingerprints: np.ndarray, sizes: np.ndarray, radius: int) -> None:
         if not 0 <= radius <= MAX_RADIUS:
             raise ValueError(f"the radius lies between 0 and {MAX_RADIUS}")
-        self._fingerprints, self._radius, self._tables = fingerprints, radius, []
+        self._fingerprints, self._sizes, self._radius = fingerprints, sizes, radius
+        # A value's byte has a flag for the sizes filed under it, so most lookups end there.
+        distinct, rank = np.unique(sizes, return_inverse=True)
+        flags = (1 << np.arange(len(distinct)) % 8).astype(np.uint8)
+        self._flag_of, self._tables = dict(zip(distinct.tolist(), flags)), []
         for first, width in _BLOCKS:
             flips = [
                 sum(1 << bit for bit in bits)
@@ -49,21 +53,22 @@ class HammingIndex:
             ]
             keys = (_block(fingerprints, first, width)[:, None] ^ flips).ravel()
             order = keys.argsort(kind="stable")
-            is_used = np.zeros(2**width, bool)
-            is_used[keys] = True
-            self._tables.append((is_used, keys[order], (order // len(flips)).astype(np.int32)))
+            filed = np.zeros(2**width, np.uint8)
+            np.bitwise_or.at(filed, keys, np.repeat(flags[rank], len(flips)))
+            self._tables.append((filed, keys[order], (order // len(flips)).astype(np.int32)))
 
-    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def search(self, queries: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of (query, entry) positions within the radius. A pair may come more than once."""
-        for (first, width), (is_used, keys, entries) in zip(_BLOCKS, self._tables):
+        for (first, width), (filed, keys, entries) in zip(_BLOCKS, self._tables):
             wanted = _block(queries, first, width)
-            hits = np.flatnonzero(is_used.take(wanted))
+            hits = np.flatnonzero(filed.take(wanted) & self._flag_of.get(size, 0) > 0)
             starts = np.searchsorted(keys, wanted[hits])
             counts = np.searchsorted(keys, wanted[hits], side="right") - starts
             for some in portions(counts, _CANDIDATES_AT_ONCE):
                 query = np.repeat(hits[some], counts[some])
                 entry = entries[ranges(starts[some], counts[some])]
                 near = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
+                near &= self._sizes[entry] == size
                 if near.any():
                     yield query[near], entry[near]
 

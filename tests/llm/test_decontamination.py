@@ -37,8 +37,11 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     random = np.random.default_rng(radius)
     entries = random.integers(0, 2**64, 100, np.uint64)
     asked = np.tile(entries, 30) ^ np.packbits(random.random((3000, 64)) < 0.07).view(np.uint64)
-    found = {pair for batch in HammingIndex(entries, radius).search(asked) for pair in zip(*batch)}
-    assert found == set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ entries) <= radius)))
+    sizes, near = np.arange(100) % 11, np.bitwise_count(asked[:, None] ^ entries) <= radius
+    index = HammingIndex(entries, sizes, radius)
+    for size in range(12):
+        found = {pair for batch in index.search(asked, size) for pair in zip(*batch)}
+        assert found == set(zip(*np.nonzero(near & (sizes == size))))
 
 
 def test_verbatim_items_of_every_length_are_found_at_any_place_of_a_long_text():
