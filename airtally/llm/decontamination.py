@@ -2,13 +2,19 @@
 
 Item-sized windows slide over every document word by word. A window whose SimHash lies within a
 Hamming radius of an item's is a candidate, and the exact weighted Jaccard index of their shingles
-decides. The benchmark travels to the documents, which are never shuffled to be searched.
+decides. A few edits can push a short item's fingerprint beyond any useful radius, so half-sized
+windows with equal fingerprints are candidates too: a copy that keeps an unbroken half of its item,
+as every copy with a single edit does, is always verified.
+
+The benchmark travels to the documents, which are never shuffled to be searched.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.llm.arrays import ranges
+from airtally.llm.arrays import Ragged, ranges
 from airtally.llm.frames import row_key, settled, share, text_portions
 from airtally.llm.simhash import HammingIndex, window_fingerprints
 from airtally.llm.words import AT_PUNCTUATION, Words, split_words
@@ -52,41 +58,72 @@ def window_size(item_words: int) -> int:
     return item_words >> dropped_bits << dropped_bits
 
 
+class _ItemWindows:
+    """The fingerprints of all windows within some items, each item with a size of its own."""
+
+    def __init__(self, words: Ragged, spans: np.ndarray, shortest: int, radius: int) -> None:
+        items = np.flatnonzero(spans >= shortest)
+        sizes = np.array([window_size(span) for span in spans[items].tolist()], np.int64)
+        windows = words.lengths[items] - sizes + 1
+        self.sizes = set(sizes.tolist())
+        self._item_of, self._offset_of = np.repeat(items, windows), ranges(0 * windows, windows)
+        fingerprints = [np.zeros(0, np.uint64)]
+        for item, size in zip(items.tolist(), sizes.tolist()):
+            fingerprints.extend(window_fingerprints(words.row(item), [size]))
+        self._index = HammingIndex(np.concatenate(fingerprints), np.repeat(sizes, windows), radius)
+
+    def near(self, fingerprints: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of (position among ``fingerprints``, item, offset of the window in the item)."""
+        if size in self.sizes:
+            for position, entry in self._index.search(fingerprints, size):
+                yield position, self._item_of[entry], self._offset_of[entry]
+
+
 class ItemIndex:
     """A block of benchmark items, ready to be searched for."""
 
     def __init__(self, texts: pa.Array, matching: Matching) -> None:
         self._matching, self._items = matching, _words(texts)
-        lengths = self._items.hashes.lengths
-        items = np.flatnonzero(lengths >= matching.shingle_words)
-        sizes = np.array([window_size(length) for length in lengths[items].tolist()], np.int64)
-        windows = lengths[items] - sizes + 1
-        self._sizes = np.unique(sizes).tolist()
-        self._item_of, self._offset_of = np.repeat(items, windows), ranges(0 * windows, windows)
-        fingerprints = [np.zeros(0, np.uint64)]
-        for item, size in zip(items.tolist(), sizes.tolist()):
-            fingerprints.extend(window_fingerprints(self._items.hashes.row(item), [size]))
-        self._index = HammingIndex(
-            np.concatenate(fingerprints), np.repeat(sizes, windows), matching.radius
-        )
+        words, shortest = self._items.hashes, matching.shingle_words
+        wholes = _ItemWindows(words, words.lengths, shortest, matching.radius)
+        halves = _ItemWindows(words, words.lengths // 2, shortest, radius=0)
+        self._windows, self._sizes = (wholes, halves), sorted(wholes.sizes | halves.sizes)
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, float]]:
         """(text, item, first word, similarity) of each item's best match in each text."""
         docs = _words(texts)
         best: dict[tuple[int, int], tuple[int, float]] = {}
-        for text, item, start in self._candidates(docs):
-            _, to_beat = best.get((text, item), (0, 0.0))
-            if to_beat == 1:
-                continue
-            first, last = docs.hashes.bounds[text : text + 2].tolist()
-            item_first, item_last = self._items.hashes.bounds[item : item + 2].tolist()
-            window = slice(max(start, first), min(start + item_last - item_first, last))
-            wanted = self._shingles(self._items, slice(item_first, item_last))
-            similarity = _weighted_jaccard(self._shingles(docs, window), wanted)
-            if similarity >= self._matching.threshold and similarity > to_beat:
-                best[text, item] = window.start - first, similarity
+        for (text, item), candidates in groupby(self._candidates(docs), itemgetter(0, 1)):
+            for first_word, similarity in self._verify(docs, text, item, candidates):
+                _, to_beat = best.get((text, item), (0, 0.0))
+                if similarity >= self._matching.threshold and similarity > to_beat:
+                    best[text, item] = first_word, similarity
+                if max(similarity, to_beat) == 1:
+                    break
         return [(*pair, *match) for pair, match in best.items()]
 
+    def _verify(
+        self, docs: Words, text: int, item: int, candidates: Iterable[tuple[int, int, int]]
+    ) -> Iterator[tuple[int, float]]:
+        """(first word, similarity) of each candidate, and of the windows within half an item of it.
+
+        A neighbourhood that holds too little of the item for any window to match is passed over.
+        """
+        first, last = docs.hashes.bounds[text : text + 2].tolist()
+        item_first, item_last = self._items.hashes.bounds[item : item + 2].tolist()
+        wanted = self._shingles(self._items, item_first, item_last)
+        size, weight, tried = item_last - item_first, sum(wanted.values()), set()
+        for *_, aligned in candidates:
+            low, high = max(aligned - size // 2, first), min(aligned + size + size // 2, last)
+            around = wanted.keys() & self._runs(docs.hashes.values[low:high])
+            if sum(map(wanted.get, around)) / weight < self._matching.threshold:
+                continue
+            for start in (aligned, *range(low, high - size + 1)):
+                if start not in tried:
+                    tried.add(start)
+                    window = self._shingles(docs, max(start, first), min(start + size, last))
+                    yield max(start - first, 0), _weighted_jaccard(window, wanted)
+
     def _candidates(self, docs: Words) -> Iterator[tuple[int, int, int]]:
         """(text, item, where the item would start among all words) for each near fingerprint."""
         words, bounds = docs.hashes
@@ -94,21 +131,22 @@ class ItemIndex:
             stretch = words[base : base + _WINDOWS_AT_ONCE + self._sizes[-1] - 1]
             found = set()
             for size, fingerprints in zip(self._sizes, window_fingerprints(stretch, self._sizes)):
-                for window, entry in self._index.search(fingerprints[:_WINDOWS_AT_ONCE], size):
-                    at = base + window
-                    text = np.searchsorted(bounds, at, side="right") - 1
-                    fits = at + size <= bounds[text + 1]
-                    columns = text, self._item_of[entry], at - self._offset_of[entry]
-                    found.update(zip(*(column[fits].tolist() for column in columns)))
+                for known in self._windows:
+                    for window, item, offset in known.near(fingerprints[:_WINDOWS_AT_ONCE], size):
+                        at = base + window
+                        text = np.searchsorted(bounds, at, side="right") - 1
+                        fits = at + size <= bounds[text + 1]
+                        columns = text, item, at - offset
+                        found.update(zip(*(column[fits].tolist() for column in columns)))
             yield from sorted(found)
 
-    def _shingles(self, words: Words, window: slice) -> dict[tuple, int]:
-        width = self._matching.shingle_words
-        hashes, lengths = words.hashes.values[window].tolist(), words.byte_lengths[window].tolist()
-        return {
-            tuple(hashes[at : at + width]): sum(lengths[at : at + width])
-            for at in range(len(hashes) - width + 1)
-        }
+    def _shingles(self, words: Words, start: int, stop: int) -> dict[tuple, int]:
+        weights = map(sum, self._runs(words.byte_lengths[start:stop]))
+        return dict(zip(self._runs(words.hashes.values[start:stop]), weights))
+
+    def _runs(self, values: np.ndarray) -> Iterator[tuple]:
+        listed = values.tolist()
+        return zip(*(listed[skip:] for skip in range(self._matching.shingle_words)))
 
 
 def find_leaks(

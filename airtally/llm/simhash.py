@@ -34,7 +34,8 @@ class HammingIndex:
 
     Two fingerprints that differ in at most ``radius`` bits differ in at most ``radius // 3`` within
     one of their three blocks. Each block is filed under all values that near, so a search takes
-    three lookups and misses nothing. Only fingerprints of windows of one size are compared.
+    three lookups and misses nothing. Below a radius of 2 it takes fewer, since one of any
+    ``radius + 1`` blocks is equal. Only fingerprints of windows of one size are compared.
     """
 
     def __init__(self, fingerprints: np.ndarray, sizes: np.ndarray, radius: int) -> None:
@@ -45,7 +46,7 @@ class HammingIndex:
         distinct, rank = np.unique(sizes, return_inverse=True)
         flags = (1 << np.arange(len(distinct)) % 8).astype(np.uint8)
         self._flag_of, self._tables = dict(zip(distinct.tolist(), flags)), []
-        for first, width in _BLOCKS:
+        for first, width in _BLOCKS[: radius + 1]:
             flips = [
                 sum(1 << bit for bit in bits)
                 for count in range(radius // len(_BLOCKS) + 1)
@@ -62,6 +63,8 @@ class HammingIndex:
         for (first, width), (filed, keys, entries) in zip(_BLOCKS, self._tables):
             wanted = _block(queries, first, width)
             hits = np.flatnonzero(filed.take(wanted) & self._flag_of.get(size, 0) > 0)
+            if not len(hits):
+                continue
             starts = np.searchsorted(keys, wanted[hits])
             counts = np.searchsorted(keys, wanted[hits], side="right") - starts
             for some in portions(counts, _CANDIDATES_AT_ONCE):

@@ -56,17 +56,46 @@ def test_verbatim_items_of_every_length_are_found_at_any_place_of_a_long_text():
     assert sorted(found) == expected
 
 
-def test_edited_items_are_mostly_found_but_not_scrambled_or_divided_ones():
+def test_items_with_one_edit_are_all_found_but_not_scrambled_or_divided_ones():
     draw = random.Random(17)
     items = [prose(draw, draw.randint(30, 60)) for _ in range(100)]
     index = ItemIndex(pa.array(items), Matching())
     found = index.matches(pa.array([f"a b c {edited(draw, item, 1)} x y z" for item in items]))
-    assert len(found) >= 80 and all(text == item for text, item, *_ in found)
+    assert len(found) == 100 and all(text == item for text, item, *_ in found)
     words = items[0].split()
     innocent = [" ".join(draw.sample(words, len(words))), *map(" ".join, np.array_split(words, 3))]
     assert index.matches(pa.array(innocent)) == []
 
 
+def best_similarity(text: str, item: str) -> float:
+    """The weighted Jaccard index of the item's best window, trying every one."""
+
+    def shingles(words: list[str]) -> set[tuple]:
+        return set(zip(words, words[1:], words[2:]))
+
+    def weight(some: set[tuple]) -> int:
+        return sum(len("".join(shingle)) for shingle in some)
+
+    words, wanted, size = text.split(), shingles(item.split()), len(item.split())
+    windows = (shingles(words[start : start + size]) for start in range(len(words) - size + 1))
+    return max(weight(window & wanted) / weight(window | wanted) for window in windows)
+
+
+@pytest.mark.parametrize("edits, share, recall", [(0, 0.75, 1), (2, 1, 0.95), (3, 1, 0.9)])
+def test_cut_and_edited_items_are_found_as_by_trying_every_window(edits, share, recall):
+    draw = random.Random(18)
+    items, texts = [prose(draw, draw.randint(15, 60)) for _ in range(200)], []
+    for item in items:
+        words = edited(draw, item, edits).split()
+        kept = round(share * len(words))
+        start = draw.randint(0, len(words) - kept)
+        texts.append(" ".join([prose(draw, 60), *words[start : start + kept], prose(draw, 60)]))
+    best = list(map(best_similarity, texts, items))
+    found = ItemIndex(pa.array(items), Matching()).matches(pa.array(texts))
+    assert all(text == item and 0.5 <= score <= best[text] for text, item, _, score in found)
+    assert len(found) >= recall * sum(score >= 0.5 for score in best) > 100
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     one, two = "what is the capital of atlantis", "name seven colours of the moon"
