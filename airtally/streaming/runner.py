@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally import files
 from airtally.session import configured, shuffle_partitions
 
 log = logging.getLogger(__name__)
@@ -22,6 +23,14 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted folder, Spark's default manager starts ``readlink`` processes for every rename.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -78,7 +87,7 @@ def start_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = frame.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
     # A stream copies the session's settings as it starts.
-    with configured(spark, _state_settings(spark, mode)):
+    with configured(spark, _state_settings(spark, mode, checkpoint)):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -95,8 +104,10 @@ def log_batch(result: DataFrame, batch_id: int) -> None:
         log.info("Batch %d has %d rows%s", batch_id, result.count(), shown)
 
 
-def _state_settings(spark: SparkSession, mode: str) -> dict[str, str]:
+def _state_settings(spark: SparkSession, mode: str, checkpoint: str) -> dict[str, str]:
     """Jobs emit small state ``complete`` and large state by ``update``; pick the store to match."""
     defaults = LARGE_STATE_SETTINGS if mode == "update" else {}
+    if files.full_uri(spark, checkpoint).startswith("file:"):
+        defaults = defaults | MOUNTED_CHECKPOINT_SETTINGS
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     return {**unset, "spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
