@@ -1,6 +1,7 @@
 """Nothing is lost, repeated or left stale between jobs and between runs. All input is made up."""
 
 import json
+import uuid
 from datetime import date
 from pathlib import Path
 
@@ -43,13 +44,14 @@ def test_numbered_lines_survive_a_change_of_splits_and_need_one_scan(spark, tmp_
         assert rows(lines) == [(n, "lines.txt", n, str(n)) for n in range(1, 20_001)]
 
 
-def test_loading_and_ingesting_a_folder_leave_no_copy_of_its_lines(spark, tmp_path, at):
-    write_raw_file(tmp_path / "raw/1.csv", [Flight()])
-    runs = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(runs.rglob("*.parquet"))
+def test_loading_and_ingesting_a_folder_leave_no_copy_of_its_lines(spark, at, monkeypatch):
+    write_raw_file(Path(at("raw/1.csv")), [Flight()])
+    # Other sessions may be writing to the shared folder, so this test takes a corner of its own.
+    runs = Path(shared_folder(spark).removeprefix("file:"), uuid.uuid4().hex)
+    monkeypatch.setattr("airtally.session.shared_folder", lambda spark: str(runs))
     assert ingest.load_flight_table(spark, at("raw"), at("out")).count() == 1
     assert stream_ingest(spark, at("raw"), at("topic"), at("state")).wait().count() == 1
-    assert set(runs.rglob("*.parquet")) == before
+    assert runs.exists() and not list(runs.rglob("*.parquet"))
 
 
 def test_lines_end_at_lf_or_crlf_but_not_at_a_lone_cr(spark, tmp_path):

@@ -215,6 +215,21 @@ def test_a_board_keeps_its_state_at_the_width_of_the_session(spark, work):
     assert len(list(work.root.glob("checkpoint/state/0/[0-9]"))) == 5
 
 
+@pytest.mark.parametrize(
+    "job, output",
+    [(boards.stream_top_carriers, "report"), (live_tables.stream_daily_airport_delays, "tables")],
+)
+def test_a_stream_resumes_from_the_checkpoint_of_another_file_manager(spark, work, job, output):
+    package = "org.apache.spark.sql.execution.streaming.checkpointing"
+    manager = f"{package}.FileContextBasedCheckpointFileManager"
+    work.send(Flight(dep_delay=10.0, arr_delay=10.0))
+    with configured(spark, {"spark.sql.streaming.checkpointFileManagerClass": manager}):
+        work.run(job, output)
+    work.send(Flight(dep_delay=25.0, arr_delay=25.0))
+    (resumed,) = work.run(job, output)
+    assert 17.5 in resumed
+
+
 def test_late_messages_correct_old_days(work):
     old_day = date(1999, 1, 1)
     work.send(Flight(flight_date=old_day, dep_delay=None), Flight(dep_delay=None))
