@@ -11,8 +11,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airtally import files
 from airtally.schema import FLIGHT_FIELDS, Fields, ddl
+from airtally.session import integer_setting
 from airtally.versions import refuse_versions, resolve
 
+LATE_FILE_DAYS_SETTING = "spark.airtally.lateFileDays"
+DEFAULT_LATE_FILE_DAYS = 36_500
+
 
 def is_table(path: str) -> bool:
     """Inputs that may be either a Parquet table or a folder of files are told apart by name."""
@@ -52,9 +56,12 @@ def file_stream(spark: SparkSession, max_bytes: int) -> DataStreamReader:
     """A reader of arriving files, at any depth and oldest first, about ``max_bytes`` a batch.
 
     Left to itself, Spark silently skips a late file whose timestamp is more than a week old.
+    Here none is skipped, at the price of remembering every file's name. A feed whose timestamps
+    lag by a known number of days at most can bound that memory with ``LATE_FILE_DAYS_SETTING``.
     """
+    days = integer_setting(spark, LATE_FILE_DAYS_SETTING, DEFAULT_LATE_FILE_DAYS)
     return spark.readStream.options(
-        recursiveFileLookup=True, maxBytesPerTrigger=max_bytes, maxFileAge="36500d"
+        recursiveFileLookup=True, maxBytesPerTrigger=max_bytes, maxFileAge=f"{days}d"
     )
 
 

@@ -17,7 +17,7 @@ from airtally.schema import BEST_FLIGHTS, CARRIER_DEPARTURES, ROUTE_ARRIVALS, TR
 from airtally.session import configured
 from airtally.sinks.append import AppendLog
 from airtally.sinks.tables import KeyedTable
-from airtally.sources.tables import literal_table
+from airtally.sources.tables import LATE_FILE_DAYS_SETTING, literal_table
 from airtally.sources.topics import open_topic
 from airtally.streaming import boards, chain, ingest, inspection, live_tables, loaders
 from airtally.streaming.runner import Pace
@@ -192,6 +192,21 @@ def test_ingest_takes_late_files_that_keep_an_old_timestamp(spark, work):
     assert run() == [(Flight("NEW").payload(),), (Flight("OLD").payload(),)]
 
 
+def test_a_bound_on_lateness_skips_only_older_files_and_repeats_none(spark, work):
+    def deliver(origin: str, day: int) -> list[tuple]:
+        write_raw_file(work.root / f"source/{origin}.csv", [Flight(origin)])
+        stamp = (EPOCH + timedelta(days=day)).timestamp()
+        os.utime(work.root / f"source/{origin}.csv", (stamp, stamp))
+        paths = (work.path(name) for name in ("source", "topic", "checkpoint"))
+        with configured(spark, {LATE_FILE_DAYS_SETTING: "30"}):
+            return rows(ingest.stream_ingest(spark, *paths).wait(), "payload")
+
+    taken = {"AAA": 0, "BBB": 100, "CCC": 71}
+    for origin, day in taken.items():
+        deliver(origin, day)
+    assert deliver("OLD", 69) == [(Flight(origin).payload(),) for origin in taken]
+
+
 def test_ingested_ids_are_unique_over_batches_and_survive_a_retry(spark, work, crash_after):
     def run(name: str = "retried"):
         paths = (work.path(folder) for folder in ("source", f"{name}/topic", f"{name}/state"))
