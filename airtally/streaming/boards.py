@@ -170,12 +170,13 @@ def _keep_board(
     text = VersionedFolder(spark, files.join(report, "text"))
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        # The watch list, or k rows per airport, bounds a standing, so one file holds it.
+        # The watch list, or k rows per airport, bounds a standing, so one file holds it and its
+        # report is sorted without a shuffle.
         standing = table.replace(rank(batch).repartition(1))
         log_batch(batch.limit(0) if standing is None else standing, batch_id)
         if standing is None:
             return
-        reports.write_report(standing, layout, text)
+        reports.write_report(standing.coalesce(1), layout, text)
         if publish:
             publish(standing, batch_label(batch, batch_id))
 
