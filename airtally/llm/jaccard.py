@@ -8,16 +8,21 @@
    remain are intersected exactly as sorted arrays.
 5. The tiles' partial components are merged into those of the whole corpus.
 
-Pairs exist only inside a tile, and no task holds more than one tile at a time.
+Pairs exist only inside a tile, and no task holds more than one tile at a time. Counting links takes
+every tile. Dropping duplicates takes only those that can still change a component, so a crowd of
+near copies costs in proportion to its size and not to its pairs.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.llm.components import STARS_TYPE, label_classes
-from airtally.llm.frames import from_texts, row_key, scratch_table, settled
+from airtally.llm.frames import freeing_shuffles, from_texts, row_key, scratch_table, settled
 from airtally.llm.jaccard_tiles import SKETCH_TYPE, Similarity
 from airtally.operators.joins import broadcast_if_small
 
@@ -49,7 +54,7 @@ def jaccard_join(
     copies of each other. A row with a null id links like any other, but names a component only if
     no row of it has an id. Other columns are ignored, and an empty table gives an empty result.
     """
-    labels = _label_rows(docs, shingle_words, threshold, id_col, text_col, block_sets)
+    labels = _label_rows(docs, shingle_words, threshold, id_col, text_col, block_sets, _all_links)
     return labels.select(
         F.col("key.id").alias(id_col),
         F.col("size").alias("n_shingles"),
@@ -64,12 +69,14 @@ def drop_near_duplicates(
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
     """Keep one unchanged row of each component of ``jaccard_join``: that with the smallest id.
 
     Of rows that are equal in id and text, any one stays.
     """
-    labels = _label_rows(docs, shingle_words, threshold, id_col, text_col, BLOCK_SETS)
+    link = partial(_spanning_links, block_sets=block_sets)
+    labels = _label_rows(docs, shingle_words, threshold, id_col, text_col, block_sets, link)
     leads = F.col("key") == F.col("component")
     counted = labels.groupBy("key", "component").count()
     surplus = settled(counted.where(~leads | (F.col("count") > 1)))
@@ -87,6 +94,7 @@ def _label_rows(
     id_col: str,
     text_col: str,
     block_sets: int,
+    link: Callable[[DataFrame, Similarity], DataFrame],
 ) -> DataFrame:
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
     rows = docs.select(
@@ -114,15 +122,7 @@ def _label_rows(
         .select("key", from_texts(similarity.sets, F.col("text"), "array<long>").alias("shingles"))
         .dropDuplicates(["key"])
     )
-    tile = "group", "band", F.least("block", "other_block"), F.greatest("block", "other_block")
-    tile_stars = (
-        blocks.join(sets, "key")
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .drop("key", "blocks")
-        .groupBy(*tile)
-        .applyInArrow(lambda members: similarity.compare(members), STARS_TYPE)
-    )
-    labels = label_classes(classes, tile_stars)
+    labels = label_classes(classes, link(blocks.join(sets, "key").drop("key"), similarity))
     return members.join(labels, "digest", "left").select(
         "key",
         "size",
@@ -131,6 +131,53 @@ def _label_rows(
     )
 
 
+def _all_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stars that count every link once."""
+    tiles = _tiles(members.drop("pivot"))
+    return tiles.applyInArrow(lambda tile: similarity.compare(tile), STARS_TYPE)
+
+
+def _spanning_links(members: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Stars with the same components as ``_all_links``, but without its counts.
+
+    First each block meets only itself and its band's pivot. The sets that reach the pivot are one
+    component whatever their blocks, and need not meet each other. The rest, the strays, then meet
+    their whole band.
+    """
+    is_pivot = F.col("node") == F.col("pivot")
+    visited = F.when(is_pivot, _each_block()).otherwise(F.array("block"))
+    dealt = (
+        members.drop("copies", "earlier_groups", "at_home")
+        .withColumn("block", F.explode(visited))
+        .withColumn("other_block", F.col("block"))
+    )
+    connected = dealt.groupBy("group", "band", "block").applyInArrow(
+        lambda tile: similarity.connect(tile), StructType([*dealt.schema]).add("root", "long")
+    )
+    goes_on = (F.col("blocks") > 1) & (~is_pivot | (F.col("block") == 0))
+    carried = {"goes_on": goes_on, "shingles": F.when(goes_on, F.col("shingles"))}
+    with (
+        freeing_shuffles(members.sparkSession),
+        scratch_table(connected.withColumns(carried)) as first,
+    ):
+        second = _tiles(_stray_blocks(first.where("goes_on"), block_sets)).applyInArrow(
+            lambda tile: similarity.connect(tile).select(["node", "root"]), "node long, root long"
+        )
+        edges = first.select("node", "root").union(second).where("node != root")
+        return settled(edges).withColumn("links", F.lit(0))
+
+
+def _each_block() -> Column:
+    return F.sequence(F.lit(0), F.col("blocks") - 1)
+
+
+def _tiles(members: DataFrame) -> GroupedData:
+    """Have each set's ``block`` meet the first so many ``blocks`` of its band."""
+    met = members.withColumn("other_block", F.explode(_each_block())).drop("blocks")
+    pair = "block", "other_block"
+    return met.groupBy("group", "band", F.least(*pair), F.greatest(*pair))
+
+
 def _groups(sketches: DataFrame) -> DataFrame:
     """The sorted groups of each node that has any. A group is named by a probe's greatest node.
 
@@ -180,15 +227,42 @@ def _bands(grouped: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _blocks(banded: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each band that holds a pair into as many blocks as its size calls for."""
-    load = F.greatest(F.count("*") / block_sets, F.sum("size") / BLOCK_SHINGLES)
+    """Deal each band that holds a pair into as many blocks as it needs, and draw its pivot."""
     has_pair = (F.count("*") > 1) & F.max("at_home")
     bands = settled(
         banded.groupBy("group", "band")
-        .agg(F.ceil(load).alias("blocks"), has_pair.alias("has_pair"))
+        .agg(
+            _block_count(F.col("size"), block_sets).alias("blocks"),
+            F.min_by("node", F.xxhash64("group", "node")).alias("pivot"),
+            has_pair.alias("has_pair"),
+        )
         .where("has_pair")
         .drop("has_pair")
     )
     return banded.join(bands, ["group", "band"]).withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks")
     )
+
+
+def _stray_blocks(rooted: DataFrame, block_sets: int) -> DataFrame:
+    """Deal the bands with strays anew: these come first, and only their blocks meet all others."""
+    is_stray, size, draw = F.col("root") != F.col("pivot"), F.col("size"), F.xxhash64("node")
+    bands = settled(
+        rooted.groupBy("group", "band")
+        .agg(
+            _block_count(F.when(is_stray, size), block_sets).alias("of_strays"),
+            _block_count(F.when(~is_stray, size), block_sets).alias("of_crowd"),
+        )
+        .where(F.col("of_strays") > 0)
+    )
+    strays, crowd = F.col("of_strays"), F.col("of_crowd")
+    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, crowd))
+    blocks = F.when(is_stray, strays + crowd).otherwise(strays)
+    return rooted.join(broadcast_if_small(bands), ["group", "band"]).select(
+        "group", "band", "pivot", "node", "shingles", block.alias("block"), blocks.alias("blocks")
+    )
+
+
+def _block_count(size: Column, block_sets: int) -> Column:
+    """The number of blocks for the sets whose ``size`` is not null."""
+    return F.ceil(F.greatest(F.count(size) / block_sets, F.sum(size) / BLOCK_SHINGLES))

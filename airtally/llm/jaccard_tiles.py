@@ -80,20 +80,45 @@ class Similarity:
         the tile of their two blocks. It is therefore counted exactly once.
         """
         sets = Ragged.from_arrow(tile["shingles"])
-        sizes, block, at_home = sets.lengths, tile["block"].to_numpy(), tile["at_home"].to_numpy()
-        large_enough = sizes[:, None] >= self.least_overlap(sizes)
-        possible = large_enough & large_enough.T & (at_home[:, None] | at_home)
-        possible &= block[:, None] == tile["other_block"].to_numpy()
-        left, right = np.nonzero(np.triu(possible, 1))
-
-        hopeful = self.is_link(overlap_bounds(sets, left, right), sizes[left] + sizes[right])
-        left, right = left[hopeful], right[hopeful]
+        sizes, at_home = sets.lengths, tile["at_home"].to_numpy()
+        left, right = self._hopeful_pairs(sets, _facing(tile) & (at_home[:, None] | at_home))
         first_meeting = overlaps(Ragged.from_arrow(tile["earlier_groups"]), left, right) == 0
         left, right = left[first_meeting], right[first_meeting]
         linked = self.is_link(overlaps(sets, left, right), sizes[left] + sizes[right])
         left, right = left[linked], right[linked]
         return stars(tile["node"].to_numpy(), tile["copies"].to_numpy(), left, right)
 
+    def connect(self, tile: pa.Table) -> pa.Table:
+        """Add each set's ``root``: the ``pivot`` if links in the tile lead to it, else some node.
+
+        Two sets that are connected already are not intersected, so n near copies take about n
+        intersections.
+        """
+        sets, nodes = Ragged.from_arrow(tile["shingles"]), tile["node"].to_numpy()
+        sizes, roots, pivot = sets.lengths, nodes.copy(), tile["pivot"][0].as_py()
+        left, right = self._hopeful_pairs(sets, _facing(tile))
+        for pairs in runs(left):
+            apart = roots[left[pairs]] != roots[right[pairs]]
+            one, other = left[pairs][apart], right[pairs][apart]
+            linked = self.is_link(overlaps(sets, one, other), sizes[one] + sizes[other])
+            if linked.any():
+                merged = roots[np.append(other[linked], one[0])]
+                roots[np.isin(roots, merged)] = pivot if pivot in merged else merged.min()
+        return tile.append_column("root", pa.array(roots))
+
+    def _hopeful_pairs(self, sets: Ragged, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a symmetric mask that neither their sizes nor their bitmaps rule out."""
+        sizes = sets.lengths
+        large_enough = sizes[:, None] >= self.least_overlap(sizes)
+        left, right = np.nonzero(np.triu(wanted & large_enough & large_enough.T, 1))
+        hopeful = self.is_link(overlap_bounds(sets, left, right), sizes[left] + sizes[right])
+        return left[hopeful], right[hopeful]
+
+
+def _facing(tile: pa.Table) -> np.ndarray:
+    """Which sets of a tile were sent there to meet each other."""
+    return tile["block"].to_numpy()[:, None] == tile["other_block"].to_numpy()
+
 
 def overlap_bounds(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Upper bounds of the pairs' overlaps, from bitmap signatures (Sandes et al., 2020).

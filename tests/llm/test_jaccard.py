@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtally.llm import queries
+from airtally.llm import jaccard, queries
 from airtally.llm.components import connected_components
 from airtally.llm.jaccard import drop_near_duplicates, jaccard_join
 from airtally.llm.jaccard_tiles import overlap_bounds, overlaps
@@ -70,6 +70,31 @@ def test_a_low_threshold_spans_several_bands_without_any_broadcast(spark):
     assert rows(joined) == all_pairs_join(texts, 1, "0.3")
 
 
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize("width, threshold, block_sets", [(3, "0.9", 3), (5, "0.8", 20)])
+def test_dropping_keeps_the_first_of_each_exact_component(spark, width, threshold, block_sets):
+    texts = dict(enumerate(tangled_texts()))
+    docs = documents(spark, texts.items())
+    kept = drop_near_duplicates(docs, width, float(threshold), block_sets=block_sets)
+    firsts = {(component,) for _, _, component, _ in all_pairs_join(texts, width, threshold)}
+    assert rows(kept, "doc_id") == sorted(firsts)
+
+
+def test_the_blocks_of_a_crowd_of_near_copies_do_not_all_meet(spark, monkeypatch):
+    draw, tiles, sent = random.Random(25), jaccard._tiles, []
+
+    def counted_tiles(members):
+        sent.extend(blocks for (blocks,) in rows(members, "blocks"))
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    base = prose(draw, 200)
+    stray = " ".join([*base.split()[:174], prose(draw, 26)])
+    docs = documents(spark, enumerate([stray, *(edited(draw, base, 1) for _ in range(2000))]))
+    assert rows(drop_near_duplicates(docs, block_sets=10), "doc_id") == [(0,), (1,)]
+    assert 2000 < sum(sent) < 20 * 2000
+
+
 def test_the_query_matches_all_pairs_of_the_given_documents(spark, corpus_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(corpus_dir, "documents")}
     assert rows(queries.similar_documents(spark, corpus_dir)) == all_pairs_join(texts, 3, "0.9")
