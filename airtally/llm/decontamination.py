@@ -6,7 +6,8 @@ decides. A few edits can push a short item's fingerprint beyond any useful radiu
 windows with equal fingerprints are candidates too: a copy that keeps an unbroken half of its item,
 as every copy with a single edit does, is always verified.
 
-The benchmark travels to the documents, which are never shuffled to be searched.
+The benchmark travels to the documents, which are never shuffled to be searched. The scan for its
+last block also flags or filters the rows, so a benchmark of one block takes a single pass.
 """
 
 import math
@@ -19,17 +20,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from airtally.llm.arrays import Ragged, ranges
-from airtally.llm.frames import row_key, settled, share, text_portions
+from airtally.llm.arrays import Ragged, ranges, struct_of
+from airtally.llm.frames import from_texts, row_key, settled, share
 from airtally.llm.simhash import HammingIndex, window_fingerprints
 from airtally.llm.words import AT_PUNCTUATION, Words, split_words
 from airtally.operators.joins import broadcast_if_small
 
 _WINDOWS_AT_ONCE = 8192
+_MATCH_FIELDS = [("text", int), ("item", int), ("first_word", int), ("similarity", float)]
 
 
 @dataclass(frozen=True)
@@ -166,7 +168,7 @@ def find_leaks(
     in id and text are reported once, and null ids are reported like any other. Other columns are
     ignored, and an empty corpus or benchmark gives no leaks.
     """
-    leaks = _leaks(docs, benchmark, matching, id_col, text_col)
+    leaks = _leaks(docs, _item_blocks(benchmark, matching), matching, id_col, text_col)
     return leaks.select(F.col("key.id").alias(id_col), "item_id", "first_word", "similarity")
 
 
@@ -181,14 +183,22 @@ def flag_contaminated(
 
     The cases are those of ``find_leaks``.
     """
-    leaks = _leaks(docs, benchmark, matching, id_col, text_col)
-    found = leaks.groupBy("key").agg(F.count("*").alias("n"), F.max("similarity").alias("best"))
-    keys = docs.select(row_key(docs[id_col], docs[text_col]).alias("key"))
-    return keys.join(broadcast_if_small(settled(found)), "key", "left").select(
+    *earlier, last = _item_blocks(benchmark, matching)
+    rows = docs.select(
+        row_key(docs[id_col], docs[text_col]).alias("key"),
+        _matches(docs[text_col], last, matching)["similarity"].alias("scores"),
+    )
+    count, best = F.size("scores").cast("long"), F.array_max("scores")
+    if earlier:
+        leaks = _leaks(docs, earlier, matching, id_col, text_col)
+        found = leaks.groupBy("key").agg(F.count("*").alias("n"), F.max("similarity").alias("best"))
+        rows = rows.join(broadcast_if_small(settled(found)), "key", "left")
+        count, best = count + F.zeroifnull("n"), F.greatest(best, "best")
+    return rows.select(
         F.col("key.id").alias(id_col),
-        F.col("n").isNotNull().alias("contaminated"),
-        F.coalesce("n", F.lit(0)).alias("n_items"),
-        F.coalesce("best", F.lit(0.0)).alias("similarity"),
+        (count > 0).alias("contaminated"),
+        count.alias("n_items"),
+        F.zeroifnull(best).alias("similarity"),
     )
 
 
@@ -200,45 +210,51 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep, unchanged, the rows in which ``find_leaks`` finds nothing."""
-    leaked = broadcast_if_small(_leaks(docs, benchmark, matching, id_col, text_col).select("key"))
-    return docs.join(leaked, row_key(docs[id_col], docs[text_col]) == leaked["key"], "left_anti")
+    *earlier, last = _item_blocks(benchmark, matching)
+    kept = docs.where(F.size(_matches(docs[text_col], last, matching)) == 0)
+    if not earlier:
+        return kept
+    leaked = broadcast_if_small(_leaks(docs, earlier, matching, id_col, text_col).select("key"))
+    return kept.join(leaked, row_key(docs[id_col], docs[text_col]) == leaked["key"], "left_anti")
 
 
-def _leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col: str, text_col: str
-) -> DataFrame:
-    rows = docs.select(
-        row_key(docs[id_col], docs[text_col]).alias("key"),
-        F.make_valid_utf8(docs[text_col]).alias("text"),
-    )
+def _item_blocks(benchmark: DataFrame, matching: Matching) -> list[DataFrame]:
+    """The distinct items in blocks of bounded size, of which there is at least one."""
     by_text = benchmark.groupBy(F.make_valid_utf8("text").alias("text"))
     items = settled(by_text.agg(F.min("item_id").alias("item_id")))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks = math.ceil(size / matching.block_bytes)
     block_of = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    searches = (_search(rows, items.where(block_of == block), matching) for block in range(blocks))
-    return reduce(DataFrame.union, map(settled, searches))
+    return [items.where(block_of == block) for block in range(blocks)]
+
+
+def _leaks(
+    docs: DataFrame, blocks: list[DataFrame], matching: Matching, id_col: str, text_col: str
+) -> DataFrame:
+    key, text = row_key(docs[id_col], docs[text_col]).alias("key"), docs[text_col]
+    searches = (docs.select(key, F.inline(_matches(text, items, matching))) for items in blocks)
+    return reduce(DataFrame.union, (settled(search.distinct()) for search in searches))
 
 
-def _search(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _matches(text: Column, items: DataFrame, matching: Matching) -> Column:
+    """An array with the (item_id, first_word, similarity) of each of the items in a text."""
     block = items.toArrow()
     index = ItemIndex(block["text"].combine_chunks(), matching)
-    shared = share(rows.sparkSession, (index, block["item_id"].combine_chunks()))
+    shared = share(items.sparkSession, (index, block["item_id"].combine_chunks()))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(texts: pa.Array) -> pa.ListArray:
         index, item_ids = shared.value
-        for batch in batches:
-            keys = batch["key"]
-            for texts in text_portions(batch["text"]):
-                if matches := index.matches(texts):
-                    text, item, first_word, similarity = map(pa.array, zip(*matches))
-                    columns = [keys.take(text), item_ids.take(item), first_word, similarity]
-                    yield pa.record_batch(columns, ["key", "item_id", "first_word", "similarity"])
-                keys = keys[len(texts) :]
-
-    schema = StructType([rows.schema["key"], items.schema["item_id"]])
-    schema = schema.add("first_word", "long").add("similarity", "double")
-    return rows.mapInArrow(search, schema).distinct()
+        found = np.array(sorted(index.matches(texts)), _MATCH_FIELDS)
+        described = struct_of(
+            item_id=item_ids.take(found["item"]),
+            first_word=found["first_word"],
+            similarity=found["similarity"],
+        )
+        bounds = np.searchsorted(found["text"], np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), described)
+
+    match = StructType([items.schema["item_id"]]).add("first_word", "long")
+    return from_texts(search, F.make_valid_utf8(text), ArrayType(match.add("similarity", "double")))
 
 
 def _words(texts: pa.Array) -> Words:

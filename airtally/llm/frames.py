@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from airtally import files
 from airtally.llm.arrays import portions
@@ -31,7 +32,10 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.Ar
 
 
 def from_texts(
-    kernel: Callable[[pa.Array], pa.Array], text: Column, returns: str, limit: int = PORTION_BYTES
+    kernel: Callable[[pa.Array], pa.Array],
+    text: Column,
+    returns: DataType | str,
+    limit: int = PORTION_BYTES,
 ) -> Column:
     """The column that ``kernel`` computes from portions of a text column, a value per text."""
 

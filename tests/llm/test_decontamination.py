@@ -116,6 +116,34 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     assert flag_contaminated(docs.limit(0), benchmark).isEmpty()
 
 
+def test_flags_and_kept_rows_do_not_depend_on_the_number_of_blocks(spark):
+    draw = random.Random(24)
+    items = [prose(draw, 30) for _ in range(6)]
+    benchmark = literal_table(spark, enumerate(items), ITEM_FIELDS)
+    blocked = Matching(block_bytes=400)
+    leaked = [*items, " ".join(items), f"{edited(draw, items[0], 1)} {items[1]}"]
+    docs = documents(spark, enumerate([*ODD_TEXTS, *leaked]))
+    flags = rows(flag_contaminated(docs, benchmark, blocked))
+    assert flags == rows(flag_contaminated(docs, benchmark))
+    assert [count for _, _, count, _ in flags] == [*[0] * len(ODD_TEXTS), *[1] * 6, 6, 2]
+    assert rows(drop_contaminated(docs, benchmark, blocked)) == list(enumerate(ODD_TEXTS))
+
+
+@pytest.mark.parametrize("operator", [flag_contaminated, drop_contaminated])
+def test_a_benchmark_of_one_block_takes_one_pass_over_the_documents(spark, operator):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(["name seven colours of the moon", "a clean text"]))
+    benchmark = literal_table(spark, [(0, "name seven colours of the moon")], ITEM_FIELDS)
+    assert operator(docs.mapInArrow(counted, docs.schema), benchmark).collect()
+    assert seen.value == 2
+
+
 def test_the_query_flags_verbatim_leaks_and_nothing_without_a_long_shared_run(spark, corpus_dir):
     def runs(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.lower())
