@@ -3,6 +3,9 @@
 Identical vectors collapse first. Each of the others lives in its nearest cell of the product grid
 and visits the next nearest ones. A cell is cut into tiles of bounded size, in which visitors are
 compared with residents. Pairs exist only inside a tile.
+
+A large crowd of nearly identical vectors would fill a cell with pairs that all link. It gets a cell
+of its own beside the grid, with a negative number, in which only outsiders visit; see ``cliques``.
 """
 
 import math
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import Ragged
+from airtally.llm.cliques import Cliques
 from airtally.llm.components import STARS_TYPE, label_classes, stars
 from airtally.llm.frames import settled, share
 from airtally.llm.multi_index import MultiIndex, unit_rows
@@ -26,6 +30,7 @@ BLOCK_VECTORS = 1024
 """A tile holds about so many residents and so many visitors at most."""
 
 _SAMPLE_PER_CENTROID = 8
+_ONE_CELL = MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
 
 
 def near_duplicate_vectors(
@@ -65,14 +70,15 @@ def near_duplicate_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    index = _fit_index(classes, threshold, recall, sample_vectors, cell_vectors)
+    index, cliques = _fit_index(classes, threshold, recall, sample_vectors, cell_vectors)
+    routed = settled(_with_routes(classes, index, cliques))
     tile_stars = (
-        _tiles(classes, index, block_vectors)
+        _tiles(routed, block_vectors)
         .groupBy("width", "cell", "resident_block", "visitor_block")
         .applyInArrow(lambda tile: _compare(tile, threshold), STARS_TYPE)
     )
     component = F.coalesce("component", "id")
-    labels = label_classes(classes, tile_stars)
+    labels = label_classes(classes, tile_stars.union(_clique_stars(routed)))
     return rows.join(labels, "digest", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -126,34 +132,61 @@ def _with_digests(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFr
 
 def _fit_index(
     classes: DataFrame, threshold: float, recall: float, sample_vectors: int, cell_vectors: int
-) -> MultiIndex:
+) -> tuple[MultiIndex, Cliques]:
+    """Find the cliques of a sample, and fit the grid to the vectors outside them."""
     count = classes.count()
     if not count:
-        return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
+        return _ONE_CELL, Cliques(np.zeros((0, 2)), threshold)
     drawn = classes.where(F.pmod("digest.low", F.lit(count)) < 2 * sample_vectors)
     sample = drawn.orderBy("digest").limit(sample_vectors).select("vector").toArrow()
     vectors = Ragged.from_arrow(sample["vector"])
-    centroids = min(math.sqrt(count / cell_vectors), len(sample) / _SAMPLE_PER_CENTROID)
     units = unit_rows(vectors, max(int(np.median(vectors.lengths)), 2))
-    return MultiIndex.fit(units, math.ceil(centroids), threshold, recall)
+    cliques = Cliques.fit(units, threshold)
+    belongs, _ = cliques.place(vectors)
+    if not len(loose := units[~belongs.any(axis=1)]):
+        return _ONE_CELL, cliques
+    cells = count * len(loose) / len(units) / cell_vectors
+    centroids = min(math.sqrt(cells), len(loose) / _SAMPLE_PER_CENTROID)
+    return MultiIndex.fit(loose, math.ceil(centroids), threshold, recall), cliques
 
 
-def _tiles(classes: DataFrame, index: MultiIndex, block_vectors: int) -> DataFrame:
-    """Copy each vector to the tiles of its cells, so that every visitor meets every resident."""
-    shared = share(classes.sparkSession, index)
+def _with_routes(classes: DataFrame, index: MultiIndex, cliques: Cliques) -> DataFrame:
+    """Rows of (node, copies, vector, cells). The first of a vector's cells is its home."""
+    shared = share(classes.sparkSession, (index, cliques))
 
     @F.arrow_udf("array<long>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
+    def routes(vectors: pa.Array) -> pa.Array:
         blocks = (vectors[at : at + BLOCK_VECTORS] for at in range(0, len(vectors), BLOCK_VECTORS))
-        cells = np.vstack([shared.value.cells(Ragged.from_arrow(block)) for block in blocks])
-        return Ragged.of(cells.ravel(), np.full(len(cells), cells.shape[1])).to_arrow()
+        return pa.concat_arrays([_routes(block, *shared.value) for block in blocks])
+
+    return classes.select("node", "copies", "vector", routes("vector").alias("cells"))
+
+
+def _routes(block: pa.Array, index: MultiIndex, cliques: Cliques) -> pa.ListArray:
+    vectors = Ragged.from_arrow(block)
+    grid, (belongs, visits) = index.cells(vectors), cliques.place(vectors)
+    beside = np.broadcast_to(-1 - np.arange(belongs.shape[1]), belongs.shape)
+    is_loose = np.broadcast_to(~belongs.any(axis=1, keepdims=True), grid.shape)
+    taken = np.hstack([belongs, is_loose, visits])
+    return Ragged.of(np.hstack([beside, grid, beside])[taken], taken.sum(axis=1)).to_arrow()
 
-    routed = classes.select("node", "copies", "vector", nearest_cells("vector").alias("cells"))
-    stays = settled(routed).select(
+
+def _clique_stars(routed: DataFrame) -> DataFrame:
+    """Link each member of a clique to all its other rows. There are at most ``MAX_CLIQUES``."""
+    members = routed.select("node", "copies", routed["cells"][0].alias("cell")).where("cell < 0")
+    totals = members.groupBy("cell").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    others = (F.col("rows") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(totals), "cell").select("node", "root", others)
+
+
+def _tiles(routed: DataFrame, block_vectors: int) -> DataFrame:
+    """Copy each vector to the tiles of its cells, so that every visitor meets every resident."""
+    visits_own_clique = (F.col("stop") == 1) & (F.col("cell") < 0)
+    stays = routed.select(
         "*",
         F.size("vector").alias("width"),
         F.posexplode(F.concat(F.slice("cells", 1, 1), "cells")).alias("stop", "cell"),
-    )
+    ).where(~visits_own_clique)
     resides = F.col("stop") == 0
     crowds = settled(
         stays.groupBy("width", "cell")
@@ -161,7 +194,7 @@ def _tiles(classes: DataFrame, index: MultiIndex, block_vectors: int) -> DataFra
             F.ceil(F.count_if(resides) / block_vectors).alias("resident_blocks"),
             F.ceil(F.count_if(~resides) / block_vectors).alias("visitor_blocks"),
         )
-        .where(F.col("resident_blocks") > 0)
+        .where((F.col("resident_blocks") > 0) & (F.col("visitor_blocks") > 0))
     )
 
     def blocks(is_own_side: Column, count: str) -> Column:
@@ -190,9 +223,9 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     guest, host = visitors[guest], residents[host]
 
     guest_home, host_route = cells.values[cells.starts[guest]], cells.starts[host]
-    visited_back = np.zeros(len(guest), bool)
+    last_stop, visited_back = cells.bounds[host + 1] - 1, np.zeros(len(guest), bool)
     for stop in range(cells.lengths.max()):
-        visited_back |= cells.values[host_route + stop] == guest_home
+        visited_back |= cells.values[np.minimum(host_route + stop, last_stop)] == guest_home
     counts = ~visited_back | (nodes[guest] < nodes[host])
     return stars(nodes, tile["copies"].to_numpy(), guest[counts], host[counts])
 
