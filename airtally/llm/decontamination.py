@@ -30,7 +30,7 @@ from airtally.llm.simhash import HammingIndex, window_fingerprints
 from airtally.llm.words import AT_PUNCTUATION, Words, split_words
 from airtally.operators.joins import broadcast_if_small
 
-_WINDOWS_AT_ONCE = 8192
+_WINDOWS_AT_ONCE = 2**15
 _MATCH_FIELDS = [("text", int), ("item", int), ("first_word", int), ("similarity", float)]
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from airtally.llm import queries
+from airtally.llm import decontamination, queries
 from airtally.llm.decontamination import (
     ItemIndex,
     Matching,
@@ -56,6 +56,15 @@ def test_verbatim_items_of_every_length_are_found_at_any_place_of_a_long_text():
     assert sorted(found) == expected
 
 
+def test_an_item_is_found_wherever_a_batch_of_windows_ends(monkeypatch):
+    monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", 16)
+    draw = random.Random(28)
+    item = prose(draw, 27)
+    index = ItemIndex(pa.array([item]), Matching())
+    for lead in range(40):
+        assert index.matches(pa.array([f"{prose(draw, lead)} {item}"])) == [(0, 0, lead, 1.0)]
+
+
 def test_items_with_one_edit_are_all_found_but_not_scrambled_or_divided_ones():
     draw = random.Random(17)
     items = [prose(draw, draw.randint(30, 60)) for _ in range(100)]
