@@ -48,8 +48,9 @@ def near_duplicate_vectors(
     A link joins two rows whose cosine, in double precision, is at least ``threshold``. No pair
     below it is linked. Of the pairs exactly at it, the share ``recall`` is aimed for, and closer
     pairs are found more surely. ``component_id`` is the smallest id that links lead to, and
-    ``kept`` marks the row that has it. The codebooks are fitted on at most ``sample_vectors``
-    distinct vectors, chosen by hash, which allows a grid of (sample_vectors / 8) ** 2 cells.
+    ``kept`` marks the row that has it. At most ``sample_vectors`` distinct vectors are chosen by
+    hash, which allows a grid of (sample_vectors / 8) ** 2 cells. One part of them fits the
+    codebooks, and the other tells how many cells a vector has to visit for ``recall``.
     Every row is indexed. One of an unusual length is cut or padded only to find its cells.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with

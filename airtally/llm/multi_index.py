@@ -35,14 +35,21 @@ class MultiIndex(NamedTuple):
     def fit(cls, sample: np.ndarray, centroids: int, cosine: float, recall: float) -> "MultiIndex":
         """Learn codebooks from unit vectors, and visit cells until ``recall`` is reached.
 
+        Up to half the sample is held out as test vectors. Those that shaped a centroid lie closer
+        to it than the rest of the table does, and would reach ``recall`` after too few cells.
+
         The hardest partners lie exactly at the threshold. One is made for each test vector, by
-        turning it towards another vector of the sample until their cosine is ``cosine``.
+        turning it towards another held-out vector until their cosine is ``cosine``.
         """
         random = np.random.default_rng(0)
-        halves = np.array_split(sample, 2, axis=1)
+        spared = min(_CALIBRATION_VECTORS, len(sample) // 2)
+        held_out, training = np.split(random.permutation(sample), [spared])
+        halves = np.array_split(training, 2, axis=1)
         index = cls(*(_kmeans(half, centroids, random) for half in halves))
+        if centroids == 1:
+            return index
 
-        tests, aims = sample[random.integers(len(sample), size=(2, _CALIBRATION_VECTORS))]
+        tests, aims = held_out[random.integers(spared, size=(2, _CALIBRATION_VECTORS))]
         aims = aims + 1e-6 * random.standard_normal(aims.shape)
         sideways = _normalised(aims - (aims * tests).sum(axis=1, keepdims=True) * tests)
         wanted = next(index.traverse(cosine * tests + np.sqrt(1 - cosine**2) * sideways))
