@@ -1,26 +1,27 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
-The states emit the frequent words, the end of a text, and one symbol for all other words. That
-symbol's probability is divided among its words by their exact corpus counts, so the model covers
-the whole vocabulary while only a bounded part of it is ever broadcast.
+The states emit the end of a text and every word that occurs often enough to learn from, so the
+model grows with the corpus. Rarer words are emitted as classes, by their endings. A class's
+probability is divided among its words by their exact corpus counts, so the model covers the whole
+vocabulary while its long tail is never broadcast.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import Ragged, portions, ranges
-from airtally.llm.frames import from_texts, scratch_table, settled, share
+from airtally.llm.frames import freeing_shuffles, from_texts, scratch_table, settled, share
 from airtally.llm.hmm import Hmm
 from airtally.llm.vocabulary import ENCODED_TYPE, SMOOTHING, Vocabulary, count_corpus_words
 
 TRAINING_TOKENS = 128
 """Training takes each text in pieces of so many tokens, which bounds the backward pass's memory."""
 
-MAX_SYMBOL_WORDS = 2**15 - 2
 _TOKENS_AT_ONCE = 2**17
 
 
@@ -31,9 +32,10 @@ def score_texts(
     text_col: str = "text",
     states: int = 8,
     iterations: int = 5,
-    symbol_words: int = 8190,
+    symbol_words: int | None = None,
     head_words: int = 2**17,
     seed: int = 0,
+    min_count: int = 16,
 ) -> DataFrame:
     """Train on every row that is not ``held_out``, and score all rows.
 
@@ -43,19 +45,25 @@ def score_texts(
     long: ``base_score`` under the unigram model with 0.1 added to each count, and ``score`` under
     the hidden Markov model. ``perplexity`` is the latter's, per token.
 
+    Every word that occurs ``min_count`` times in training has a symbol of its own, unless
+    ``symbol_words`` limits their number. The others share a symbol by their last two bytes, and
+    endings that are themselves rarer than that share one. The model is broadcast, at eight bytes
+    per state and symbol. So are the counts of the words with symbols, or of ``head_words`` words
+    if that is more.
+
     A null text is an empty one, which is just an end. A null condition holds nothing out. Rows
     with null or repeated ids are trained on and scored like any other. Without training rows
     every token is unknown. Other columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 <= symbol_words <= MAX_SYMBOL_WORDS:
-        raise ValueError(f"at most {MAX_SYMBOL_WORDS} words can have symbols")
+    if min_count < 1 or (symbol_words is not None and symbol_words < 0):
+        raise ValueError("min_count is at least 1, and symbol_words at least 0")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(
         docs[id_col].alias("id"), is_held_out.alias("held_out"), docs[text_col].alias("text")
     )
     training = rows.where(~F.col("held_out")).select("text")
     with scratch_table(count_corpus_words(training)) as counts:
-        vocabulary = Vocabulary.of(counts, training.count(), head_words, symbol_words)
+        vocabulary = Vocabulary.of(counts, training.count(), head_words, symbol_words, min_count)
         with scratch_table(_encode(rows, vocabulary)) as encoded:
             sequences = encoded.where(~F.col("held_out")).select("symbols")
             model = fit_hmm(sequences, vocabulary.symbol_counts(), states, iterations, seed)
@@ -96,18 +104,29 @@ def _expected_counts(sequences: DataFrame, model: Hmm) -> np.ndarray:
         counts = np.zeros(shape)
         for batch in batches:
             for pieces in _training_pieces(Ragged.from_arrow(batch[0])):
-                counts += shared.value.expected_counts(pieces)
+                _add_counts(counts, shared.value, pieces)
         used = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([used, *counts[used].T], ["line", *names])
 
     schema = ", ".join(["line long", *(f"{name} double" for name in names)])
-    summed = sequences.mapInArrow(count, schema).groupBy("line").sum(*names).toArrow()
+    with freeing_shuffles(sequences.sparkSession):
+        summed = sequences.mapInArrow(count, schema).groupBy("line").sum(*names).toArrow()
     lines, *columns = (column.to_numpy() for column in summed)
     total = np.zeros(shape)
     total[lines] = np.column_stack(columns)
     return total
 
 
+def _add_counts(counts: np.ndarray, model: Hmm, pieces: Ragged) -> None:
+    """Work on just the symbols that occur, so that the cost does not grow with the model."""
+    renumbered, symbols = pd.factorize(pieces.values)
+    narrowed = model._replace(emissions=model.emissions[symbols])
+    found = narrowed.expected_counts(Ragged(renumbered, pieces.bounds))
+    first = 1 + len(model.start)
+    counts[:first] += found[:first]
+    counts[first:][symbols] += found[first:]
+
+
 def _training_pieces(texts: Ragged) -> Iterator[Ragged]:
     counts = -(-texts.lengths // TRAINING_TOKENS)
     starts = np.repeat(texts.starts, counts) + TRAINING_TOKENS * ranges(0 * counts, counts)
@@ -139,8 +158,7 @@ def _score(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model:
     )
     tail_known, tail_gain = (F.coalesce(name, F.lit(0)) for name in ("tail_known", "tail_gain"))
     base_score = F.col("n_tokens") * vocabulary.log10_unseen() + F.col("gain") + tail_gain
-    of_rare = F.col("rare") * vocabulary.log10_unseen_if_rare() + F.col("rare_gain") + tail_gain
-    score = F.col("of_symbols") + of_rare
+    score = F.col("of_symbols") + F.col("of_shares") + tail_gain
     return heads.join(tails, "row", "left").select(
         "id",
         "held_out",

@@ -1,8 +1,9 @@
-"""Exact word counts of a corpus: a table of all words, and a bounded head that can be broadcast."""
+"""Exact word counts of a corpus: a table of all words, and a frequent head that is broadcast."""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -12,33 +13,44 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import Ragged, struct_of
 from airtally.llm.frames import text_portions
-from airtally.llm.words import split_words
+from airtally.llm.words import AT_WHITE_SPACE, SPACE, folded_bytes, split_words
 
 SMOOTHING = 0.1
 """Added to the count of every token, and of one more that stands for all unseen words."""
 
 END, RARE = 0, 1
-"""The symbols for the end of a text and for all words without a symbol of their own."""
+"""The symbols for the end of a text, and for words that have none by themselves or their ending."""
 
-ENCODED_TYPE = (
-    "symbols array<short>, tail array<long>, known long, rare long, gain double, rare_gain double"
-)
+ENCODED_TYPE = "symbols array<int>, tail array<long>, known long, gain double, of_shares double"
 
 _COUNTING_BYTES = 16 * 1024**2
 
 
 def count_corpus_words(texts: DataFrame) -> DataFrame:
-    """(word, count) for every word hash in a one-column frame, summed in each task first."""
+    """(word, ending, count) for each word hash in a one-column frame, summed in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stretch in text_portions(batch[0], _COUNTING_BYTES):
-                hashes = [split_words(portion).hashes.values for portion in text_portions(stretch)]
-                words, counts = np.unique(np.concatenate(hashes), return_counts=True)
-                yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+                parts = list(text_portions(stretch))
+                hashes = np.concatenate([split_words(part).hashes.values for part in parts])
+                numbers, words = pd.factorize(hashes.view(np.int64))
+                endings = np.empty(len(words), np.int32)
+                endings[numbers] = np.concatenate([_endings(part) for part in parts])
+                counts = np.bincount(numbers)
+                yield pa.record_batch({"word": words, "ending": endings, "count": counts})
 
-    partial = texts.mapInArrow(count, "word long, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(count, "word long, ending int, count long")
+    return partial.groupBy("word").agg(
+        F.min("ending").alias("ending"), F.sum("count").alias("count")
+    )
+
+
+def _endings(texts: pa.Array) -> np.ndarray:
+    """The last two bytes of every word as a number. A word of one byte has a space before it."""
+    data = folded_bytes(texts, AT_WHITE_SPACE).values
+    last = np.flatnonzero((data[:-1] != SPACE) & (data[1:] == SPACE))
+    return data[last - 1].astype(np.int32) << 8 | data[last]
 
 
 @dataclass(frozen=True)
@@ -46,30 +58,49 @@ class Vocabulary:
     """The totals of a corpus and its most frequent words, by falling count.
 
     A token's *gain* is the log10 of how much likelier its count makes it than an unseen word.
+    The symbols are ``END``, ``RARE``, the first ``symbol_words`` of the head, and ``endings``,
+    each of which stands for the class of all other words that end so.
     """
 
     head: pd.Index
     head_counts: np.ndarray
     symbol_words: int
+    endings: pd.Index
+    ending_counts: np.ndarray
+    ending_words: np.ndarray
     texts: int
     tokens: int
     distinct_tokens: int
 
     @classmethod
-    def of(cls, counts: DataFrame, texts: int, head_words: int, symbol_words: int) -> "Vocabulary":
-        """Take at most ``head_words`` from the counts of ``texts`` texts, each with one end.
-
-        The cut is read from the counts of counts, of which N words have at most sqrt(2N).
+    def of(
+        cls,
+        counts: DataFrame,
+        texts: int,
+        head_words: int,
+        symbol_words: int | None,
+        min_count: int,
+    ) -> "Vocabulary":
+        """Give symbols to what occurs ``min_count`` times in ``texts`` texts, each with one end.
+
+        The head holds all words with a symbol, and further ones up to ``head_words`` in all. The
+        cut is read from the counts of counts, of which N words have at most sqrt(2N).
         """
         spectrum = counts.groupBy(F.col("count").alias("times")).count().toArrow()
         times, words = (column.to_numpy() for column in spectrum.sort_by([("times", "descending")]))
-        too_rare = int(times[np.cumsum(words) > head_words].max(initial=0))
+        frequent = int(words[times >= min_count].sum())
+        own = frequent if symbol_words is None else min(frequent, symbol_words)
+        too_rare = int(times[np.cumsum(words) > max(head_words, own)].max(initial=0))
         head = counts.where(F.col("count") > too_rare).toArrow()
         head = head.sort_by([("count", "descending"), ("word", "ascending")])
+        classes = _classes(counts, head[:own], min_count)
         return cls(
             head=pd.Index(head["word"].to_numpy()),
             head_counts=head["count"].to_numpy(),
-            symbol_words=min(symbol_words, len(head)),
+            symbol_words=min(own, len(head)),
+            endings=classes.index,
+            ending_counts=classes["sum"].to_numpy(),
+            ending_words=classes["size"].to_numpy(),
             texts=texts,
             tokens=int(times @ words) + texts,
             distinct_tokens=int(words.sum()) + (texts > 0),
@@ -79,31 +110,46 @@ class Vocabulary:
         """The probability of an unseen word among all tokens."""
         return math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct_tokens + 1)))
 
-    def log10_unseen_if_rare(self) -> float:
-        """The probability of an unseen word among the words that share the rare symbol."""
-        return math.log10(SMOOTHING / self.symbol_counts()[RARE])
-
     def symbol_counts(self) -> np.ndarray:
-        """The smoothed count of each symbol."""
+        """The smoothed count of each symbol. One that words share allows for an unseen word."""
         own = self.head_counts[: self.symbol_words]
-        rare_kinds = self.distinct_tokens - (self.texts > 0) - len(own)
-        rare = self.tokens - self.texts - own.sum() + SMOOTHING * rare_kinds
-        return np.concatenate([[self.texts, rare], own]) + SMOOTHING
+        rare_words = self.distinct_tokens - (self.texts > 0) - len(own) - self.ending_words.sum()
+        rare_count = self.tokens - self.texts - own.sum() - self.ending_counts.sum()
+        rare = rare_count + SMOOTHING * rare_words
+        classes = self.ending_counts + SMOOTHING * self.ending_words
+        return np.concatenate([[self.texts, rare], own, classes]) + SMOOTHING
+
+    @cached_property
+    def _log10_unseen_shares(self) -> np.ndarray:
+        """By symbol, the probability of an unseen word among the words that share it."""
+        return np.log10(SMOOTHING / self.symbol_counts())
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's symbols, its words beyond the head, and sums over those within it."""
+        """Each text's symbols, its words beyond the head, and sums that take those as unseen."""
         words, bounds = split_words(texts).hashes
         words = words.view(np.int64)
         ranks = self.head.get_indexer(words)
         in_head = ranks >= 0
-        has_symbol = in_head & (ranks < self.symbol_words)
-        symbols = np.where(has_symbol, ranks + 2, RARE).astype(np.int16)
-        gains = np.log10(1 + np.append(self.head_counts, 0) / SMOOTHING)[ranks]
+        is_shared = ~in_head | (ranks >= self.symbol_words)
+        classes = self.endings.get_indexer(_endings(texts)[is_shared])
+        symbols = (ranks + 2).astype(np.int32)
+        symbols[is_shared] = np.where(classes >= 0, classes + 2 + self.symbol_words, RARE)
+        gains = np.zeros(len(words))
+        gains[in_head] = np.log10(1 + self.head_counts[ranks[in_head]] / SMOOTHING)
+        shares = (self._log10_unseen_shares[symbols] + gains) * is_shared
         return struct_of(
             symbols=Ragged.of(np.insert(symbols, bounds[1:], END), np.diff(bounds) + 1).to_arrow(),
             tail=Ragged(words, bounds).where(~in_head).to_arrow(),
             known=Ragged(in_head, bounds).sums() + (self.texts > 0),
-            rare=Ragged(~has_symbol, bounds).sums(),
             gain=Ragged(gains, bounds).sums(float) + math.log10(1 + self.texts / SMOOTHING),
-            rare_gain=Ragged(gains * ~has_symbol, bounds).sums(float),
+            of_shares=Ragged(shares, bounds).sums(float),
         )
+
+
+def _classes(counts: DataFrame, with_symbols: pa.Table, min_count: int) -> pd.DataFrame:
+    """By ending, the sum and number of the other words' counts. There are at most 2 ** 16 rows."""
+    totals = counts.groupBy("ending").agg(F.sum("count").alias("sum"), F.count("*").alias("size"))
+    totals = totals.toArrow().to_pandas().set_index("ending").sort_index()
+    taken = with_symbols.to_pandas().groupby("ending")["count"].agg(["sum", "size"])
+    others = totals - taken.reindex(totals.index, fill_value=0)
+    return others[others["sum"] >= min_count]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.llm import queries
+from airtally.llm import queries, scoring
 from airtally.llm.arrays import Ragged
 from airtally.llm.hmm import Hmm
 from airtally.llm.scoring import fit_hmm, score_texts
@@ -76,6 +76,46 @@ def test_counts_are_exact_for_odd_rows_and_for_words_beyond_the_head(spark):
         assert score == pytest.approx(base_score, rel=0.01)
 
 
+def test_every_frequent_word_gets_a_symbol_however_many_there_are(spark, monkeypatch):
+    emitted = []
+
+    def watched_fit(sequences, symbol_counts, *arguments):
+        used = sequences.select(F.explode("symbols")).distinct()
+        emitted.append((used.count(), len(symbol_counts)))
+        return fit_hmm(sequences, symbol_counts, *arguments)
+
+    monkeypatch.setattr(scoring, "fit_hmm", watched_fit)
+    texts = [" ".join(f"w{line}x{word}" for word in range(100)) for line in range(400)]
+    made = [(n, text, False) for n, text in enumerate(texts * 20)]
+    scored = score_texts(documents(spark, made, held_out="boolean"), iterations=1, head_words=100)
+    assert emitted == [(40_001, 40_002)]
+    assert rows(scored, *BASE_COLUMNS) == by_counting(made)
+
+
+def test_the_states_learn_from_the_endings_of_words_that_occur_once(spark):
+    def text(number: int, endings: list[str]) -> str:
+        """Made-up words, each of which is in no other text."""
+        return " ".join(f"w{number}x{at}{ending}" for at, ending in enumerate(endings))
+
+    made = [(n, text(n, ["os" if n % 2 else "ng"] * 40), False) for n in range(200)]
+    made += [(200, text(200, ["os"] * 20 + ["ng"] * 20), True)]
+    made += [(201, text(201, ["os", "ng"] * 20), True)]
+    scored = score_texts(documents(spark, made, held_out="boolean"), F.col("held_out"))
+    (_, steady), (_, jumbled) = rows(scored.where("held_out"), "doc_id", "score")
+    assert steady > jumbled + 10
+
+
+@pytest.mark.parametrize("head_words", [0, 1000])
+def test_all_words_and_an_unseen_one_per_class_have_probability_one(spark, head_words):
+    words = ["a"] * 30 + ["b", "é"] + [f"{n % 15}{end}" for n in range(25) for end in ("os", "語")]
+    probes = ["", *sorted(set(words)), "xos", "x語", "xyz"]
+    made = [(-1, " ".join(words), False), *((n, word, True) for n, word in enumerate(probes))]
+    docs = documents(spark, made, held_out="boolean")
+    scored = score_texts(docs, F.col("held_out"), states=1, iterations=1, head_words=head_words)
+    end, *others = (10**score for _, score in rows(scored.where("held_out"), "doc_id", "score"))
+    assert end + sum(others) / end == pytest.approx(1, abs=1e-9)
+
+
 def test_no_rows_and_no_training_rows(spark):
     docs = documents(spark, [(1, "a b")])
     assert score_texts(docs.limit(0), iterations=1).isEmpty()
