@@ -22,6 +22,9 @@ from airtally.llm.vocabulary import ENCODED_TYPE, SMOOTHING, Vocabulary, count_c
 TRAINING_TOKENS = 128
 """Training takes each text in pieces of so many tokens, which bounds the backward pass's memory."""
 
+_TASK_TOKENS_PER_SYMBOL = 64
+"""A training task reads partitions together up to so many tokens per symbol, unless cores idle."""
+
 _TOKENS_AT_ONCE = 2**17
 
 
@@ -78,7 +81,13 @@ def fit_hmm(
 
     Every iteration reads all sequences. Each task sums its expected counts into one table, Spark
     adds these up by row, and only the total, which has the model's size, is collected.
+
+    A table per input partition would make the shuffle grow as the corpus times its vocabulary. So
+    tasks grow with the model, by the tokens in ``symbol_counts``: together they send a small
+    fraction of a row per token, or one table per core if that is more.
     """
+    cores = sequences.sparkSession.sparkContext.defaultParallelism
+    sequences = sequences.coalesce(max(int(symbol_counts.mean() / _TASK_TOKENS_PER_SYMBOL), cores))
     rates = symbol_counts / symbol_counts.sum()
     model = Hmm.guess(rates, states, seed)
     for _ in range(iterations):
@@ -111,6 +120,7 @@ def _expected_counts(sequences: DataFrame, model: Hmm) -> np.ndarray:
     schema = ", ".join(["line long", *(f"{name} double" for name in names)])
     with freeing_shuffles(sequences.sparkSession):
         summed = sequences.mapInArrow(count, schema).groupBy("line").sum(*names).toArrow()
+    shared.destroy()
     lines, *columns = (column.to_numpy() for column in summed)
     total = np.zeros(shape)
     total[lines] = np.column_stack(columns)

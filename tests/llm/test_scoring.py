@@ -62,6 +62,25 @@ def test_training_across_partitions_equals_training_in_one_place(spark):
         assert np.allclose(table, wanted, atol=1e-5)
 
 
+@pytest.mark.parametrize(("copies", "tables"), [(32, 4), (512, 8)])
+def test_shuffled_counts_grow_with_tokens_and_not_partitions(spark, monkeypatch, copies, tables):
+    frame = spark.range(0, copies, numPartitions=32).select(F.sequence(F.lit(0), F.lit(99)))
+    shuffled, map_in_arrow = [], type(frame).mapInArrow
+
+    def watched_map(*arguments):
+        partial = map_in_arrow(*arguments)
+        shuffled.append(partial.count())
+        return partial
+
+    monkeypatch.setattr(type(frame), "mapInArrow", watched_map)
+    model = fit_hmm(frame, np.full(100, copies), states=2, iterations=1)
+    assert shuffled == [tables * (1 + 2 + 100)]
+    rates, sequence = np.full(100, 0.01), Ragged.of(np.arange(100), np.array([100]))
+    counts = copies * Hmm.guess(rates, 2, seed=0).expected_counts(sequence)
+    for table, wanted in zip(model, Hmm.from_counts(counts, rates)):
+        assert np.allclose(table, wanted)
+
+
 def test_counts_are_exact_for_odd_rows_and_for_words_beyond_the_head(spark):
     draw = random.Random(14)
     texts = [*ODD_TEXTS * 2, *(prose(draw, words, "abc") for words in [30_000, *[40] * 30])]
